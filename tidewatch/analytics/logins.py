@@ -10,7 +10,6 @@ from tidewatch.operators.graphs import connected_components
 from tidewatch.operators.patterns import match_pattern
 from tidewatch.operators.routing import require
 from tidewatch.operators.skew import spread_join
-from tidewatch.sources.storage import checkpoint
 
 WITHIN = "10 seconds"
 
@@ -62,7 +61,7 @@ def attack_rings(failures: DataFrame) -> DataFrame:
     address = F.concat(F.lit("a"), non_empty(F.col("second.ip")))
     links = failures.select(user.alias("src"), F.coalesce(address, user).alias("dst"))
     user_id = F.when(F.col("node").startswith("u"), F.substr("node", F.lit(2)))
-    members = checkpoint(connected_components(links).select("component", user_id.alias("user_id")))
+    members = connected_components(links).select("component", user_id.alias("user_id"))
     rings = members.groupBy("component").agg(
         F.min("user_id").alias("ring_id"),
         F.count("user_id").alias("ring_users"),

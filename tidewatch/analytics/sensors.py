@@ -95,9 +95,15 @@ def freezing_alarms(readings: DataFrame, threshold: float = FREEZING) -> DataFra
 def freezing_episodes(readings: DataFrame, threshold: float = FREEZING) -> DataFrame:
     """One incident per unbroken cold spell of a sensor, in place of an alarm per reading."""
     is_cold = F.col("temperature") < threshold
-    names = {"cnt": "readings", "lowest": "min_temperature", "ended_ms": "thawed_ms"}
-    spells = trends.spells(usable(readings), "sensor_id", is_cold, "temperature")
-    return spells.drop("highest").withColumnsRenamed(names)
+    return trends.spells(usable(readings), "sensor_id", is_cold, "temperature").select(
+        "sensor_id",
+        "first_seq",
+        "start_ms",
+        "last_ms",
+        F.col("cnt").alias("readings"),
+        F.col("lowest").alias("min_temperature"),
+        F.col("ended_ms").alias("thawed_ms"),
+    )
 
 
 def rises(usable_readings: DataFrame, hold: Duration = RISE_HOLD) -> DataFrame:

@@ -102,7 +102,7 @@ def category_reach(actions: DataFrame, windows: Windows = SLIDING_HOURS) -> Data
 
 def visitor_bits(actions: DataFrame) -> DataFrame:
     """Page views with their user's ``bit``. Users can share one, so bits only ever undercount."""
-    bit = decimal_hash(F.col("user_id"), BITMAP_BASE, BITMAP_BITS)
+    bit = decimal_hash("user_id", BITMAP_BASE, BITMAP_BITS)
     return page_views(actions, "user_id").withColumn("bit", bit)
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_BIGINT = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 
 
 def is_finite(value: Column) -> Column:
@@ -18,15 +18,18 @@ def is_above(value: Column, threshold: float) -> Column:
     return (value > threshold) & ~F.isnan(value)
 
 
-def decimal_hash(number: Column, base: int, modulus: int) -> Column:
+def decimal_hash(column: str, base: int, modulus: int) -> Column:
     """The polynomial hash of a 64-bit integer's decimal text.
 
-    The character ``i`` places from the right weighs ``base ** i``. Writing the polynomial out keeps
-    it in generated code; places beyond the end of the text add nothing.
+    The character ``i`` places from the right weighs ``base ** i``. The characters' codes follow
+    from arithmetic, so no text is built and the whole polynomial stays in generated code.
     """
-    backwards = F.reverse(number.cast("string"))
-    terms = (
-        F.ascii(backwards.substr(place + 1, 1)).cast("bigint") * pow(base, place, modulus)
-        for place in range(_LONGEST_BIGINT)
-    )
-    return sum(terms) % modulus
+    number, zero, minus = f"CAST(`{column}` AS BIGINT)", ord("0"), ord("-")
+    digits, signs = [f"{zero} + abs({number} % 10)"], []
+    for place in range(1, _MOST_DIGITS):
+        rest, weight = f"({number} div {10**place}L)", pow(base, place, modulus)
+        digits.append(f"if({rest} = 0, 0, ({zero} + abs({rest} % 10)) * {weight})")
+        signs.append(f"WHEN {rest} = 0 THEN {weight}L")
+    last = pow(base, _MOST_DIGITS, modulus)
+    sign = f"{minus} * CASE WHEN {number} >= 0 THEN 0 {' '.join(signs)} ELSE {last} END"
+    return F.expr(f"({' + '.join(digits)} + {sign}) % {modulus}")

@@ -1,48 +1,50 @@
 """Iterative analyses of the graphs that events form."""
 
-from itertools import count
+import math
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.operators.skew import BusyKeys, spread_join
-from tidewatch.session import shuffle_partitions
-from tidewatch.sources.storage import checkpoint
+from tidewatch.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
+from tidewatch.sources.storage import checkpoint, store
+
+# A task contracts this many Arrow batches at a time: a million edges by default.
+_BATCHES_PER_CHUNK = 100
+_MIN_LINKS_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``(src, dst)`` with an id of its ``component``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node takes the name of its
-    lowest-hashing neighbour, and edges inside one name vanish. The graph shrinks by a constant
-    factor per iteration whatever its shape, so long chains need no more than logarithmic time.
+    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node takes the name of the
+    lowest-hashing node that it is known to reach, and edges inside one name vanish. Neighbours
+    alone shrink a graph of any shape by a constant factor per iteration. Tasks also follow the
+    paths within their own edges, which saves most of the iterations.
     """
-    graph = checkpoint(_both_directions(edges))
+    graph = store(_both_directions(edges))
     renamings = []
     for iteration in count():
-        neighbour = F.explode(F.array("src", "dst")).alias("name")
-        names = checkpoint(
-            graph.select(F.col("src").alias("node"), neighbour)
-            .groupBy("node")
-            .agg(F.min_by("name", F.xxhash64("name", F.lit(iteration))).alias("component"))
-        )
+        names = store(_lowest_reached(graph, seed=iteration))
         renamings.append(names)
         # Every edge is there in both directions, so the same nodes are busy at either end.
         hubs = BusyKeys.of(graph, ["src"])
         for end in ("src", "dst"):
-            graph = spread_join(graph, names.toDF(end, "_name"), [end], busy=hubs)
-            graph = graph.withColumnRenamed("_name", f"_{end}")
-        contracted = graph.select("_src", "_dst").toDF("src", "dst")
-        graph = checkpoint(contracted.where(F.col("src") != F.col("dst")).distinct())
+            graph = spread_join(graph, names.toDF(end, f"new_{end}"), [end], busy=hubs)
+        contracted = graph.select("new_src", "new_dst").toDF("src", "dst")
+        graph = store(contracted.where(F.col("src") != F.col("dst")).distinct())
         if graph.isEmpty():
             break
 
     components = renamings.pop()
     for names in reversed(renamings):
-        later = components.toDF("component", "_final")
-        components = spread_join(names, later, ["component"], "left").select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
+        later = components.toDF("component", "final")
+        renamed = spread_join(names, later, ["component"], "left")
+        components = store(renamed.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
@@ -53,39 +55,46 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     same amount from that and from the damping; only what flows along links is kept per node. The
     links are partitioned once, with hubs salted, and never shuffled again.
     """
-    nodes, links = checkpoint(nodes), checkpoint(links)
-    size = max(nodes.count(), 1)
-    if iterations == 0 or links.isEmpty():
+    spark, nodes, links = links.sparkSession, store(nodes), store(links)
+    size, link_count = max(nodes.count(), 1), links.count()
+    if iterations == 0 or link_count == 0:
         return nodes.select("node", F.lit(1 / size).alias("score"))
 
     hubs = BusyKeys.of(links, ["src"])
-    outgoing = links.groupBy("src").agg(F.sum("weight").alias("_outgoing"))
-    place = ["src", "_salt"]
-    shares = (
-        hubs.salt(links, ["src"])
-        .repartition(shuffle_partitions(links.sparkSession), *place)
-        .join(hubs.repeat(outgoing, ["src"]).hint("merge"), place)
-        .select(*place, "dst", (damping * F.col("weight") / F.col("_outgoing")).alias("_share"))
-        .persist()
-    )
-    even_part, inflows = 1 / size, None
+    # Adaptive execution would hide from each iteration how the last one left its rows partitioned.
+    partitions = min(shuffle_partitions(spark), math.ceil(link_count / _MIN_LINKS_PER_TASK))
+    with settings(spark, {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS: partitions}):
+        even_part, inflows = _propagate(links, hubs, size, iterations, damping)
+    scored = nodes.join(inflows.withColumnRenamed("src", "node"), "node", "left")
+    return scored.select("node", (even_part + F.zeroifnull("inflow")).alias("score"))
+
+
+def _propagate(
+    links: DataFrame, hubs: BusyKeys, size: int, iterations: int, damping: float
+) -> tuple[float, DataFrame]:
+    """The part of the final score that all nodes share, and the ``inflow`` that each adds to it."""
+    place = ["src", "_salt"] if hubs else ["src"]
+
+    def beside_links(per_node: DataFrame) -> DataFrame:
+        return (hubs.repeat(per_node, ["src"]) if hubs else per_node).hint("merge")
+
+    outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = hubs.salt(links, ["src"]).join(beside_links(outgoing), place).select(*place, "dst", share)
+    senders, even_part = shares.persist().withColumn("inflow", F.lit(0.0)), 1 / size
     try:
         for _ in range(iterations):
-            senders, score = shares, F.lit(even_part)
-            if inflows is not None:
-                senders = shares.join(hubs.repeat(inflows, ["src"]), place, "left")
-                score += F.zeroifnull("_inflow")
             flow = Observation()
             inflows = checkpoint(
                 senders.groupBy(F.col("dst").alias("src"))
-                .agg(F.sum(score * F.col("_share")).alias("_inflow"))
-                .observe(flow, F.sum("_inflow").alias("total"))
+                .agg(F.sum((even_part + F.zeroifnull("inflow")) * F.col("share")).alias("inflow"))
+                .observe(flow, F.sum("inflow").alias("total"))
             )
             even_part = (1 - flow.get["total"]) / size
+            senders = shares.join(beside_links(inflows), place, "left")
     finally:
         shares.unpersist()
-    scored = nodes.join(inflows.withColumnRenamed("src", "node"), "node", "left")
-    return scored.select("node", (even_part + F.zeroifnull("_inflow")).alias("score"))
+    return even_part, inflows
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -93,3 +102,36 @@ def _both_directions(edges: DataFrame) -> DataFrame:
         return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
 
     return edges.select(F.inline(F.array(edge("src", "dst"), edge("dst", "src")))).distinct()
+
+
+def _lowest_reached(graph: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` and as ``component`` the lowest-hashing node that any task links it to."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    edges = graph.select("src", "dst", priority("src").alias("of_src"), priority("dst").alias("of_dst"))
+    reached = edges.mapInArrow(_contract_chunks, graph.toDF("node", "name").schema)
+    return reached.groupBy("node").agg(F.min_by("name", priority("name")).alias("component"))
+
+
+def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        src, dst, of_src, of_dst = pa.Table.from_batches(chunk).columns
+        encoded = pa.concat_arrays(src.chunks + dst.chunks).dictionary_encode()
+        priority = np.empty(len(encoded.dictionary), np.int64)
+        priority[encoded.indices] = np.concatenate([of_src, of_dst])
+        by_priority = np.argsort(priority)
+        nodes = encoded.dictionary.take(by_priority)
+        ends = np.argsort(by_priority)[encoded.indices].reshape(2, -1)
+        yield pa.record_batch({"node": nodes, "name": nodes.take(_roots(ends, len(nodes)))})
+
+
+def _roots(ends: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each is connected to by the pairs in ``ends``."""
+    root = np.arange(size)
+    while not np.array_equal(*(ends := root[ends])):
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, shortcut := root[root]):
+            root = shortcut
+    return root

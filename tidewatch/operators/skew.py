@@ -19,6 +19,8 @@ from tidewatch.session import shuffle_partitions
 ROWS_PER_SEGMENT = "spark.tidewatch.rowsPerSegment"
 DEFAULT_ROWS_PER_SEGMENT = 4_000_000
 MAX_SEGMENTS = 16_384
+# No key of a table this small is worth splitting, which keeps quiet micro-batches quick.
+SMALL_TABLE_ROWS = 150_000
 _SAMPLES_PER_SEGMENT = 16
 _NUMBERS_PER_CHUNK = 10_000
 
@@ -34,11 +36,10 @@ class BusyKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Self:
         """Count and sample ``rows``, reading only the named columns."""
-        total = rows.count()
-        if total == 0:
-            return cls()
-        spark = rows.sparkSession
+        spark, total = rows.sparkSession, rows.count()
         segment_rows = int(spark.conf.get(ROWS_PER_SEGMENT, str(DEFAULT_ROWS_PER_SEGMENT)))
+        if total == 0 or (keys and total <= min(SMALL_TABLE_ROWS, segment_rows)):
+            return cls()
         segments = min(max(2 * shuffle_partitions(spark), total // segment_rows), MAX_SEGMENTS)
         wanted = segments * _SAMPLES_PER_SEGMENT
         sample = (

@@ -37,6 +37,8 @@ class _Fold(NamedTuple):
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     finish: Callable[[Column], Column] = lambda result: result
+    unsorted: Callable[[Column], Column] | None = None
+    """Stands in for ``aggregate`` over unsorted rows, if their order matters."""
 
 
 @dataclass(frozen=True)
@@ -64,10 +66,7 @@ class Timeline:
         spread in the same way; it is sampled in its place.
         """
         busy = BusyKeys.of(rows if like is None else like, keys, order)
-        if busy:
-            segment = _cuts_passed(rows, [*keys, *order], busy.cuts)
-            rows = rows.withColumn(_SEGMENT, F.when(busy.include(keys), segment).otherwise(0))
-        return cls(rows, keys, order, busy)
+        return cls(_with_segment(rows, keys, order, busy) if busy else rows, keys, order, busy)
 
     @property
     def rows(self) -> DataFrame:
@@ -92,7 +91,10 @@ class Timeline:
         def joined(parts: Column) -> Column:
             return F.coalesce(F.flatten(parts), F.array())
 
-        return self._running(arrays, Reach.SO_FAR, _Fold(F.collect_list, F.concat, joined))
+        def in_order(array: Column) -> Column:
+            return F.sort_array(F.collect_list(F.struct(*self._order, array.alias("_part"))))["_part"]
+
+        return self._running(arrays, Reach.SO_FAR, _Fold(F.collect_list, F.concat, joined, in_order))
 
     def lag(self, value: Column, *names: str) -> Self:
         """Add the value of the previous row, of the one before it, and so on: one per name."""
@@ -149,7 +151,8 @@ class Timeline:
             {name: fold.finish(fold.aggregate(value).over(inside)) for name, value in values.items()}
         )
         if self._busy:
-            totals = (fold.finish(fold.aggregate(value)).alias(name) for name, value in values.items())
+            total = fold.unsorted or fold.aggregate
+            totals = (fold.finish(total(value)).alias(name) for name, value in values.items())
             segments = self._busy_rows().groupBy(*self._segment_keys()).agg(*totals)
             others = self._across_segments(direction).rowsBetween(Window.unboundedPreceding, -1)
             outside = (fold.aggregate(F.col(name)).over(others).alias(name) for name in values)
@@ -166,7 +169,9 @@ class Timeline:
         return Window.partitionBy(*self._segment_keys()).orderBy(*map(direction, self._order))
 
     def _across_segments(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(direction(_SEGMENT))
+        # Without keys the few summaries are one group. Naming it spares each run Spark's warning.
+        groups = self._keys or [F.col(_SEGMENT) >= 0]
+        return Window.partitionBy(*groups).orderBy(direction(_SEGMENT))
 
     def _busy_rows(self) -> DataFrame:
         return self._rows.where(self._busy.include(self._keys))
@@ -181,16 +186,21 @@ class Timeline:
         return rows.join(segments.select(*keys, summary).hint("merge"), keys, "left")
 
 
-def _cuts_passed(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> Column:
-    """The number of cuts at or before the row, by binary search."""
-    places = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*columns).schema))
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(places, passed + stride - 1) <= F.struct(*columns)
-        return F.when(is_passed, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_segment(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy: BusyKeys
+) -> DataFrame:
+    """Number a busy key's rows by the cuts at or before them; all other rows get 0.
+
+    The binary search takes one projection per step, which keeps it in generated code.
+    """
+    place = F.when(busy.include(keys), F.struct(*keys, *order))
+    cuts = F.from_json(F.lit(f"[{','.join(busy.cuts)}]"), ArrayType(rows.select(*keys, *order).schema))
+    rows = rows.withColumns({"_place": place, "_cuts": cuts, _SEGMENT: F.lit(0)})
+    for bit in reversed(range(len(busy.cuts).bit_length())):
+        further = f"{_SEGMENT} + {1 << bit}"
+        step = f"if(get(_cuts, {further} - 1) <= _place, {further}, {_SEGMENT})"
+        rows = rows.withColumn(_SEGMENT, F.expr(step))
+    return rows.drop("_place", "_cuts")
 
 
 def _compose_ranges(rows: DataFrame, window: WindowSpec, place: Sequence[str]) -> DataFrame:

@@ -52,26 +52,21 @@ def spells(series: DataFrame, key: str, condition: Column, value: str) -> DataFr
     Gives ``first_seq``, ``start_ms``, ``last_ms``, ``cnt``, the ``lowest`` and ``highest`` value,
     and ``ended_ms``, the time of the row that broke the spell, if any.
     """
-
-    def inside(column: Column) -> Column:
-        return F.when(condition, column)
-
-    time = F.col("ts_ms")
+    place = F.struct("ts_ms", "seq")
     return (
         Timeline.of(series, [key])
-        .running_sum(Reach.BEFORE, _breaks=(~condition).cast("int"))
-        .rows.groupBy(key, "_breaks")
+        .running_min(Reach.AFTER, _break=F.when(~condition, place))
+        .rows.where(condition)
+        .groupBy(key, F.col("_break.ts_ms").alias("ended_ms"), F.col("_break.seq").alias("_by"))
         .agg(
-            F.min_by("seq", inside(F.struct("ts_ms", "seq"))).alias("first_seq"),
-            F.min(inside(time)).alias("start_ms"),
-            F.max(inside(time)).alias("last_ms"),
-            F.count_if(condition).alias("cnt"),
-            F.min(inside(F.col(value))).alias("lowest"),
-            F.max(inside(F.col(value))).alias("highest"),
-            F.max(F.when(~condition, time)).alias("ended_ms"),
+            F.min(place)["seq"].alias("first_seq"),
+            F.min("ts_ms").alias("start_ms"),
+            F.max("ts_ms").alias("last_ms"),
+            F.count("*").alias("cnt"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
         )
-        .where(F.col("cnt") > 0)
-        .drop("_breaks")
+        .drop("_by")
     )
 
 

@@ -5,8 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def get_session(name: str = "tidewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def get_session(name: str = "tidewatch", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The library also works on any session that the caller built."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
@@ -15,22 +17,26 @@ def get_session(name: str = "tidewatch", settings: Mapping[str, str] | None = No
         # Iterative jobs checkpoint in every iteration; let Spark drop what they no longer use.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=defaults | dict(overrides or {}))
+    return builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
-def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -19,7 +19,7 @@ class Field:
     expected: str
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """Fields between single separators, without header, quoting or trimming.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewatch.functions.time import Duration, millis
-from tidewatch.session import defaults_applied
+from tidewatch.session import SHUFFLE_PARTITIONS, settings
 from tidewatch.sources.storage import Folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -65,7 +65,7 @@ class Run:
         trigger = every if is_endless else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with defaults_applied(spark, _stream_settings(spark)):
+            with settings(spark, _stream_defaults(spark)):
                 for name, writer in writers.items():
                     location = f"{self.checkpoint}/queries/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
@@ -85,13 +85,14 @@ def to_table(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state off the heap, save only its changes, and hold one share of it per core."""
-    settings = {
+def _stream_defaults(spark: SparkSession) -> dict[str, object]:
+    """Unless the session says otherwise, keep state off the heap and save only its changes."""
+    defaults: dict[str, object] = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
     }
     if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+        # Every partition opens its own store, and Spark's 200 are too many for one machine.
+        defaults[SHUFFLE_PARTITIONS] = spark.sparkContext.defaultParallelism
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
