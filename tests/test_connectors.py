@@ -101,7 +101,7 @@ def test_a_keyed_table_updates_inserts_and_compacts(spark, tmp_path):
         table.upsert(spark.createDataFrame(changes.items(), "key int, value string"), name)
         assert_rows(table.read(), expected.items())
     assert expected == {1: "z", 2: None, 3: "y"}
-    assert len([*tmp_path.glob("version=*_snapshot_*")]) == 2
+    assert [path.name for path in tmp_path.glob("*snapshot")] == ["delivery=000000000004_c_snapshot"]
     assert_rows(table.read(only=spark.range(3, 9).toDF("key")), [(3, "y")])
 
 
@@ -111,7 +111,7 @@ def test_a_folder_discards_only_what_it_added_itself(spark, tmp_path):
     assert [folder.settle(name, "new") for name in ("theirs", "ours")] == ["kept", "new"]
     folder.discard("theirs")
     folder.discard("ours")
-    assert folder.names("*") == ["theirs"]
+    assert [*folder.names("*")] == ["theirs"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

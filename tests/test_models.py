@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of

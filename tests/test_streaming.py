@@ -170,17 +170,29 @@ def test_a_batch_delivered_twice_is_added_to_the_totals_once(spark, site):
     assert_rows(shop.item_totals_table(spark, site.output).read(), [(7, 2, 50), (8, 1, 1), (9, 2, 30)])
 
 
-def test_each_report_is_published_once_despite_a_repeated_batch(spark, site, capsys):
+@pytest.mark.parametrize("retention", [None, "1 minute"])
+def test_a_report_goes_out_when_its_window_is_over_and_again_if_it_changes(
+    spark, site, capsys, retention
+):
     source, reports = (FolderTopic(str(site.root / name)) for name in ("behavior", "reports"))
-    source.publish(spark.createDataFrame([("1,7,1,pv,1",), ("broken",)], ["line"]), "line")
-    arguments = spark, source, reports, site.output, site.end
-    options = {"windows": Windows("1 hour"), "start": Start.EARLIEST}
-    shop.publish_hot_items(*arguments, **options, console=True)
+    options = {"windows": Windows("10 seconds"), "top": 1, "start": Start.EARLIEST, "console": True}
+
+    def run(how, *views):
+        lines = [(f"1,{item},1,pv,{second}",) for item, second in views]
+        source.publish(spark.createDataFrame([*lines, ("broken",)], ["line"]), "line")
+        shop.publish_hot_items(
+            spark, source, reports, site.output, how, retention=retention, **options
+        )
+        return sorted(text.split("\n")[2] for _, text in reports.read(spark).collect())
+
+    first, corrected = "No1: 商品ID=7 浏览量=1", "No1: 商品ID=7 浏览量=2"
+    second, third = "No1: 商品ID=8 浏览量=1", "No1: 商品ID=9 浏览量=1"
+    assert run(site.catch_up, (7, 1), (8, 10), (9, 20)) == [first, second]
+    assert run(site.catch_up, (7, 2), (99, 11)) == [first, corrected, second]
     site.lose_last_commit("reports")
-    shop.publish_hot_items(*arguments, **options)
-    [(key, report)] = reports.read(spark).collect()
-    assert key is None and "No1: 商品ID=7 浏览量=1\n" in report and report in capsys.readouterr().out
-    assert_rows(site.table("quarantine").select("line"), [("broken",)])
+    assert run(site.end) == [first, corrected, second, third]
+    assert third in capsys.readouterr().out
+    assert_rows(site.table("quarantine").select("line"), [("broken",)] * 3)
 
 
 def test_a_job_runs_until_it_is_stopped(spark, site):
@@ -189,7 +201,7 @@ def test_a_job_runs_until_it_is_stopped(spark, site):
 
     def wait_for(deliveries):
         deadline = time.monotonic() + 60
-        while len([*site.root.glob("topic/segment=*")]) < deliveries:
+        while len([*site.root.glob("topic/delivery=*")]) < deliveries:
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.1)
 

@@ -34,11 +34,15 @@ class Clock(StrEnum):
 
     SENSOR = "sensor"
     ARRIVAL = "arrival"
+    WALL = "wall"
+    """The running job's. A micro-batch that is repeated keeps its first time."""
 
     @property
     def time_ms(self) -> Column:
         """The reading's time by this clock."""
-        return F.col("ts_ms") if self is Clock.SENSOR else F.unix_millis("arrived_at")
+        if self is Clock.SENSOR:
+            return F.col("ts_ms")
+        return F.unix_millis("arrived_at" if self is Clock.ARRIVAL else F.current_timestamp())
 
 
 class Statistic(StrEnum):

@@ -72,7 +72,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     payments.reconcile,
     sensors.export_readings,
     sensors.summarize_temperatures,
-    sensors.summarize_by_wall_clock,
+    sensors.track_temperatures,
     sensors.alarm_on_freezing,
     sensors.alert_on_rises,
     sensors.gate_readings,
@@ -126,6 +126,7 @@ def line_feed(name: str) -> LineFeed:
 # How an option's text becomes an argument of each type, and what the help says about it.
 _CONVERSIONS = {
     Duration: (millis, "milliseconds, or such as '5 seconds'"),
+    Duration | None: (millis, "milliseconds, or such as '2 hours'"),
     Windows: (windows, "such as '15 seconds' or '1 hour every 5 minutes'"),
     LineFeed: (line_feed, " or ".join(feed.name for feed in LINE_FEEDS)),
     Topic: (open_topic, "kafka://host:port/name, or a folder"),

@@ -13,7 +13,7 @@ from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import SENSOR_READINGS, SENSOR_SWITCHES
 from tidewatch.sources.files import Files
 from tidewatch.sources.keyed_table import KeyedTable
-from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.batches import MicroBatch, upsert_changes
 from tidewatch.streaming.ordering import Advance, in_arrival_order, in_event_order
 from tidewatch.streaming.run import Run, to_table
 from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
@@ -47,27 +47,25 @@ def summarize_temperatures(
     run.execute(spark, windows=to_table(summaries, f"{output}/windows"))
 
 
-def summarize_by_wall_clock(
+def track_temperatures(
     spark: SparkSession,
     source: Files,
     output: str,
     run: Run,
     *,
     windows: Windows = sensors.WINDOWS,
-    statistics: Sequence[Statistic] = tuple(Statistic),
+    statistics: Sequence[Statistic] = (Statistic.MIN,),
+    clock: Clock = Clock.SENSOR,
+    retention: Duration | None = None,
 ) -> None:
-    """Window readings by the job's own clock, for feeds that carry no usable time.
+    """Keep each sensor's temperature statistics up to date in the keyed table ``windows``.
 
-    Each batch updates its window in the keyed table ``windows``, so a window's figures are
-    complete even if the feed then falls silent. A repeated batch keeps its first time.
+    A reading counts however late it is, unless its window ended more than ``retention`` ago. No
+    window waits to close, so the figures are complete even if the feed falls silent.
     """
-    now = F.unix_millis(F.current_timestamp())
-    stamped = _readings(spark, source, run).withColumn("ts_ms", now)
-    live = LiveWindows.of(windows, run, DEFAULT_DELAY)
-    summaries = sensors.window_statistics(stamped, live, statistics, Clock.SENSOR)
-    table = wall_clock_table(spark, output)
-    upserts = each_batch(summaries, run, lambda batch: table.upsert(batch.rows, batch.name))
-    run.execute(spark, windows=upserts.outputMode("update"))
+    live = LiveWindows.of(windows, run, retention)
+    summaries = sensors.window_statistics(_readings(spark, source, run), live, statistics, clock)
+    run.execute(spark, windows=upsert_changes(summaries, run, temperature_table(spark, output)))
 
 
 def alarm_on_freezing(
@@ -166,8 +164,8 @@ def route_late_readings(
     run.execute(spark, routes=in_arrival_order(run, delay, step, readings))
 
 
-def wall_clock_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``summarize_by_wall_clock`` maintains."""
+def temperature_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``track_temperatures`` maintains."""
     return KeyedTable(spark, f"{output}/windows", ["sensor_id", "window_end_ms"])
 
 

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.analytics import shop
-from tidewatch.functions.time import Duration
+from tidewatch.functions.time import BEFORE_ALL_TIMES, Duration
 from tidewatch.jobs import ingest
 from tidewatch.models import propensity, recommender
 from tidewatch.operators.distinct import merge_sketches, sketch_panes
-from tidewatch.operators.ranking import top_keys
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import BEHAVIOR_LINES, USER_BEHAVIOR
 from tidewatch.sources.files import Files, LineFiles, write_reports
 from tidewatch.sources.keyed_table import KeyedTable
 from tidewatch.sources.storage import store
 from tidewatch.sources.topics import Start, Topic
-from tidewatch.streaming.batches import MicroBatch, each_batch
-from tidewatch.streaming.keyed import distinct_so_far
-from tidewatch.streaming.run import Run, to_table
-from tidewatch.streaming.windows import DEFAULT_DELAY, FOREVER, LiveWindows
+from tidewatch.streaming.batches import MicroBatch, each_batch, upsert_changes
+from tidewatch.streaming.ranking import ranking_table, update_rankings
+from tidewatch.streaming.run import Run, Until, to_table
+from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
 
 
 def report_hot_items(
@@ -46,28 +45,45 @@ def publish_hot_items(
     *,
     windows: Windows = shop.SLIDING_HOURS,
     top: int = shop.TOP_ITEMS,
-    delay: Duration = DEFAULT_DELAY,
+    retention: Duration | None = None,
     start: Start = Start.LATEST,
     console: bool = False,
 ) -> None:
-    """Consume behaviour lines from a topic and publish each window's report when it closes.
+    """Consume behaviour lines from a topic and publish each window's report once it is over.
 
-    Also writes the ``rankings`` behind the reports, and a ``quarantine``.
+    A late line that changes a ranking makes its report go out again, unless the window ended more
+    than ``retention`` ago. Also writes the keyed table ``rankings`` and a ``quarantine``.
     """
-    lines = source.subscribe(spark, run.checkpoint, start).select(F.col("msg_value").alias("line"))
-    actions = BEHAVIOR_LINES.layout.events(lines)
-    counts = shop.item_view_counts(actions, LiveWindows.of(windows, run, delay))
+    table, end = ranking_table(spark, output), F.col("window_end_ms")
 
-    def publish(batch: MicroBatch) -> None:
-        ranking = batch.write(top_keys(batch.rows, "item_id", top), f"{output}/rankings")
-        texts = shop.ITEM_REPORT.render(ranking, "item_id")
-        reports.publish(texts, "report", batch.name)
+    def publish(rankings: DataFrame, delivery: str) -> None:
+        texts = shop.ITEM_REPORT.render(rankings, "item_id")
+        reports.publish(texts, "report", delivery)
         if console:
-            for row in texts.orderBy("window_end_ms").toLocalIterator():
+            for row in texts.orderBy(end).toLocalIterator():
                 print(row.report)
 
-    rejects = ingest.quarantine(lines, BEHAVIOR_LINES, output)
-    run.execute(spark, reports=each_batch(counts, run, publish), quarantine=rejects)
+    def rank(batch: MicroBatch) -> None:
+        changed = update_rankings(table, batch, "item_id", top)
+        [newest_end] = changed.agg(F.max(end)).first()
+        was_over = batch.recall().get("over", BEFORE_ALL_TIMES)
+        is_over = was_over if newest_end is None else max(was_over, newest_end - windows.size_ms)
+        just_over = table.read().where((end > was_over) & (end <= is_over))
+        publish(just_over.unionByName(changed.where(end <= was_over)), batch.name)
+        batch.remember(over=is_over)
+
+    lines = source.subscribe(spark, run.checkpoint, start).select(F.col("msg_value").alias("line"))
+    actions = BEHAVIOR_LINES.layout.events(lines)
+    counts = shop.item_view_counts(actions, LiveWindows.of(windows, run, retention))
+    run.execute(
+        spark,
+        reports=each_batch(counts, run, rank).outputMode("update"),
+        quarantine=ingest.quarantine(lines, BEHAVIOR_LINES, output),
+    )
+    if run.until is Until.END and not table.is_empty():
+        rankings = table.read()
+        unfinished = end > rankings.agg(F.max(end)).scalar() - windows.size_ms
+        publish(rankings.where(unfinished), f"{run.job_id(spark)}-end")
 
 
 def count_visitors(
@@ -100,7 +116,7 @@ def track_bitmap_visitors(
     run: Run,
     *,
     windows: Windows = shop.BITMAP_WINDOWS,
-    retention: Duration = FOREVER,
+    retention: Duration | None = None,
 ) -> None:
     """Keep each window's bitmap visitor count up to date in the keyed table ``visitors``.
 
@@ -108,15 +124,11 @@ def track_bitmap_visitors(
     """
     lines = source.stream(spark, BEHAVIOR_LINES, run.max_files)
     bits = shop.visitor_bits(BEHAVIOR_LINES.layout.events(lines))
-    counts = distinct_so_far(bits, "bit", LiveWindows.of(windows, run, retention))
-    table = bitmap_visitors_table(spark, output)
-
-    def upsert(batch: MicroBatch) -> None:
-        table.upsert(batch.rows.withColumnRenamed("distinct_cnt", "visitors"), batch.name)
-
+    counts = LiveWindows.of(windows, run, retention).distinct_so_far(bits, "bit")
+    visitors = counts.withColumnRenamed("distinct_cnt", "visitors")
     run.execute(
         spark,
-        visitors=each_batch(counts, run, upsert).outputMode("update"),
+        visitors=upsert_changes(visitors, run, bitmap_visitors_table(spark, output)),
         quarantine=ingest.quarantine(lines, BEHAVIOR_LINES, output),
     )
 
@@ -132,7 +144,8 @@ def track_item_totals(
     def add(batch: MicroBatch) -> None:
         if not table.has(batch.name):
             added = batch.cache(shop.item_totals(batch.rows))
-            table.upsert(shop.merge_totals(added, table.read(only=added)), batch.name)
+            known = table.read(only=added.select("item_id"))
+            table.upsert(shop.merge_totals(added, known), batch.name)
 
     lines = source.stream(spark, BEHAVIOR_LINES, run.max_files)
     run.execute(

@@ -5,13 +5,13 @@ from pyspark.sql import SparkSession
 from tidewatch.analytics import web
 from tidewatch.functions.time import Duration
 from tidewatch.jobs import ingest
-from tidewatch.operators.ranking import top_keys
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import ACCESS_LOG
 from tidewatch.sources.files import LineFiles, write_reports
 from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.ranking import ranking_table, update_rankings
 from tidewatch.streaming.run import Run
-from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
+from tidewatch.streaming.windows import LiveWindows
 
 
 def report_top_urls(
@@ -40,14 +40,21 @@ def rank_urls_live(
     *,
     windows: Windows = web.SLIDING_MINUTES,
     top: int = web.TOP_ENTRIES,
-    delay: Duration = DEFAULT_DELAY,
+    retention: Duration | None = None,
 ) -> None:
-    """As log files land, write each window's busiest URLs to ``rankings`` when it closes."""
-    lines = source.stream(spark, ACCESS_LOG, run.max_files)
-    counts = LiveWindows.of(windows, run, delay).count(ACCESS_LOG.layout.events(lines), ["url"])
+    """As log files land, keep each window's busiest URLs in the keyed table ``rankings``.
+
+    A request counts however late it is, unless its window ended more than ``retention`` ago.
+    """
+    lines, table = source.stream(spark, ACCESS_LOG, run.max_files), ranking_table(spark, output)
+    requests = ACCESS_LOG.layout.events(lines)
+    counts = LiveWindows.of(windows, run, retention).count(requests, ["url"])
 
     def rank(batch: MicroBatch) -> None:
-        batch.write(top_keys(batch.rows, "url", top), f"{output}/rankings")
+        update_rankings(table, batch, "url", top)
 
-    rejects = ingest.quarantine(lines, ACCESS_LOG, output)
-    run.execute(spark, rankings=each_batch(counts, run, rank), quarantine=rejects)
+    run.execute(
+        spark,
+        rankings=each_batch(counts, run, rank).outputMode("update"),
+        quarantine=ingest.quarantine(lines, ACCESS_LOG, output),
+    )

@@ -59,11 +59,8 @@ def count_while_open(
     events: DataFrame, keys: Sequence[str], windows: Windows, delay: Duration
 ) -> DataFrame:
     """Count per key and window; an event misses those of its windows that had already closed."""
-    time = F.col("ts_ms")
-    closed_up_to = windows.first_end(F.greatest(time, watermark(delay))) - windows.slide_ms
-    counted = events.where(~is_closed(windows, delay)).withColumn("_closed_up_to", closed_up_to)
-    panes = windows.panes(counted, [*keys, "_closed_up_to"], F.count("*").alias("cnt"))
-    return windows.add_up(panes, keys, after="_closed_up_to")
+    judged = events.withColumns({"cnt": F.lit(1), "_watermark": watermark(delay)})
+    return windows.add_up(judged, keys, after="_watermark")
 
 
 def delay_sweep(

@@ -20,7 +20,7 @@ def top_keys(counts: DataFrame, key: str, top: int, within: Sequence[str] = ())
     return (
         counts.withColumn("rnk", F.row_number().over(best_first))
         .where(F.col("rnk") <= top)
-        .select(*groups, F.col("rnk").cast("bigint"), key, "cnt")
+        .select(*groups, F.col("rnk").cast("bigint"), *counts.drop(*groups).columns)
     )
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.time import Duration, floor_to, millis
 
+# Beyond this, an aggregation with one column per window outgrows Spark's generated code.
+_MAX_COLUMNS_PER_BLOCK = 32
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -76,48 +79,69 @@ class Windows:
 
     def count(self, events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The keys, ``window_end_ms`` and ``cnt``, the number of events of the key and window."""
-        count = F.count("*").alias("cnt")
         if self.slide_ms == self.size_ms:
-            return self.aggregate(events, keys, count)
-        return self.add_up(self.panes(events, keys, count), keys)
+            return self.aggregate(events, keys, F.count("*").alias("cnt"))
+        return self.add_up(events.withColumn("cnt", F.lit(1)), keys)
 
-    def add_up(self, panes: DataFrame, keys: Sequence[str], after: str = "ts_ms") -> DataFrame:
-        """Total the ``cnt`` of panes per window; a pane misses windows that end by ``after``.
+    def add_up(self, events: DataFrame, keys: Sequence[str], after: str = "ts_ms") -> DataFrame:
+        """Total the events' ``cnt`` per key and window; each misses windows that end by ``after``.
 
-        Copying each pane to all its windows would multiply the shuffle by the overlap: 3,600 for
-        an hour sliding by a second. Here a pane adds its count where it enters and takes it away
-        where it leaves, and a running sum gives the totals. The sum restarts in every block of one
-        window length, so a busy key never makes a long partition.
+        Copying each event to all its windows would multiply the work by the overlap: 3,600 for an
+        hour sliding by a second. Instead, as many consecutive windows as overlap form a *block*.
+        An event reaches at most two blocks, and a block's size does not depend on the traffic.
         """
-        block_ms = math.ceil(self.size_ms / self.slide_ms) * self.slide_ms
-
-        def block_end(window_end: Column) -> Column:
-            return floor_to(window_end - self.size_ms, block_ms) + (self.size_ms + block_ms)
+        time = F.col("ts_ms")
+        first, last = self.first_end(F.greatest(time, after)), self.last_end(time)
+        spans = events.where(time.isNotNull()).select(
+            *keys, "cnt", first.alias("_first"), last.alias("_last")
+        )
+        overlap = math.ceil(self.size_ms / self.slide_ms)
+        if overlap > _MAX_COLUMNS_PER_BLOCK:
+            spans = spans.groupBy(*keys, "_first", "_last").agg(F.sum("cnt").alias("cnt"))
 
-        def change(at: Column, by: Column) -> Column:
-            return F.struct(at.alias("_at"), by.alias("_by"))
+        def block_of(end: str) -> Column:
+            return floor_to(F.col(end) - self.size_ms, overlap * self.slide_ms) + self.size_ms
 
-        count = F.col("cnt")
-        enters = self.first_end(F.greatest("ts_ms", after))
-        leaves = self.last_end(F.col("ts_ms")) + self.slide_ms
-        carried_over = F.when(block_end(enters) <= leaves, count)
-        changes = F.array(
-            change(enters, count), change(block_end(enters), carried_over), change(leaves, -count)
-        )
-        in_block = Window.partitionBy(*keys, "_block_end").orderBy("_at")
-        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        levels = (
-            panes.where(enters < leaves)
-            .select(*keys, F.inline(changes))
-            .where(F.col("_by").isNotNull())
-            .withColumn("_block_end", block_end(F.col("_at")))
+        reached = (
+            spans.select(
+                "*", F.posexplode(F.array(block_of("_first"), block_of("_last"))).alias("_n", "_block")
+            )
+            .where("_first <= _last AND (_n = 0 OR _block > _first)")
             .select(
                 *keys,
-                "_at",
-                F.coalesce(F.lead("_at").over(in_block), "_block_end").alias("_until"),
-                F.sum("_by").over(so_far).alias("cnt"),
+                "_block",
+                "cnt",
+                F.expr(f"greatest((_first - _block) div {self.slide_ms}, 0) AS _enters"),
+                F.expr(f"least((_last - _block) div {self.slide_ms} + 1, {overlap}) AS _leaves"),
             )
-            .where((F.col("_at") < F.col("_until")) & (count > 0))
         )
-        ends = F.sequence("_at", F.col("_until") - self.slide_ms, F.lit(self.slide_ms))
-        return levels.select(*keys, F.explode(ends).alias("window_end_ms"), "cnt")
+        total = _sum_by_columns if overlap <= _MAX_COLUMNS_PER_BLOCK else _sum_by_changes
+        end = F.col("_block") + F.col("_slot").cast("bigint") * self.slide_ms
+        totals = total(reached, [*keys, "_block"], overlap)
+        return totals.select(*keys, end.alias("window_end_ms"), "cnt")
+
+
+def _sum_by_columns(spans: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
+    """Total each ``_slot`` of a block in a column of its own, so that one aggregation does all."""
+    sums = (f"sum(if(_enters <= {slot} AND {slot} < _leaves, cnt, 0))" for slot in range(slots))
+    return (
+        spans.groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(sums)}) AS _sums"))
+        .select(*keys, F.posexplode("_sums").alias("_slot", "cnt"))
+        .where(F.col("cnt") > 0)
+    )
+
+
+def _sum_by_changes(spans: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
+    """Total each ``_slot`` of a block by a running sum of the counts that enter and leave."""
+    changes = F.stack(F.lit(2), "_enters", "cnt", "_leaves", -F.col("cnt")).alias("_at", "_by")
+    in_order = Window.partitionBy(*keys).orderBy("_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        spans.select(*keys, changes)
+        .withColumns(
+            {"_until": F.lead("_at", default=slots).over(in_order), "cnt": F.sum("_by").over(so_far)}
+        )
+        .where((F.col("_at") < F.col("_until")) & (F.col("cnt") > 0))
+        .withColumn("_slot", F.explode(F.sequence("_at", F.col("_until") - 1)))
+    )

@@ -1,7 +1,6 @@
 """Queries on what the shop's visitors look at."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.analytics import shop
 from tidewatch.jobs import shop as jobs
@@ -12,6 +11,7 @@ from tidewatch.sources.feeds import BEHAVIOR_LINES, EVENTS, USER_BEHAVIOR
 from tidewatch.sources.files import Files
 from tidewatch.sources.storage import scratch_path
 from tidewatch.sources.topics import FolderTopic, Start
+from tidewatch.streaming.ranking import ranking_table
 from tidewatch.streaming.replay import Replay, as_text_files
 
 
@@ -76,15 +76,12 @@ HOT_ITEM_STREAKS_SQL = f"""
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rankings that the live job publishes when the behaviour lines are sent to its topic.
-
-    Cut-off lines carry times in the 1970s, so the backfill goes by event time to lose none.
-    """
+    """The rankings that the live job last publishes when the lines are sent to its topic."""
     replay = Replay(spark)
-    lines = BEHAVIOR_LINES.layout.parse(BEHAVIOR_LINES.table(spark, data_dir))
-    source, reports = replay.topic(lines, F.col("event.ts_ms")), FolderTopic(f"{replay.output}/reports")
+    source = replay.topic(BEHAVIOR_LINES.table(spark, data_dir))
+    reports = FolderTopic(f"{replay.output}/reports")
     replay.run(jobs.publish_hot_items, source, reports, replay.output, start=Start.EARLIEST)
-    return replay.read("rankings")
+    return ranking_table(spark, replay.output).read()
 
 
 STREAM_HOT_ITEMS_SQL = sql.ranked(sql.windowed(sql.LINE_VIEWS, 3600, 300), "item_id", 3)

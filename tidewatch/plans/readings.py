@@ -1,20 +1,32 @@
 """Queries that filter sensor readings and summarise them per window."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.analytics import sensors
 from tidewatch.analytics.sensors import Clock, Statistic
+from tidewatch.functions.time import Duration
 from tidewatch.jobs import sensors as jobs
 from tidewatch.operators.windows import Windows
 from tidewatch.plans import sql
 from tidewatch.sources.feeds import SENSOR_READINGS
 from tidewatch.streaming.replay import Replay
 
-_MEANS = Windows("15 seconds"), [Statistic.AVG], Clock.ARRIVAL
-_RANGES = Windows("5 seconds"), [Statistic.MIN, Statistic.MAX], Clock.ARRIVAL
-_MINIMA = Windows("15 seconds"), [Statistic.MIN], Clock.SENSOR
+
+class _Summary(NamedTuple):
+    """The parameters of one way to summarise temperatures."""
+
+    windows: Windows
+    statistics: Sequence[Statistic]
+    clock: Clock
+
+
+_MEANS = _Summary(Windows("15 seconds"), [Statistic.AVG], Clock.ARRIVAL)
+_RANGES = _Summary(Windows("5 seconds"), [Statistic.MIN, Statistic.MAX], Clock.ARRIVAL)
+_MINIMA = _Summary(Windows("15 seconds"), [Statistic.MIN], Clock.SENSOR)
+_BY_WALL_CLOCK = _Summary(Windows("15 seconds"), list(Statistic), Clock.WALL)
 
 _BY_ARRIVAL = f"""(
     SELECT sensor_id, temperature, {sql.ARRIVAL_MS} AS ts_ms
@@ -56,7 +68,7 @@ def window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same means as the live job writes them."""
-    return _summarized_live(spark, data_dir, *_MEANS)
+    return _summarized_live(spark, data_dir, _MEANS)
 
 
 WINDOW_AVG_SQL = f"""
@@ -71,7 +83,7 @@ def window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranges as the live job writes them."""
-    return _summarized_live(spark, data_dir, *_RANGES)
+    return _summarized_live(spark, data_dir, _RANGES)
 
 
 WINDOW_MIN_MAX_SQL = f"""
@@ -86,8 +98,8 @@ def window_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same minima as the live job writes them."""
-    return _summarized_live(spark, data_dir, *_MINIMA)
+    """The same minima as the live job keeps them while the readings arrive."""
+    return _tracked_live(spark, data_dir, _MINIMA)
 
 
 WINDOW_MIN_SQL = f"""
@@ -97,10 +109,7 @@ WINDOW_MIN_SQL = f"""
 
 def stream_wall_clock_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's statistics per 15 seconds of the job's own clock; every run differs."""
-    replay = Replay(spark)
-    source = replay.files(SENSOR_READINGS.table(spark, data_dir))
-    replay.run(jobs.summarize_by_wall_clock, source, replay.output)
-    return jobs.wall_clock_table(spark, replay.output).read()
+    return _tracked_live(spark, data_dir, _BY_WALL_CLOCK, retention="1 minute")
 
 
 def sensor_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +125,17 @@ SENSOR_TREND_FORECAST_SQL = f"""
     GROUP BY sensor_id, window_end_ms HAVING count(DISTINCT ts_ms) > 1"""
 
 
-def _summarized_live(
-    spark: SparkSession,
-    data_dir: str,
-    windows: Windows,
-    statistics: Sequence[Statistic],
-    clock: Clock,
-) -> DataFrame:
+def _summarized_live(spark: SparkSession, data_dir: str, summary: _Summary) -> DataFrame:
     replay = Replay(spark)
-    source = replay.files(SENSOR_READINGS.table(spark, data_dir), clock.time_ms)
-    parameters = {"windows": windows, "statistics": statistics, "clock": clock}
-    replay.run(jobs.summarize_temperatures, source, replay.output, **parameters)
+    source = replay.files(SENSOR_READINGS.table(spark, data_dir), summary.clock.time_ms)
+    replay.run(jobs.summarize_temperatures, source, replay.output, **summary._asdict())
     return replay.read("windows")
+
+
+def _tracked_live(
+    spark: SparkSession, data_dir: str, summary: _Summary, retention: Duration | None = None
+) -> DataFrame:
+    replay, parameters = Replay(spark), {**summary._asdict(), "retention": retention}
+    source = replay.files(SENSOR_READINGS.table(spark, data_dir))
+    replay.run(jobs.track_temperatures, source, replay.output, **parameters)
+    return jobs.temperature_table(spark, replay.output).read()

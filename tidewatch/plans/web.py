@@ -7,6 +7,7 @@ from tidewatch.jobs import web as jobs
 from tidewatch.plans import sql
 from tidewatch.sources.feeds import ACCESS_LOG
 from tidewatch.sources.storage import scratch_path
+from tidewatch.streaming.ranking import ranking_table
 from tidewatch.streaming.replay import Replay, as_text_files
 
 _SLIDING_REQUESTS = sql.windowed(sql.REQUESTS, 60, 5)
@@ -35,11 +36,11 @@ def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking as the live job writes it while the log's files land in arrival order."""
-    replay, log = Replay(spark), ACCESS_LOG.table(spark, data_dir)
-    source = replay.files(log, format="text", events=ACCESS_LOG.layout.events)
-    replay.run(jobs.rank_urls_live, source, replay.output, delay=replay.delay_ms)
-    return replay.read("rankings")
+    """The same ranking as the live job keeps it while the log's files land."""
+    replay = Replay(spark)
+    source = replay.files(ACCESS_LOG.table(spark, data_dir), format="text")
+    replay.run(jobs.rank_urls_live, source, replay.output)
+    return ranking_table(spark, replay.output).read()
 
 
 TOP_URLS_SQL = sql.ranked(_SLIDING_REQUESTS, "url", 5)

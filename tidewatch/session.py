@@ -21,6 +21,11 @@ def get_session(name: str = "tidewatch", overrides: Mapping[str, str] | None = N
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -5,65 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sources.storage import Folder
+from tidewatch.sources.storage import Deliveries
+
+_SNAPSHOT = "_snapshot"
 
 
 class KeyedTable:
     """One row per key, written by one job at a time.
 
-    An upsert adds a numbered folder with only the changed rows, and reading takes each key's
-    latest. Every ``snapshot_every``-th version holds the whole table, which bounds what a read has
-    to merge; versions before the newest snapshot may be removed by the storage's retention rules.
+    An upsert adds a partition with only the changed rows, and reading takes each key's latest.
+    After ``snapshot_every`` upserts the whole table is written out, which bounds what a read has
+    to merge. Partitions before the newest snapshot are left to the storage's retention rules.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32
     ) -> None:
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._deliveries = Deliveries(spark, path)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
+    def is_empty(self) -> bool:
+        """Whether no upsert was applied yet."""
+        return self._deliveries.last_number() == 0
+
     def has(self, delivery: str) -> bool:
         """Whether an upsert of that name was applied."""
-        return bool(self._written_by(delivery))
+        return any(self._deliveries.latest_first(delivery))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose key occurs in that table."""
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing was written to {self._folder.path}")
-        rows = self._read(versions)
+        """The current rows; with ``only``, a table of key columns, just those that match it."""
+        root, paths = self._deliveries.folder.path, self._since_snapshot()
+        if not paths:
+            raise FileNotFoundError(f"nothing was written to {root}")
+        rows = self._spark.read.option("basePath", root).parquet(*paths)
         if only is not None:
-            rows = rows.join(only, self._keys, "left_semi")
-        return self._latest(rows) if len(versions) > 1 else rows.drop("version")
-
-    def upsert(self, rows: DataFrame, delivery: str) -> None:
-        """Insert or replace ``rows``, one per key. Repeating a ``delivery`` changes nothing."""
-        versions = self._current_versions()
-        number = int(versions[-1].removeprefix("version=").partition("_")[0]) + 1 if versions else 0
-        is_snapshot = not 0 < len(versions) < self._snapshot_every
-        version = f"{number:012d}_{'snapshot' if is_snapshot else 'changes'}_{delivery}"
-        if is_snapshot and versions:
-            changes = rows.withColumn("version", F.lit(version))
-            rows = self._latest(self._read(versions).unionByName(changes))
-        [name] = self._written_by(delivery) or [f"version={version}"]
-        self._folder.add(name, rows.write.parquet)
-
-    def _written_by(self, delivery: str) -> list[str]:
-        return self._folder.names(f"version=*_{{snapshot,changes}}_{delivery}")
+            rows = rows.join(only, only.columns, "left_semi")
+        values = [name for name in rows.columns if name not in (*self._keys, "delivery")]
+        if len(paths) == 1:
+            return rows.select(*self._keys, *values)
+        latest = (F.max_by(name, Deliveries.number()).alias(name) for name in values)
+        return rows.groupBy(self._keys).agg(*latest)
 
-    def _current_versions(self) -> list[str]:
-        versions = self._folder.names("version=*")
-        snapshots = [name for name in versions if name.split("_")[1] == "snapshot"]
-        return versions[versions.index(snapshots[-1]) :] if snapshots else []
+    def upsert(self, rows: DataFrame, delivery: str) -> DataFrame:
+        """Insert or replace ``rows``, one per key. Repeating a ``delivery`` changes nothing.
 
-    def _read(self, versions: Sequence[str]) -> DataFrame:
-        root = self._folder.path
-        reader = self._spark.read.option("basePath", root)
-        return reader.parquet(*(f"{root}/{name}" for name in versions))
+        Returns the rows as the delivery's first attempt stored them.
+        """
+        path = self._deliveries.add(rows, delivery)
+        if len(self._since_snapshot()) > self._snapshot_every:
+            self._deliveries.add(self.read(), f"{delivery}{_SNAPSHOT}")
+        return self._spark.read.schema(rows.schema).parquet(path)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*rows.drop(*self._keys, "version").columns)
-        latest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("_values"))
-        return latest.select(*self._keys, "_values.*")
+    def _since_snapshot(self) -> list[str]:
+        paths = []
+        for path in self._deliveries.latest_first():
+            paths.append(path)
+            if path.endswith(_SNAPSHOT):
+                break
+        return paths

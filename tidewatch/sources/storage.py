@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewatch.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -14,10 +18,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._added: set[str] = set()
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new folder on shared storage that goes away when the application ends."""
+        folder = cls(spark, f"{shared_root(spark)}/tidewatch-{uuid.uuid4().hex}")
+        folder.create()
+        folder._files.deleteOnExit(folder._to_path(folder.path))
+        return folder
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._to_path(self.path))
@@ -26,28 +39,27 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._to_path(self.path, name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in order."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
-
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._glob(pattern))
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names of the entries that match a glob pattern, from the highest down."""
+        sorted_matches = self._files.globStatus(self._to_path(self.path, pattern)) or []
+        return (status.getPath().getName() for status in reversed(sorted_matches))
 
     def add(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden path, then rename that to ``name`` unless ``name`` exists.
 
         Readers see all of the entry or none of it, and a repeated attempt changes nothing. This
-        needs atomic renames, as Spark's streaming checkpoints do.
+        needs atomic renames, as Spark's streaming checkpoints do. ``write`` runs even on a repeat,
+        because a stream saves its state only while its rows are read.
         """
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        write(draft)
-        if self.has(name):
+        try:
+            write(draft)
+            if not self.has(name):
+                if not self._files.rename(self._to_path(draft), self._to_path(self.path, name)):
+                    raise OSError(f"could not rename {draft} to {name}")
+                self._added.add(name)
+        finally:
             self._files.delete(self._to_path(draft), True)
-        elif self._files.rename(self._to_path(draft), self._to_path(self.path, name)):
-            self._added.add(name)
-        else:
-            raise OSError(f"could not rename {draft} to {name}")
 
     def discard(self, name: str) -> None:
         """Remove an entry if, and only if, this object added it."""
@@ -81,16 +93,36 @@ class Folder:
         self.add_text(name, text)
         return self.read_text(name)
 
+
+class Deliveries:
+    """A Parquet table that grows by one partition, ``delivery=<number>_<name>``, at a time."""
+
+    _DIGITS = 12
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.folder = Folder(spark, path)
+
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Folder":
-        """A new folder on shared storage that goes away when the application ends."""
-        folder = cls(spark, f"{shared_root(spark)}/tidewatch-{uuid.uuid4().hex}")
-        folder.create()
-        folder._files.deleteOnExit(folder._to_path(folder.path))
-        return folder
+    def number(cls) -> Column:
+        """The number of a row's delivery, from 1."""
+        return F.col("delivery").substr(1, cls._DIGITS).cast("bigint")
+
+    def latest_first(self, name: str = "*") -> Iterator[str]:
+        """The paths of the deliveries whose name matches a glob pattern."""
+        partitions = self.folder.names(f"delivery={'?' * self._DIGITS}_{name}")
+        return (f"{self.folder.path}/{partition}" for partition in partitions)
+
+    def last_number(self) -> int:
+        """The number of the latest delivery; 0 without any."""
+        latest = next(self.latest_first(), None)
+        return int(latest.rpartition("/delivery=")[2][: self._DIGITS]) if latest else 0
 
-    def _glob(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self._to_path(self.path, pattern)) or []
+    def add(self, rows: DataFrame, name: str) -> str:
+        """Store ``rows`` unless there is a delivery of that name, and return the delivery's path."""
+        new = f"{self.folder.path}/delivery={self.last_number() + 1:0{self._DIGITS}d}_{name}"
+        path = next(self.latest_first(name), new)
+        self.folder.add(path.rpartition("/")[2], rows.write.parquet)
+        return path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -98,7 +130,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewatch-")
     if context.getCheckpointDir() is None:

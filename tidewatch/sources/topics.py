@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sources.storage import Folder
+from tidewatch.sources.storage import Deliveries, Folder
 
 
 class Start(StrEnum):
@@ -81,24 +81,21 @@ class FolderTopic(Topic):
 
     path: str
 
-    _SCHEMA = "key binary, value binary, segment string"
+    _SCHEMA = "key binary, value binary, delivery string"
 
     def _write(self, messages: DataFrame, delivery: str) -> None:
-        folder = Folder(messages.sparkSession, self.path)
-        earlier_attempt = folder.names(f"segment=*_{delivery}")
-        [segment] = earlier_attempt or [f"segment={_next_number(folder)}_{delivery}"]
-        folder.add(segment, messages.write.parquet)
+        Deliveries(messages.sparkSession, self.path).add(messages, delivery)
 
     def _read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._SCHEMA).parquet(self.path)
 
     def _subscribe(self, spark: SparkSession, group: str, start: Start) -> DataFrame:
-        folder = Folder(spark, self.path)
-        folder.create()
-        first = _next_number(folder) if start is Start.LATEST else "0"
-        first = Folder(spark, group).settle("first_segment", first)
+        deliveries = Deliveries(spark, self.path)
+        deliveries.folder.create()
+        backlog = deliveries.last_number() if start is Start.LATEST else 0
+        skipped = int(Folder(spark, group).settle("skipped_deliveries", str(backlog)))
         messages = spark.readStream.schema(self._SCHEMA).parquet(self.path)
-        return messages.where(F.col("segment") >= first)
+        return messages.where(Deliveries.number() > skipped)
 
 
 def open_topic(address: str) -> Topic:
@@ -109,10 +106,6 @@ def open_topic(address: str) -> Topic:
     return FolderTopic(address)
 
 
-def _next_number(topic: Folder) -> str:
-    return f"{topic.count('segment=*'):012d}"
-
-
 def _decoded(messages: DataFrame) -> DataFrame:
     key, value = (F.col(part).cast("string") for part in ("key", "value"))
     return messages.select(key.alias("msg_key"), value.alias("msg_value"))

@@ -1,7 +1,6 @@
 """Micro-batches whose outputs are safe to repeat, and which hand rows on to the next one."""
 
 import json
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tidewatch.sources.keyed_table import KeyedTable
 from tidewatch.sources.storage import Folder
 from tidewatch.streaming.run import Run
 
@@ -74,8 +74,7 @@ class MicroBatch:
 def each_batch(stream: DataFrame, run: Run, handle: Callable[[MicroBatch], None]) -> DataStreamWriter:
     """A query that calls ``handle`` with every micro-batch. A job may have one such query."""
     spark = stream.sparkSession
-    job_id = Folder(spark, run.checkpoint).settle("job_id", uuid.uuid4().hex[:12])
-    carried = Folder(spark, f"{run.checkpoint}/carried")
+    job_id, carried = run.job_id(spark), Folder(spark, f"{run.checkpoint}/carried")
 
     def call(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, f"{job_id}-{number:09d}", number, carried)
@@ -85,3 +84,9 @@ def each_batch(stream: DataFrame, run: Run, handle: Callable[[MicroBatch], None]
             batch.close()
 
     return stream.writeStream.foreachBatch(call)
+
+
+def upsert_changes(aggregates: DataFrame, run: Run, table: KeyedTable) -> DataStreamWriter:
+    """A query that keeps a keyed table equal to the current rows of a streaming aggregation."""
+    writer = each_batch(aggregates, run, lambda batch: table.upsert(batch.rows, batch.name))
+    return writer.outputMode("update")

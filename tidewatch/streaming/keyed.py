@@ -7,31 +7,8 @@ from typing import Any
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewatch.functions.time import floor_to
-from tidewatch.streaming.windows import LiveWindows
-
-
-def distinct_so_far(events: DataFrame, column: str, windows: LiveWindows) -> DataFrame:
-    """Per ``window_end_ms``, the ``distinct_cnt`` reached so far. For update mode.
-
-    Spark drops duplicates only after the shuffle, so each task first drops its own. Otherwise all
-    repeats of one busy value would go to the same task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    values = events.select(floor_to(F.col("ts_ms"), windows.pane_ms).alias("ts_ms"), column).dropna()
-    firsts = windows.watermarked(values.mapInArrow(thin, values.schema)).dropDuplicates(
-        ["window", column]
-    )
-    return windows.with_end(firsts.groupBy("window").agg(F.count("*").alias("distinct_cnt")))
-
 
 def rolling_reduce(
     stream: DataFrame, key: str, value: str, combine: Callable[[Any, Any], Any]

@@ -1,5 +1,6 @@
 """Starting a job's streaming queries, and deciding when they stop."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewatch.functions.time import Duration, millis
-from tidewatch.session import SHUFFLE_PARTITIONS, settings
+from tidewatch.session import SHUFFLE_PARTITIONS, is_local, settings
 from tidewatch.sources.storage import Folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -38,6 +39,10 @@ class Run:
     max_files: int | None = None
     """The most files of one feed that a micro-batch takes, oldest first."""
 
+    def job_id(self, spark: SparkSession) -> str:
+        """A name that all runs with this checkpoint share, and no others."""
+        return Folder(spark, self.checkpoint).settle("job_id", uuid.uuid4().hex[:12])
+
     def end_signal(self, spark: SparkSession) -> DataFrame:
         """A stream that stays empty until the feed has ended, then has one row: ``_ended``."""
         folder = self._signals(spark)
@@ -92,7 +97,7 @@ def _stream_defaults(spark: SparkSession) -> dict[str, object]:
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
     }
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         # Every partition opens its own store, and Spark's 200 are too many for one machine.
         defaults[SHUFFLE_PARTITIONS] = spark.sparkContext.defaultParallelism
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -1,20 +1,25 @@
-"""Windows over streams. Each is emitted once, when the watermark passes it, and then forgotten."""
+"""Windows over streams.
 
-from collections.abc import Sequence
+A job either waits for a window to close and emits it once, or emits it whenever it changes and so
+never has to turn a late event away.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import DAY, Duration, millis
+from tidewatch.functions.time import DAY, Duration, floor_to, millis
+from tidewatch.operators.routing import require
 from tidewatch.operators.windows import Windows
 from tidewatch.streaming.batches import MicroBatch
 from tidewatch.streaming.ordering import Advance
 from tidewatch.streaming.run import Run
 
 DEFAULT_DELAY = "30 seconds"
-FOREVER = 10_000 * 366 * DAY
 
 # Spark's watermark starts at 1970 and would call any earlier event late. Spark is therefore shown
 # all times 2,000 years ahead, which is also how they appear in its progress reports.
@@ -27,60 +32,68 @@ _END_OF_TIME_MS = 9 * 10**15
 class LiveWindows(Windows):
     """``Windows`` for a stream, kept in Spark's state store.
 
-    A window closes when the newest event is ``delay`` past its end, or when the feed ends. Spark
-    drops events for closed windows and counts them as ``numRowsDroppedByWatermark``.
+    A window closes, and its state goes, when the newest event is ``delay`` past its end or the feed
+    ends. Spark drops events for closed windows and counts them as ``numRowsDroppedByWatermark``.
+    Without a delay no window ever closes, so the query must run in update mode.
     """
 
     run: Run
-    delay: Duration
+    delay: Duration | None
 
     @classmethod
-    def of(cls, windows: Windows, run: Run, delay: Duration) -> Self:
+    def of(cls, windows: Windows, run: Run, delay: Duration | None) -> Self:
         """The same windows over a stream."""
         return cls(windows.size, windows.slide, run=run, delay=delay)
 
     def aggregate(self, events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-        return self.with_end(self._grouped(events, keys).agg(*aggregates))
+        return self._with_end(self._windowed(events).groupBy(*keys, "window").agg(*aggregates))
 
     def count(self, events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return self.aggregate(events, keys, F.count("*").alias("cnt"))
 
     def count_distinct(self, events: DataFrame, column: str) -> DataFrame:
-        per_value = self._grouped(events, [column]).count()
+        per_value = self._windowed(events).groupBy(column, "window").count()
         totals = F.sum("count").alias("cnt"), F.count(column).alias("distinct_cnt")
-        return self.with_end(per_value.groupBy("window").agg(*totals))
+        return self._with_end(per_value.groupBy("window").agg(*totals))
 
-    def watermarked(self, events: DataFrame) -> DataFrame:
-        """The events with Spark's ``window``, one copy per window, under the watermark."""
-        time = F.col("ts_ms")
-        timed = events.where((time > -self._shift_ms) & (time < _END_OF_TIME_MS))
-        signal = self.run.end_signal(events.sparkSession)
-        signal = signal.select(F.lit(_END_OF_TIME_MS).alias("ts_ms"))
-        size, slide, delay = (
-            f"{length} milliseconds" for length in (self.size_ms, self.slide_ms, millis(self.delay))
-        )
-        # Spark refuses state whose keys turn nullable, as they would when the signal arrives.
-        nullable = (F.when(time.isNotNull(), F.col(name)).alias(name) for name in events.columns)
-        # A filter on the event time stays behind the watermark, so the signal still moves it.
-        return (
-            timed.unionByName(signal, allowMissingColumns=True)
-            .withColumn("_time", F.timestamp_millis(time + self._shift_ms))
-            .withWatermark("_time", delay)
-            .where(F.unix_millis("_time") < _END_OF_TIME_MS + self._shift_ms)
-            .select(*nullable, F.window("_time", size, slide))
-        )
-
-    def with_end(self, rows: DataFrame) -> DataFrame:
-        """Replace Spark's ``window`` by ``window_end_ms``."""
-        end = F.unix_millis("window.end") - self._shift_ms
-        return rows.withColumn("window", end).withColumnRenamed("window", "window_end_ms")
+    def distinct_so_far(self, events: DataFrame, column: str) -> DataFrame:
+        """Per ``window_end_ms``, the ``distinct_cnt`` reached so far. For update mode.
+
+        Spark drops duplicates only after the shuffle, so each task first drops its own. Otherwise
+        all repeats of one busy value would go to the same task.
+        """
+        pane = floor_to(F.col("ts_ms"), self.pane_ms).alias("ts_ms")
+        values = require(events, column).select(pane, column)
+        thinned = values.mapInArrow(_without_repeats, values.schema)
+        firsts = self._windowed(thinned).dropDuplicates([column, "window"])
+        return self._with_end(firsts.groupBy("window").agg(F.count("*").alias("distinct_cnt")))
 
     @property
     def _shift_ms(self) -> int:
         return _HEAD_START_MS // self.slide_ms * self.slide_ms
 
-    def _grouped(self, events: DataFrame, keys: Sequence[str]) -> GroupedData:
-        return self.watermarked(events).groupBy(*keys, "window")
+    def _windowed(self, events: DataFrame) -> DataFrame:
+        """The events with Spark's ``window``, one copy per window."""
+        time = F.col("ts_ms")
+        timed = events.where((time > -self._shift_ms) & (time < _END_OF_TIME_MS - self._shift_ms))
+        timed = timed.withColumn("_time", F.timestamp_millis(time + self._shift_ms))
+        if self.delay is not None:
+            end = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
+            signal = self.run.end_signal(events.sparkSession).select(end.alias("_time"))
+            # A filter on the event time stays behind the watermark, so the signal still moves it.
+            timed = (
+                timed.unionByName(signal, allowMissingColumns=True)
+                .withWatermark("_time", _interval(millis(self.delay)))
+                .where(F.col("_time") < end)
+            )
+        # Spark refuses state whose keys turn nullable, as they would when the signal arrives.
+        nullable = (F.when(time.isNotNull(), F.col(name)).alias(name) for name in events.columns)
+        window = F.window("_time", _interval(self.size_ms), _interval(self.slide_ms))
+        return timed.select(*nullable, window)
+
+    def _with_end(self, rows: DataFrame) -> DataFrame:
+        end = F.unix_millis("window.end") - self._shift_ms
+        return rows.withColumn("window", end).withColumnRenamed("window", "window_end_ms")
 
 
 def closed_counts(
@@ -96,3 +109,13 @@ def closed_counts(
     batch.carry("panes", panes.where(windows.last_end(time) > advance.until))
     totals = windows.add_up(panes.where(time < advance.until), keys)
     return totals.where((end > advance.since) & (end <= advance.until))
+
+
+def _interval(length_ms: int) -> str:
+    return f"{length_ms} milliseconds"
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
