@@ -107,7 +107,7 @@ def test_the_arithmetic_hash_equals_hashing_the_text(spark):
             bit = (bit * 61 + ord(character)) % 2**29
         expected.append((number, bit))
     frame = spark.createDataFrame([(number,) for number in numbers], "n bigint")
-    assert_rows(frame.select("n", decimal_hash("n", 61, 2**29)), expected)
+    assert_rows(frame.select("n", decimal_hash("n", 61, 29)), expected)
 
 
 def test_funnel_steps_may_share_a_time_but_not_swap(spark):

@@ -59,10 +59,10 @@ def connection_words(messages: DataFrame) -> DataFrame:
     return require(messages, "conn_id").select("seq", "conn_id", line_words)
 
 
-def transcripts(messages: DataFrame) -> DataFrame:
-    """After each message, all words of its connection so far. The result grows quadratically."""
-    timeline = Timeline.of(connection_words(messages), ["conn_id"], ["seq"])
-    return timeline.running_concat(words=F.col("words")).rows.select("seq", "conn_id", "words")
+def transcripts(message_words: DataFrame) -> DataFrame:
+    """Extend ``words`` to all of the connection's so far. The result grows quadratically."""
+    timeline = Timeline.of(message_words, ["conn_id"], ["seq"])
+    return timeline.running_concat(words=F.col("words")).rows.select(message_words.columns)
 
 
 def documents(messages: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ ITEM_REPORT = ReportLayout(
     foot="========================\n",
 )
 
-# The visitor bitmap: the base of its one hash function, and its size in bits.
-BITMAP_BASE = 61
-BITMAP_BITS = 2**29
+# The visitor bitmap: the base of its one hash function, and the width of a hash in bits.
+HASH_BASE = 61
+HASH_BITS = 29
 
 
 def archived_actions(archive: DataFrame) -> DataFrame:
@@ -43,8 +43,9 @@ def archived_actions(archive: DataFrame) -> DataFrame:
 
 def payload_actions(events: DataFrame) -> DataFrame:
     """The ``view`` events of a generic event table as actions on the item in ``props.k``."""
+    # Filters cannot be pushed through a generator, so they do not parse the payload again.
     return events.where(F.col("event_type") == "view").select(
-        json_integer(F.col("props"), "k").alias("item_id"),
+        F.explode_outer(F.array(json_integer(F.col("props"), "k"))).alias("item_id"),
         F.lit("pv").alias("behavior"),
         F.unix_millis("ts").alias("ts_ms"),
     )
@@ -102,7 +103,7 @@ def category_reach(actions: DataFrame, windows: Windows = SLIDING_HOURS) -> Data
 
 def visitor_bits(actions: DataFrame) -> DataFrame:
     """Page views with their user's ``bit``. Users can share one, so bits only ever undercount."""
-    bit = decimal_hash("user_id", BITMAP_BASE, BITMAP_BITS)
+    bit = decimal_hash("user_id", HASH_BASE, HASH_BITS)
     return page_views(actions, "user_id").withColumn("bit", bit)
 
 

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from enum import Enum
@@ -93,6 +94,8 @@ COMMANDS: Sequence[Callable[..., None]] = (
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("tidewatch").setLevel(logging.INFO)
     arguments = {each.name: _argument(each, options) for each in _parameters(options.job)}
     options.job(get_session(f"tidewatch {options.command}"), **arguments)
 

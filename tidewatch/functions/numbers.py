@@ -1,11 +1,13 @@
 """Tests and hashes of numbers."""
 
 import math
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MOST_DIGITS = len(str(2**63))
+_LONGEST_TEXT = len(str(-(2**63)))
+_MOST_BITS = 29
 
 
 def is_finite(value: Column) -> Column:
@@ -18,18 +20,23 @@ def is_above(value: Column, threshold: float) -> Column:
     return (value > threshold) & ~F.isnan(value)
 
 
-def decimal_hash(column: str, base: int, modulus: int) -> Column:
-    """The polynomial hash of a 64-bit integer's decimal text.
+def decimal_hash(column: str, base: int, bits: int) -> Column:
+    """The polynomial hash, modulo ``2 ** bits``, of the decimal text of a 64-bit integer.
 
-    The character ``i`` places from the right weighs ``base ** i``. The characters' codes follow
-    from arithmetic, so no text is built and the whole polynomial stays in generated code.
+    The character ``i`` places from the right weighs ``base ** i``. Its digit is
+    ``n div 10**i - 10 * (n div 10**(i + 1))``, so the digits' part of the hash is a weighted sum of
+    those quotients and needs no loop over text. The rest depends only on the length and the sign.
     """
-    number, zero, minus = f"CAST(`{column}` AS BIGINT)", ord("0"), ord("-")
-    digits, signs = [f"{zero} + abs({number} % 10)"], []
-    for place in range(1, _MOST_DIGITS):
-        rest, weight = f"({number} div {10**place}L)", pow(base, place, modulus)
-        digits.append(f"if({rest} = 0, 0, ({zero} + abs({rest} % 10)) * {weight})")
-        signs.append(f"WHEN {rest} = 0 THEN {weight}L")
-    last = pow(base, _MOST_DIGITS, modulus)
-    sign = f"{minus} * CASE WHEN {number} >= 0 THEN 0 {' '.join(signs)} ELSE {last} END"
-    return F.expr(f"({' + '.join(digits)} + {sign}) % {modulus}")
+    if bits > _MOST_BITS:
+        raise ValueError(f"a hash of more than {_MOST_BITS} bits could overflow")
+    modulus, number = 2**bits, F.col(column)
+    weights = [pow(base, place, modulus) for place in range(_LONGEST_TEXT)]
+    quotients = (
+        f"((`{column}` div {10**place}L) & {modulus - 1}) * {(weight - 10 * lower) % modulus}"
+        for place, (lower, weight) in enumerate(pairwise([0, *weights[:-1]]))
+    )
+    digits = F.expr(" + ".join(quotients)) * F.when(number < 0, -1).otherwise(1)
+    leftmost = F.length(number.cast("string")) - 1
+    zeros = F.lit([ord("0") * total % modulus for total in accumulate(weights)])[leftmost]
+    minus = F.lit([(ord("-") - ord("0")) * weight % modulus for weight in weights])[leftmost]
+    return F.pmod(digits + zeros + F.when(number < 0, minus).otherwise(0), F.lit(modulus))

@@ -1,8 +1,7 @@
 """Jobs on free-text lines: counting and labelling them, and moving them between systems."""
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.analytics import messages
 from tidewatch.functions.time import Duration
@@ -10,10 +9,10 @@ from tidewatch.operators.routing import select_labels
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import TEXT_LINES
 from tidewatch.sources.files import Files, LineFiles
+from tidewatch.sources.keyed_table import KeyedTable
 from tidewatch.sources.search import SearchIndex
 from tidewatch.sources.topics import Start, Topic
 from tidewatch.streaming.batches import MicroBatch, each_batch
-from tidewatch.streaming.keyed import rolling_reduce
 from tidewatch.streaming.run import Run, to_table
 from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
 
@@ -33,10 +32,25 @@ def count_words(
 
 
 def keep_transcripts(spark: SparkSession, source: Files, output: str, run: Run) -> None:
-    """After each message, write all words of its connection so far to ``transcripts``."""
+    """After each message, write all words of its connection so far to ``transcripts``.
+
+    The feed must be delivered in ``seq`` order. The keyed table ``latest`` has each connection's
+    last transcript, which the next batch continues.
+    """
+    latest = KeyedTable(spark, f"{output}/latest", ["conn_id"])
+
+    def extend(batch: MicroBatch) -> None:
+        parts = batch.cache(batch.rows).withColumn("is_new", F.lit(True))
+        if not latest.is_empty():
+            earlier = latest.read(only=parts.select("conn_id").distinct())
+            parts = parts.unionByName(earlier, allowMissingColumns=True)
+        new = messages.transcripts(parts).where("is_new").drop("is_new")
+        written = batch.write(new, f"{output}/transcripts")
+        last = F.max("seq").alias("seq"), F.max_by("words", "seq").alias("words")
+        latest.upsert(written.groupBy("conn_id").agg(*last), batch.name)
+
     words = messages.connection_words(_lines(spark, source, run))
-    transcripts = rolling_reduce(words, "conn_id", "words", operator.add)
-    run.execute(spark, transcripts=to_table(transcripts, f"{output}/transcripts"))
+    run.execute(spark, transcripts=each_batch(words, run, extend))
 
 
 def select_by_size(

@@ -1,5 +1,7 @@
 """Jobs on the shop's behaviour feed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tidewatch.streaming.ranking import ranking_table, update_rankings
 from tidewatch.streaming.run import Run, Until, to_table
 from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
 
+_LOG = logging.getLogger(__name__)
+
 
 def report_hot_items(
     spark: SparkSession,
@@ -185,7 +189,7 @@ def sketch_visitors(spark: SparkSession, source: Files, output: str) -> None:
 def predict_purchases(spark: SparkSession, source: Files, output: str, *, cutoff_ms: int) -> None:
     """Write each visitor's chance of buying on the day after the cutoff, and the model's quality."""
     scores = store(propensity.score_visitors(_archive(spark, source), cutoff_ms), f"{output}/scores")
-    propensity.ranking_quality(scores).write.parquet(f"{output}/quality")
+    _report_quality(propensity.ranking_quality(scores), output)
 
 
 def recommend_items(
@@ -197,11 +201,9 @@ def recommend_items(
     offers: int = recommender.OFFERS,
 ) -> None:
     """Write personal ``offers``, and as ``quality`` their hits beside those of one common list."""
-    actions = _archive(spark, source)
-    personal = store(recommender.personal_offers(actions, cutoff_ms, offers), f"{output}/offers")
-    common = recommender.common_offers(actions, cutoff_ms, offers)
-    hits = recommender.hit_counts(actions, cutoff_ms, personal=personal, common=common)
-    hits.write.parquet(f"{output}/quality")
+    model = recommender.Recommender(_archive(spark, source), cutoff_ms)
+    personal = store(model.personal_offers(offers), f"{output}/offers")
+    _report_quality(model.hit_counts(personal, model.common_offers(offers)), output)
 
 
 def bitmap_visitors_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -214,5 +216,11 @@ def item_totals_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/totals", ["item_id"])
 
 
+def _report_quality(quality: DataFrame, output: str) -> None:
+    """Store and log a model's figure beside that of the simple alternative."""
+    figures = store(quality, f"{output}/quality").head(2)
+    _LOG.info("%s on held-out data: %s", quality.columns[1], dict(figures))
+
+
 def _archive(spark: SparkSession, source: Files) -> DataFrame:
     return shop.archived_actions(source.read(spark, USER_BEHAVIOR))

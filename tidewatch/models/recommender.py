@@ -3,20 +3,19 @@
 A shopper's next view is modelled as a category drawn from their own taste, then an item drawn by
 its popularity within that category. Taste grows with the square of the items viewed in a category,
 so that a stray view counts for little, and it is smoothed with the taste of the whole shop.
-Popularity is the geometric mean of hourly viewers: steady demand beats a promotion that is over.
+Popularity is the geometric mean of new viewers per hour: steady demand beats a past promotion.
 
 The best unseen items under this model are found exactly, without scoring every user against every
 item. They are among the first unseen ones on the *shelf* of a category the user has viewed, or on
 the shelf of the whole shop.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.analytics.shop import HOURS, page_views
-from tidewatch.operators.skew import explode_range, spread_join
+from tidewatch.operators.routing import require
+from tidewatch.operators.skew import BusyKeys, explode_range, spread_join
 from tidewatch.operators.timeline import Timeline
 from tidewatch.sources.storage import store
 
@@ -27,76 +26,81 @@ SMOOTHING = 30.0
 _WHOLE_SHOP = "all"
 
 
-def personal_offers(actions: DataFrame, cutoff_ms: int, offers: int = OFFERS) -> DataFrame:
-    """Each user's best unseen items (``rnk``, ``item_id``, ``score``) by views before the cutoff."""
-    history = _views(actions).where(F.col("ts_ms") < cutoff_ms)
-    shelf = F.explode(F.array(F.lit(_WHOLE_SHOP), F.col("category_id").cast("string")))
-    items = store(_steady_popularity(history))
-    [everything] = items.agg(F.sum("popularity")).first()
-    shelved = items.withColumn("shelf", shelf).where(F.isnotnull("shelf"))
-    totals = shelved.groupBy("shelf").agg(F.sum("popularity").alias("shelf_total"))
-    catalog = Timeline.of(
-        spread_join(shelved, totals, ["shelf"]).withColumn("_order", -F.col("popularity")),
-        ["shelf"],
-        ["_order", "item_id"],
-        like=shelved.withColumn("_order", -F.col("popularity")),
-    )
-    taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.pow("seen", 2)).otherwise(0.0)
-    score = F.col("popularity") * (taste / F.col("shelf_total") + SMOOTHING / F.lit(everything))
-    return _best_unseen(history, catalog, score, offers)
-
-
-def common_offers(actions: DataFrame, cutoff_ms: int, offers: int = OFFERS) -> DataFrame:
-    """The same for everyone: the unseen items with the most distinct viewers before the cutoff."""
-    history = _views(actions).where(F.col("ts_ms") < cutoff_ms)
-    items = history.groupBy("item_id").agg((-F.count_distinct("user_id")).alias("_order"))
-    shelved = store(items.withColumn("shelf", F.lit(_WHOLE_SHOP)))
-    catalog = Timeline.of(shelved, ["shelf"], ["_order", "item_id"])
-    return _best_unseen(history, catalog, -F.col("_order").cast("double"), offers)
-
-
-def hit_counts(actions: DataFrame, cutoff_ms: int, **offer_lists: DataFrame) -> DataFrame:
-    """Per named list of ``offers``, the ``users_hit``: who viewed an offer from the cutoff on."""
-    later = _views(actions).where(F.col("ts_ms") >= cutoff_ms).select("user_id", "item_id")
-    named = (rows.withColumn("offers", F.lit(name)) for name, rows in offer_lists.items())
-    hits = later.distinct().withColumn("hit_user", F.col("user_id"))
-    judged = reduce(DataFrame.unionByName, named).join(hits, ["user_id", "item_id"], "left")
-    return judged.groupBy("offers").agg(F.count_distinct("hit_user").alias("users_hit"))
-
-
-def _views(actions: DataFrame) -> DataFrame:
-    return page_views(actions, "user_id", "item_id")
-
-
-def _steady_popularity(history: DataFrame) -> DataFrame:
-    """Each item's ``popularity``, and the category under which it is usually listed."""
-    hours = HOURS.count(history).count()
+class Recommender:
+    """What the views before a cutoff teach. Creating one reads them, once."""
+
+    def __init__(self, actions: DataFrame, cutoff_ms: int) -> None:
+        views, is_history = page_views(actions, "user_id", "item_id"), F.col("ts_ms") < cutoff_ms
+        first_view = F.min("ts_ms").alias("ts_ms"), F.min("category_id").alias("category_id")
+        self._viewed = store(views.where(is_history).groupBy("user_id", "item_id").agg(*first_view))
+        self._held_out = views.where(~is_history).select("user_id", "item_id")
+        self._items = store(_describe_items(self._viewed))
+        self._busy_items = BusyKeys.of(self._viewed, ["item_id"])
+
+    def personal_offers(self, offers: int = OFFERS) -> DataFrame:
+        """Each user's best unseen items: ``user_id``, ``rnk``, ``item_id`` and ``score``."""
+        shelves = F.array(F.lit(_WHOLE_SHOP), F.col("category_id").cast("string"))
+        shelved = require(self._items.withColumn("shelf", F.explode(shelves)), "shelf")
+        totals = shelved.groupBy("shelf").agg(F.sum("popularity").alias("shelf_total"))
+        everything = self._items.agg(F.sum("popularity")).scalar()
+        catalog = spread_join(shelved, totals, ["shelf"]).select(
+            "shelf",
+            "item_id",
+            (F.col("popularity") / F.col("shelf_total")).alias("shelf_share"),
+            (F.col("popularity") / everything).alias("merit"),
+        )
+        taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.pow("seen", 2)).otherwise(0.0)
+        score = taste * F.col("shelf_share") + SMOOTHING * F.col("merit")
+        return self._best_unseen(store(catalog), score, offers)
+
+    def common_offers(self, offers: int = OFFERS) -> DataFrame:
+        """The same list for everyone: the unseen items with the most distinct viewers."""
+        merit = F.col("viewers").cast("double").alias("merit")
+        catalog = self._items.select(F.lit(_WHOLE_SHOP).alias("shelf"), "item_id", merit)
+        return self._best_unseen(catalog, F.col("merit"), offers)
+
+    def hit_counts(self, personal: DataFrame, common: DataFrame) -> DataFrame:
+        """For both kinds of ``offers``, the ``users_hit``: who viewed one from the cutoff on."""
+        both = personal.withColumn("offers", F.lit("personal")).union(
+            common.withColumn("offers", F.lit("common"))
+        )
+        hits = self._held_out.distinct().withColumn("hit_user", F.col("user_id"))
+        judged = both.join(hits, ["user_id", "item_id"], "left")
+        return judged.groupBy("offers").agg(F.count_distinct("hit_user").alias("users_hit"))
+
+    def _best_unseen(self, catalog: DataFrame, score: Column, offers: int) -> DataFrame:
+        """The top unseen items by ``score``, which on any one shelf must rise with ``merit``.
+
+        A user who has ``seen`` some items of a shelf finds enough unseen ones within that many
+        places plus ``offers``. So the candidates grow with the views, not with users times items.
+        """
+        spot = ["shelf", "place"]
+        by_merit = Timeline.of(
+            catalog.withColumn("demerit", -F.col("merit")), ["shelf"], ["demerit", "item_id"]
+        )
+        placed = store(by_merit.running_sum(place=F.lit(1)).rows)
+        seen = spread_join(
+            self._viewed.select("user_id", "item_id"), placed, ["item_id"], busy=self._busy_items
+        )
+        visited = seen.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
+        places = explode_range(visited, "place", F.lit(1), F.col("seen") + offers)
+        unseen = store(places.join(seen, ["user_id", *spot], "left_anti"))
+        best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+        return (
+            spread_join(unseen, placed, spot)
+            .groupBy("user_id", "item_id")
+            .agg(F.max(score).alias("score"))
+            .withColumn("rnk", F.row_number().over(best_first))
+            .where(F.col("rnk") <= offers)
+            .select("user_id", F.col("rnk").cast("bigint"), "item_id", "score")
+        )
+
+
+def _describe_items(viewed: DataFrame) -> DataFrame:
+    """Each item's ``viewers``, its ``popularity`` and the category it is usually listed under."""
+    hours = HOURS.count(viewed).count()
+    popularity = F.expm1(F.sum(F.log1p("cnt")) / hours).alias("popularity")
+    hourly = HOURS.count(viewed, ["item_id"])
+    demand = hourly.groupBy("item_id").agg(F.sum("cnt").alias("viewers"), popularity)
     category = F.mode("category_id", deterministic=True).alias("category_id")
-    hourly = HOURS.aggregate(history, ["item_id"], F.count_distinct("user_id").alias("viewers"))
-    popularity = F.expm1(F.sum(F.log1p("viewers")) / hours).alias("popularity")
-    categories = history.groupBy("item_id").agg(category)
-    return hourly.groupBy("item_id").agg(popularity).join(categories, "item_id")
-
-
-def _best_unseen(history: DataFrame, shelves: Timeline, score: Column, offers: int) -> DataFrame:
-    """The top unseen items by ``score``, which must not rise along a shelf.
-
-    A user who has ``seen`` some items of a shelf finds enough unseen ones within that many places
-    plus ``offers``. So the candidates number about as many as the views.
-    """
-    catalog = store(shelves.running_sum(place=F.lit(1)).rows)
-    spot = ["shelf", "place"]
-    viewed = store(history.select("user_id", "item_id").distinct())
-    seen = spread_join(viewed, catalog.select("item_id", *spot), ["item_id"])
-    visited = seen.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
-    places = explode_range(visited, "place", F.lit(1), F.col("seen") + offers)
-    unseen = store(places.join(seen, ["user_id", *spot], "left_anti"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return (
-        spread_join(unseen, catalog, spot)
-        .groupBy("user_id", "item_id")
-        .agg(F.max(score).alias("score"))
-        .withColumn("rnk", F.row_number().over(best_first))
-        .where(F.col("rnk") <= offers)
-        .select("user_id", F.col("rnk").cast("bigint"), "item_id", "score")
-    )
+    return demand.join(viewed.groupBy("item_id").agg(category), "item_id")

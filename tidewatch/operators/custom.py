@@ -37,6 +37,10 @@ class Aggregate[A]:
     schema: str
     """The columns of the result, in DDL."""
 
+    def merge_pickled(self, parts: Iterable[bytes]) -> A:
+        """Merge one or more pickled accumulators."""
+        return reduce(self.merge, map(pickle.loads, parts))
+
 
 def filter_with(rows: DataFrame, columns: Sequence[str], keep: Callable[..., pd.Series]) -> DataFrame:
     """The rows for which ``keep``, given one pandas Series per column, is true."""
@@ -99,7 +103,19 @@ def aggregate_windows(
     key costs no more than a quiet one.
     """
 
-    def accumulate(rows: Rows) -> Rows:
+    def merge(_key: Any, _end_ms: int, parts: Rows) -> Rows:
+        yield aggregate.result(aggregate.merge_pickled(part for (part,) in parts))
+
+    partial = accumulate(events, key, value, windows, aggregate)
+    return _map_groups(partial, key, [], merge, aggregate.schema)
+
+
+def accumulate(
+    events: DataFrame, key: str, value: str, windows: Windows, aggregate: Aggregate
+) -> DataFrame:
+    """Each task's pickled ``accumulator`` per key and window; several if its memory runs short."""
+
+    def run(rows: Rows) -> Rows:
         accumulators = {}
 
         def drain() -> Rows:
@@ -115,12 +131,8 @@ def aggregate_windows(
                 yield from drain()
         yield from drain()
 
-    def merge(_key: Any, _end_ms: int, parts: Rows) -> Rows:
-        yield aggregate.result(reduce(aggregate.merge, (pickle.loads(part) for (part,) in parts)))
-
     values = windows.assign(events).select(key, "window_end_ms", value)
-    partial = _map_rows(values, accumulate, _per_window(values, key, "accumulator binary"))
-    return _map_groups(partial, key, [], merge, aggregate.schema)
+    return _map_rows(values, run, per_window_schema(values, key, "accumulator binary"))
 
 
 def apply_to_windows(
@@ -146,6 +158,11 @@ def apply_to_windows(
     return _map_groups(rows, key, order, call, schema)
 
 
+def per_window_schema(rows: DataFrame, key: str, columns: str) -> StructType:
+    """The schema of ``key`` as in ``rows``, then ``window_end_ms``, then the DDL ``columns``."""
+    return StructType([rows.schema[key], *DataType.fromDDL(f"window_end_ms bigint, {columns}")])
+
+
 def _map_groups(
     rows: DataFrame,
     key: str,
@@ -161,11 +178,7 @@ def _map_groups(
                 yield *group, *result
 
     ordered = rows.repartition(key, "window_end_ms").sortWithinPartitions(key, "window_end_ms", *order)
-    return _map_rows(ordered, run, _per_window(rows, key, schema))
-
-
-def _per_window(rows: DataFrame, key: str, schema: str) -> StructType:
-    return StructType([*rows.select(key, "window_end_ms").schema, *DataType.fromDDL(schema)])
+    return _map_rows(ordered, run, per_window_schema(rows, key, schema))
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: StructType) -> DataFrame:

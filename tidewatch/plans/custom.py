@@ -13,6 +13,11 @@ from tidewatch.operators import custom
 from tidewatch.operators.windows import Windows
 from tidewatch.plans import sql
 from tidewatch.sources.feeds import SENSOR_READINGS, TEXT_LINES
+from tidewatch.sources.files import Files
+from tidewatch.streaming.custom import aggregate_live
+from tidewatch.streaming.replay import Replay
+from tidewatch.streaming.run import Run, to_table
+from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
 
 
 def udf_map_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,30 +90,50 @@ PARTITION_MAP_SQL = """
     FROM sensor_readings"""
 
 
+def _add_temperature(accumulator: tuple, value: float) -> tuple:
+    count, total, low, high = accumulator
+    return count + 1, total + value, min(low, value), max(high, value)
+
+
+def _merge_temperatures(one: tuple, other: tuple) -> tuple:
+    counts, totals, lows, highs = zip(one, other)
+    return sum(counts), sum(totals), min(lows), max(highs)
+
+
+def _describe_temperatures(accumulator: tuple) -> tuple:
+    count, total, low, high = accumulator
+    return count, total / count, high - low
+
+
+COUNT_MEAN_SPREAD = custom.Aggregate(
+    start=lambda: (0, 0.0, math.inf, -math.inf),
+    add=_add_temperature,
+    merge=_merge_temperatures,
+    result=_describe_temperatures,
+    schema="cnt bigint, avg_temperature double, spread double",
+)
+
+
 def udaf_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's incremental aggregate: count, mean and spread per sensor and 15 seconds."""
+    readings = sensors.usable(SENSOR_READINGS.table(spark, data_dir))
+    return custom.aggregate_windows(
+        readings, "sensor_id", "temperature", sensors.WINDOWS, COUNT_MEAN_SPREAD
+    )
 
-    def merge(one: tuple, other: tuple) -> tuple:
-        counts, totals, lows, highs = zip(one, other)
-        return sum(counts), sum(totals), min(lows), max(highs)
 
-    def add(accumulator: tuple, value: float) -> tuple:
-        count, total, low, high = accumulator
-        return count + 1, total + value, min(low, value), max(high, value)
+def stream_udaf_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same aggregate inside a caller's own live job, on Spark's keyed state and timers."""
 
-    def result(accumulator: tuple) -> tuple:
-        count, total, low, high = accumulator
-        return count, total / count, high - low
+    def job(session: SparkSession, source: Files, output: str, run: Run) -> None:
+        readings = sensors.usable(source.stream(session, SENSOR_READINGS, run.max_files))
+        windows = LiveWindows.of(sensors.WINDOWS, run, DEFAULT_DELAY)
+        results = aggregate_live(readings, "sensor_id", "temperature", windows, COUNT_MEAN_SPREAD)
+        run.execute(session, windows=to_table(results, f"{output}/windows"))
 
-    summary = custom.Aggregate(
-        start=lambda: (0, 0.0, math.inf, -math.inf),
-        add=add,
-        merge=merge,
-        result=result,
-        schema="cnt bigint, avg_temperature double, spread double",
-    )
-    readings = sensors.usable(SENSOR_READINGS.table(spark, data_dir))
-    return custom.aggregate_windows(readings, "sensor_id", "temperature", sensors.WINDOWS, summary)
+    replay = Replay(spark)
+    replay.run(job, replay.files(SENSOR_READINGS.table(spark, data_dir), "ts_ms"), replay.output)
+    return replay.read("windows")
 
 
 UDAF_WINDOW_SQL = f"""

@@ -75,11 +75,11 @@ WINDOW_SUM_SQL = f"""
 
 def running_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each line, all words that its connection has sent so far."""
-    return messages.transcripts(TEXT_LINES.table(spark, data_dir))
+    return messages.transcripts(messages.connection_words(TEXT_LINES.table(spark, data_dir)))
 
 
 def stream_running_concat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lists as the live job's rolling reduce writes them."""
+    """The same lists as the live job writes them."""
     replay = Replay(spark)
     replay.run(jobs.keep_transcripts, replay.files(TEXT_LINES.table(spark, data_dir)), replay.output)
     return replay.read("transcripts")

@@ -22,8 +22,8 @@ from tidewatch.streaming.run import Run
 DEFAULT_DELAY = "30 seconds"
 
 # Spark's watermark starts at 1970 and would call any earlier event late. Spark is therefore shown
-# all times 2,000 years ahead, which is also how they appear in its progress reports.
-_HEAD_START_MS = 5 * 146_097 * DAY
+# all times a century ahead, which is also how they appear in its progress reports.
+_HEAD_START_MS = 36_525 * DAY
 # The time of the end signal, near the end of what a timestamp can hold.
 _END_OF_TIME_MS = 9 * 10**15
 
@@ -63,36 +63,41 @@ class LiveWindows(Windows):
         all repeats of one busy value would go to the same task.
         """
         pane = floor_to(F.col("ts_ms"), self.pane_ms).alias("ts_ms")
-        values = require(events, column).select(pane, column)
-        thinned = values.mapInArrow(_without_repeats, values.schema)
+        values = events.select(pane, column)
+        thinned = require(values.mapInArrow(_without_repeats, values.schema), column)
         firsts = self._windowed(thinned).dropDuplicates([column, "window"])
         return self._with_end(firsts.groupBy("window").agg(F.count("*").alias("distinct_cnt")))
 
     @property
-    def _shift_ms(self) -> int:
+    def shift_ms(self) -> int:
+        """How far Spark's view of event time, and so its watermark, runs ahead of ``ts_ms``."""
         return _HEAD_START_MS // self.slide_ms * self.slide_ms
 
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """The events with Spark's view of their time, ``_time``, which drives the watermark."""
+        time = F.col("ts_ms")
+        timed = events.where(time.between(-_END_OF_TIME_MS, _END_OF_TIME_MS - self.shift_ms - 1))
+        timed = timed.withColumn("_time", F.timestamp_millis(time + self.shift_ms))
+        if self.delay is None:
+            return timed
+        end = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
+        signal = self.run.end_signal(events.sparkSession).select(end.alias("_time"))
+        # A filter on the event time stays behind the watermark, so the signal still moves it.
+        return (
+            timed.unionByName(signal, allowMissingColumns=True)
+            .withWatermark("_time", _interval(millis(self.delay)))
+            .where(F.col("_time") < end)
+        )
+
     def _windowed(self, events: DataFrame) -> DataFrame:
         """The events with Spark's ``window``, one copy per window."""
-        time = F.col("ts_ms")
-        timed = events.where((time > -self._shift_ms) & (time < _END_OF_TIME_MS - self._shift_ms))
-        timed = timed.withColumn("_time", F.timestamp_millis(time + self._shift_ms))
-        if self.delay is not None:
-            end = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
-            signal = self.run.end_signal(events.sparkSession).select(end.alias("_time"))
-            # A filter on the event time stays behind the watermark, so the signal still moves it.
-            timed = (
-                timed.unionByName(signal, allowMissingColumns=True)
-                .withWatermark("_time", _interval(millis(self.delay)))
-                .where(F.col("_time") < end)
-            )
         # Spark refuses state whose keys turn nullable, as they would when the signal arrives.
-        nullable = (F.when(time.isNotNull(), F.col(name)).alias(name) for name in events.columns)
+        nullable = (F.when(F.isnotnull("ts_ms"), F.col(name)).alias(name) for name in events.columns)
         window = F.window("_time", _interval(self.size_ms), _interval(self.slide_ms))
-        return timed.select(*nullable, window)
+        return self.watermarked(events).select(*nullable, window)
 
     def _with_end(self, rows: DataFrame) -> DataFrame:
-        end = F.unix_millis("window.end") - self._shift_ms
+        end = F.unix_millis("window.end") - self.shift_ms
         return rows.withColumn("window", end).withColumnRenamed("window", "window_end_ms")
 
 
