@@ -10,6 +10,9 @@ from tests import odd_feeds
 from tidewatch.operators.skew import ROWS_PER_SEGMENT, BusyKeys
 from tidewatch.session import get_session, settings
 
+# Hundreds of tiny queries never repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,9 +23,8 @@ def spark() -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny queries never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.shuffle.partitions": "2",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

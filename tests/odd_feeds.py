@@ -1,4 +1,4 @@
-"""Awkward versions of all feeds. Every value, also each corrupted line, is made up for the tests."""
+"""Awkward versions of all feeds. Every value and corrupted line is made up for the tests."""
 
 import math
 import random
@@ -36,7 +36,9 @@ def write_feed(path: Path, feed: Feed, rows: Iterable[tuple]) -> None:
     """Write rows as one Parquet file with the feed's declared schema."""
     schema = to_arrow_schema(DataType.fromDDL(feed.schema))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tuple]]:
@@ -60,7 +62,9 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
 
     def time_text(number: int, span: int) -> str:
         time = seconds(number, span)
-        return mostly(f"{time}", "", "0", "174", f"{time}000", f"{time}.5", f"{time}\u2028", "１７", "-5")
+        return mostly(
+            f"{time}", "", "0", "174", f"{time}000", f"{time}.5", f"{time}\u2028", "１７", "-5"
+        )
 
     def line(separator: str, *fields: object) -> str:
         whole = separator.join(map(str, fields))
@@ -68,7 +72,9 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
         return mostly(whole, "", whole[:9], f"{whole}{separator}x", f"{separator}{whole}", doubled)
 
     def number_text(*usual: int) -> object:
-        return mostly(dice.choice(usual), "007", "+7", "-3", " 7", "7.0", "", 2**31, 2**63, -(2**63))
+        return mostly(
+            dice.choice(usual), "007", "+7", "-3", " 7", "7.0", "", 2**31, 2**63, -(2**63)
+        )
 
     def log_line(number: int) -> str:
         zone, minutes = dice.choice([("+0000", 0), ("+0530", 330), ("-1800", -1080)])
@@ -83,14 +89,22 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
         return mostly(" ".join(words[: dice.randint(1, 7)]), None, "", "   ")
 
     def sensor() -> str | None:
-        odd_ids = ["Sensor_2", "sensor_2 ", "sensor_4_b", "sensor", "_8", "sensor_" + "8" * 19, None]
-        return mostly(dice.choice(["sensor_1", "sensor_1", "sensor_2", "sensor_" + "9" * 18]), *odd_ids)
+        odd_ids = [
+            "Sensor_2", "sensor_2 ", "sensor_4_b", "sensor", "_8", "sensor_" + "8" * 19, None
+        ]
+        return mostly(
+            dice.choice(["sensor_1", "sensor_1", "sensor_2", "sensor_" + "9" * 18]), *odd_ids
+        )
 
     def temperature() -> float | None:
-        return mostly(dice.choice([0.0, 20.0, 31.5, 32.0, 33.25]), None, math.nan, math.inf, -math.inf)
+        return mostly(
+            dice.choice([0.0, 20.0, 31.5, 32.0, 33.25]), None, math.nan, math.inf, -math.inf
+        )
 
     users = [83967803, 18221725, 42, 7]
-    payloads = ['{"k": "1"}', '{"k": 1.0}', '{"k": 1e0}', '{"k": 1} x', '[{"k": 1}]', "{'k': 1}", None]
+    payloads = [
+        '{"k": "1"}', '{"k": 1.0}', '{"k": 1e0}', '{"k": 1} x', '[{"k": 1}]', "{'k': 1}", None
+    ]
     return {
         feeds.USER_BEHAVIOR: lambda n: (
             mostly(dice.choice(users), None, -1, -2, n),
@@ -115,7 +129,9 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
         feeds.ACCESS_LOG: lambda n: (log_line(n),),
         feeds.KEYED_LINES: lambda n: (line(" ", name("busy"), time_text(n, 120)),),
         feeds.TEXT_LINES: lambda n: (name("busy"), text(), arrival(n)),
-        feeds.AD_CLICKS: lambda n: (name("bot"), mostly("1", "01", "", None), name("x"), None, ms(n, 90)),
+        feeds.AD_CLICKS: lambda n: (
+            name("bot"), mostly("1", "01", "", None), name("x"), None, ms(n, 90)
+        ),
         feeds.MARKETING_EVENTS: lambda n: (
             name("busy"),
             mostly(dice.choice(["BROWSE", "CLICK", "PURCHASE"]), "UNINSTALL", "uninstall", None),

@@ -11,14 +11,19 @@ from tidewatch import cli, jobs
 from tidewatch.plans.readings import WINDOW_MIN_MAX_SQL
 
 
+def all_jobs():
+    """The public functions of the job modules that return nothing."""
+    for module in pkgutil.iter_modules(jobs.__path__, "tidewatch.jobs."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            is_own = function.__module__ == module.name and not name.startswith("_")
+            if is_own and function.__annotations__["return"] is None:
+                yield name
+
+
 def test_every_job_is_a_command_with_help(capsys):
-    modules = (import_module(each.name) for each in pkgutil.iter_modules(jobs.__path__, "tidewatch.jobs."))
-    functions = (function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction))
-    for function in functions:
-        is_job = function.__module__.startswith("tidewatch.jobs") and function.__annotations__["return"] is None
-        if is_job and not function.__name__.startswith("_"):
-            with pytest.raises(SystemExit, match="0"):
-                cli.main([function.__name__.replace("_", "-"), "--help"])
+    for name in all_jobs():
+        with pytest.raises(SystemExit, match="0"):
+            cli.main([name.replace("_", "-"), "--help"])
     assert "--checkpoint" in capsys.readouterr().out
 
 

@@ -37,7 +37,9 @@ def test_a_folder_topic_keeps_messages_intact_and_ignores_a_repeated_delivery(sp
 
 def test_a_kafka_topic_hands_the_connector_unkeyed_messages(spark, monkeypatch):
     calls = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df, options)))
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df, options))
+    )
     topic, servers = KafkaTopic("broker:9092", "items"), {"kafka.bootstrap.servers": "broker:9092"}
     topic.publish(spark.createDataFrame([("é",)], ["line"]), "line")
     [(sent, options)] = calls
@@ -56,9 +58,9 @@ def test_a_folder_index_stores_bulk_requests_of_bounded_size(spark, tmp_path):
     bodies = [(str(number), json.dumps({"data": line})) for number, line in enumerate(AWKWARD)]
     index = FolderIndex(str(tmp_path), "lines", bulk_size=3)
     index.send(spark.createDataFrame(bodies, ["id", "body"]).coalesce(1), "first")
-    requests = [path.read_text().splitlines() for path in sorted(tmp_path.glob("lines/*/*.txt"))]
-    assert [len(lines) for lines in requests] == [6, 6, 2]
-    assert json.loads(requests[0][0]) == {"index": {"_index": "lines", "_id": "0"}}
+    requests = [row.actions for row in spark.read.parquet(str(tmp_path / "lines")).collect()]
+    assert [len(actions) for actions in requests] == [3, 3, 1]
+    assert requests[0][0] == '{"index":{"_index":"lines","_id":"0"}}\n{"data": ""}'
     assert_rows(index.read(spark), [("lines", *document) for document in bodies])
 
 
@@ -68,7 +70,9 @@ def test_every_task_posts_its_own_bulk_requests(spark, tmp_path):
             first_id = json.loads(actions[0].partition("\n")[0])["index"]["_id"]
             (tmp_path / first_id).write_text(str(len(actions)))
 
-    documents = spark.range(10, numPartitions=2).select(F.col("id").cast("string"), F.lit("{}").alias("body"))
+    documents = spark.range(10, numPartitions=2).select(
+        F.col("id").cast("string"), F.lit("{}").alias("body")
+    )
     Recording("http://search", "lines", bulk_size=3).send(documents, "first")
     sizes = {path.name: path.read_text() for path in tmp_path.iterdir()}
     assert sizes == {"0": "3", "3": "2", "5": "3", "8": "2"}
@@ -101,7 +105,8 @@ def test_a_keyed_table_updates_inserts_and_compacts(spark, tmp_path):
         table.upsert(spark.createDataFrame(changes.items(), "key int, value string"), name)
         assert_rows(table.read(), expected.items())
     assert expected == {1: "z", 2: None, 3: "y"}
-    assert [path.name for path in tmp_path.glob("*snapshot")] == ["delivery=000000000004_c_snapshot"]
+    [snapshot] = tmp_path.glob("*snapshot")
+    assert snapshot.name == "delivery=000000000004_c_snapshot"
     assert_rows(table.read(only=spark.range(3, 9).toDF("key")), [(3, "y")])
 
 

@@ -43,7 +43,9 @@ def test_a_resource_is_opened_and_closed_once_per_task(spark, tmp_path, fails):
 def test_functions_see_nulls_nan_and_large_integers_intact(spark):
     rows = [(2**62 + 1, math.nan), (None, None), (0, 1.5)]
     frame = spark.createDataFrame(rows, "n bigint, x double").coalesce(1)
-    result = custom.flat_map(frame, lambda n, x: [] if n == 0 else [(n, x)] * 2, "n bigint, x double")
+    result = custom.flat_map(
+        frame, lambda n, x: [] if n == 0 else [(n, x)] * 2, "n bigint, x double"
+    )
     assert_rows(result, rows[:2] * 2)
 
 
@@ -71,5 +73,7 @@ def test_a_window_function_gets_the_key_the_bounds_and_all_rows_in_order(spark):
         yield (f"{key} {start_ms}-{end_ms} {''.join(value for _, _, value in rows)}",)
 
     with settings(spark, SMALL_BATCHES):
-        result = custom.apply_to_windows(frame, "key", ["value"], Windows(5), describe, "text string")
+        result = custom.apply_to_windows(
+            frame, "key", ["value"], Windows(5), describe, "text string"
+        )
         assert_rows(result, [("k", 5, "k 0-5 v10v11"), ("k", 10, "k 5-10 v8v9v6v7v4v5v2v3v0v1")])

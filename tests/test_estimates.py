@@ -44,11 +44,15 @@ def test_category_reach(spark, data_dir):
     exact = keyed_by(2, run_sql(exact, data_dir))
     estimated = keyed_by(2, visitors.category_reach_approx(spark, data_dir))
     assert estimated.keys() == exact.keys()
-    assert all(abs(estimated[key][0] - true) <= max(2, 0.05 * true) for key, (true,) in exact.items())
+    assert all(
+        abs(estimated[key][0] - true) <= max(2, 0.05 * true) for key, (true,) in exact.items()
+    )
 
 
 def test_sketches_stay_small_and_accurate_for_many_users(spark):
-    events = spark.range(600_000).select((F.col("id") % 400_000).alias("user"), F.col("id").alias("ts_ms"))
+    events = spark.range(600_000).select(
+        (F.col("id") % 400_000).alias("user"), F.col("id").alias("ts_ms")
+    )
     panes = sketch_panes(events, [], "user", Windows(200_000))
     assert panes.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     [(_, count, estimate)] = merge_sketches(panes, [], Windows(600_000)).collect()
@@ -70,8 +74,12 @@ def test_heavy_urls(spark, data_dir):
 def test_heavy_hitters_among_far_more_values_than_the_sketch_tracks(spark):
     lot = F.col("id") % 1000
     url = F.when(lot < 10, "one percent").when(lot < 14, "too light").when(lot < 350, "a third")
-    events = spark.range(300_000).select(F.coalesce(url, F.hex("id")).alias("url"), F.lit(0).alias("ts_ms"))
-    heavy = {row.url: row.est_cnt for row in heavy_hitters(events, "url", Windows(1), 0.01).collect()}
+    events = spark.range(300_000).select(
+        F.coalesce(url, F.hex("id")).alias("url"), F.lit(0).alias("ts_ms")
+    )
+    heavy = {
+        row.url: row.est_cnt for row in heavy_hitters(events, "url", Windows(1), 0.01).collect()
+    }
     assert heavy == pytest.approx({"one percent": 3_000, "a third": 100_800}, abs=1_500)
 
 
@@ -79,7 +87,9 @@ def test_delay_quantiles(spark, data_dir):
     delays = f"""(
         SELECT {sql.ARRIVAL_MS} - ts_ms AS delay, {sql.ARRIVAL_MS} AS ts_ms
         FROM sensor_readings WHERE sensor_readings.ts_ms IS NOT NULL)"""
-    exact = f"SELECT window_end_ms, list(delay ORDER BY delay) FROM {sql.windowed(delays, 60)} GROUP BY 1"
+    exact = f"""
+        SELECT window_end_ms, list(delay ORDER BY delay)
+        FROM {sql.windowed(delays, 60)} GROUP BY 1"""
     exact = keyed_by(1, run_sql(exact, data_dir))
     reported = keyed_by(1, lateness.arrival_delay_quantiles(spark, data_dir))
     assert reported.keys() == exact.keys()

@@ -41,8 +41,12 @@ def test_components_of_chains_stars_and_loners_that_no_task_sees_whole(spark, mo
 
 def test_page_rank_with_a_hub_dead_ends_and_unlinked_nodes(spark, any_split):
     dice = random.Random(3)
-    links = Counter((dice.choice([0, 0, dice.randrange(20)]), dice.randrange(30)) for _ in range(90))
-    frame = spark.createDataFrame([(*ends, n) for ends, n in links.items()], ["src", "dst", "weight"])
+    links = Counter(
+        (dice.choice([0, 0, dice.randrange(20)]), dice.randrange(30)) for _ in range(90)
+    )
+    frame = spark.createDataFrame(
+        [(*ends, n) for ends, n in links.items()], ["src", "dst", "weight"]
+    )
     scores = graphs.page_rank(spark.range(33).toDF("node"), frame, iterations=4, damping=0.7)
     assert_rows(scores, plain_page_rank(range(33), links, iterations=4, damping=0.7))
 

@@ -45,7 +45,9 @@ CASES = {
             "192.0.2.1 - - 28/02/2025:05:30:01 -1800 GET ": "url",
         },
     ),
-    "keyed": (layouts.KEYED, {"ø 5 ": ("ø", 5000), " 5": "event_key", "k ５": "time", "k\t5": "fewer"}),
+    "keyed": (
+        layouts.KEYED, {"ø 5 ": ("ø", 5000), " 5": "event_key", "k ５": "time", "k\t5": "fewer"}
+    ),
 }
 
 
@@ -59,7 +61,11 @@ def test_each_line_is_read_or_refused_with_its_reason(spark, layout, outcomes):
 
 
 def test_the_quarantine_holds_exactly_the_lines_that_are_not_valid(spark, odd_dir):
-    valid = {"behavior_lines": sql.BEHAVIOR_EVENTS, "access_log": sql.REQUESTS, "keyed_lines": sql.KEYED_EVENTS}
+    valid = {
+        "behavior_lines": sql.BEHAVIOR_EVENTS,
+        "access_log": sql.REQUESTS,
+        "keyed_lines": sql.KEYED_EVENTS,
+    }
     statement = " UNION ALL ".join(
         f"SELECT '{feed}', seq, line FROM {feed} ANTI JOIN {events} USING (seq)"
         for feed, events in valid.items()

@@ -19,7 +19,9 @@ def feed(seed, size):
 
 
 def queue_model(lefts, rights):
-    events = [(time, side, seq, tx) for side, rows in enumerate((lefts, rights)) for seq, tx, time in rows]
+    events = [
+        (time, side, seq, tx) for side, rows in enumerate((lefts, rights)) for seq, tx, time in rows
+    ]
     waiting, pairs = defaultdict(list), []
     for time, side, seq, tx in sorted(events):
         partners = [event for event in waiting[tx, 1 - side] if time - event[0] <= TOLERANCE]

@@ -49,7 +49,9 @@ def checked_offers(result, seen):
 
 
 def test_propensity_beats_ranking_by_activity_and_reports_so(spark, sample_dir, tmp_path):
-    predict_purchases(spark, Files(USER_BEHAVIOR.path(sample_dir)), str(tmp_path), cutoff_ms=CUTOFF_MS)
+    predict_purchases(
+        spark, Files(USER_BEHAVIOR.path(sample_dir)), str(tmp_path), cutoff_ms=CUTOFF_MS
+    )
     users = pd.read_parquet(tmp_path / "scores")
     quality = {name: auc(users[name], users.bought) for name in ("score", "activity")}
     assert users.user_id.is_unique and users.score.between(0, 1).all()
@@ -65,21 +67,35 @@ def test_propensity_ignores_everything_from_the_cutoff_on(spark, sample_dir):
 
 
 def test_propensity_with_nothing_to_learn_from(spark):
-    actions = [(1, "pv", -5), (1, "buy", 0), (2, None, -5), (2, "buy", DAY), (3, "buy", 1), (None, "pv", -5)]
+    actions = [
+        (1, "pv", -5),
+        (1, "buy", 0),
+        (2, None, -5),
+        (2, "buy", DAY),
+        (3, "buy", 1),
+        (None, "pv", -5),
+    ]
     frame = spark.createDataFrame(actions, ["user_id", "behavior", "ts_ms"])
     assert_rows(propensity.score_visitors(frame, 0), [(1, True, 0.5, 1), (2, False, 0.5, 1)])
 
 
 def test_personal_offers_beat_the_common_list_and_report_so(spark, sample_dir, tmp_path):
-    recommend_items(spark, Files(USER_BEHAVIOR.path(sample_dir)), str(tmp_path), cutoff_ms=CUTOFF_MS)
+    recommend_items(
+        spark, Files(USER_BEHAVIOR.path(sample_dir)), str(tmp_path), cutoff_ms=CUTOFF_MS
+    )
     seen, later = viewed_items(spark, sample_dir)
     viewers = Counter(item for items in seen.values() for item in items)
     popular = sorted(viewers, key=lambda item: (-viewers[item], item))
     offers = {
         "personal": checked_offers(spark.read.parquet(str(tmp_path / "offers")), seen),
-        "common": {user: {*[item for item in popular if item not in seen[user]][:3]} for user in seen},
+        "common": {
+            user: {*[item for item in popular if item not in seen[user]][:3]} for user in seen
+        },
+    }
+    hits = {
+        name: sum(bool(lists[user] & later[user]) for user in seen)
+        for name, lists in offers.items()
     }
-    hits = {name: sum(bool(lists[user] & later[user]) for user in seen) for name, lists in offers.items()}
     assert hits["personal"] > 1.3 * hits["common"]
     assert_rows(spark.read.parquet(str(tmp_path / "quality")), hits.items())
 
@@ -102,7 +118,9 @@ def test_bots_under_the_cap_get_the_highest_fraud_scores(spark):
     clicks += [("metronome", "1", "home", 30_000 * step) for step in range(10)]
     clicks += [("sprayer", f"{step % 20}", "home", dice.randrange(HOUR)) for step in range(200)]
     clicks += [("roamer", f"{step % 3}", f"p{step}", step * HOUR + step**3) for step in range(20)]
-    rows = [(seq, user, ad, place, None, time) for seq, (user, ad, place, time) in enumerate(clicks)]
+    rows = [
+        (seq, user, ad, place, None, time) for seq, (user, ad, place, time) in enumerate(clicks)
+    ]
     signals = click_fraud.daily_signals(spark.createDataFrame(rows, AD_CLICKS.schema)).cache()
     for training in (signals, signals.where(F.col("user_id").startswith("person"))):
         scores = click_fraud.score_days(signals, click_fraud.learn_normal(training))

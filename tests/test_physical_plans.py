@@ -23,7 +23,8 @@ def test_hot_items_prunes_filters_and_cuts_before_each_shuffle(plan_of):
     plan = plan_of("hot_items")
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts_s:bigint>" in plan
     assert "EqualTo(behavior,pv)" in plan
-    assert "partial_count" in plan and re.search("WindowGroupLimit .* Partial", plan)
+    assert plan.count("Exchange") == 2
+    assert "partial_sum" in plan and re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_the_click_cap_cuts_a_flood_before_its_only_shuffle(plan_of):
@@ -59,6 +60,8 @@ def test_ordered_queries_split_busy_keys_inside_the_jvm(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
-@pytest.mark.parametrize("name", ["filter_threshold", "shard_filter", "split_select", "udtf_flat_map"])
+@pytest.mark.parametrize(
+    "name", ["filter_threshold", "shard_filter", "split_select", "udtf_flat_map"]
+)
 def test_row_by_row_queries_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)

@@ -73,7 +73,9 @@ def test_a_short_switch_does_not_close_the_gate_early(spark):
 
 
 def test_openings_that_touch_are_one_period(spark):
-    switches = spark.createDataFrame([("s", 5, 0), ("s", 5, 5), ("s", 5, 11)], SENSOR_SWITCHES.schema)
+    switches = spark.createDataFrame(
+        [("s", 5, 0), ("s", 5, 5), ("s", 5, 11)], SENSOR_SWITCHES.schema
+    )
     periods = sensors.gate_periods(readings(spark, [(5, 1), (9, 3), (10, 7)]), switches)
     assert_rows(periods, [("s", 0, 10, 2, 1.0, 3.0), ("s", 11, 16, 0, None, None)])
 

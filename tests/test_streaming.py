@@ -67,7 +67,9 @@ def site(spark, tmp_path):
 
 
 def test_a_window_is_written_once_when_it_closes_and_then_forgotten(spark, site):
-    keyed.count_keys(spark, site.land_lines("a 1", "a 12", "a 3", "a 15"), site.output, site.catch_up)
+    keyed.count_keys(
+        spark, site.land_lines("a 1", "a 12", "a 3", "a 15"), site.output, site.catch_up
+    )
     assert_rows(site.table("counts"), [("a", 10_000, 2)])
     assert spark.read.load(f"{site.end.checkpoint}/queries/counts", "statestore").count() == 1
 
@@ -82,7 +84,8 @@ def test_a_window_is_written_once_when_it_closes_and_then_forgotten(spark, site)
 def test_corrections_do_not_depend_on_where_batches_are_cut(spark, site):
     for lines in (["k 1"], ["k 12", "k 3"], ["k 4", "k 16", "k 5"]):
         source = site.land_lines(*lines)
-    keyed.correct_late_counts(spark, source, site.output, Run(site.end.checkpoint, Until.END, max_files=1))
+    file_by_file = Run(site.end.checkpoint, Until.END, max_files=1)
+    keyed.correct_late_counts(spark, source, site.output, file_by_file)
     expected = [(10_000, 1, 1), (10_000, 2, 2), (10_000, 3, 3), (20_000, 1, 2)]
     assert_rows(site.table("firings").select("window_end_ms", "firing", "cnt"), expected)
 
@@ -109,10 +112,12 @@ def test_waiting_payments_survive_a_stop_and_a_crash(spark, site, monkeypatch):
 
     run(site.catch_up, [(1, "a", 0), (2, "b", 1), (3, "c", 5001)], [(1, "d", 5001)])
     assert_rows(site.table("unmatched_pay").select("pay_seq"), [(1,)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivision"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="ZeroDivision"
+    ):
         patch.setattr(MicroBatch, "remember", lambda *_, **__: 1 / 0)
         run(site.end, [], [(2, "b", 5001)])
-    payments.reconcile(spark, *(Files(str(site.root / name)) for name in ("payments", "receipts")), site.output, site.end)
+    run(site.end, [], [])
     assert_rows(site.table("matched").select("pay_seq", "receipt_seq"), [(2, 2)])
     assert_rows(site.table("unmatched_pay").select("pay_seq"), [(1,), (3,)])
     assert_rows(site.table("unmatched_receipt").select("receipt_seq"), [(1,)])
@@ -120,8 +125,12 @@ def test_waiting_payments_survive_a_stop_and_a_crash(spark, site, monkeypatch):
 
 def test_the_click_cap_counts_across_a_restart_and_forgets_past_days(spark, site):
     def run(*clicks):
-        source = site.land(feeds.AD_CLICKS, *((seq, "u", "ad", "p", None, ms) for seq, ms in clicks))
-        ads.cap_clicks(spark, source, site.output, site.catch_up, cap=1, windows=Windows(DAY), delay=10)
+        source = site.land(
+            feeds.AD_CLICKS, *((seq, "u", "ad", "p", None, ms) for seq, ms in clicks)
+        )
+        ads.cap_clicks(
+            spark, source, site.output, site.catch_up, cap=1, windows=Windows(DAY), delay=10
+        )
 
     run((1, 5))
     run((2, 0), (3, 1), (4, 2), (5, DAY + 10))
@@ -130,12 +139,23 @@ def test_the_click_cap_counts_across_a_restart_and_forgets_past_days(spark, site
     assert_rows(site.carried("tallies").select("tally"), [(1,)])
 
 
+def test_freezing_alarms_leave_every_reading_in_the_main_output(spark, site):
+    rows = [(1, "s", 0, 31.9), (2, "s", 0, 32.0), (3, None, 0, 0.0), (4, "s", None, None)]
+    sensors.alarm_on_freezing(spark, site.land(feeds.SENSOR_READINGS, *rows), site.output, site.end)
+    assert_rows(site.table("main").drop("arrived_at"), rows)
+    assert_rows(site.table("alarms").select("seq", "message"), [(1, "Freezing Alarm for s")])
+
+
 def test_a_pending_rise_fires_or_is_cancelled_in_a_later_batch(spark, site):
     def run(how, *rows):
-        source = site.land(feeds.SENSOR_READINGS, *((ms, sensor, ms, value) for sensor, ms, value in rows))
+        source = site.land(
+            feeds.SENSOR_READINGS, *((ms, sensor, ms, value) for sensor, ms, value in rows)
+        )
         sensors.alert_on_rises(spark, source, site.output, how, delay=0)
 
-    first = [("holds", 1, 1), ("holds", 100, 2), ("holds", 200, 3), ("falls", 2, 1), ("falls", 101, 2)]
+    first = [
+        ("holds", 1, 1), ("holds", 100, 2), ("holds", 200, 3), ("falls", 2, 1), ("falls", 101, 2)
+    ]
     run(site.catch_up, *first, ("rises later", 3, 1), ("other", 500, 0))
     run(site.end, ("holds", 600, 4), ("falls", 1100, 1), ("rises later", 700, 2))
     alerts = site.table("alerts").select("sensor_id", "alert_ms")
@@ -156,7 +176,9 @@ def test_readings_wait_for_a_control_stream_that_lags(spark, site):
 
 def test_trailing_totals_are_written_as_the_stream_advances(spark, site):
     source = site.land(feeds.MARKETING_EVENTS, *((None, None, None, ms) for ms in (0, 1, 5)))
-    marketing.total_marketing_activity(spark, source, site.output, site.catch_up, windows=Windows(3, 1), delay=0)
+    marketing.total_marketing_activity(
+        spark, source, site.output, site.catch_up, windows=Windows(3, 1), delay=0
+    )
     assert_rows(site.table("totals").select("cnt"), [(1,), (2,), (2,), (1,)])
     assert_rows(site.carried("panes"), [(5, 1)])
 
@@ -166,8 +188,12 @@ def test_a_batch_delivered_twice_is_added_to_the_totals_once(spark, site):
     source = site.land_lines("1,7,1,pv,20", "1,9,1,pv,30")
     shop.track_item_totals(spark, history, source, site.output, site.catch_up)
     site.lose_last_commit("totals")
-    shop.track_item_totals(spark, history, site.land_lines("1,9,1,pv,5"), site.output, site.catch_up)
-    assert_rows(shop.item_totals_table(spark, site.output).read(), [(7, 2, 50), (8, 1, 1), (9, 2, 30)])
+    shop.track_item_totals(
+        spark, history, site.land_lines("1,9,1,pv,5"), site.output, site.catch_up
+    )
+    assert_rows(
+        shop.item_totals_table(spark, site.output).read(), [(7, 2, 50), (8, 1, 1), (9, 2, 30)]
+    )
 
 
 @pytest.mark.parametrize("retention", [None, "1 minute"])

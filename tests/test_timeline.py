@@ -20,7 +20,9 @@ def rows():
     dice = random.Random(5)
     keys = ["busy"] * 6 + ["busy too"] * 3 + ["", 'q"\\', "🧊"]
     values = [None, *range(-5, 6)]
-    return [(dice.choice(keys), dice.randint(-3, 3), seq, dice.choice(values)) for seq in range(150)]
+    return [
+        (dice.choice(keys), dice.randint(-3, 3), seq, dice.choice(values)) for seq in range(150)
+    ]
 
 
 def by_key(rows):
@@ -89,7 +91,8 @@ def test_a_key_with_a_third_of_the_rows_in_one_millisecond_is_cut(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}):
         assert len(BusyKeys.of(events, ["key"]).hashes) == 1
         numbered = Timeline.of(events, ["key"]).running_sum(number=F.lit(1)).rows
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
+        per_task = numbered.groupBy(F.spark_partition_id())
+        tasks = per_task.agg(F.count("*"), F.max("number")).collect()
     assert max(count for _, count, _ in tasks) < 60_000
     assert max(number for *_, number in tasks) == 100_000
 
@@ -97,7 +100,9 @@ def test_a_key_with_a_third_of_the_rows_in_one_millisecond_is_cut(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_the_plain_join(spark, rows, how):
     left = spark.createDataFrame(rows, SCHEMA)
-    right = spark.createDataFrame([("busy", 1), ("busy", 2), ("", 3), (None, 4)], "key string, n int")
+    right = spark.createDataFrame(
+        [("busy", 1), ("busy", 2), ("", 3), (None, 4)], "key string, n int"
+    )
     with settings(spark, {ROWS_PER_SEGMENT: 5}):
         spread = spread_join(left, right, ["key"], how)
     assert Counter(spread.collect()) == Counter(left.join(right, "key", how).collect())

@@ -31,20 +31,25 @@ def test_counts_equal_counting_every_window_by_itself(spark, size, slide):
     assert_rows(Windows(size, slide).aggregate(frame, ["key"], F.count("*")), expected)
 
 
-@pytest.mark.parametrize(("size", "slide"), [(0, None), (5, 10), (5, 0), ("soon", None), (-1, None)])
+@pytest.mark.parametrize(
+    ("size", "slide"), [(0, None), (5, 10), (5, 0), ("soon", None), (-1, None)]
+)
 def test_impossible_windows_are_refused(size, slide):
     with pytest.raises(ValueError):
         Windows(size, slide)
 
 
 def test_durations():
-    assert [millis(text) for text in (250, "250", "1 second", "90 minutes")] == [250, 250, 1000, 5.4e6]
+    lengths = {250: 250, "250": 250, "1 second": 1_000, "90 minutes": 5_400_000}
+    assert {duration: millis(duration) for duration in lengths} == lengths
 
 
 def test_times_are_shown_in_utc_even_in_an_hour_that_the_session_zone_skips(spark):
     times = spark.createDataFrame([(1741487400999,), (-1,)], "t bigint")
     shown = times.select(window_label(F.col("t")), utc_day(F.col("t")).cast("string"))
-    assert_rows(shown, [("2025/03/09-02:30:00", "2025-03-09"), ("1969/12/31-23:59:59", "1969-12-31")])
+    assert_rows(
+        shown, [("2025/03/09-02:30:00", "2025-03-09"), ("1969/12/31-23:59:59", "1969-12-31")]
+    )
 
 
 def test_the_lower_key_wins_a_tie(spark):

@@ -76,7 +76,8 @@ def province_counts(clicks: DataFrame, windows: Windows = PROVINCE_WINDOWS) -> D
 
 def province_rows(counts: DataFrame) -> DataFrame:
     """Lay out counts per window and province for the dashboard."""
-    return counts.select(window_label(F.col("window_end_ms")).alias("window_end"), "province", "cnt")
+    end = window_label(F.col("window_end_ms")).alias("window_end")
+    return counts.select(end, "province", "cnt")
 
 
 def _first_dropped(cap: int) -> int:

@@ -32,7 +32,9 @@ def last_times(last_events: DataFrame) -> DataFrame:
     return last_events.select(*KEYS, "window_end_ms", F.col("ts_ms").alias("last_ms"))
 
 
-def drop_counts(arrivals: DataFrame, windows: Windows = WINDOWS, delay: Duration = DELAY) -> DataFrame:
+def drop_counts(
+    arrivals: DataFrame, windows: Windows = WINDOWS, delay: Duration = DELAY
+) -> DataFrame:
     """Per key and window, how many events a watermark has ``kept`` and ``dropped``."""
     closed = lateness.is_closed(windows, delay)
     counts = F.count_if(~closed).alias("kept"), F.count_if(closed).alias("dropped")

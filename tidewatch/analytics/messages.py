@@ -1,4 +1,4 @@
-"""Free-text messages. Each has ``seq``, ``conn_id``, ``line`` and, as its only time, ``arrived_at``."""
+"""Free-text messages. Each has ``seq``, ``conn_id``, ``line`` and ``arrived_at``."""
 
 from enum import StrEnum
 
@@ -29,7 +29,8 @@ def tokenize(messages: DataFrame) -> DataFrame:
 
 def word_counts(messages: DataFrame, windows: Windows = WORD_WINDOWS) -> DataFrame:
     """How often each token, the empty one included, arrived in each window."""
-    occurrences = _by_arrival(messages).select("ts_ms", F.explode(tokens(F.col("line"))).alias("word"))
+    word = F.explode(tokens(F.col("line"))).alias("word")
+    occurrences = _by_arrival(messages).select("ts_ms", word)
     return windows.count(occurrences, ["word"]).select("window_end_ms", "word", "cnt")
 
 
@@ -67,8 +68,8 @@ def transcripts(message_words: DataFrame) -> DataFrame:
 
 def documents(messages: DataFrame) -> DataFrame:
     """One search document per non-null line: its ``id`` and a JSON ``body`` with one field."""
-    body = F.to_json(F.struct(F.col("line").alias("data")))
-    return require(messages, "line").select(F.col("seq").cast("string").alias("id"), body.alias("body"))
+    body = F.to_json(F.struct(F.col("line").alias("data"))).alias("body")
+    return require(messages, "line").select(F.col("seq").cast("string").alias("id"), body)
 
 
 def _by_arrival(messages: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def transactions(events: DataFrame) -> DataFrame:
     return require(events, "ts_ms").where(F.col("tx_id") != "")
 
 
-def all_matches(payments: DataFrame, receipts: DataFrame, tolerance: Duration = TOLERANCE) -> DataFrame:
+def all_matches(
+    payments: DataFrame, receipts: DataFrame, tolerance: Duration = TOLERANCE
+) -> DataFrame:
     """Every payment with every receipt that could confirm it."""
     pairs = pairs_within(transactions(payments), transactions(receipts), "tx_id", tolerance)
     return pairs.select(
@@ -63,13 +65,15 @@ def ledger(payments: DataFrame, receipts: DataFrame, tolerance: Duration = TOLER
 
 def leftovers(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The unmatched payments and receipts of a ledger, in the form that ``ledger`` takes."""
-    pays = entries.where(F.col("outcome") == UNMATCHED_PAY).select(
-        F.col("pay_seq").alias("seq"), "tx_id", "order_id", F.col("pay_ms").alias("ts_ms")
-    )
-    confirmations = entries.where(F.col("outcome") == UNMATCHED_RECEIPT).select(
-        F.col("receipt_seq").alias("seq"), "tx_id", "pay_channel", F.col("receipt_ms").alias("ts_ms")
+    outcome = F.col("outcome")
+    pays = entries.where(outcome == UNMATCHED_PAY)
+    confirmations = entries.where(outcome == UNMATCHED_RECEIPT)
+    return (
+        pays.selectExpr("pay_seq AS seq", "tx_id", "order_id", "pay_ms AS ts_ms"),
+        confirmations.selectExpr(
+            "receipt_seq AS seq", "tx_id", "pay_channel", "receipt_ms AS ts_ms"
+        ),
     )
-    return pays, confirmations
 
 
 def settlement(entries: DataFrame, windows: Windows = HOURS) -> DataFrame:

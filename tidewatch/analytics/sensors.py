@@ -131,7 +131,7 @@ def rising_messages(held_rises: DataFrame, hold: Duration = RISE_HOLD) -> DataFr
 def trend_forecast(
     readings: DataFrame, windows: Windows = WINDOWS, ahead: Duration = "15 seconds"
 ) -> DataFrame:
-    """Each window's fitted temperature at its end (``level``) and ``ahead`` of it (``forecast``)."""
+    """The fitted temperature at each window's end (``level``) and ``ahead`` (``forecast``)."""
     lines = trends.fit_lines(usable(readings), "sensor_id", "temperature", windows)
     forecast = F.col("level") + F.col("slope") * millis(ahead)
     return lines.withColumn("forecast", forecast).withColumnRenamed("cnt", "readings").drop("slope")
@@ -161,7 +161,8 @@ def lateness_audit(
 
 def routes(arrivals: DataFrame, delay: Duration = ROUTING_DELAY) -> DataFrame:
     """Every reading with its ``route``: late if it is behind its watermark, otherwise main."""
-    return arrivals.select(*FIELDS, F.when(lateness.is_late(delay), LATE).otherwise(MAIN).alias("route"))
+    route = F.when(lateness.is_late(delay), LATE).otherwise(MAIN)
+    return arrivals.select(*FIELDS, route.alias("route"))
 
 
 def health(readings: DataFrame, delay: Duration = AUDIT_DELAY) -> DataFrame:

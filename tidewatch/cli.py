@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch import plans
 from tidewatch.functions.time import Duration, millis
-from tidewatch.jobs import ads, ingest, keyed, logins, marketing, messages, payments, sensors, shop, web
+from tidewatch.jobs import (
+    ads,
+    ingest,
+    keyed,
+    logins,
+    marketing,
+    messages,
+    payments,
+    sensors,
+    shop,
+    web,
+)
 from tidewatch.operators.windows import Windows
 from tidewatch.session import get_session
 from tidewatch.sources.feeds import LINE_FEEDS, LineFeed
@@ -105,10 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidewatch", description="Event analytics on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for job in COMMANDS:
-        description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, text = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "'")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_option(command, parameter)
@@ -174,7 +183,9 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
         default=Run.until,
         help="run until stopped (the default), until caught up, or to the end of a complete feed",
     )
-    command.add_argument("--interval", type=millis, default=Run.interval, help="default: %(default)s")
+    command.add_argument(
+        "--interval", type=millis, default=Run.interval, help="default: %(default)s"
+    )
     command.add_argument("--max-files", type=int, help="the most files per feed and micro-batch")
 
 

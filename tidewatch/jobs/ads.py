@@ -56,7 +56,8 @@ def _number_across_batches(
     """Number the batch's clicks on from each user's, ad's and day's last number."""
     keys = list(ads.CAP_KEYS)
     in_batch = ads.numbered(clicks, cap)
-    earlier = batch.carried("tallies", in_batch.select(*keys, F.col("click_no").alias("tally")).schema)
+    tally_schema = in_batch.select(*keys, F.col("click_no").alias("tally")).schema
+    earlier = batch.carried("tallies", tally_schema)
     number = F.col("click_no") + F.zeroifnull("tally")
     numbered = batch.cache(in_batch.join(earlier, keys, "left").withColumn("click_no", number))
     day_is_open = (F.unix_date("click_day").cast("bigint") + 1) * DAY > advance.until

@@ -66,7 +66,7 @@ def correct_late_counts(
     delay: Duration = 0,
     allowed_lateness: Duration = keyed.ALLOWED_LATENESS,
 ) -> None:
-    """Write each window's count to ``firings``, then a correction per line that is late but allowed."""
+    """Write each window's count to ``firings``, then a correction per allowed late line."""
     windows, keys = Windows(size), keyed.KEYS
 
     def step(batch: MicroBatch, advance: Advance, arrivals: DataFrame) -> None:

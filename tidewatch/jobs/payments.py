@@ -25,8 +25,9 @@ def settle(
     windows: Windows = rules.HOURS,
 ) -> None:
     """Close the books: write the one-to-one ``ledger`` and its ``summary`` per window."""
-    entries = rules.ledger(payments.read(spark, PAYMENTS), receipts.read(spark, RECEIPTS), tolerance)
-    rules.settlement(store(entries, f"{output}/ledger"), windows).write.parquet(f"{output}/summary")
+    sides = payments.read(spark, PAYMENTS), receipts.read(spark, RECEIPTS)
+    entries = store(rules.ledger(*sides, tolerance), f"{output}/ledger")
+    rules.settlement(entries, windows).write.parquet(f"{output}/summary")
 
 
 def reconcile(
@@ -52,7 +53,8 @@ def reconcile(
         has_expired = F.coalesce("pay_ms", "receipt_ms") + millis(tolerance) < advance.until
         is_final = (F.col("outcome") == rules.MATCHED) | has_expired
         for outcome in rules.OUTCOMES:
-            batch.write(entries.where(is_final & (F.col("outcome") == outcome)), f"{output}/{outcome}")
+            settled = entries.where(is_final & (F.col("outcome") == outcome))
+            batch.write(settled, f"{output}/{outcome}")
         for name, side, waiting in zip(feeds, sides, rules.leftovers(entries.where(~is_final))):
             batch.carry(name, side.where(~is_due).unionByName(waiting, allowMissingColumns=True))
 

@@ -138,9 +138,10 @@ def gate_readings(
         batch.carry("readings", waiting)
         batch.carry("openings", openings.where(F.col("close_ms") > advance.until))
 
+    control = switches.stream(spark, SENSOR_SWITCHES, run.max_files)
     feeds = {
         "readings": _readings(spark, source, run).select(*FIELDS),
-        "openings": gates.openings(switches.stream(spark, SENSOR_SWITCHES, run.max_files), "sensor_id"),
+        "openings": gates.openings(control, "sensor_id"),
     }
     run.execute(spark, forwarded=in_event_order(run, delay, f"{output}/late", step, **feeds))
 

@@ -140,7 +140,7 @@ def track_bitmap_visitors(
 def track_item_totals(
     spark: SparkSession, history: Files, source: LineFiles, output: str, run: Run
 ) -> None:
-    """Keep every item's views in the keyed table ``totals``: first the archive's, then live ones."""
+    """Keep every item's views in the keyed table ``totals``: the archive's, then live ones."""
     table = item_totals_table(spark, output)
     if not table.has("history"):
         table.upsert(shop.item_totals(_archive(spark, history)), "history")
@@ -175,7 +175,7 @@ def summarize_traffic(
 
 
 def sketch_visitors(spark: SparkSession, source: Files, output: str) -> None:
-    """Store one small visitor sketch per hour, and derive hourly and daily ``visitors`` from them."""
+    """Store small hourly ``sketches``, and derive hourly and daily ``visitors`` from them."""
     views = shop.page_views(_archive(spark, source), "user_id")
     sketches = store(sketch_panes(views, [], "user_id", shop.HOURS), f"{output}/sketches")
     hours, days = (
@@ -187,9 +187,9 @@ def sketch_visitors(spark: SparkSession, source: Files, output: str) -> None:
 
 
 def predict_purchases(spark: SparkSession, source: Files, output: str, *, cutoff_ms: int) -> None:
-    """Write each visitor's chance of buying on the day after the cutoff, and the model's quality."""
-    scores = store(propensity.score_visitors(_archive(spark, source), cutoff_ms), f"{output}/scores")
-    _report_quality(propensity.ranking_quality(scores), output)
+    """Write ``scores`` for buying within a day of the cutoff, and the model's ``quality``."""
+    scores = propensity.score_visitors(_archive(spark, source), cutoff_ms)
+    _report_quality(propensity.ranking_quality(store(scores, f"{output}/scores")), output)
 
 
 def recommend_items(

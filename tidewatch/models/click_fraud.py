@@ -1,9 +1,9 @@
 """How unusual each account's day of ad clicking is.
 
 The daily cap only stops accounts that hammer one ad. This model needs no labels: it learns from all
-account days how rare each level of each signal is, and adds up the surprise of a day's levels (after
-Li et al., "ECOD", 2022). A bot that stays under the cap still stands out by its pace, its even
-rhythm, its spread over ads and places, or by never sleeping.
+account days how rare each level of each signal is, and adds up the surprise of a day's levels
+(after Li et al., "ECOD", 2022). A bot that stays under the cap still stands out by its volume, its
+pace, its even rhythm, its moves between provinces, or by never sleeping.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,7 +67,9 @@ def score_days(signals: DataFrame, model: DataFrame) -> DataFrame:
     steps = model.agg(F.collect_list(F.struct("signal", "level", "surprise")).alias("steps"))
     tables = steps.select(F.struct(*(_surprise_by_level(name).alias(name) for name in SIGNALS)))
     surprises = {name: F.col("_model")[name][_level(F.col(name))] for name in SIGNALS}
-    ranked = (F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in surprises.items())
+    ranked = (
+        F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in surprises.items()
+    )
     return (
         signals.withColumn("_model", tables.scalar())
         .withColumn("score", sum(surprises.values()))

@@ -42,7 +42,9 @@ class Aggregate[A]:
         return reduce(self.merge, map(pickle.loads, parts))
 
 
-def filter_with(rows: DataFrame, columns: Sequence[str], keep: Callable[..., pd.Series]) -> DataFrame:
+def filter_with(
+    rows: DataFrame, columns: Sequence[str], keep: Callable[..., pd.Series]
+) -> DataFrame:
     """The rows for which ``keep``, given one pandas Series per column, is true."""
     predicate = F.pandas_udf(lambda *series: keep(*series), "boolean")
     return rows.where(predicate(*columns))
@@ -177,7 +179,8 @@ def _map_groups(
             for result in function(*group, (row[2:] for row in members)):
                 yield *group, *result
 
-    ordered = rows.repartition(key, "window_end_ms").sortWithinPartitions(key, "window_end_ms", *order)
+    window = [key, "window_end_ms"]
+    ordered = rows.repartition(*window).sortWithinPartitions(*window, *order)
     return _map_rows(ordered, run, per_window_schema(rows, key, schema))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.timeline import Timeline
@@ -29,7 +29,9 @@ def running_distinct(rows: DataFrame, keys: Sequence[str], column: str) -> DataF
     )
 
 
-def sketch_panes(events: DataFrame, keys: Sequence[str], column: str, windows: Windows) -> DataFrame:
+def sketch_panes(
+    events: DataFrame, keys: Sequence[str], column: str, windows: Windows
+) -> DataFrame:
     """Per key and pane (``ts_ms``): the exact ``cnt`` and a HyperLogLog ``sketch`` of a column."""
     sketch = F.hll_sketch_agg(column, SKETCH_BITS).alias("sketch")
     return windows.panes(events, keys, F.count("*").alias("cnt"), sketch)
@@ -37,5 +39,5 @@ def sketch_panes(events: DataFrame, keys: Sequence[str], column: str, windows: W
 
 def merge_sketches(panes: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """Per key and window: the exact ``cnt`` and the estimated ``distinct_cnt`` of its panes."""
-    estimate: Column = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return windows.aggregate(panes, keys, F.sum("cnt").alias("cnt"), estimate.alias("distinct_cnt"))

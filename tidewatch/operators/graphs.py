@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for names in reversed(renamings):
         later = components.toDF("component", "final")
         renamed = spread_join(names, later, ["component"], "left")
-        components = store(renamed.select("node", F.coalesce("final", "component").alias("component")))
+        component = F.coalesce("final", "component").alias("component")
+        components = store(renamed.select("node", component))
     return components
 
 
@@ -80,7 +81,8 @@ def _propagate(
 
     outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = hubs.salt(links, ["src"]).join(beside_links(outgoing), place).select(*place, "dst", share)
+    placed = hubs.salt(links, ["src"]).join(beside_links(outgoing), place)
+    shares = placed.select(*place, "dst", share)
     senders, even_part = shares.persist().withColumn("inflow", F.lit(0.0)), 1 / size
     try:
         for _ in range(iterations):
@@ -110,7 +112,7 @@ def _lowest_reached(graph: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    edges = graph.select("src", "dst", priority("src").alias("of_src"), priority("dst").alias("of_dst"))
+    edges = graph.withColumns({"of_src": priority("src"), "of_dst": priority("dst")})
     reached = edges.mapInArrow(_contract_chunks, graph.toDF("node", "name").schema)
     return reached.groupBy("node").agg(F.min_by("name", priority("name")).alias("component"))
 

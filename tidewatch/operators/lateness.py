@@ -96,7 +96,7 @@ def firings_due() -> Column:
 
 
 def firings(tallies: DataFrame, keys: Sequence[str], already_fired: Column) -> DataFrame:
-    """The firings of tallied windows beyond ``already_fired``: ``firing``, ``cnt`` and ``label``."""
+    """Each tallied window's ``firing`` beyond ``already_fired``, with ``cnt`` and ``label``."""
     firing = F.col("firing")
     return explode_range(tallies, "firing", already_fired + 1, firings_due()).select(
         *keys,

@@ -31,7 +31,9 @@ def pairs_within(left: DataFrame, right: DataFrame, key: str, tolerance: Duratio
     )
 
 
-def without_partner(events: DataFrame, others: DataFrame, key: str, tolerance: Duration) -> DataFrame:
+def without_partner(
+    events: DataFrame, others: DataFrame, key: str, tolerance: Duration
+) -> DataFrame:
     """The events that have none of ``others`` with their key within ``tolerance``.
 
     No pairs are formed. Whatever reaches into a cell covers its start or its end, so the earliest

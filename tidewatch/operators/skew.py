@@ -102,7 +102,8 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     chunks = F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK)))
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + (_NUMBERS_PER_CHUNK - 1), last))
     chunked = rows.where(first <= last).withColumn("_chunk", chunks)
-    return chunked.repartition(*chunked.columns).withColumn(name, F.explode(numbers)).drop("_chunk")
+    spread = chunked.repartition(shuffle_partitions(rows.sparkSession), *chunked.columns)
+    return spread.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -92,9 +92,11 @@ class Timeline:
             return F.coalesce(F.flatten(parts), F.array())
 
         def in_order(array: Column) -> Column:
-            return F.sort_array(F.collect_list(F.struct(*self._order, array.alias("_part"))))["_part"]
+            parts = F.collect_list(F.struct(*self._order, array.alias("_part")))
+            return F.sort_array(parts)["_part"]
 
-        return self._running(arrays, Reach.SO_FAR, _Fold(F.collect_list, F.concat, joined, in_order))
+        fold = _Fold(F.collect_list, F.concat, finish=joined, unsorted=in_order)
+        return self._running(arrays, Reach.SO_FAR, fold)
 
     def lag(self, value: Column, *names: str) -> Self:
         """Add the value of the previous row, of the one before it, and so on: one per name."""
@@ -102,11 +104,9 @@ class Timeline:
         lags = {name: F.lag(value, back).over(window) for back, name in enumerate(names, start=1)}
         if not self._busy:
             return replace(self, _rows=self._rows.withColumns(lags))
-        tails = (
-            self._last_rows(self._busy_rows(), len(names))
-            .groupBy(*self._segment_keys())
-            .agg(F.sort_array(F.collect_list(F.struct("_back", value.alias("value")))).alias("_tail"))
-        )
+        last_rows = self._last_rows(self._busy_rows(), len(names))
+        tail = F.sort_array(F.collect_list(F.struct("_back", value.alias("value"))))
+        tails = last_rows.groupBy(*self._segment_keys()).agg(tail.alias("_tail"))
         nearest_first = self._across_segments(F.desc).rowsBetween(1, len(names))
         earlier = F.flatten(F.collect_list("_tail.value").over(nearest_first))
         rows = self._rows.withColumns({**lags, "_number": F.row_number().over(window)})
@@ -147,19 +147,18 @@ class Timeline:
         direction = F.desc if reach is Reach.AFTER else F.asc
         last_row = Window.currentRow if reach is Reach.SO_FAR else -1
         inside = self._window(direction).rowsBetween(Window.unboundedPreceding, last_row)
-        rows = self._rows.withColumns(
-            {name: fold.finish(fold.aggregate(value).over(inside)) for name, value in values.items()}
-        )
-        if self._busy:
-            total = fold.unsorted or fold.aggregate
-            totals = (fold.finish(total(value)).alias(name) for name, value in values.items())
-            segments = self._busy_rows().groupBy(*self._segment_keys()).agg(*totals)
-            others = self._across_segments(direction).rowsBetween(Window.unboundedPreceding, -1)
-            outside = (fold.aggregate(F.col(name)).over(others).alias(name) for name in values)
-            rows = self._with_summary(rows, segments, F.struct(*outside).alias("_outside"))
-            rows = rows.withColumns(
-                {name: fold.combine(fold.finish(F.col("_outside")[name]), F.col(name)) for name in values}
-            )
+        local = {name: fold.aggregate(value).over(inside) for name, value in values.items()}
+        rows = self._rows.withColumns({name: fold.finish(local[name]) for name in values})
+        if not self._busy:
+            return replace(self, _rows=rows)
+        total = fold.unsorted or fold.aggregate
+        totals = (fold.finish(total(value)).alias(name) for name, value in values.items())
+        segments = self._busy_rows().groupBy(*self._segment_keys()).agg(*totals)
+        others = self._across_segments(direction).rowsBetween(Window.unboundedPreceding, -1)
+        summary = (fold.aggregate(F.col(name)).over(others).alias(name) for name in values)
+        rows = self._with_summary(rows, segments, F.struct(*summary).alias("_outside"))
+        outside = {name: fold.finish(F.col("_outside")[name]) for name in values}
+        rows = rows.withColumns({name: fold.combine(outside[name], F.col(name)) for name in values})
         return replace(self, _rows=rows.drop("_outside"))
 
     def _segment_keys(self) -> list[str]:
@@ -194,7 +193,9 @@ def _with_segment(
     The binary search takes one projection per step, which keeps it in generated code.
     """
     place = F.when(busy.include(keys), F.struct(*keys, *order))
-    cuts = F.from_json(F.lit(f"[{','.join(busy.cuts)}]"), ArrayType(rows.select(*keys, *order).schema))
+    cuts = F.from_json(
+        F.lit(f"[{','.join(busy.cuts)}]"), ArrayType(rows.select(*keys, *order).schema)
+    )
     rows = rows.withColumns({"_place": place, "_cuts": cuts, _SEGMENT: F.lit(0)})
     for bit in reversed(range(len(busy.cuts).bit_length())):
         further = f"{_SEGMENT} + {1 << bit}"

@@ -77,18 +77,19 @@ def fit_lines(series: DataFrame, key: str, value: str, windows: Windows) -> Data
     Time is measured from the window's end, since epoch times would drown the fit in rounding.
     """
     offset = F.col("ts_ms") - F.col("window_end_ms")
-    return windows.aggregate(
+    fits = windows.aggregate(
         series,
         [key],
         F.count("*").alias("cnt"),
         F.regr_intercept(value, offset).alias("level"),
         F.regr_slope(value, offset).alias("slope"),
         (F.min("ts_ms") < F.max("ts_ms")).alias("_has_slope"),
-    ).where("_has_slope").drop("_has_slope")
+    )
+    return fits.where("_has_slope").drop("_has_slope")
 
 
 def _spaced_out(gap_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the first row of each group, then each next row that is ``gap_ms`` past the last kept."""
+    """Keep each group's first row, then each row that is ``gap_ms`` past the last one kept."""
     free_at = 0
     for batch in batches:
         kept = []

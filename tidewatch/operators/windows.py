@@ -102,10 +102,9 @@ class Windows:
         def block_of(end: str) -> Column:
             return floor_to(F.col(end) - self.size_ms, overlap * self.slide_ms) + self.size_ms
 
+        blocks = F.posexplode(F.array(block_of("_first"), block_of("_last")))
         reached = (
-            spans.select(
-                "*", F.posexplode(F.array(block_of("_first"), block_of("_last"))).alias("_n", "_block")
-            )
+            spans.select("*", blocks.alias("_n", "_block"))
             .where("_first <= _last AND (_n = 0 OR _block > _first)")
             .select(
                 *keys,
@@ -137,11 +136,10 @@ def _sum_by_changes(spans: DataFrame, keys: Sequence[str], slots: int) -> DataFr
     changes = F.stack(F.lit(2), "_enters", "cnt", "_leaves", -F.col("cnt")).alias("_at", "_by")
     in_order = Window.partitionBy(*keys).orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_change = F.lead("_at", default=slots).over(in_order)
     return (
         spans.select(*keys, changes)
-        .withColumns(
-            {"_until": F.lead("_at", default=slots).over(in_order), "cnt": F.sum("_by").over(so_far)}
-        )
+        .withColumns({"_until": next_change, "cnt": F.sum("_by").over(so_far)})
         .where((F.col("_at") < F.col("_until")) & (F.col("cnt") > 0))
         .withColumn("_slot", F.explode(F.sequence("_at", F.col("_until") - 1)))
     )

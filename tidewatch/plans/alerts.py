@@ -16,7 +16,8 @@ _SERIES = f"""(
 
 _OPENINGS = """(
     SELECT sensor_id, ts_ms AS open_ms,
-           CAST(least(CAST(ts_ms AS HUGEINT) + duration_ms, 9223372036854775807) AS BIGINT) AS close_ms
+           CAST(least(CAST(ts_ms AS HUGEINT) + duration_ms, 9223372036854775807) AS BIGINT)
+           AS close_ms
     FROM sensor_switches WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND duration_ms > 0)"""
 
 
@@ -126,12 +127,12 @@ GATE_PERIOD_STATS_SQL = f"""
     WITH spans AS {_OPENINGS},
     starts AS (
         SELECT DISTINCT sensor_id, open_ms FROM spans s WHERE NOT EXISTS (
-            FROM spans o
-            WHERE o.sensor_id = s.sensor_id AND o.open_ms < s.open_ms AND s.open_ms <= o.close_ms)),
+            FROM spans o WHERE o.sensor_id = s.sensor_id
+            AND o.open_ms < s.open_ms AND s.open_ms <= o.close_ms)),
     ends AS (
         SELECT sensor_id, close_ms FROM spans s WHERE NOT EXISTS (
-            FROM spans o
-            WHERE o.sensor_id = s.sensor_id AND o.open_ms <= s.close_ms AND s.close_ms < o.close_ms)),
+            FROM spans o WHERE o.sensor_id = s.sensor_id
+            AND o.open_ms <= s.close_ms AND s.close_ms < o.close_ms)),
     periods AS (
         SELECT sensor_id, open_ms, min(close_ms) AS close_ms
         FROM starts JOIN ends USING (sensor_id) WHERE ends.close_ms > open_ms GROUP BY ALL)

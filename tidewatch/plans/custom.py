@@ -85,8 +85,8 @@ def partition_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARTITION_MAP_SQL = """
-    SELECT seq, try_cast(regexp_extract(sensor_id, '^sensor_([0-9]{1,18})$', 1) AS BIGINT) AS sensor_no,
-           temperature
+    SELECT seq, try_cast(regexp_extract(sensor_id, '^sensor_([0-9]{1,18})$', 1) AS BIGINT)
+           AS sensor_no, temperature
     FROM sensor_readings"""
 
 
@@ -145,7 +145,7 @@ UDAF_WINDOW_SQL = f"""
 def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's function over whole windows: the median and the largest jump per five seconds."""
 
-    def describe(_sensor: str, start_ms: int, _end_ms: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def describe(_sensor: str, start_ms: int, _end_ms: int, rows: custom.Rows) -> custom.Rows:
         temperatures = np.fromiter((temperature for _, _, temperature in rows), float)
         count = len(temperatures)
         jump = np.abs(temperatures[1:] - temperatures[:-1]).max() if count > 1 else None

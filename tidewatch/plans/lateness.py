@@ -90,7 +90,7 @@ LATE_DROP_SQL = f"""
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For four candidate delays, the lines that would be late, find their window closed or be lost."""
+    """Per candidate delay, the lines that would be late, find their window closed or be lost."""
     delays = [seconds * SECOND for seconds in (0, 2, 5, 60)]
     arrivals = _keyed_arrivals(spark, data_dir)
     return delay_sweep(arrivals, keyed.WINDOWS, delays, keyed.ALLOWED_LATENESS).select(

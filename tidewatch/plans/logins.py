@@ -84,7 +84,8 @@ def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGIN_ATTACK_RINGS_SQL = f"""
     WITH RECURSIVE links AS (
         SELECT DISTINCT user_id, nullif(second_ip, '') AS ip FROM ({LOGIN_FAILURES_SQL})),
-    neighbours AS (SELECT DISTINCT a.user_id, b.user_id AS other FROM links a JOIN links b USING (ip)),
+    neighbours AS (
+        SELECT DISTINCT a.user_id, b.user_id AS other FROM links a JOIN links b USING (ip)),
     reached AS (
         SELECT user_id, user_id AS other FROM links
         UNION SELECT r.user_id, n.other FROM reached r JOIN neighbours n ON n.user_id = r.other),

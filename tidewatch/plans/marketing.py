@@ -45,7 +45,8 @@ def stream_marketing_total(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKETING_TOTAL_SQL = f"""
     WITH activity AS (FROM marketing_events WHERE behavior IS DISTINCT FROM 'UNINSTALL'),
     seconds AS (SELECT window_end_ms, count(*) AS n FROM {sql.windowed("activity", 1)} GROUP BY 1),
-    hours AS (SELECT DISTINCT window_end_ms AS hour_end FROM {sql.windowed("activity", 7200, 3600)}),
+    hours AS (
+        SELECT DISTINCT window_end_ms AS hour_end FROM {sql.windowed("activity", 7200, 3600)}),
     grid AS (SELECT hour_end - back * 1000 AS window_end_ms FROM hours, range(3600) r(back))
     SELECT {sql.label("window_end_ms - 3600000")} AS window_start,
            {sql.label("window_end_ms")} AS window_end, 'total' AS channel, 'all' AS behavior,
@@ -60,7 +61,8 @@ def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANNEL_FUNNEL_SQL = """
     WITH known AS (
-        FROM marketing_events WHERE user_id IS NOT NULL AND channel IS NOT NULL AND ts_ms IS NOT NULL),
+        FROM marketing_events
+        WHERE user_id IS NOT NULL AND channel IS NOT NULL AND ts_ms IS NOT NULL),
     browses AS (
         SELECT *, min(ts_ms) FILTER (behavior = 'BROWSE')
                   OVER (PARTITION BY channel, user_id) AS browse_ms FROM known),

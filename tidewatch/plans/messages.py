@@ -81,13 +81,15 @@ def running_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists as the live job writes them."""
     replay = Replay(spark)
-    replay.run(jobs.keep_transcripts, replay.files(TEXT_LINES.table(spark, data_dir)), replay.output)
+    source = replay.files(TEXT_LINES.table(spark, data_dir))
+    replay.run(jobs.keep_transcripts, source, replay.output)
     return replay.read("transcripts")
 
 
 RUNNING_CONCAT_SQL = """
     SELECT seq, conn_id, regexp_extract_all(
-        string_agg(coalesce(line, ''), ' ') OVER (PARTITION BY conn_id ORDER BY seq), '[^ ]+') AS words
+        string_agg(coalesce(line, ''), ' ') OVER (PARTITION BY conn_id ORDER BY seq),
+        '[^ ]+') AS words
     FROM text_lines WHERE conn_id IS NOT NULL"""
 
 
@@ -123,20 +125,18 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root, lines = scratch_path(spark), TEXT_LINES.table(spark, data_dir)
     topic = FolderTopic(f"{root}/messages")
-    groups = {"known": Start.EARLIEST, "fresh": Start.LATEST}
+    groups = {name: Run(f"{root}/groups/{name}", Until.CAUGHT_UP) for name in ("known", "fresh")}
+    topic.register(spark, groups["known"].checkpoint, Start.EARLIEST)
     is_backlog = F.col("arrived_at") < GROUPS_CONNECT_AT
     for published in (is_backlog, ~is_backlog):
         topic.publish(lines.where(published), "line")
-        for group, start in groups.items():
-            run = Run(f"{root}/groups/{group}", Until.CAUGHT_UP)
-            jobs.consume_topic(spark, topic, f"{root}/{group}", run, start=start)
+        for group, run in groups.items():
+            jobs.consume_topic(spark, topic, f"{root}/{group}", run)
     known, fresh = (
-        spark.read.schema("msg_value string")
-        .parquet(f"{root}/{group}/messages")
-        .select(F.lit(group).alias("consumer_group"), "msg_value")
+        spark.read.parquet(f"{root}/{group}/messages").withColumn("consumer_group", F.lit(group))
         for group in groups
     )
-    return known.union(fresh)
+    return known.union(fresh).select("consumer_group", "msg_value")
 
 
 TOPIC_SOURCE_SQL = """
@@ -156,5 +156,6 @@ def index_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INDEX_SINK_SQL = """
-    SELECT 'my-index' AS index_name, CAST(json_object('data', line) AS VARCHAR) AS body, line AS data
+    SELECT 'my-index' AS index_name, CAST(json_object('data', line) AS VARCHAR) AS body,
+           line AS data
     FROM text_lines WHERE line IS NOT NULL"""

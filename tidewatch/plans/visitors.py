@@ -18,7 +18,8 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_VIEWS_SQL = f"""
-    SELECT window_end_ms, count(*) AS cnt FROM {sql.windowed(sql.ARCHIVED_VIEWS, 3600)} GROUP BY 1"""
+    SELECT window_end_ms, count(*) AS cnt
+    FROM {sql.windowed(sql.ARCHIVED_VIEWS, 3600)} GROUP BY 1"""
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ UNIQUE_VISITORS_SQL = f"""
 
 
 def stream_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly views and exact visitors from a time-ordered stream, which needs no watermark delay."""
+    """Hourly views and exact visitors from a time-ordered stream, which needs no delay."""
     replay = Replay(spark)
     source = replay.files(USER_BEHAVIOR.table(spark, data_dir), "ts_s")
     replay.run(jobs.count_visitors_live, source, replay.output, delay=0)

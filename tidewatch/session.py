@@ -8,12 +8,16 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def get_session(name: str = "tidewatch", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    name: str = "tidewatch", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs. The library also works on any session that the caller built."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression slows down each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One micro-batch can generate more classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Iterative jobs checkpoint in every iteration; let Spark drop what they no longer use.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

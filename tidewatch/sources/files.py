@@ -35,7 +35,8 @@ class Files:
         """Make ``seq`` unique. Spark lets streamed text lines be numbered only in a micro-batch."""
         if self.format != "text":
             return rows
-        return rows.withColumn("seq", F.col("seq").withField("row", F.monotonically_increasing_id()))
+        position = F.col("seq").withField("row", F.monotonically_increasing_id())
+        return rows.withColumn("seq", position)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         reader = reader.format(self.format).option("recursiveFileLookup", True)
@@ -43,9 +44,9 @@ class Files:
             return reader.schema(feed.schema).load(self.folder)
         source = F.col("_metadata")
         columns = {
-            "seq": F.struct(source["file_path"].alias("file"), source["file_block_start"].alias("block")),
+            "seq": F.struct(source.file_path.alias("file"), source.file_block_start.alias("block")),
             "line": F.col("value"),
-            "arrived_at": source["file_modification_time"],
+            "arrived_at": source.file_modification_time,
         }
         wanted = (column.alias(name) for name, column in columns.items() if name in feed.columns)
         return reader.load(self.folder).select(*wanted)

@@ -10,15 +10,16 @@ import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from http import HTTPStatus
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sources.storage import Folder
+from tidewatch.sources.storage import Deliveries
 
+_REQUESTS = "actions array<string>"
 _BACKOFF_SECONDS = (0, 1, 2, 4, 8, 16)
 _TIMEOUT_SECONDS = 60
 
@@ -36,10 +37,11 @@ class SearchIndex(ABC):
         """Index rows of ``id`` and one-line JSON ``body``. Every task sends its own requests."""
         target = F.struct(F.lit(self.name).alias("_index"), F.col("id").alias("_id"))
         action = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), "body")
-        self._deliver(documents.select(action.alias("action")), delivery)
+        actions = documents.select(action.alias("action"))
+        self._deliver(actions.mapInArrow(partial(_bundle, self.bulk_size), _REQUESTS), delivery)
 
     @abstractmethod
-    def _deliver(self, actions: DataFrame, delivery: str) -> None: ...
+    def _deliver(self, requests: DataFrame, delivery: str) -> None: ...
 
 
 class HttpIndex(SearchIndex):
@@ -73,35 +75,24 @@ class HttpIndex(SearchIndex):
                 raise OSError(f"{self.location} refused a document: {result['error']}")
         return postponed
 
-    def _deliver(self, actions: DataFrame, delivery: str) -> None:
-        def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pending = (action for batch in batches for action in batch["action"].to_pylist())
-            for request in batched(pending, self.bulk_size):
-                self.post(request)
-            yield from ()
-
-        actions.mapInArrow(post_all, actions.schema).write.format("noop").mode("append").save()
+    def _deliver(self, requests: DataFrame, delivery: str) -> None:
+        requests.foreach(lambda request: self.post(request.actions))
 
 
 class FolderIndex(SearchIndex):
-    """An index on shared storage, in which each file is the body of one bulk request."""
+    """An index on shared storage: a table with one row per bulk request."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The ``index_name``, ``id`` and ``body`` of the documents delivered."""
-        requests = spark.read.text(self._path(), wholetext=True, recursiveFileLookup=True)
-        action = F.explode(F.regexp_extract_all("value", F.lit("[^\n]+\n[^\n]+"), 0))
+        requests = spark.read.schema(_REQUESTS).parquet(f"{self.location}/{self.name}")
         lines = F.split("action", "\n")
         target = F.from_json(lines[0], "index struct<_index: string, _id: string>")["index"]
-        return requests.select(action.alias("action")).select(
+        return requests.select(F.explode("actions").alias("action")).select(
             target["_index"].alias("index_name"), target["_id"].alias("id"), lines[1].alias("body")
         )
 
-    def _deliver(self, actions: DataFrame, delivery: str) -> None:
-        requests = actions.write.option("maxRecordsPerFile", self.bulk_size)
-        Folder(actions.sparkSession, self._path()).add(delivery, requests.text)
-
-    def _path(self) -> str:
-        return f"{self.location}/{self.name}"
+    def _deliver(self, requests: DataFrame, delivery: str) -> None:
+        Deliveries(requests.sparkSession, f"{self.location}/{self.name}").add(requests, delivery)
 
 
 def open_index(address: str) -> SearchIndex:
@@ -109,3 +100,10 @@ def open_index(address: str) -> SearchIndex:
     location, _, name = address.rstrip("/").rpartition("/")
     is_remote = address.startswith(("http://", "https://"))
     return (HttpIndex if is_remote else FolderIndex)(location or ".", name)
+
+
+def _bundle(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a column of actions into lists of at most ``size``."""
+    for batch in batches:
+        bounds = [*range(0, batch.num_rows, size), batch.num_rows]
+        yield pa.record_batch({"actions": pa.ListArray.from_arrays(bounds, batch.column(0))})

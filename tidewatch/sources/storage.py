@@ -118,7 +118,7 @@ class Deliveries:
         return int(latest.rpartition("/delivery=")[2][: self._DIGITS]) if latest else 0
 
     def add(self, rows: DataFrame, name: str) -> str:
-        """Store ``rows`` unless there is a delivery of that name, and return the delivery's path."""
+        """Store ``rows`` unless there is a delivery of that name, and return its path."""
         new = f"{self.folder.path}/delivery={self.last_number() + 1:0{self._DIGITS}d}_{name}"
         path = next(self.latest_first(name), new)
         self.folder.add(path.rpartition("/")[2], rows.write.parquet)

@@ -83,6 +83,11 @@ class FolderTopic(Topic):
 
     _SCHEMA = "key binary, value binary, delivery string"
 
+    def register(self, spark: SparkSession, group: str, start: Start) -> int:
+        """Store where a new group begins. Returns the number of deliveries that the group skips."""
+        backlog = Deliveries(spark, self.path).last_number() if start is Start.LATEST else 0
+        return int(Folder(spark, group).settle("skipped_deliveries", str(backlog)))
+
     def _write(self, messages: DataFrame, delivery: str) -> None:
         Deliveries(messages.sparkSession, self.path).add(messages, delivery)
 
@@ -90,12 +95,9 @@ class FolderTopic(Topic):
         return spark.read.schema(self._SCHEMA).parquet(self.path)
 
     def _subscribe(self, spark: SparkSession, group: str, start: Start) -> DataFrame:
-        deliveries = Deliveries(spark, self.path)
-        deliveries.folder.create()
-        backlog = deliveries.last_number() if start is Start.LATEST else 0
-        skipped = int(Folder(spark, group).settle("skipped_deliveries", str(backlog)))
+        Folder(spark, self.path).create()
         messages = spark.readStream.schema(self._SCHEMA).parquet(self.path)
-        return messages.where(Deliveries.number() > skipped)
+        return messages.where(Deliveries.number() > self.register(spark, group, start))
 
 
 def open_topic(address: str) -> Topic:

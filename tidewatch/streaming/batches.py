@@ -71,7 +71,9 @@ class MicroBatch:
             self._cached.pop().unpersist()
 
 
-def each_batch(stream: DataFrame, run: Run, handle: Callable[[MicroBatch], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, run: Run, handle: Callable[[MicroBatch], None]
+) -> DataStreamWriter:
     """A query that calls ``handle`` with every micro-batch. A job may have one such query."""
     spark = stream.sparkSession
     job_id, carried = run.job_id(spark), Folder(spark, f"{run.checkpoint}/carried")

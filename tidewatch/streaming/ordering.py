@@ -37,7 +37,8 @@ def in_event_order(
     """
     tagged = run.end_signal(next(iter(feeds.values())).sparkSession)
     for name, feed in feeds.items():
-        tagged = tagged.unionByName(feed.select(F.struct("*").alias(name)), allowMissingColumns=True)
+        wrapped = feed.select(F.struct("*").alias(name))
+        tagged = tagged.unionByName(wrapped, allowMissingColumns=True)
 
     def handle(batch: MicroBatch) -> None:
         rows, before = batch.cache(batch.rows), batch.recall()

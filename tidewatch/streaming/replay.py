@@ -93,7 +93,8 @@ def as_text_files(lines: DataFrame, *, keep_order: bool = False) -> Files:
 def _disorder(parts: Sequence[DataFrame]) -> int:
     """How far any event lies behind the newest of the parts before its own."""
     times = (part.select(F.lit(number).alias("part"), "ts_ms") for number, part in enumerate(parts))
-    spans = reduce(DataFrame.union, times).dropna().groupBy("part").agg(F.min("ts_ms"), F.max("ts_ms"))
+    per_part = reduce(DataFrame.union, times).dropna().groupBy("part")
+    spans = per_part.agg(F.min("ts_ms"), F.max("ts_ms"))
     disorder, newest = 0, None
     for _, earliest, latest in sorted(spans.collect()):
         if newest is not None:

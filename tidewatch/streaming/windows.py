@@ -92,7 +92,8 @@ class LiveWindows(Windows):
     def _windowed(self, events: DataFrame) -> DataFrame:
         """The events with Spark's ``window``, one copy per window."""
         # Spark refuses state whose keys turn nullable, as they would when the signal arrives.
-        nullable = (F.when(F.isnotnull("ts_ms"), F.col(name)).alias(name) for name in events.columns)
+        is_event = F.isnotnull("ts_ms")
+        nullable = (F.when(is_event, F.col(name)).alias(name) for name in events.columns)
         window = F.window("_time", _interval(self.size_ms), _interval(self.slide_ms))
         return self.watermarked(events).select(*nullable, window)
 
