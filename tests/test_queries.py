@@ -1,13 +1,15 @@
 """Every query that has a SQL statement returns exactly what that statement does."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql, run_sql
 from tidewatch.cli import stored_queries
 from tidewatch.operators.skew import ROWS_PER_SEGMENT
-from tidewatch.session import settings
 
 QUERIES = stored_queries()
 SAME_RESULT_AS = {"udtf_flat_map": "tokenize"}
@@ -36,13 +38,27 @@ def statement_of(name: str) -> str:
     return next(constants[key] for key in (f"{n.upper()}_SQL" for n in names) if key in constants)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_on_odd_feeds(spark, odd_dir, name):
-    assert run_sql(statement_of(name), odd_dir).num_rows > 0
-    with settings(spark, {} if name.startswith("stream_") else {ROWS_PER_SEGMENT: 20}):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
+def compare(spark: SparkSession, name: str, data_dir: str, split_keys: bool) -> None:
+    session = spark.newSession()
+    if split_keys:
+        session.conf.set(ROWS_PER_SEGMENT, 20)
+    assert run_sql(statement_of(name), data_dir).num_rows > 0
+    assert_matches_sql(QUERIES[name](session, data_dir), statement_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if not name.startswith("stream_")])
-def test_query_matches_its_sql_on_sample_feeds(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement_of(name), sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir):
+    """The selected cases, running side by side, since a small query leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    pool, running = ThreadPoolExecutor(4), {}
+    for name, feeds in (item.callspec.params.values() for item in selected):
+        data_dir = odd_dir if feeds == "odd" else sample_dir
+        split_keys = feeds == "odd" and not name.startswith("stream_")
+        running[name, feeds] = pool.submit(compare, spark, name, data_dir, split_keys)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "feeds"), [*product(WITH_SQL, ["odd", "sample"])])
+def test_query_matches_its_sql(comparisons, name, feeds):
+    comparisons[name, feeds].result()

@@ -97,6 +97,13 @@ def test_a_key_with_a_third_of_the_rows_in_one_millisecond_is_cut(spark):
     assert max(number for *_, number in tasks) == 100_000
 
 
+def test_thousands_of_segments_are_planned_and_joined_up(spark):
+    with settings(spark, {ROWS_PER_SEGMENT: 4}):
+        timeline = Timeline.of(spark.range(20_000), [], ["id"])
+    numbered = timeline.running_sum(Reach.BEFORE, number=F.lit(1)).rows
+    assert numbered.where(F.col("number") == F.col("id")).count() == 20_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_the_plain_join(spark, rows, how):
     left = spark.createDataFrame(rows, SCHEMA)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.evaluation import once
 from tidewatch.functions.numbers import decimal_hash
 from tidewatch.functions.text import json_integer
 from tidewatch.functions.time import SECOND, Duration, millis
@@ -43,9 +44,8 @@ def archived_actions(archive: DataFrame) -> DataFrame:
 
 def payload_actions(events: DataFrame) -> DataFrame:
     """The ``view`` events of a generic event table as actions on the item in ``props.k``."""
-    # Filters cannot be pushed through a generator, so they do not parse the payload again.
     return events.where(F.col("event_type") == "view").select(
-        F.explode_outer(F.array(json_integer(F.col("props"), "k"))).alias("item_id"),
+        once(json_integer(F.col("props"), "k")).alias("item_id"),
         F.lit("pv").alias("behavior"),
         F.unix_millis("ts").alias("ts_ms"),
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tidewatch.functions.evaluation import once
 from tidewatch.operators.skew import BusyKeys
 
 _SEGMENT = "_segment"
@@ -190,18 +191,19 @@ def _with_segment(
 ) -> DataFrame:
     """Number a busy key's rows by the cuts at or before them; all other rows get 0.
 
-    The binary search takes one projection per step, which keeps it in generated code.
+    Each step of the binary search is a column of its own. That keeps the search in generated code,
+    and keeps the optimiser from substituting the steps into each other.
     """
     place = F.when(busy.include(keys), F.struct(*keys, *order))
-    cuts = F.from_json(
-        F.lit(f"[{','.join(busy.cuts)}]"), ArrayType(rows.select(*keys, *order).schema)
-    )
-    rows = rows.withColumns({"_place": place, "_cuts": cuts, _SEGMENT: F.lit(0)})
+    # As a literal, thousands of cuts would be printed and compared whenever Spark revises the plan.
+    listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [f"[{','.join(busy.cuts)}]"]}))
+    cuts = listed.select(F.from_json("cuts", ArrayType(rows.select(*keys, *order).schema))).scalar()
+    rows, passed = rows.withColumns({"_place": place, _SEGMENT: F.lit(0)}), F.col(_SEGMENT)
     for bit in reversed(range(len(busy.cuts).bit_length())):
-        further = f"{_SEGMENT} + {1 << bit}"
-        step = f"if(get(_cuts, {further} - 1) <= _place, {further}, {_SEGMENT})"
-        rows = rows.withColumn(_SEGMENT, F.expr(step))
-    return rows.drop("_place", "_cuts")
+        further = passed + (1 << bit)
+        step = F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed)
+        rows = rows.withColumn(_SEGMENT, once(step))
+    return rows.drop("_place")
 
 
 def _compose_ranges(rows: DataFrame, window: WindowSpec, place: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import text
+from tidewatch.functions.evaluation import once
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,10 @@ class Layout:
         )
         for field in self.fields:
             reason = reason.when(F.isnull(field.name), f"{field.name} is not {field.expected}")
-        # Filters cannot be pushed through a generator, so each line is split and read only once.
         return (
             lines.withColumn("_pieces", pieces)
-            .select("*", F.inline_outer(F.array(F.struct(*values))))
+            .withColumn("_values", once(F.struct(*values)))
+            .select("*", "_values.*")
             .select(
                 *lines.columns,
                 F.struct(*map(F.expr, self.columns)).alias("event"),
