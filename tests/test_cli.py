@@ -64,3 +64,12 @@ def test_queries_run_by_name(spark, odd_dir, capsys):
     assert "window_end_ms" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="hot_items"):
         cli.main(["query", "--name", "unknown", "--data-dir", odd_dir])
+
+
+def test_watching_a_table_follows_what_is_appended(spark, tmp_path):
+    table, checkpoint = tmp_path / "alerts", tmp_path / "checkpoint"
+    options = ["--table", str(table), "--checkpoint", str(checkpoint), "--until", "caught-up"]
+    for batch in ("first", "second"):
+        spark.range(2).write.parquet(str(table / f"batch={batch}"))
+        cli.main(["watch", *options])
+    assert len([*checkpoint.glob("queries/console/commits/[0-9]")]) == 2

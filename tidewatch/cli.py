@@ -58,8 +58,16 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str = "") ->
         result.show(truncate=False)
 
 
+def watch(spark: SparkSession, table: str, run: Run, *, rows: int = 20) -> None:
+    """Print up to ``rows`` of each batch of rows that a live job appends to an output table."""
+    appended = spark.readStream.schema(spark.read.parquet(table).schema).parquet(table)
+    console = appended.writeStream.format("console").options(numRows=rows, truncate=False)
+    run.execute(spark, console=console)
+
+
 COMMANDS: Sequence[Callable[..., None]] = (
     query,
+    watch,
     ingest.load_lines,
     ingest.load_lines_live,
     ingest.collect_rejects,

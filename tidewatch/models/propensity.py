@@ -14,8 +14,8 @@ from tidewatch.operators.routing import require
 from tidewatch.operators.timeline import Reach, Timeline
 from tidewatch.sources.storage import store
 
-BEHAVIORS = ("pv", "cart", "fav", "buy")
-FEATURES = (*(f"{name}_{span}" for name in BEHAVIORS for span in ("daily", "recent")), "idle_days")
+# One feature per behaviour: the logarithm of how often a day the user has shown it.
+FEATURES = ("pv", "cart", "fav", "buy")
 
 
 def score_visitors(actions: DataFrame, cutoff_ms: int) -> DataFrame:
@@ -54,11 +54,9 @@ def _profiles(actions: DataFrame, start_ms: int, as_of_ms: int) -> DataFrame:
     time, behavior = F.col("ts_ms"), F.col("behavior")
     is_past = time < as_of_ms
     days = max((as_of_ms - start_ms) / DAY, 1.0)
-    features = [F.log1p((as_of_ms - F.max(F.when(is_past, time))) / DAY).alias("idle_days")]
-    for name in BEHAVIORS:
-        did = is_past & (behavior == name)
-        features.append(F.log1p(F.count_if(did) / days).alias(f"{name}_daily"))
-        features.append(F.log1p(F.count_if(did & (time >= as_of_ms - DAY))).alias(f"{name}_recent"))
+    features = (
+        F.log1p(F.count_if(is_past & (behavior == name)) / days).alias(name) for name in FEATURES
+    )
     bought = F.count_if(~is_past & (behavior == "buy")) > 0
     return (
         actions.where(time < as_of_ms + DAY)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import Duration, millis
+from tidewatch.operators.routing import require
 from tidewatch.operators.timeline import Timeline
 
 
@@ -14,9 +15,10 @@ def match_pattern(
 ) -> DataFrame:
     """Find adjacent events of one key that meet the conditions in ``steps``, in that order.
 
-    Events go by ``ts_ms``, then ``seq``. Any event in between breaks a match, matches may overlap,
-    and the last event must come less than ``within`` after the first. The result has the keys and,
-    under each step's name, a struct of that event's other columns.
+    Events go by ``ts_ms``, then ``seq``; those without a key or a time are ignored. Any event in
+    between breaks a match, matches may overlap, and the last event must come less than ``within``
+    after the first. The result has the keys and, under each step's name, a struct of that event's
+    other columns.
     """
     if not steps:
         raise ValueError("a pattern needs at least one step")
@@ -25,7 +27,8 @@ def match_pattern(
     meets = F.struct(*(condition.alias(name) for name, condition in steps.items()))
     event = F.struct(*fields, meets.alias("_meets"))
     _, *earlier = reversed(steps)
-    candidates = Timeline.of(events, keys).lag(event, *earlier).rows.withColumn(last, event)
+    timeline = Timeline.of(require(events, *keys, "ts_ms"), keys)
+    candidates = timeline.lag(event, *earlier).rows.withColumn(last, event)
 
     is_match = F.col(last)["ts_ms"] - F.col(first)["ts_ms"] < millis(within)
     for name in steps:
