@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.time import Duration, floor_to, millis
 
 # Beyond this, an aggregation with one column per window outgrows Spark's generated code.
-_MAX_COLUMNS_PER_BLOCK = 32
+MAX_COLUMNS_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,11 @@ class Windows:
         """The length of a pane: a stretch of time that no window starts or ends in."""
         return math.gcd(self.size_ms, self.slide_ms)
 
+    @property
+    def overlap(self) -> int:
+        """The most windows that hold one event."""
+        return math.ceil(self.size_ms / self.slide_ms)
+
     def first_end(self, time_ms: Column) -> Column:
         """The end of the earliest window that holds the time; when tumbling, the only one."""
         return floor_to(time_ms - self.size_ms, self.slide_ms) + (self.size_ms + self.slide_ms)
@@ -95,29 +100,32 @@ class Windows:
         spans = events.where(time.isNotNull()).select(
             *keys, "cnt", first.alias("_first"), last.alias("_last")
         )
-        overlap = math.ceil(self.size_ms / self.slide_ms)
-        if overlap > _MAX_COLUMNS_PER_BLOCK:
+        if self.overlap <= MAX_COLUMNS_PER_BLOCK:
+            total = _sum_by_columns
+        else:
+            total = _sum_by_changes
             spans = spans.groupBy(*keys, "_first", "_last").agg(F.sum("cnt").alias("cnt"))
+        totals = total(self._in_blocks(spans), [*keys, "_block"], self.overlap)
+        end = F.col("_block") + F.col("_slot").cast("bigint") * self.slide_ms
+        return totals.select(*keys, end.alias("window_end_ms"), "cnt")
+
+    def _in_blocks(self, spans: DataFrame) -> DataFrame:
+        """Each span of window ends once per block that it reaches, with the slots it covers there.
+
+        ``_block`` is the end of the block's first window, and its windows are slots from 0.
+        """
 
         def block_of(end: str) -> Column:
-            return floor_to(F.col(end) - self.size_ms, overlap * self.slide_ms) + self.size_ms
+            return floor_to(F.col(end) - self.size_ms, self.overlap * self.slide_ms) + self.size_ms
 
         blocks = F.posexplode(F.array(block_of("_first"), block_of("_last")))
-        reached = (
-            spans.select("*", blocks.alias("_n", "_block"))
-            .where("_first <= _last AND (_n = 0 OR _block > _first)")
-            .select(
-                *keys,
-                "_block",
-                "cnt",
-                F.expr(f"greatest((_first - _block) div {self.slide_ms}, 0) AS _enters"),
-                F.expr(f"least((_last - _block) div {self.slide_ms} + 1, {overlap}) AS _leaves"),
-            )
+        enters = F.expr(f"greatest((_first - _block) div {self.slide_ms}, 0)")
+        leaves = F.expr(f"least((_last - _block) div {self.slide_ms} + 1, {self.overlap})")
+        return (
+            spans.select("*", blocks.alias("_copy", "_block"))
+            .where("_first <= _last AND (_copy = 0 OR _block > _first)")
+            .withColumns({"_enters": enters, "_leaves": leaves})
         )
-        total = _sum_by_columns if overlap <= _MAX_COLUMNS_PER_BLOCK else _sum_by_changes
-        end = F.col("_block") + F.col("_slot").cast("bigint") * self.slide_ms
-        totals = total(reached, [*keys, "_block"], overlap)
-        return totals.select(*keys, end.alias("window_end_ms"), "cnt")
 
 
 def _sum_by_columns(spans: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:

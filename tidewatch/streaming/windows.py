@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.time import DAY, Duration, floor_to, millis
 from tidewatch.operators.routing import require
-from tidewatch.operators.windows import Windows
+from tidewatch.operators.windows import MAX_COLUMNS_PER_BLOCK, Windows
 from tidewatch.streaming.batches import MicroBatch
 from tidewatch.streaming.ordering import Advance
 from tidewatch.streaming.run import Run
@@ -49,6 +49,9 @@ class LiveWindows(Windows):
         return self._with_end(self._windowed(events).groupBy(*keys, "window").agg(*aggregates))
 
     def count(self, events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        if self.delay is None and self.overlap <= MAX_COLUMNS_PER_BLOCK:
+            # Nothing has to close, so one state row can hold a whole block of windows.
+            return super().count(events, keys)
         return self.aggregate(events, keys, F.count("*").alias("cnt"))
 
     def count_distinct(self, events: DataFrame, column: str) -> DataFrame:
