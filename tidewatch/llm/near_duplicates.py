@@ -15,7 +15,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.bagminhash import Bag, band_hashes, signatures
@@ -27,6 +27,7 @@ from tidewatch.sources.storage import store
 _TEXTS_PER_PASS = 128
 # Lets a bound that is met exactly pass in spite of rounding.
 _SLACK = 1e-6
+_SIZE_STEP = 1.02
 
 
 @dataclass(frozen=True)
@@ -110,38 +111,33 @@ class NearDuplicates:
     def _possible_pairs(self, texts: DataFrame) -> DataFrame:
         """All ``src`` and ``dst`` of different components that the prefix filter cannot rule out.
 
-        Elements are ordered rarest first. The overlap of two texts is at most the ``rest`` of
-        either from their first common element on, which leaves only short prefixes to join. A
-        widespread passage comes last and an element of only one component is never shared, so
-        neither boilerplate nor a large class makes pairs.
+        Two texts overlap in at most the ``rest`` of either from their first common piece on, which
+        leaves only short prefixes to join. Each rest also limits the partner's size, so a step of
+        size is part of the join key. Components meet before their nodes do, so that the members of
+        a large class are never paired with each other.
         """
-        sized = store(texts.select("node", "component", self._elements().alias("elements")))
-        each = F.size("elements").alias("size"), F.explode("elements").alias("element")
-        elements = sized.select("node", "component", *each)
-        crosses = (F.min("component") != F.max("component")).alias("crosses")
-        shared = elements.groupBy("element").agg(F.count("*").alias("texts"), crosses)
-        rarest_first = F.sort_array(F.collect_list(F.struct("texts", "element")))["element"]
-        ordered = (
-            elements.join(lookup_table(shared.where("crosses").drop("crosses")), "element")
-            .groupBy("node", "component", "size")
-            .agg(rarest_first.alias("ordered"), F.count("*").alias("shared"))
+        rest, size = F.col("rest") + _SLACK, F.col("size")
+        pieces = _shared_pieces(store(texts.select("node", "component", self._elements())))
+        # Similar texts overlap in a share of t / (1 + t) of their summed sizes.
+        largest = (rest * (1 + self.threshold) / self.threshold - size).alias("largest")
+        prefixes = pieces.where(rest >= self.threshold * size)
+        prefixes = store(prefixes.select("piece", "node", "component", "size", largest))
+
+        larger = prefixes.toDF("piece", "dst", "other", "other_size", "other_largest")
+        smallest = _size_step(self.threshold * F.col("other_size") - _SLACK)
+        steps = F.sequence(smallest, _size_step(F.least("other_size", "other_largest")))
+        offers = (
+            larger.withColumn("step", F.explode(steps))
+            .groupBy("piece", "step", "other")
+            .agg(F.min("other_size").alias("from_size"), F.max("other_largest").alias("up_to"))
         )
-        rest, size = F.col("rest"), F.col("size")
-        prefixes = store(
-            ordered.select("*", F.posexplode("ordered").alias("place", "element"))
-            .select("element", "node", "component", "size", F.expr("shared - place AS rest"))
-            .where(rest + _SLACK >= self.threshold * size)
-        )
-        # Similar texts overlap in this share of their summed sizes.
-        share = self.threshold / (1 + self.threshold)
-        larger = prefixes.toDF("element", "dst", "other", "other_size", "other_rest")
         return (
-            prefixes.where(rest + _SLACK >= 2 * share * size)
-            .join(store(larger.select("element", "other").distinct()), "element")
-            .where(F.col("component") != F.col("other"))
-            .join(larger, ["element", "other"])
-            .where(size <= F.col("other_size"))
-            .where(F.least(rest, "other_rest") + _SLACK >= share * (size + F.col("other_size")))
+            prefixes.where(size <= F.col("largest"))
+            .withColumn("step", _size_step(size))
+            .join(store(offers), ["piece", "step"])
+            .where("component <> other AND from_size <= largest AND size <= up_to")
+            .join(larger, ["piece", "other"])
+            .where("other_size BETWEEN size AND largest AND size <= other_largest")
             .select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst"))
             .distinct()
         )
@@ -184,7 +180,7 @@ class NearDuplicates:
         def elements(texts: pa.Array) -> pa.Array:
             return _lists([self._bag(text).elements() for text in texts])
 
-        return elements("text")
+        return elements("text").alias("elements")
 
     def _bag(self, text: pa.StringScalar) -> Bag:
         return Bag.of(text.as_py(), self.shingle_words)
@@ -223,5 +219,32 @@ def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(lookup_table(mixed), "bucket").select("node", "component").distinct()
 
 
+def _shared_pieces(sets: DataFrame) -> DataFrame:
+    """Each ``piece`` of each node, with the ``rest`` of its ``elements`` from there on.
+
+    A piece is the elements that occur in exactly the same nodes, as those of a passage do. Pieces
+    are ordered rarest first, so boilerplate comes last. What occurs in only one component cannot
+    link two, and is left out.
+    """
+    each = F.size("elements").alias("size"), F.explode("elements").alias("element")
+    elements = sets.select("node", "component", *each)
+    pieces = elements.groupBy("element").agg(
+        F.count("*").alias("nodes"),
+        F.bit_xor(F.xxhash64("node")).alias("piece"),
+        (F.min("component") != F.max("component")).alias("crosses"),
+    )
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("nodes"), "piece")
+    return (
+        elements.join(lookup_table(pieces.where("crosses").drop("crosses")), "element")
+        .groupBy("node", "component", "size", "nodes", "piece")
+        .count()
+        .withColumn("rest", F.sum("count").over(from_the_end))
+    )
+
+
+def _size_step(size: Column) -> Column:
+    return F.floor(F.log(_SIZE_STEP, size))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array(arrays, pa.list_(pa.int64()))
