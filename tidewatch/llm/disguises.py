@@ -13,8 +13,14 @@ _LOOK_ALIKES = """
     aаα cс dԁ eе hһ iіι jј oоο pрρ sѕ vν xх yу
     .。｡ -‐‑‒–−
 """
-# Soft hyphen, zero-width and direction marks, word joiners and the byte order mark.
-_INVISIBLE = "­​-‏‪-‮⁠-⁤﻿"
+# The ranges of characters that take up no room.
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}"
+    "\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}"
+    "\N{LEFT-TO-RIGHT EMBEDDING}-\N{RIGHT-TO-LEFT OVERRIDE}"
+    "\N{WORD JOINER}-\N{INVISIBLE PLUS}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}"
+)
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _LAST_ALPHABET = 0x1FBFF
 

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -99,4 +100,6 @@ def _read_record(stream: io.BufferedIOBase) -> Record:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
+    """Spark writes paths as URIs, but without their percent-encoding."""
+    uri = f"file://{path}" if path.startswith("/") else path
+    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
