@@ -9,7 +9,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _SEPARATORS_TO_SPACES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 
 
@@ -20,13 +19,12 @@ def valid_text(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of a text, with A to Z in lower case. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.array_remove(F.split(lowered, f"[{_SEPARATORS}]"), "")
+    return _split(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def word_count(text: Column | str) -> Column:
     """The number of ``words``."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(f"[^{_SEPARATORS}]++"))).cast("bigint")
+    return F.size(_split(text)).cast("bigint")
 
 
 def spaced_words(text: str) -> bytes:
@@ -40,3 +38,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     A plain column can be inlined into a lambda, which would compute it again for every element.
     """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _split(text: Column | str) -> Column:
+    """Both classes are ASCII only. A split at spaces needs no pattern, and is much the faster."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\p{Punct}\p{Cntrl}]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
