@@ -1,13 +1,14 @@
 """A quality classifier that asks which kind of text helps to compress a document.
 
-One zstandard dictionary is built from good text and one from bad. A document's *advantage* is the
-number of bytes that the good one saves over the bad one, per byte of text. An isotonic curve turns
-that into the probability of being good.
+Zstandard dictionaries are built in pairs, one from good text and one from bad. A document's
+*advantage* is the number of bytes that the good ones save over the bad ones, per byte of text. An
+isotonic curve turns that into the probability of being good.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 from typing import Self
 
 import numpy as np
@@ -34,23 +35,23 @@ _PRIOR_BYTES = 64
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries of at most 128 KiB, and the curve from advantage to score."""
+    """Eight dictionaries of at most 128 KiB, and the curve from advantage to score."""
 
-    dictionaries: Sequence[bytes]
-    """That of bad text, then that of good text."""
+    dictionaries: Sequence[Sequence[bytes]]
+    """Per fold that was left out, that of bad text and that of good text."""
     mean_advantage: float
     advantages: Sequence[float]
     scores: Sequence[float]
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, blocks_per_doc: int = 4
+        cls, docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, blocks_per_doc: int = 8
     ) -> Self:
         """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1 by ``doc_id``.
 
         At most ``docs_per_label`` of each are used, and at most ``blocks_per_doc`` blocks of each
         reach the dictionaries. The curve is fitted on the whole sampled texts, each measured with
-        dictionaries that never saw it, and weighted back to the true shares of the labels.
+        the pair that never saw it, and weighted back to the true shares of the labels.
 
         Null, other and contradictory labels are ignored, and repeated ones count once. Unless both
         labels occur, every text scores the smoothed share of good labels: 0.5 without any.
@@ -58,7 +59,8 @@ class QualityModel:
         labelled = store(_agreed(labels).join(docs.select("doc_id").distinct(), "doc_id"))
         counts = count_labels(labelled, 2)
         if len(counts) < 2:
-            return cls((b"", b""), 0, [0], [(counts.get(GOOD, 0) + 1) / (sum(counts.values()) + 2)])
+            share = (counts.get(GOOD, 0) + 1) / (sum(counts.values()) + 2)
+            return cls([(b"", b"")], 0, [0], [share])
 
         chosen = lookup_table(sample_per_label(labelled, counts, docs_per_label))
         sample = store(
@@ -69,13 +71,13 @@ class QualityModel:
             .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
         )
         blocks = _training_blocks(sample, blocks_per_doc)
-        without_fold = {fold: _train_dictionaries(blocks, fold) for fold in range(_FOLDS)}
-        measured = sample.select("label", _savings(without_fold), F.octet_length("text")).collect()
+        pairs = [_train_dictionaries(blocks, fold) for fold in range(_FOLDS)]
+        measured = sample.select("label", _savings(pairs), F.octet_length("text")).collect()
         label, saved, length = np.array(sorted(measured)).T
-        weight = (np.array([counts[BAD], counts[GOOD]]) / np.bincount(label, minlength=2))[label]
+        weight = np.where(label, counts[GOOD] / label.sum(), counts[BAD] / (1 - label).sum())
         mean = float(np.average(saved / np.maximum(length, 1), weights=weight))
         curve = isotonic_curve(_advantage(saved, length, mean), label, weight / weight.mean())
-        return cls(_train_dictionaries(blocks), mean, *curve)
+        return cls(pairs, mean, *curve)
 
     @property
     def is_trained(self) -> bool:
@@ -151,7 +153,7 @@ def _training_blocks(sample: DataFrame, blocks_per_doc: int) -> list[tuple[int,
     return [(label, fold, bytes(content)) for _, label, fold, content in sorted(rows)]
 
 
-def _train_dictionaries(blocks: list[tuple], left_out: int | None = None) -> list[bytes]:
+def _train_dictionaries(blocks: list[tuple], left_out: int) -> list[bytes]:
     def train(wanted: int) -> bytes:
         contents = [block for label, fold, block in blocks if label == wanted and fold != left_out]
         try:
@@ -166,28 +168,33 @@ def _train_dictionaries(blocks: list[tuple], left_out: int | None = None) -> lis
     return [train(BAD), train(GOOD)]
 
 
-def _savings(dictionaries_of: Mapping[int, Sequence[bytes]]) -> Column:
+def _savings(pairs: Sequence[Sequence[bytes]]) -> Column:
     """The bytes saved on ``text`` with the dictionaries of its ``fold``."""
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("double")
     def saved(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        compressors = {fold: _compressors(pair) for fold, pair in dictionaries_of.items()}
-        rows = zip(texts.to_pylist(), folds.to_pylist())
-        return pa.array([_bytes_saved(text, compressors[fold]) for text, fold in rows], pa.int64())
+        compressors, rows = _compressors(pairs), zip(texts.to_pylist(), folds.to_pylist())
+        return pa.array([_bytes_saved(text, [compressors[fold]]) for text, fold in rows])
 
     return saved(F.col("text").cast("binary"), "fold")
 
 
-def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:
-    loaded = map(zstandard.ZstdCompressionDict, dictionaries)
-    return [zstandard.ZstdCompressor(_LEVEL, data, write_dict_id=False) for data in loaded]
+def _compressors(pairs: Sequence[Sequence[bytes]]) -> list[list[zstandard.ZstdCompressor]]:
+    def load(dictionary: bytes) -> zstandard.ZstdCompressor:
+        data = zstandard.ZstdCompressionDict(dictionary)
+        return zstandard.ZstdCompressor(_LEVEL, data, write_dict_id=False)
 
+    return [[load(bad), load(good)] for bad, good in pairs]
 
-def _bytes_saved(content: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> int:
+
+def _bytes_saved(content: bytes, pairs: Sequence[Sequence[zstandard.ZstdCompressor]]) -> float:
+    """The pairs take turns over the blocks, each at least once, which evens out their quirks."""
     size = math.ceil(len(content) / max(1, round(len(content) / _BLOCK_BYTES))) or 1
     blocks = [content[start : start + size] for start in range(0, len(content), size)]
-    as_bad, as_good = (sum(map(len, map(each.compress, blocks))) for each in compressors)
-    return as_bad - as_good
+    count = max(len(blocks), len(pairs))
+    turns = islice(zip(cycle(blocks), cycle(pairs)), count)
+    saved = sum(len(bad.compress(each)) - len(good.compress(each)) for each, (bad, good) in turns)
+    return saved * len(blocks) / count
 
 
 def _advantage(saved: np.ndarray, length: np.ndarray, mean: float) -> np.ndarray:
