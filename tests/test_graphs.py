@@ -51,6 +51,19 @@ def test_page_rank_with_a_hub_dead_ends_and_unlinked_nodes(spark, any_split):
     assert_rows(scores, plain_page_rank(range(33), links, iterations=4, damping=0.7))
 
 
+def test_page_rank_leaves_the_callers_session_alone(spark, monkeypatch):
+    seen, checkpoint = [], graphs.checkpoint
+
+    def spying(rows):
+        seen.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(graphs, "checkpoint", spying)
+    links = spark.createDataFrame([(0, 1, 1)], ["src", "dst", "weight"])
+    graphs.page_rank(spark.range(2).toDF("node"), links, iterations=1, damping=0.5)
+    assert seen == ["true"]
+
+
 def test_navigation_rank_equals_a_plain_computation(spark, odd_dir):
     statement = """
         SELECT user_id, ts_s, item_id FROM user_behavior

@@ -66,6 +66,16 @@ def test_propensity_ignores_everything_from_the_cutoff_on(spark, sample_dir):
     assert_rows(scores, rows_of(without_future.select("user_id", "score")))
 
 
+def test_one_stray_time_does_not_move_the_propensities(spark, sample_dir):
+    actions = archived_actions(USER_BEHAVIOR.table(spark, sample_dir))
+    stray = actions.dropna().limit(1).withColumn("ts_ms", F.lit(0))
+    usual, with_stray = (
+        propensity.score_visitors(rows, CUTOFF_MS).agg(F.avg("score")).first()[0]
+        for rows in (actions, actions.union(stray))
+    )
+    assert abs(with_stray - usual) < 0.001
+
+
 def test_propensity_with_nothing_to_learn_from(spark):
     actions = [
         (1, "pv", -5),

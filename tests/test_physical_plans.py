@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -37,10 +38,18 @@ def test_each_line_is_split_once(plan_of):
 
 
 def test_without_busy_keys_a_pattern_takes_one_shuffle_and_no_join(plan_of):
-    plan = plan_of("login_takeover_pattern")
+    plan = plan_of("login_takeover_pattern", {"spark.sql.shuffle.partitions": 1})
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["gate_period_stats", "login_failures", "rising_alerts", "tx_reconciliation"]
+)
+def test_with_split_keys_no_feed_is_scanned_more_than_twice(plan_of, name):
+    scans = Counter(re.findall(r"(\w+)\.parquet", plan_of(name, {ROWS_PER_SEGMENT: 2})))
+    assert max(scans.values(), default=0) <= 2
+
+
 @pytest.mark.parametrize(
     "name",
     [

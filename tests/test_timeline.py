@@ -115,6 +115,41 @@ def test_spread_join_equals_the_plain_join(spark, rows, how):
     assert Counter(spread.collect()) == Counter(left.join(right, "key", how).collect())
 
 
+def test_partners_are_repeated_only_for_the_segments_of_their_own_key(spark):
+    events = spark.range(60_000).selectExpr("least(id div 1000, 40) AS key")
+    with settings(spark, {ROWS_PER_SEGMENT: 100}):
+        busy = BusyKeys.of(events, ["key"])
+    partners = busy.repeat(spark.range(42).toDF("key"), ["key"])
+    copies = dict(partners.groupBy("key").count().collect())
+    assert all(8 <= copies[key] <= 12 for key in range(40))
+    assert 180 <= copies[40] <= 220 and copies[41] == 1
+
+
+def test_the_size_of_a_segment_holds_however_many_there_are(spark):
+    with settings(spark, {ROWS_PER_SEGMENT: 2}):
+        assert len(BusyKeys.of(spark.range(100_000), [], ["id"]).cuts) == 49_999
+
+
+def test_a_long_chain_computes_its_source_as_often_as_one_step(spark):
+    def computations(steps):
+        counter = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            counter.add(1)
+            yield from batches
+
+        rows = spark.range(0, 60, 1, 1).select(F.greatest("id", F.lit(50)).alias("key"), "id")
+        with settings(spark, {ROWS_PER_SEGMENT: 5}):
+            source = rows.mapInArrow(counted, rows.schema)
+            timeline = Timeline.of(source, ["key"], ["id"], like=rows)
+        for step in range(steps):
+            timeline = timeline.running_sum(**{f"sum_{step}": F.col("id")})
+        timeline.rows.collect()
+        return counter.value
+
+    assert computations(1) == computations(5) == 2
+
+
 def test_spread_join_refuses_joins_that_would_repeat_rows(spark):
     with pytest.raises(ValueError, match="full"):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")

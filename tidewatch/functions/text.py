@@ -61,8 +61,12 @@ def zone_offset_ms(text: Column) -> Column:
 def json_integer(document: Column, field: str) -> Column:
     """A field of a well-formed JSON object, if it is written as a plain 64-bit integer."""
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # from_json stops at the end of the first value. Inside an array, trailing text is an error.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), document, F.lit(",0]"))) == 2
+    # from_json stops at the end of the first value. Inside an array, trailing text is an error,
+    # unless it closes the array early; then what is appended makes no difference to the length.
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), document, F.lit(end))) for end in ("]", ",0]")
+    )
+    is_one_value = (alone == 1) & (followed == 2)
     return F.when(is_one_value, F.from_json(document, f"`{field}` bigint", strict)[field])
 
 

@@ -26,7 +26,7 @@ def score_visitors(actions: DataFrame, cutoff_ms: int) -> DataFrame:
     """
     actions = require(actions, "user_id", "ts_ms")
     history = actions.where(F.col("ts_ms") < cutoff_ms)
-    [start_ms] = history.agg(F.coalesce(F.min("ts_ms"), F.lit(cutoff_ms))).first()
+    start_ms = _start_of(history, cutoff_ms)
     probability = _learn(store(_profiles(history, start_ms, cutoff_ms - DAY)))
     profiles = _profiles(actions, start_ms, cutoff_ms)
     return profiles.select("user_id", "bought", probability.alias("score"), "activity")
@@ -49,6 +49,17 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def _start_of(history: DataFrame, cutoff_ms: int) -> int:
+    """The first time on the day by which a twentieth of all actions are done.
+
+    Unlike the lowest time, a few stray ones cannot move it.
+    """
+    days = history.groupBy(F.floor(F.col("ts_ms") / DAY)).agg(F.min("ts_ms"), F.count("*"))
+    start = F.percentile("first_ms", F.lit(0.05), F.col("actions")).cast("bigint")
+    starts = days.toDF("day", "first_ms", "actions").agg(F.coalesce(start, F.lit(cutoff_ms)))
+    return starts.first()[0]
+
+
 def _profiles(actions: DataFrame, start_ms: int, as_of_ms: int) -> DataFrame:
     """Each user's features from before ``as_of_ms``, and whether they bought in the day after."""
     time, behavior = F.col("ts_ms"), F.col("behavior")

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.operators.skew import BusyKeys, spread_join
-from tidewatch.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
-from tidewatch.sources.storage import checkpoint, store
+from tidewatch.session import SHUFFLE_PARTITIONS, session_with, shuffle_partitions
+from tidewatch.sources.storage import checkpoint, scratch_path, store
 
 # A task contracts this many Arrow batches at a time: a million edges by default.
 _BATCHES_PER_CHUNK = 100
 _MIN_LINKS_PER_TASK = 50_000
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     same amount from that and from the damping; only what flows along links is kept per node. The
     links are partitioned once, with hubs salted, and never shuffled again.
     """
-    spark, nodes, links = links.sparkSession, store(nodes), store(links)
+    spark = links.sparkSession
+    links_path, inflows_path = (f"{scratch_path(spark)}/{name}" for name in ("links", "inflows"))
+    nodes, links = store(nodes), store(links, links_path)
     size, link_count = max(nodes.count(), 1), links.count()
     if iterations == 0 or link_count == 0:
         return nodes.select("node", F.lit(1 / size).alias("score"))
@@ -64,8 +67,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     hubs = BusyKeys.of(links, ["src"])
     # Adaptive execution would hide from each iteration how the last one left its rows partitioned.
     partitions = min(shuffle_partitions(spark), math.ceil(link_count / _MIN_LINKS_PER_TASK))
-    with settings(spark, {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS: partitions}):
-        even_part, inflows = _propagate(links, hubs, size, iterations, damping)
+    fixed = session_with(spark, {_ADAPTIVE: False, SHUFFLE_PARTITIONS: partitions})
+    even_part, inflows = _propagate(fixed.read.parquet(links_path), hubs, size, iterations, damping)
+    inflows.write.parquet(inflows_path)
+    inflows = spark.read.parquet(inflows_path)
     scored = nodes.join(inflows.withColumnRenamed("src", "node"), "node", "left")
     return scored.select("node", (even_part + F.zeroifnull("inflow")).alias("score"))
 

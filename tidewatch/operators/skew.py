@@ -1,27 +1,24 @@
 """Finding keys that are too busy for one task, and joining on them.
 
 A key is busy when it holds more rows than one *segment*: half a shuffle task's fair share, or
-``spark.tidewatch.rowsPerSegment`` if that is less. Busy keys are found in a sample of bounded
-size. The sample only decides how work is divided; results never depend on it.
+``spark.tidewatch.rowsPerSegment`` if that is less. Busy keys are found in a sample, of which one
+row per segment is collected. It only decides how work is divided; results never depend on it.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.session import shuffle_partitions
 
 ROWS_PER_SEGMENT = "spark.tidewatch.rowsPerSegment"
 DEFAULT_ROWS_PER_SEGMENT = 4_000_000
-MAX_SEGMENTS = 16_384
-# No key of a table this small is worth splitting, which keeps quiet micro-batches quick.
-SMALL_TABLE_ROWS = 150_000
-_SAMPLES_PER_SEGMENT = 16
+_SAMPLES_PER_SEGMENT = 64
 _NUMBERS_PER_CHUNK = 10_000
 
 
@@ -29,52 +26,56 @@ _NUMBERS_PER_CHUNK = 10_000
 class BusyKeys:
     """The busy keys of a table, with the places at which to cut them into segments."""
 
-    hashes: Sequence[int] = ()
+    hashes: Mapping[int, int] = field(default_factory=dict)
+    """The hash of each busy key, with the number of its cuts."""
     cuts: Sequence[str] = ()
-    """Ascending JSON objects of the key and order columns; fewer than ``MAX_SEGMENTS``."""
+    """JSON objects of the key and order columns."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Self:
         """Count and sample ``rows``, reading only the named columns."""
         spark, total = rows.sparkSession, rows.count()
-        segment_rows = int(spark.conf.get(ROWS_PER_SEGMENT, str(DEFAULT_ROWS_PER_SEGMENT)))
-        if total == 0 or (keys and total <= min(SMALL_TABLE_ROWS, segment_rows)):
+        if total == 0:
             return cls()
-        segments = min(max(2 * shuffle_partitions(spark), total // segment_rows), MAX_SEGMENTS)
-        wanted = segments * _SAMPLES_PER_SEGMENT
-        sample = (
+        limit = int(spark.conf.get(ROWS_PER_SEGMENT, str(DEFAULT_ROWS_PER_SEGMENT)))
+        fair_share = math.ceil(total / (2 * shuffle_partitions(spark)))
+        segment_rows = min(limit, max(fair_share, _SAMPLES_PER_SEGMENT))
+        stride = min(segment_rows, _SAMPLES_PER_SEGMENT)
+        # Without keys the sample is one group. Naming it spares each run Spark's warning.
+        in_order = Window.partitionBy(keys or F.isnull(order[0])).orderBy(*keys, *order)
+        cuts = (
             rows.select(*keys, *order)
-            .sample(min(1.0, wanted / total), seed=0)
-            .orderBy(*keys, *order)
-            .limit(2 * wanted)
-            .select(_key_hash(keys).alias("key"), F.to_json(F.struct(*keys, *order)).alias("place"))
+            .sample(stride / segment_rows, seed=0)
+            .withColumn("_before", F.row_number().over(in_order) - 1)
+            .where(f"_before > 0 AND _before % {stride} = 0")
+            .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order)))
             .collect()
         )
-        stride = math.ceil(len(sample) / segments)
-        hashes, cuts = [], []
-        for key, drawn in groupby(sample, key=lambda row: row.key):
-            if key_cuts := [row.place for row in drawn][stride::stride]:
-                hashes.append(key)
-                cuts.extend(key_cuts)
-        return cls(hashes, cuts)
+        return cls(Counter(key for key, _ in cuts), [place for _, place in cuts])
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether the columns ``keys`` hold a busy key."""
-        return _key_hash(keys).isin(list(self.hashes))
+        return _is_among(keys, self.hashes)
 
     def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``_salt``, which scatters the rows of busy keys by their content and is else 0."""
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(len(self.cuts) + 1)).cast("int")
+        """Add ``_salt``, which scatters a busy key's rows over its segments and is else 0."""
+        salt = F.pmod(F.xxhash64(*rows.columns), self._cuts_of(keys) + 1).cast("int")
         return rows.withColumn("_salt", F.when(self.include(keys), salt).otherwise(0))
 
     def repeat(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One copy of each row per ``_salt`` that its key can have."""
-        highest = F.when(self.include(keys), len(self.cuts)).otherwise(0)
+        highest = F.when(self.include(keys), self._cuts_of(keys)).otherwise(0)
         return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), highest)))
 
+    def _cuts_of(self, keys: Sequence[str]) -> Column:
+        by_count = defaultdict(list)
+        for key, count in self.hashes.items():
+            by_count[count].append(key)
+        return F.coalesce(*(F.when(_is_among(keys, by_count[count]), count) for count in by_count))
+
 
 def spread_join(
     rows: DataFrame,
@@ -106,5 +107,10 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     return spread.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Written as SQL, since ``isin`` makes a call to the JVM for every value."""
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")

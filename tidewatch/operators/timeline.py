@@ -2,14 +2,14 @@
 
 ``Window.partitionBy(key)`` sorts a whole key in one task. A timeline cuts busy keys into segments
 of consecutive rows and runs the window inside each segment. What a segment needs to know about the
-others comes from one summary row per segment, of which there are at most ``2 * MAX_SEGMENTS``. The
-summaries join on the window's own partitioning. Without a busy key the plan is the plain window.
+others comes from one summary row per segment. Without a busy key the plan is the plain window.
 """
 
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from tidewatch.functions.evaluation import once
 from tidewatch.operators.skew import BusyKeys
+from tidewatch.sources.storage import store
 
 _SEGMENT = "_segment"
 
@@ -42,14 +43,126 @@ class _Fold(NamedTuple):
     """Stands in for ``aggregate`` over unsorted rows, if their order matters."""
 
 
+@dataclass(frozen=True)
+class _Segments:
+    """Single steps over rows whose busy keys, if there are any, are numbered by ``_segment``."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    busy: BusyKeys
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Number a busy key's rows by the cuts at or before them; all other rows get 0.
+
+        Each step of the binary search is a column of its own. That keeps the search in generated
+        code, and keeps the optimiser from substituting the steps into each other.
+        """
+        columns, busy = [*self.keys, *self.order], self.busy
+        # As a literal, thousands of cuts would be printed and compared at every change of the plan.
+        listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [f"[{','.join(busy.cuts)}]"]}))
+        parsed = F.from_json("cuts", ArrayType(rows.select(columns).schema))
+        cuts, passed = listed.select(F.sort_array(parsed)).scalar(), F.col(_SEGMENT)
+        place = F.when(busy.include(self.keys), F.struct(columns))
+        rows = rows.withColumns({"_place": place, _SEGMENT: F.lit(0)})
+        for bit in reversed(range(len(busy.cuts).bit_length())):
+            further = passed + (1 << bit)
+            step = F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed)
+            rows = rows.withColumn(_SEGMENT, once(step))
+        return rows.drop("_place")
+
+    def running(
+        self, rows: DataFrame, values: Mapping[str, Column], reach: Reach, fold: _Fold
+    ) -> DataFrame:
+        """Combine the fold over the other segments in reach with the fold inside this one."""
+        # Spark recomputes a frame that runs to the end for every row, so look back in reverse.
+        direction = F.desc if reach is Reach.AFTER else F.asc
+        last_row = Window.currentRow if reach is Reach.SO_FAR else -1
+        inside = self._window(direction).rowsBetween(Window.unboundedPreceding, last_row)
+        local = {name: fold.aggregate(value).over(inside) for name, value in values.items()}
+        folded = rows.withColumns({name: fold.finish(local[name]) for name in values})
+        if not self.busy:
+            return folded
+        total = fold.unsorted or fold.aggregate
+        totals = (fold.finish(total(value)).alias(name) for name, value in values.items())
+        segments = self.only_busy(rows).groupBy(*self._segment_keys()).agg(*totals)
+        others = self._across_segments(direction).rowsBetween(Window.unboundedPreceding, -1)
+        summary = (fold.aggregate(F.col(name)).over(others).alias(name) for name in values)
+        folded = self._with_summary(folded, segments, F.struct(*summary).alias("_outside"))
+        outside = {name: fold.finish(F.col("_outside")[name]) for name in values}
+        combined = {name: fold.combine(outside[name], F.col(name)) for name in values}
+        return folded.withColumns(combined).drop("_outside")
+
+    def lag(self, rows: DataFrame, value: Column, names: Sequence[str]) -> DataFrame:
+        """Look back inside the segment, and beyond it at the tails of the segments before."""
+        window = self._window()
+        lags = {name: F.lag(value, back).over(window) for back, name in enumerate(names, start=1)}
+        if not self.busy or not names:
+            return rows.withColumns(lags)
+        last_rows = self._last_rows(self.only_busy(rows), len(names))
+        tail = F.sort_array(F.collect_list(F.struct("_back", value.alias("value"))))
+        tails = last_rows.groupBy(*self._segment_keys()).agg(tail.alias("_tail"))
+        nearest_first = self._across_segments(F.desc).rowsBetween(1, len(names))
+        earlier = F.flatten(F.collect_list("_tail.value").over(nearest_first))
+        rows = rows.withColumns({**lags, "_number": F.row_number().over(window)})
+        rows = self._with_summary(rows, tails, earlier.alias("_earlier")).withColumns(
+            {
+                name: F.coalesce(name, F.get("_earlier", back - F.col("_number")))
+                for back, name in enumerate(names, start=1)
+            }
+        )
+        return rows.drop("_earlier", "_number")
+
+    def clamp(self, rows: DataFrame, name: str, low: Column, high: Column) -> DataFrame:
+        """Clamp what enters a segment to the one range that acts like all of its rows so far."""
+
+        def clamped(value: Column) -> Column:
+            return F.least(F.greatest(value, "_low"), "_high")
+
+        bounds = {"_low": low.cast("bigint"), "_high": high.cast("bigint")}
+        place, start = [*self._segment_keys(), *self.order], F.lit(0)
+        rows = rows.withColumns(bounds)
+        composed = _compose_ranges(rows, self._window(), place)
+        if self.busy:
+            inside = _compose_ranges(self.only_busy(rows), self._window(), place)
+            in_order = self._across_segments()
+            segments = _compose_ranges(self._last_rows(inside, 1), in_order, self._segment_keys())
+            entering = F.lag(clamped(start)).over(in_order).alias("_start")
+            composed = self._with_summary(composed, segments, entering)
+            start = F.zeroifnull("_start")
+        return composed.withColumn(name, clamped(start)).drop("_start", *bounds)
+
+    def only_busy(self, rows: DataFrame) -> DataFrame:
+        """The rows of the busy keys."""
+        return rows.where(self.busy.include(self.keys))
+
+    def _segment_keys(self) -> list[str]:
+        return [*self.keys, _SEGMENT] if self.busy else [*self.keys]
+
+    def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self._segment_keys()).orderBy(*map(direction, self.order))
+
+    def _across_segments(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+        # Without keys the few summaries are one group. Naming it spares each run Spark's warning.
+        groups = self.keys or [F.col(_SEGMENT) >= 0]
+        return Window.partitionBy(*groups).orderBy(direction(_SEGMENT))
+
+    def _last_rows(self, rows: DataFrame, count: int) -> DataFrame:
+        """The last rows of each segment, with ``_back`` counting from its end."""
+        numbered = rows.withColumn("_back", F.row_number().over(self._window(F.desc)))
+        return numbered.where(F.col("_back") <= count)
+
+    def _with_summary(self, rows: DataFrame, segments: DataFrame, summary: Column) -> DataFrame:
+        keys = self._segment_keys()
+        return rows.join(segments.select(*keys, summary).hint("merge"), keys, "left")
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within keys. Each method adds columns; a chain of them shares one shuffle."""
+    """Rows ordered within keys. Each method is a step that adds columns."""
 
-    _rows: DataFrame
-    _keys: Sequence[str]
-    _order: Sequence[str]
-    _busy: BusyKeys
+    _source: DataFrame
+    _segments: _Segments
+    _steps: Sequence[Callable[[_Segments, DataFrame], DataFrame]] = ()
 
     @classmethod
     def of(
@@ -66,13 +179,29 @@ class Timeline:
         ``rows`` is costly to compute, pass as ``like`` a cheaper table in which those columns are
         spread in the same way; it is sampled in its place.
         """
-        busy = BusyKeys.of(rows if like is None else like, keys, order)
-        return cls(_with_segment(rows, keys, order, busy) if busy else rows, keys, order, busy)
+        busy = BusyKeys.of(rows if like is None else like, list(keys), order)
+        return cls(rows, _Segments(keys, order, busy))
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self._rows.drop(_SEGMENT)
+        """The rows with the columns of all steps. The source is scanned at most twice for them.
+
+        A step over segments reads its input twice, which would double the scans with every step
+        of a chain. There, quiet keys take all steps in one shuffle, and only the rows of busy keys
+        are stored from step to step.
+        """
+        split, whole = self._segments, replace(self._segments, busy=BusyKeys())
+        if split.busy and len(self._steps) == 1:
+            return self._steps[0](split, split.number(self._source)).drop(_SEGMENT)
+        quiet = self._source.where(~split.busy.include(split.keys)) if split.busy else self._source
+        for step in self._steps:
+            quiet = step(whole, quiet)
+        if not split.busy:
+            return quiet
+        busy = split.number(split.only_busy(self._source))
+        for step in self._steps:
+            busy = step(split, store(busy))
+        return quiet.unionByName(busy.drop(_SEGMENT))
 
     def running_sum(self, reach: Reach = Reach.SO_FAR, **values: Column) -> Self:
         """Add the sum of each value over the rows in reach; 0 over no rows."""
@@ -93,7 +222,7 @@ class Timeline:
             return F.coalesce(F.flatten(parts), F.array())
 
         def in_order(array: Column) -> Column:
-            parts = F.collect_list(F.struct(*self._order, array.alias("_part")))
+            parts = F.collect_list(F.struct(*self._segments.order, array.alias("_part")))
             return F.sort_array(parts)["_part"]
 
         fold = _Fold(F.collect_list, F.concat, finish=joined, unsorted=in_order)
@@ -101,23 +230,7 @@ class Timeline:
 
     def lag(self, value: Column, *names: str) -> Self:
         """Add the value of the previous row, of the one before it, and so on: one per name."""
-        window = self._window()
-        lags = {name: F.lag(value, back).over(window) for back, name in enumerate(names, start=1)}
-        if not self._busy:
-            return replace(self, _rows=self._rows.withColumns(lags))
-        last_rows = self._last_rows(self._busy_rows(), len(names))
-        tail = F.sort_array(F.collect_list(F.struct("_back", value.alias("value"))))
-        tails = last_rows.groupBy(*self._segment_keys()).agg(tail.alias("_tail"))
-        nearest_first = self._across_segments(F.desc).rowsBetween(1, len(names))
-        earlier = F.flatten(F.collect_list("_tail.value").over(nearest_first))
-        rows = self._rows.withColumns({**lags, "_number": F.row_number().over(window)})
-        rows = self._with_summary(rows, tails, earlier.alias("_earlier")).withColumns(
-            {
-                name: F.coalesce(name, F.get("_earlier", back - F.col("_number")))
-                for back, name in enumerate(names, start=1)
-            }
-        )
-        return replace(self, _rows=rows.drop("_earlier", "_number"))
+        return self._then(lambda segments, rows: segments.lag(rows, value, names))
 
     def running_clamp(self, name: str, low: Column, high: Column) -> Self:
         """Add an integer that starts at 0 and that each row moves just into ``[low, high]``.
@@ -125,99 +238,32 @@ class Timeline:
         Clamping to one range after another equals clamping once to a single range, so a whole
         segment is summarised by two numbers.
         """
-
-        def clamp(value: Column) -> Column:
-            return F.least(F.greatest(value, "_low"), "_high")
-
-        bounds = {"_low": low.cast("bigint"), "_high": high.cast("bigint")}
-        place = [*self._segment_keys(), *self._order]
-        rows = _compose_ranges(self._rows.withColumns(bounds), self._window(), place)
-        start = F.lit(0)
-        if self._busy:
-            busy_rows = self._busy_rows().withColumns(bounds).select(*place, *bounds)
-            segments = self._last_rows(_compose_ranges(busy_rows, self._window(), place), 1)
-            in_order = self._across_segments()
-            segments = _compose_ranges(segments, in_order, self._segment_keys())
-            entering = F.lag(clamp(start)).over(in_order).alias("_start")
-            rows, start = self._with_summary(rows, segments, entering), F.zeroifnull("_start")
-        return replace(self, _rows=rows.withColumn(name, clamp(start)).drop("_start", *bounds))
+        return self._then(lambda segments, rows: segments.clamp(rows, name, low, high))
 
     def _running(self, values: Mapping[str, Column], reach: Reach, fold: _Fold) -> Self:
-        """Combine the fold over the other segments in reach with the fold inside this one."""
-        # Spark recomputes a frame that runs to the end for every row, so look back in reverse.
-        direction = F.desc if reach is Reach.AFTER else F.asc
-        last_row = Window.currentRow if reach is Reach.SO_FAR else -1
-        inside = self._window(direction).rowsBetween(Window.unboundedPreceding, last_row)
-        local = {name: fold.aggregate(value).over(inside) for name, value in values.items()}
-        rows = self._rows.withColumns({name: fold.finish(local[name]) for name in values})
-        if not self._busy:
-            return replace(self, _rows=rows)
-        total = fold.unsorted or fold.aggregate
-        totals = (fold.finish(total(value)).alias(name) for name, value in values.items())
-        segments = self._busy_rows().groupBy(*self._segment_keys()).agg(*totals)
-        others = self._across_segments(direction).rowsBetween(Window.unboundedPreceding, -1)
-        summary = (fold.aggregate(F.col(name)).over(others).alias(name) for name in values)
-        rows = self._with_summary(rows, segments, F.struct(*summary).alias("_outside"))
-        outside = {name: fold.finish(F.col("_outside")[name]) for name in values}
-        rows = rows.withColumns({name: fold.combine(outside[name], F.col(name)) for name in values})
-        return replace(self, _rows=rows.drop("_outside"))
-
-    def _segment_keys(self) -> list[str]:
-        return [*self._keys, _SEGMENT] if self._busy else [*self._keys]
-
-    def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        return Window.partitionBy(*self._segment_keys()).orderBy(*map(direction, self._order))
-
-    def _across_segments(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        # Without keys the few summaries are one group. Naming it spares each run Spark's warning.
-        groups = self._keys or [F.col(_SEGMENT) >= 0]
-        return Window.partitionBy(*groups).orderBy(direction(_SEGMENT))
+        return self._then(lambda segments, rows: segments.running(rows, values, reach, fold))
 
-    def _busy_rows(self) -> DataFrame:
-        return self._rows.where(self._busy.include(self._keys))
+    def _then(self, step: Callable[[_Segments, DataFrame], DataFrame]) -> Self:
+        return replace(self, _steps=[*self._steps, step])
 
-    def _last_rows(self, rows: DataFrame, count: int) -> DataFrame:
-        """The last rows of each segment, with ``_back`` counting from its end."""
-        numbered = rows.withColumn("_back", F.row_number().over(self._window(F.desc)))
-        return numbered.where(F.col("_back") <= count)
 
-    def _with_summary(self, rows: DataFrame, segments: DataFrame, summary: Column) -> DataFrame:
-        keys = self._segment_keys()
-        return rows.join(segments.select(*keys, summary).hint("merge"), keys, "left")
-
-
-def _with_segment(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], busy: BusyKeys
-) -> DataFrame:
-    """Number a busy key's rows by the cuts at or before them; all other rows get 0.
+def _compose_ranges(rows: DataFrame, window: WindowSpec, place: Sequence[str]) -> DataFrame:
+    """Replace ``[_low, _high]`` by the one range that acts like all in the window so far.
 
-    Each step of the binary search is a column of its own. That keeps the search in generated code,
-    and keeps the optimiser from substituting the steps into each other.
+    Only three numbers per row go to Python. The function depends on the order of its rows, and
+    calling it nondeterministic keeps Spark from moving a filter or dropping the sort below it.
     """
-    place = F.when(busy.include(keys), F.struct(*keys, *order))
-    # As a literal, thousands of cuts would be printed and compared whenever Spark revises the plan.
-    listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [f"[{','.join(busy.cuts)}]"]}))
-    cuts = listed.select(F.from_json("cuts", ArrayType(rows.select(*keys, *order).schema))).scalar()
-    rows, passed = rows.withColumns({"_place": place, _SEGMENT: F.lit(0)}), F.col(_SEGMENT)
-    for bit in reversed(range(len(busy.cuts).bit_length())):
-        further = passed + (1 << bit)
-        step = F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed)
-        rows = rows.withColumn(_SEGMENT, once(step))
-    return rows.drop("_place")
-
-
-def _compose_ranges(rows: DataFrame, window: WindowSpec, place: Sequence[str]) -> DataFrame:
-    """Replace ``[_low, _high]`` by the one range that acts like all in the window so far."""
     ordered = rows.withColumn("_number", F.row_number().over(window)).sortWithinPartitions(*place)
-    return ordered.mapInArrow(_compose_batches, ordered.schema).drop("_number")
+    compose = F.arrow_udf(_compose_batches, "_low bigint, _high bigint").asNondeterministic()
+    composed = ordered.withColumn("_range", compose("_number", "_low", "_high"))
+    return composed.select(*rows.drop("_low", "_high").columns, "_range.*")
 
 
-def _compose_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compose_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """A prefix scan by doubling: each pass composes a row with the one ``distance`` rows back."""
     previous = None
-    for batch in batches:
-        number = batch["_number"].to_numpy()
-        ranges = np.stack([batch["_low"].to_numpy(), batch["_high"].to_numpy()])
+    for numbers, *bounds in batches:
+        number, ranges = numbers.to_numpy(), np.stack(bounds)
         if number[0] > 1:
             ranges[:, 0] = np.clip(previous, *ranges[:, 0])
         rows_before = np.minimum(number - 1, np.arange(len(number)))
@@ -226,7 +272,4 @@ def _compose_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ranges[:, later] = np.clip(ranges[:, later - distance], *ranges[:, later])
             distance *= 2
         previous = ranges[:, -1]
-        for name, values in zip(("_low", "_high"), ranges):
-            index = batch.schema.get_field_index(name)
-            batch = batch.set_column(index, batch.field(index), pa.array(values))
-        yield batch
+        yield pa.StructArray.from_arrays(list(ranges), ["_low", "_high"])

@@ -35,6 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def session_with(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other settings, which leaves the caller's queries alone."""
+    copy = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if _can_copy(spark, key)}
+    for key, value in (inherited | dict(values)).items():
+        copy.conf.set(key, str(value))
+    return copy
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -49,3 +58,7 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _can_copy(spark: SparkSession, key: str) -> bool:
+    return key.startswith("spark.tidewatch.") or spark.conf.isModifiable(key)
