@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_feeds
+from tests.site import Site
 from tidewatch.operators.skew import ROWS_PER_SEGMENT, BusyKeys
 from tidewatch.session import get_session, settings
 
@@ -36,6 +38,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Feeds of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,6 +49,12 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return odd_feeds.write(tmp_path_factory.mktemp("odd"), rows=400)
 
 
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    """The folders of one live job."""
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture(params=["whole keys", "split keys"])
 def any_split(
     request: pytest.FixtureRequest, spark: SparkSession, monkeypatch: pytest.MonkeyPatch

@@ -103,7 +103,8 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
 
     users = [83967803, 18221725, 42, 7]
     payloads = [
-        '{"k": "1"}', '{"k": 1.0}', '{"k": 1e0}', '{"k": 1} x', '[{"k": 1}]', "{'k': 1}", None
+        '{"k": "1"}', '{"k": 1.0}', '{"k": 1e0}', '{"k": 1} x', '[{"k": 1}]', "{'k': 1}", None,
+        '{"k":1},0] [',
     ]
     return {
         feeds.USER_BEHAVIOR: lambda n: (
@@ -133,7 +134,7 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
             name("bot"), mostly("1", "01", "", None), name("x"), None, ms(n, 90)
         ),
         feeds.MARKETING_EVENTS: lambda n: (
-            name("busy"),
+            name("bot"),
             mostly(dice.choice(["BROWSE", "CLICK", "PURCHASE"]), "UNINSTALL", "uninstall", None),
             name("store"),
             ms(n, 40),
@@ -144,8 +145,15 @@ def _row_makers(dice: random.Random, rows: int) -> dict[Feed, Callable[[int], tu
             mostly(dice.choice(["fail", "fail", "success"]), "FAIL", None),
             mostly(time_text(n, 600), None),
         ),
-        feeds.PAYMENTS: lambda n: (mostly(f"o{n}", None), name("pay"), name("0"), ms(n, 500)),
-        feeds.RECEIPTS: lambda n: (name("0"), name("card"), ms(n, 500)),
+        feeds.PAYMENTS: lambda n: (
+            mostly(f"o{n % 90}", None, ""),
+            dice.choice(["create", name("pay"), name("pay")]),
+            dice.choice([name("0"), name("0"), f"t{n // 2}"]),
+            ms(n, 500),
+        ),
+        feeds.RECEIPTS: lambda n: (
+            dice.choice([name("0"), name("0"), f"t{n // 2}"]), name("card"), ms(n, 500)
+        ),
         feeds.SENSOR_READINGS: lambda n: (sensor(), ms(n, 150), temperature(), arrival(n)),
         feeds.SENSOR_SWITCHES: lambda n: (
             sensor(),

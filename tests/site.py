@@ -1,0 +1,50 @@
+"""The surroundings of a live job under test."""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.odd_feeds import write_feed
+from tidewatch.sources import feeds
+from tidewatch.sources.files import Files, LineFiles
+from tidewatch.sources.keyed_table import read_output
+from tidewatch.streaming.run import Run, Until
+
+
+class Site:
+    """The folders of one job, with helpers to land rows and to look at what the job did."""
+
+    def __init__(self, spark: SparkSession, root: Path) -> None:
+        self.spark, self.root, self.output = spark, root, str(root / "output")
+        self.catch_up = Run(str(root / "checkpoint"), Until.CAUGHT_UP)
+        self.end = Run(str(root / "checkpoint"), Until.END)
+        self._landed = 0
+
+    def land(self, feed: feeds.Feed, *rows: tuple) -> Files:
+        self._landed += 1
+        write_feed(self.root / feed.name / f"{self._landed}.parquet", feed, rows)
+        return Files(str(self.root / feed.name))
+
+    def land_lines(self, *lines: str, name: str = "") -> LineFiles:
+        self._landed += 1
+        folder = self.root / "lines"
+        folder.mkdir(exist_ok=True)
+        (folder / ".next").write_text("\n".join(lines))
+        os.utime(folder / ".next", (self._landed, self._landed))
+        (folder / ".next").rename(folder / f"{name or self._landed}.txt")
+        return LineFiles(str(folder))
+
+    def table(self, name: str) -> DataFrame:
+        return read_output(self.spark, f"{self.output}/{name}")
+
+    def written(self, table: str, batch: int) -> DataFrame:
+        """What one batch, counted from 1, wrote to a keyed table below the root."""
+        return self.spark.read.parquet(f"{self.root}/{table}/*/batches={batch}/*.parquet")
+
+    def lose_last_commit(self, query: str) -> None:
+        """Leave the checkpoint as a crash between a batch's writes and its commit would."""
+        commits = self.root / "checkpoint" / "queries" / query / "commits"
+        last = max(commits.glob("[0-9]"))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink()

@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows
 from tidewatch import cli, jobs
 from tidewatch.plans.readings import WINDOW_MIN_MAX_SQL
+from tidewatch.sources.feeds import LOGIN_EVENTS
 
 
 def all_jobs():
@@ -73,3 +74,30 @@ def test_watching_a_table_follows_what_is_appended(spark, tmp_path):
         spark.range(2).write.parquet(str(table / f"batch={batch}"))
         cli.main(["watch", *options])
     assert len([*checkpoint.glob("queries/console/commits/[0-9]")]) == 2
+
+
+def test_lines_are_selected_by_size(spark, site):
+    source = site.land_lines("a b c", "a  b", "").folder
+    options = ["--label", "small", "--small-up-to", "2"]
+    cli.main(["select-by-size", "--source", source, "--output", site.output, *options])
+    assert_rows(site.table("selected").select("line"), [("a  b",), ("",)])
+
+
+def test_own_patterns_are_matched_then_shown_and_watched(spark, site, capsys):
+    types = ["fail", "it's locked", "fail"]
+    logins = ((n, "u", None, each, f"{n}0") for n, each in enumerate(types))
+    source = site.land(LOGIN_EVENTS, *logins)
+    patterns = ["--patterns", "lock=fail,it's locked within 1 minute", "quick=fail,it's locked"]
+    cli.main(
+        [
+            *("match-login-patterns", "--source", source.folder, "--output", site.output),
+            *patterns,
+            *("--checkpoint", site.end.checkpoint, "--until", "caught-up"),
+        ]
+    )
+    assert_rows(site.table("matches").select("pattern", "seqs"), [("lock", [0, 1])])
+    table = ["--table", f"{site.output}/matches"]
+    cli.main(["show", *table])
+    assert "lock" in capsys.readouterr().out
+    cli.main(["watch", *table, "--checkpoint", f"{site.root}/watch", "--until", "caught-up"])
+    assert (site.root / "watch/queries/console/commits/0").exists()

@@ -1,4 +1,7 @@
-"""Topics, search indexes, keyed tables and shared storage. No test talks to a server."""
+"""Topics, search indexes and shared storage.
+
+No test talks to a server. All messages and malformed lines are made up for the tests.
+"""
 
 import io
 import json
@@ -10,12 +13,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
+from tidewatch.jobs import messages, shop, web
+from tidewatch.plans import sql
+from tidewatch.plans.items import HOT_ITEMS_REPORT_SQL
+from tidewatch.plans.web import stream_log_indexing
+from tidewatch.session import settings
 from tidewatch.sources import search
-from tidewatch.sources.keyed_table import KeyedTable
+from tidewatch.sources.feeds import BEHAVIOR_LINES
 from tidewatch.sources.search import FolderIndex, HttpIndex, open_index
 from tidewatch.sources.storage import Folder, shared_root
-from tidewatch.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tidewatch.sources.topics import FolderTopic, KafkaTopic, Start, open_topic
+from tidewatch.streaming.replay import Replay
+from tidewatch.streaming.run import Run, Until
 
 AWKWARD = ["", " a ", "two\nlines", '"q"\\\t', "心态 🧊", "same", "same"]
 
@@ -40,17 +50,24 @@ def test_a_kafka_topic_hands_the_connector_unkeyed_messages(spark, monkeypatch):
     monkeypatch.setattr(
         DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df, options))
     )
-    topic, servers = KafkaTopic("broker:9092", "items"), {"kafka.bootstrap.servers": "broker:9092"}
+    topic = open_topic("kafka://broker:9092/items?group.id=shop&security.protocol=SSL")
+    client = {"bootstrap.servers": "broker:9092", "group.id": "shop", "security.protocol": "SSL"}
+    client = {f"kafka.{name}": value for name, value in client.items()}
     topic.publish(spark.createDataFrame([("é",)], ["line"]), "line")
     [(sent, options)] = calls
-    assert options == {"format": "kafka", "topic": "items", **servers}
+    assert options == {"format": "kafka", "topic": "items", **client}
     assert_rows(sent, [(None, "é".encode())])
 
     session = MagicMock()
-    session.readStream.load.return_value = sent
-    assert_rows(topic.subscribe(session, "group"), [(None, "é")])
+    position = {"topic": F.lit("items"), "partition": F.lit(2), "offset": F.lit(7)}
+    session.readStream.load.return_value = sent.withColumns(position)
+    assert_rows(topic.subscribe(session, Run("job", max_messages=50)), [(None, "é", "items-2-7")])
     session.readStream.load.assert_called_with(
-        format="kafka", subscribe="items", startingOffsets="latest", **servers
+        format="kafka",
+        subscribe="items",
+        startingOffsets="latest",
+        maxOffsetsPerTrigger=50,
+        **client,
     )
 
 
@@ -97,17 +114,68 @@ def test_an_http_index_resends_only_what_the_server_was_too_busy_for(monkeypatch
         index.post(["c"])
 
 
-def test_a_keyed_table_updates_inserts_and_compacts(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
-    deliveries = {"a": {1: "x", 2: "x"}, "b": {2: None, 3: "y"}, "c": {1: "z"}, "d": {}}
-    for name, changes in [*deliveries.items(), ("a", deliveries["a"])]:
-        expected |= {} if table.has(name) else changes
-        table.upsert(spark.createDataFrame(changes.items(), "key int, value string"), name)
-        assert_rows(table.read(), expected.items())
-    assert expected == {1: "z", 2: None, 3: "y"}
-    [snapshot] = tmp_path.glob("*snapshot")
-    assert snapshot.name == "delivery=000000000004_c_snapshot"
-    assert_rows(table.read(only=spark.range(3, 9).toDF("key")), [(3, "y")])
+@pytest.mark.parametrize("status", [502, 503, 504])
+def test_an_http_index_moves_on_to_the_one_host_that_works(monkeypatch, status):
+    asked = []
+
+    def answer(request, timeout):
+        asked.append(request.host)
+        if request.host == "down":
+            raise urllib.error.URLError("connection refused")
+        if request.host == "sick" or asked.count("well") == 1:
+            raise urllib.error.HTTPError(request.full_url, status, "later", {}, None)
+        return io.StringIO(json.dumps({"items": [{"index": {"status": 201}}]}))
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(search, "_BACKOFF_SECONDS", (0, 0))
+    open_index("http://down,sick,well/lines").post(["a"])
+    assert asked[-1] == "well" and set(asked) == {"down", "sick", "well"}
+    with pytest.raises(OSError, match="no host"):
+        open_index("http://down,sick/lines").post(["a"])
+
+
+def test_document_ids_do_not_depend_on_how_text_files_are_split(spark, site):
+    source = site.land_lines(*["same"] * 30, *map(str, range(30)))
+    index = FolderIndex(site.output, "lines")
+    for split_bytes in (16, 2**20):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            run = Run(f"{site.root}/{split_bytes}", Until.CAUGHT_UP)
+            messages.index_lines(spark, source, index, run)
+        assert index.read(spark).count() == 60
+
+
+def test_a_backlog_is_indexed_in_limited_batches_and_once_despite_a_repeat(spark, site):
+    topic, index = FolderTopic(f"{site.root}/topic"), FolderIndex(site.output, "requests")
+    request = "192.0.2.1 - - 01/01/1970:00:00:01 +0000 GET /"
+    for _ in range(3):
+        lines = spark.createDataFrame([(request,), (request,), ("broken",)], ["line"])
+        topic.publish(lines.coalesce(1), "line")
+    run = Run(site.end.checkpoint, Until.CAUGHT_UP, max_files=1)
+    web.index_requests(spark, topic, index, site.output, run)
+    site.lose_last_commit("documents")
+    web.index_requests(spark, topic, index, site.output, run)
+    body = '{"ip":"192.0.2.1","user_id":"-","ts_ms":1000,"method":"GET","url":"/"}'
+    assert_rows(index.read(spark).select("body"), [(body,)] * 6)
+    assert len([*site.root.glob("output/requests/delivery=*")]) == 3
+    assert site.table("quarantine").count() == 3
+
+
+def test_the_indexed_log_has_one_document_per_valid_line(spark, odd_dir):
+    documents = stream_log_indexing(spark, odd_dir)
+    expected = f"SELECT ip, user_id, ts_ms, method, url FROM {sql.REQUESTS}"
+    assert_matches_sql(documents.drop("doc_id"), expected, odd_dir)
+
+
+def test_the_last_published_reports_are_those_of_the_stored_lines(spark, sample_dir):
+    replay = Replay(spark, deliveries=3)
+    source = replay.topic(BEHAVIOR_LINES.table(spark, sample_dir))
+    reports = f"{replay.output}/topic"
+    topics = source, FolderTopic(reports)
+    replay.run(shop.publish_hot_items, *topics, replay.output, start=Start.EARLIEST)
+    published = spark.read.parquet(reports).withColumn("report", F.col("value").cast("string"))
+    last = published.groupBy(F.split("report", "\n")[1]).agg(F.max_by("report", "delivery"))
+    expected = f"SELECT report FROM ({HOT_ITEMS_REPORT_SQL})"
+    assert_matches_sql(last.toDF("time", "report").drop("time"), expected, sample_dir)
 
 
 def test_a_folder_discards_only_what_it_added_itself(spark, tmp_path):

@@ -24,6 +24,7 @@ WITHOUT_SQL = {
     "personal_hot_items",
     "purchase_propensity",
     "stream_bounded_watermark",
+    "stream_log_indexing",
     "stream_wall_clock_window",
     "unique_visitors_approx",
 }
@@ -53,7 +54,7 @@ def comparisons(request, spark, odd_dir, sample_dir):
     pool, running = ThreadPoolExecutor(4), {}
     for name, feeds in (item.callspec.params.values() for item in selected):
         data_dir = odd_dir if feeds == "odd" else sample_dir
-        split_keys = feeds == "odd" and not name.startswith("stream_")
+        split_keys = feeds == "odd"
         running[name, feeds] = pool.submit(compare, spark, name, data_dir, split_keys)
     yield running
     pool.shutdown(cancel_futures=True)

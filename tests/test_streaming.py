@@ -3,67 +3,24 @@
 All accounts, orders and malformed lines are made up for the tests.
 """
 
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tests.odd_feeds import write_feed
 from tests.support import assert_rows
-from tidewatch.functions.time import DAY
+from tidewatch.analytics.sensors import Clock
+from tidewatch.functions.time import DAY, HOUR, MINUTE
 from tidewatch.jobs import ads, keyed, logins, marketing, messages, payments, sensors, shop
 from tidewatch.operators.windows import Windows
 from tidewatch.sources import feeds
-from tidewatch.sources.files import Files, LineFiles
 from tidewatch.sources.topics import FolderTopic, Start
 from tidewatch.streaming.batches import MicroBatch
 from tidewatch.streaming.run import Run, Until
 
-
-class Site:
-    """The folders of one job, with helpers to land rows and to look at what the job did."""
-
-    def __init__(self, spark: SparkSession, root: Path) -> None:
-        self.spark, self.root, self.output = spark, root, str(root / "output")
-        self.catch_up = Run(str(root / "checkpoint"), Until.CAUGHT_UP)
-        self.end = Run(str(root / "checkpoint"), Until.END)
-        self._landed = 0
-
-    def land(self, feed: feeds.Feed, *rows: tuple) -> Files:
-        self._landed += 1
-        write_feed(self.root / feed.name / f"{self._landed}.parquet", feed, rows)
-        return Files(str(self.root / feed.name))
-
-    def land_lines(self, *lines: str) -> LineFiles:
-        self._landed += 1
-        folder = self.root / "lines"
-        folder.mkdir(exist_ok=True)
-        (folder / ".next").write_text("\n".join(lines))
-        os.utime(folder / ".next", (self._landed, self._landed))
-        (folder / ".next").rename(folder / f"{self._landed}.txt")
-        return LineFiles(str(folder))
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output}/{name}").drop("batch")
-
-    def carried(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(str(max(self.root.glob(f"checkpoint/carried/{name}-*"))))
-
-    def lose_last_commit(self, query: str) -> None:
-        """Leave the checkpoint as a crash between a batch's writes and its commit would."""
-        commits = self.root / "checkpoint" / "queries" / query / "commits"
-        last = max(commits.glob("[0-9]"))
-        last.unlink()
-        (commits / f".{last.name}.crc").unlink()
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
+YEAR_1840, YEAR_2300 = -4_102_444_800_000, 10_413_792_000_000
 
 
 def test_a_window_is_written_once_when_it_closes_and_then_forgotten(spark, site):
@@ -90,53 +47,89 @@ def test_corrections_do_not_depend_on_where_batches_are_cut(spark, site):
     assert_rows(site.table("firings").select("window_end_ms", "firing", "cnt"), expected)
 
 
-def test_a_login_alert_waits_for_stragglers_and_hopeless_rows_are_kept_aside(spark, site):
-    def run(how, *events):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_text_files_count_in_the_order_in_which_they_landed(spark, site, max_files):
+    site.land_lines("k 1", "k 2", name="9")
+    run = Run(site.end.checkpoint, Until.END, max_files=max_files)
+    keyed.keep_last_arrivals(spark, site.land_lines("k 30", name="10"), site.output, run)
+    assert_rows(site.table("last"), [("k", 10_000, 2_000), ("k", 40_000, 30_000)])
+
+
+def test_a_login_alert_is_written_at_once_and_corrected_by_stragglers(spark, site):
+    def run(*events):
         rows = [(second, "u", None, outcome, str(second)) for second, outcome in events]
         source = site.land(feeds.LOGIN_EVENTS, *rows)
-        logins.alert_on_login_failures(spark, source, site.output, how, delay="5 seconds")
-
-    run(site.catch_up, (100, "fail"), (101, "fail"), (106, "fail"), (108, "fail"))
-    assert_rows(site.table("alerts").select("seq"), [(101,)])
-    run(site.end, (107, "success"), (102, "success"), (-1, "fail"))
-    assert_rows(site.table("alerts").select("seq"), [(101,), (106,)])
-    assert_rows(site.table("late/attempts").select("seq"), [(102,)])
+        logins.alert_on_login_failures(spark, source, site.output, site.catch_up)
+
+    run((100, "fail"), (101, "fail"), (106, "fail"), (108, "fail"), (9_999_999_999, "success"))
+    assert_rows(site.table("alerts").select("seq"), [(101,), (106,), (108,)])
+    run((107, "success"), (91, "fail"), (117, "fail"), (-1, "fail"))
+    assert_rows(site.table("alerts").select("seq"), [(100,), (101,), (106,), (117,)])
+    corrections = site.written("output/alerts", 2).select("seq", "withdrawn")
+    assert_rows(corrections, [(100, False), (108, True), (117, False)])
     assert_rows(site.table("quarantine").select("seq"), [(-1,)])
 
 
 def test_waiting_payments_survive_a_stop_and_a_crash(spark, site, monkeypatch):
-    def run(how, pays, receipts):
+    def run(pays, receipts):
         pays = site.land(feeds.PAYMENTS, *((seq, None, None, tx, ms) for seq, tx, ms in pays))
         receipts = site.land(feeds.RECEIPTS, *((seq, tx, None, ms) for seq, tx, ms in receipts))
-        payments.reconcile(spark, pays, receipts, site.output, how, delay=0)
-
-    run(site.catch_up, [(1, "a", 0), (2, "b", 1), (3, "c", 5001)], [(1, "d", 5001)])
-    assert_rows(site.table("unmatched_pay").select("pay_seq"), [(1,)])
-    with monkeypatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="ZeroDivision"
-    ):
-        patch.setattr(MicroBatch, "remember", lambda *_, **__: 1 / 0)
-        run(site.end, [], [(2, "b", 5001)])
-    run(site.end, [], [])
+        payments.reconcile(spark, pays, receipts, site.output, site.catch_up)
+
+    run([(1, "a", 0), (2, "b", 1), (3, "c", 5001)], [(1, "d", 5001)])
+    assert_rows(site.table("unmatched_pay").select("pay_seq"), [(1,), (2,), (3,)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDiv"):
+        upsert = MicroBatch.upsert
+        patch.setattr(MicroBatch, "upsert", lambda *arguments: (upsert(*arguments), 1 / 0))
+        run([], [(2, "b", 5001)])
+    run([], [])
     assert_rows(site.table("matched").select("pay_seq", "receipt_seq"), [(2, 2)])
     assert_rows(site.table("unmatched_pay").select("pay_seq"), [(1,), (3,)])
     assert_rows(site.table("unmatched_receipt").select("receipt_seq"), [(1,)])
 
 
-def test_the_click_cap_counts_across_a_restart_and_forgets_past_days(spark, site):
+def test_a_late_payment_shifts_a_chain_of_pairs_across_midnight(spark, site):
+    def run(*numbers):
+        events = [(n, DAY + 4000 * n) for n in numbers]
+        pays = site.land(feeds.PAYMENTS, *((n, None, None, "0", ms) for n, ms in events if n % 2))
+        confirmed = ((n, "0", None, ms) for n, ms in events if n % 2 == 0)
+        receipts = site.land(feeds.RECEIPTS, *confirmed)
+        payments.reconcile(spark, pays, receipts, site.output, site.catch_up)
+
+    run(-4, -3, -2, -1, 0, 1, 2, 3)
+    run(-5, 10**9)
+    pairs = [(-5, -4), (-3, -2), (-1, 0), (1, 2)]
+    assert_rows(site.table("matched").select("pay_seq", "receipt_seq"), pairs)
+    assert_rows(site.table("unmatched_pay").select("pay_seq"), [(3,)])
+
+
+def test_orders_become_overdue_as_the_feed_advances_and_late_events_clear_them(spark, site):
+    def run(how, *events):
+        rows = ((0, order, kind, None, ms) for order, kind, ms in events)
+        payments.follow_orders(spark, site.land(feeds.PAYMENTS, *rows), site.output, how)
+        return dict(site.table("alerts").select("order_id", "outcome").collect())
+
+    created = [(order, "create", MINUTE) for order in ("a", "b", "c")]
+    assert run(site.catch_up, *created, ("c", "pay", 2 * MINUTE), ("x", "pay", YEAR_2300)) == {}
+    assert run(site.catch_up, ("d", "create", 7 * MINUTE)) == {"a": "unpaid", "b": "unpaid"}
+    late = ("a", "pay", 6 * MINUTE), ("b", "pay", 6 * MINUTE + 1), ("c", "create", -HOUR)
+    assert run(site.catch_up, *late) == {"b": "paid_late", "c": "paid_late"}
+    assert run(site.end) == {"b": "paid_late", "c": "paid_late", "d": "unpaid"}
+    assert site.table("orders").count() == site.table("alerts").count() + 1 == 4
+
+
+def test_the_click_cap_continues_past_days_and_writes_only_changed_tallies(spark, site):
     def run(*clicks):
-        source = site.land(
-            feeds.AD_CLICKS, *((seq, "u", "ad", "p", None, ms) for seq, ms in clicks)
-        )
-        ads.cap_clicks(
-            spark, source, site.output, site.catch_up, cap=1, windows=Windows(DAY), delay=10
-        )
+        rows = ((seq, "u", "ad", "p", None, ms) for seq, ms in clicks)
+        source = site.land(feeds.AD_CLICKS, *rows)
+        ads.cap_clicks(spark, source, site.output, site.catch_up, cap=1, windows=Windows(DAY))
 
-    run((1, 5))
-    run((2, 0), (3, 1), (4, 2), (5, DAY + 10))
-    assert_rows(site.table("warnings").select("seq", "msg"), [(3, "Click over1times today")])
-    assert_rows(site.table("counts"), [("1970/01/02-00:00:00", "p", 2)])
-    assert_rows(site.carried("tallies").select("tally"), [(1,)])
+    run((1, 5), (2, 9 * DAY))
+    run((3, 0), (4, 1), (5, 2))
+    assert_rows(site.table("warnings").select("seq", "msg"), [(4, "Click over1times today")])
+    counts = [("1970/01/02-00:00:00", "p", 2), ("1970/01/11-00:00:00", "p", 1)]
+    assert_rows(site.table("counts").drop("window_end_ms"), counts)
+    assert_rows(site.written("checkpoint/tallies", 2).select("tally"), [(4,)])
 
 
 def test_freezing_alarms_leave_every_reading_in_the_main_output(spark, site):
@@ -146,69 +139,87 @@ def test_freezing_alarms_leave_every_reading_in_the_main_output(spark, site):
     assert_rows(site.table("alarms").select("seq", "message"), [(1, "Freezing Alarm for s")])
 
 
-def test_a_pending_rise_fires_or_is_cancelled_in_a_later_batch(spark, site):
-    def run(how, *rows):
+def test_a_pending_rise_stays_or_is_withdrawn_in_a_later_batch(spark, site):
+    def run(*rows):
         source = site.land(
             feeds.SENSOR_READINGS, *((ms, sensor, ms, value) for sensor, ms, value in rows)
         )
-        sensors.alert_on_rises(spark, source, site.output, how, delay=0)
+        sensors.alert_on_rises(spark, source, site.output, site.catch_up)
 
     first = [
         ("holds", 1, 1), ("holds", 100, 2), ("holds", 200, 3), ("falls", 2, 1), ("falls", 101, 2)
     ]
-    run(site.catch_up, *first, ("rises later", 3, 1), ("other", 500, 0))
-    run(site.end, ("holds", 600, 4), ("falls", 1100, 1), ("rises later", 700, 2))
+    run(*first, ("rises later", 3, 1), ("other", YEAR_2300, 5))
+    run(("holds", 600, 4), ("falls", 1100, 1), ("rises later", 700, 2), ("other", 0, 4))
     alerts = site.table("alerts").select("sensor_id", "alert_ms")
-    assert_rows(alerts, [("holds", 1100), ("rises later", 1700)])
+    assert_rows(alerts, [("holds", 1100), ("rises later", 1700), ("other", YEAR_2300 + 1000)])
 
 
-def test_readings_wait_for_a_control_stream_that_lags(spark, site):
-    def run(how, times, *switches):
+def test_readings_pass_once_whichever_stream_lags(spark, site):
+    def run(times, *switches):
         source = site.land(feeds.SENSOR_READINGS, *((ms, "s", ms) for ms in times))
         control = site.land(feeds.SENSOR_SWITCHES, *switches)
-        sensors.gate_readings(spark, source, control, site.output, how, delay=0)
+        sensors.gate_readings(spark, source, control, site.output, site.catch_up)
 
-    run(site.catch_up, [5, 15, 25], ("s", 10, 0))
+    run([5, 15, 25], ("s", 10, 0), ("s", 90 * DAY, DAY))
     assert_rows(site.table("forwarded").select("seq"), [(5,)])
-    run(site.end, [29, 30], ("s", 10, 0), ("s", 10, 20))
-    assert_rows(site.table("forwarded").select("seq"), [(5,), (25,), (29,)])
+    run([29, 30, 50 * DAY], ("s", 10, 0), ("s", 10, 20))
+    assert_rows(site.table("forwarded").select("seq"), [(5,), (25,), (29,), (50 * DAY,)])
 
 
-def test_trailing_totals_are_written_as_the_stream_advances(spark, site):
-    source = site.land(feeds.MARKETING_EVENTS, *((None, None, None, ms) for ms in (0, 1, 5)))
-    marketing.total_marketing_activity(
-        spark, source, site.output, site.catch_up, windows=Windows(3, 1), delay=0
-    )
-    assert_rows(site.table("totals").select("cnt"), [(1,), (2,), (2,), (1,)])
-    assert_rows(site.carried("panes"), [(5, 1)])
+def test_late_events_are_added_to_their_own_windows_only(spark, site):
+    def run(*times):
+        source = site.land(feeds.MARKETING_EVENTS, *((None, None, None, ms) for ms in times))
+        marketing.total_marketing_activity(spark, source, site.output, site.catch_up)
+        return site.table("totals").agg(F.sum("cnt"), F.max("cnt")).first()
+
+    assert run(MINUTE, YEAR_2300) == (2 * 3600, 1)
+    assert run(0, YEAR_1840) == (4 * 3600, 2)
+    assert site.written("output/totals", 2).count() == 2 * 3600
+
+
+def test_under_a_watermark_every_time_is_counted_or_quarantined(spark, site):
+    times = [YEAR_1840, 0, YEAR_2300, -(2**63), 2**63 - 1]
+    source = site.land(feeds.SENSOR_READINGS, *((n, "s", ms, 1.0) for n, ms in enumerate(times)))
+    sensors.summarize_temperatures(spark, source, site.output, site.end, clock=Clock.SENSOR)
+    assert_rows(site.table("windows"), [("s", ms + 15_000, 1.0) for ms in times[:3]])
+    assert_rows(site.table("quarantine").select("seq"), [(3,), (4,)])
+
+
+def test_a_repeated_batch_neither_skips_nor_repeats_a_running_count(spark, site):
+    def run(*views):
+        lines = ((seq, f"{user},1,1,pv,{second}") for seq, user, second in views)
+        source = site.land(feeds.BEHAVIOR_LINES, *lines)
+        shop.count_visitors_per_view(spark, source, site.output, site.catch_up)
+
+    run((1, 7, 0), (2, 8, 9000))
+    run((3, 7, 1), (4, 8, 2))
+    site.lose_last_commit("visitors")
+    run((5, 9, 3))
+    counts = site.table("running").select("seq", "visitors")
+    assert_rows(counts, [(1, 1), (2, 1), (3, 1), (4, 2), (5, 3)])
 
 
 def test_a_batch_delivered_twice_is_added_to_the_totals_once(spark, site):
-    history = site.land(feeds.USER_BEHAVIOR, (1, 7, 1, "pv", 50), (1, 8, 1, "pv", 1))
+    views = (7, 50), (8, 1), (8, 2**62)
+    history = site.land(feeds.USER_BEHAVIOR, *((1, item, 1, "pv", time) for item, time in views))
     source = site.land_lines("1,7,1,pv,20", "1,9,1,pv,30")
     shop.track_item_totals(spark, history, source, site.output, site.catch_up)
     site.lose_last_commit("totals")
     shop.track_item_totals(
         spark, history, site.land_lines("1,9,1,pv,5"), site.output, site.catch_up
     )
-    assert_rows(
-        shop.item_totals_table(spark, site.output).read(), [(7, 2, 50), (8, 1, 1), (9, 2, 30)]
-    )
+    assert_rows(site.table("totals"), [(7, 2, 50), (8, 2, 2**62), (9, 2, 30)])
 
 
-@pytest.mark.parametrize("retention", [None, "1 minute"])
-def test_a_report_goes_out_when_its_window_is_over_and_again_if_it_changes(
-    spark, site, capsys, retention
-):
+def test_a_report_goes_out_when_its_window_is_over_and_again_if_it_changes(spark, site, capsys):
     source, reports = (FolderTopic(str(site.root / name)) for name in ("behavior", "reports"))
     options = {"windows": Windows("10 seconds"), "top": 1, "start": Start.EARLIEST, "console": True}
 
     def run(how, *views):
         lines = [(f"1,{item},1,pv,{second}",) for item, second in views]
         source.publish(spark.createDataFrame([*lines, ("broken",)], ["line"]), "line")
-        shop.publish_hot_items(
-            spark, source, reports, site.output, how, retention=retention, **options
-        )
+        shop.publish_hot_items(spark, source, reports, site.output, how, **options)
         return sorted(text.split("\n")[2] for _, text in reports.read(spark).collect())
 
     first, corrected = "No1: 商品ID=7 浏览量=1", "No1: 商品ID=7 浏览量=2"

@@ -7,12 +7,14 @@ in a UTC day pass; the twelfth raises the day's only warning, and it and all lat
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import utc_day, window_label
+from tidewatch.functions.time import Duration, utc_day, window_label
+from tidewatch.operators.matching import latest_before
 from tidewatch.operators.routing import require
 from tidewatch.operators.windows import Windows
 
 PROVINCE_WINDOWS = Windows("1 minute", "5 seconds")
 DAILY_CAP = 10
+LOOKBACK = "24 hours"
 CAP_KEYS = ("user_id", "ad_id", "click_day")
 
 
@@ -70,14 +72,30 @@ def cap_impact(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
 
 
 def province_counts(clicks: DataFrame, windows: Windows = PROVINCE_WINDOWS) -> DataFrame:
-    """The clicks per window and province."""
-    return province_rows(windows.count(require(clicks, "province"), ["province"]))
+    """The clicks per window and province, with the window's end also as dashboards show it."""
+    counts = windows.count(require(clicks, "province"), ["province"])
+    label = window_label(F.col("window_end_ms")).alias("window_end")
+    return counts.select("window_end_ms", label, "province", "cnt")
 
 
-def province_rows(counts: DataFrame) -> DataFrame:
-    """Lay out counts per window and province for the dashboard."""
-    end = window_label(F.col("window_end_ms")).alias("window_end")
-    return counts.select(end, "province", "cnt")
+def credit_purchases(
+    events: DataFrame, clicks: DataFrame, cap: int = DAILY_CAP, lookback: Duration = LOOKBACK
+) -> DataFrame:
+    """Each purchase with the buyer's last click within ``lookback`` that the cap let through.
+
+    A user's purchase events at one time are one purchase. One click can earn several.
+    """
+    bought = require(events, "user_id", "ts_ms").where(F.col("behavior") == "PURCHASE")
+    purchases = bought.select("user_id", "ts_ms").distinct()
+    valid = passed(numbered(clicks.drop("city"), cap), cap).drop("click_no")
+    return latest_before(purchases, valid, "user_id", lookback).select(
+        "user_id",
+        F.col("left.ts_ms").alias("purchase_ms"),
+        F.col("right.seq").alias("click_seq"),
+        "right.ad_id",
+        "right.province",
+        (F.col("left.ts_ms") - F.col("right.ts_ms")).alias("lag_ms"),
+    )
 
 
 def _first_dropped(cap: int) -> int:

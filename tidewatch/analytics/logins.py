@@ -1,5 +1,7 @@
 """Account security: failed logins in quick succession, and what links the accounts they hit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,25 @@ from tidewatch.analytics import ads
 from tidewatch.functions.text import epoch_seconds_ms, non_empty
 from tidewatch.functions.time import SECOND, Duration, utc_day
 from tidewatch.operators.graphs import connected_components
-from tidewatch.operators.patterns import match_pattern
+from tidewatch.operators.patterns import Pattern, match_pattern, match_patterns
 from tidewatch.operators.routing import require
 from tidewatch.operators.skew import spread_join
 
 WITHIN = "10 seconds"
 
 
+def pattern_of_types(name: str, event_types: Sequence[str], within: Duration = WITHIN) -> Pattern:
+    """The pattern of logins that have exactly these types."""
+    quoted = (each.replace("\\", "\\\\").replace("'", "\\'") for each in event_types)
+    return Pattern(name, [f"event_type = '{each}'" for each in quoted], within)
+
+
+PATTERNS = (
+    pattern_of_types("takeover", ["fail", "fail", "success"]),
+    pattern_of_types("burst", ["fail"] * 5),
+)
+
+
 def timed(logins: DataFrame) -> DataFrame:
     """All logins, with ``ts_ms`` where ``event_time`` is a valid number of epoch seconds."""
     return logins.withColumn("ts_ms", epoch_seconds_ms(F.col("event_time")))
@@ -51,6 +65,19 @@ def takeovers(login_attempts: DataFrame, within: Duration = WITHIN) -> DataFrame
     )
 
 
+def matches(login_attempts: DataFrame, patterns: Sequence[Pattern] = PATTERNS) -> DataFrame:
+    """Each match of a pattern by one user: its last login, and the ``seqs`` of all of them."""
+    last = F.element_at("events", -1)
+    return match_patterns(login_attempts, "user_id", patterns).select(
+        "pattern",
+        "user_id",
+        last["seq"].alias("last_seq"),
+        last["ip"].alias("last_ip"),
+        last["ts_ms"].alias("last_ms"),
+        F.col("events.seq").alias("seqs"),
+    )
+
+
 def attack_rings(failures: DataFrame) -> DataFrame:
     """Group the users of repeated failures into rings that share source addresses.
 

@@ -24,12 +24,8 @@ def channel_counts(events: DataFrame, windows: Windows = CHANNEL_WINDOWS) -> Dat
 
 
 def totals(events: DataFrame, windows: Windows = TRAILING_HOURS) -> DataFrame:
-    """The activity of all channels together, per window."""
-    return total_rows(windows.count(activity(events)), windows)
-
-
-def total_rows(counts: DataFrame, windows: Windows) -> DataFrame:
-    """Lay out overall counts like the rows of one more channel."""
+    """The activity of all channels together, laid out like the rows of one more channel."""
+    counts = windows.count(activity(events))
     labelled = counts.withColumns({"channel": F.lit("total"), "behavior": F.lit("all")})
     return _dashboard_rows(labelled, windows)
 
@@ -48,6 +44,7 @@ def channel_funnel(events: DataFrame) -> DataFrame:
 def _dashboard_rows(counts: DataFrame, windows: Windows) -> DataFrame:
     end = F.col("window_end_ms")
     return counts.select(
+        end,
         window_label(end - windows.size_ms).alias("window_start"),
         window_label(end).alias("window_end"),
         "channel",

@@ -66,10 +66,10 @@ def transcripts(message_words: DataFrame) -> DataFrame:
     return timeline.running_concat(words=F.col("words")).rows.select(message_words.columns)
 
 
-def documents(messages: DataFrame) -> DataFrame:
+def documents(lines: DataFrame) -> DataFrame:
     """One search document per non-null line: its ``id`` and a JSON ``body`` with one field."""
     body = F.to_json(F.struct(F.col("line").alias("data"))).alias("body")
-    return require(messages, "line").select(F.col("seq").cast("string").alias("id"), body)
+    return require(lines, "line").select("id", body)
 
 
 def _by_arrival(messages: DataFrame) -> DataFrame:

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import Duration
+from tidewatch.functions.time import Duration, millis
 from tidewatch.operators.matching import pair_off, pairs_within, without_partner
 from tidewatch.operators.routing import require
 from tidewatch.operators.windows import Windows
 
 TOLERANCE = "5 seconds"
+ORDER_TIMEOUT = "5 minutes"
 HOURS = Windows("1 hour")
 
 MATCHED = "matched"
 UNMATCHED_PAY = "unmatched_pay"
 UNMATCHED_RECEIPT = "unmatched_receipt"
 OUTCOMES = (MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT)
+PAID, PAID_LATE, UNPAID = "paid", "paid_late", "unpaid"
 
 
 def transactions(events: DataFrame) -> DataFrame:
@@ -63,11 +65,9 @@ def ledger(payments: DataFrame, receipts: DataFrame, tolerance: Duration = TOLER
     )
 
 
-def leftovers(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The unmatched payments and receipts of a ledger, in the form that ``ledger`` takes."""
-    outcome = F.col("outcome")
-    pays = entries.where(outcome == UNMATCHED_PAY)
-    confirmations = entries.where(outcome == UNMATCHED_RECEIPT)
+def events_of(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payments and the receipts in a ledger, in the form that ``ledger`` takes."""
+    pays, confirmations = require(entries, "pay_seq"), require(entries, "receipt_seq")
     return (
         pays.selectExpr("pay_seq AS seq", "tx_id", "order_id", "pay_ms AS ts_ms"),
         confirmations.selectExpr(
@@ -87,3 +87,33 @@ def settlement(entries: DataFrame, windows: Windows = HOURS) -> DataFrame:
         F.count_if(outcome == UNMATCHED_RECEIPT).alias("unmatched_receipts"),
         F.max(F.abs(F.col("receipt_ms") - F.col("pay_ms"))).alias("max_gap_ms"),
     )
+
+
+def order_events(payments: DataFrame) -> DataFrame:
+    """The events that create or pay a named order at a known time."""
+    is_relevant = (F.col("order_id") != "") & F.col("event_type").isin("create", "pay")
+    return require(payments, "ts_ms").where(is_relevant).select("order_id", "event_type", "ts_ms")
+
+
+def order_outcomes(events: DataFrame, timeout: Duration = ORDER_TIMEOUT) -> DataFrame:
+    """Per created order: ``created_ms``, its first payment since as ``paid_ms``, ``outcome``."""
+    time, is_pay = F.col("ts_ms"), F.col("event_type") == "pay"
+    created = events.where(~is_pay).groupBy("order_id").agg(F.min(time).alias("created_ms"))
+    pays = events.where(is_pay).join(created, "order_id").where(time >= F.col("created_ms"))
+    outcome = (
+        F.when(F.isnull("paid_ms"), UNPAID)
+        .when(F.try_subtract("paid_ms", "created_ms") <= millis(timeout), PAID)
+        .otherwise(PAID_LATE)
+    )
+    return (
+        created.unionByName(pays, allowMissingColumns=True)
+        .groupBy("order_id", "created_ms")
+        .agg(F.min(time).alias("paid_ms"))
+        .withColumn("outcome", outcome)
+    )
+
+
+def overdue(orders: DataFrame, created_before_ms: int) -> DataFrame:
+    """The orders that were paid late, or are unpaid although created before the given time."""
+    has_waited = (F.col("outcome") == UNPAID) & (F.col("created_ms") < created_before_ms)
+    return orders.where(has_waited | (F.col("outcome") == PAID_LATE))

@@ -56,8 +56,21 @@ class Statistic(StrEnum):
     @property
     def column(self) -> Column:
         """The aggregate under its output name."""
-        name = "readings" if self is Statistic.COUNT else f"{self}_temperature"
-        return F.call_function(self.value, F.col("temperature")).alias(name)
+        return F.call_function(self.value, F.col("temperature")).alias(self.label)
+
+    @property
+    def label(self) -> str:
+        """The name of the output column."""
+        return "readings" if self is Statistic.COUNT else f"{self}_temperature"
+
+    @property
+    def merged(self) -> Column:
+        """The same statistic from several rows that each hold it and their ``readings``."""
+        if self is Statistic.AVG:
+            total = F.sum(F.col(self.label) * F.col("readings"))
+            return (total / F.sum("readings")).alias(self.label)
+        fold = "sum" if self is Statistic.COUNT else self.value
+        return F.call_function(fold, F.col(self.label)).alias(self.label)
 
 
 def usable(readings: DataFrame, clock: Clock = Clock.SENSOR) -> DataFrame:
@@ -115,12 +128,6 @@ def rises(usable_readings: DataFrame, hold: Duration = RISE_HOLD) -> DataFrame:
     return trends.held_rises(usable_readings, "sensor_id", "temperature", hold)
 
 
-def latest(usable_readings: DataFrame) -> DataFrame:
-    """Each sensor's last reading by time, then by arrival."""
-    last = F.max(F.struct("ts_ms", "seq", "temperature")).alias("last")
-    return usable_readings.groupBy("sensor_id").agg(last).select("sensor_id", "last.*")
-
-
 def rising_messages(held_rises: DataFrame, hold: Duration = RISE_HOLD) -> DataFrame:
     """The alerts to send for rises."""
     seconds = F.lit(f"{millis(hold) / SECOND:g}")

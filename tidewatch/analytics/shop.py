@@ -16,6 +16,7 @@ from tidewatch.operators.distinct import merge_sketches, running_distinct, sketc
 from tidewatch.operators.graphs import page_rank
 from tidewatch.operators.ranking import ReportLayout, top_keys
 from tidewatch.operators.routing import require
+from tidewatch.operators.sessions import with_sessions
 from tidewatch.operators.timeline import Timeline
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.storage import store
@@ -24,6 +25,7 @@ HOURS = Windows("1 hour")
 SLIDING_HOURS = Windows("1 hour", "5 minutes")
 BITMAP_WINDOWS = Windows("5 seconds")
 TOP_ITEMS = 3
+SESSION_GAP = "30 minutes"
 
 # The report that merchandisers read. Its labels say "time", "item id" and "views".
 ITEM_REPORT = ReportLayout(
@@ -38,8 +40,11 @@ HASH_BITS = 29
 
 
 def archived_actions(archive: DataFrame) -> DataFrame:
-    """The actions of the archive, which keeps time in seconds."""
-    return archive.withColumn("ts_ms", F.try_multiply("ts_s", F.lit(SECOND))).drop("ts_s")
+    """The actions of the archive, which keeps its time as ``ts_s`` in seconds.
+
+    A time too large for milliseconds lies in no window, and its ``ts_ms`` is null.
+    """
+    return archive.withColumn("ts_ms", F.try_multiply("ts_s", F.lit(SECOND)))
 
 
 def payload_actions(events: DataFrame) -> DataFrame:
@@ -76,15 +81,36 @@ def hot_items(
 
 def item_totals(actions: DataFrame) -> DataFrame:
     """Each item's ``views`` and the epoch second of the latest, ``last_view_s``."""
-    last_view_s = F.floor(F.max("ts_ms") / SECOND)
-    totals = F.count("*").alias("views"), last_view_s.alias("last_view_s")
-    return page_views(actions, "item_id").groupBy("item_id").agg(*totals)
-
-
-def merge_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """The item totals of two sets of views together."""
-    merged = F.sum("views").alias("views"), F.max("last_view_s").alias("last_view_s")
-    return totals.unionByName(more).groupBy("item_id").agg(*merged)
+    if "ts_s" not in actions.columns:
+        actions = actions.withColumn("ts_s", F.floor(F.col("ts_ms") / SECOND))
+    views = require(actions.where(F.col("behavior") == "pv"), "ts_s", "item_id")
+    totals = F.count("*").alias("views"), F.max("ts_s").alias("last_view_s")
+    return views.groupBy("item_id").agg(*totals)
+
+
+def sessions(archive: DataFrame, max_gap: Duration = SESSION_GAP) -> DataFrame:
+    """What happened in each visit: a user's actions up to a pause of over ``max_gap``."""
+    known = require(archive, "user_id", "ts_s").select("user_id", "ts_s", "behavior", "item_id")
+    viewed = F.when(F.col("behavior") == "pv", F.col("item_id"))
+    first_view = F.when(F.isnotnull("item_id"), F.struct("first_s", "item_id"))
+    return (
+        with_sessions(known, "user_id", "ts_s", millis(max_gap) // SECOND)
+        .groupBy("user_id", F.col("session_start").alias("start_s"), viewed.alias("item_id"))
+        .agg(
+            F.min("ts_s").alias("first_s"),
+            F.max("ts_s").alias("last_s"),
+            F.count("*").alias("actions"),
+            F.count_if(F.col("behavior") == "pv").alias("page_views"),
+            F.count_if(F.col("behavior") == "buy").alias("purchases"),
+        )
+        .groupBy("user_id", "start_s")
+        .agg(
+            F.max("last_s").alias("last_s"),
+            *(F.sum(name).alias(name) for name in ("actions", "page_views", "purchases")),
+            F.count("item_id").alias("items_viewed"),
+            F.min_by("item_id", first_view).alias("entry_item_id"),
+        )
+    )
 
 
 def visitors(actions: DataFrame, windows: Windows = HOURS) -> DataFrame:
@@ -134,7 +160,7 @@ def traffic_summary(actions: DataFrame, windows: Windows = HOURS) -> DataFrame:
     return traffic.join(leaders, "window_end_ms", "left")
 
 
-def navigation_links(actions: DataFrame, max_gap: Duration = "30 minutes") -> DataFrame:
+def navigation_links(actions: DataFrame, max_gap: Duration = SESSION_GAP) -> DataFrame:
     """How often (``weight``) a user's view of item ``src`` is directly followed by ``dst``."""
     views = page_views(actions, "user_id", "item_id").select("user_id", "ts_ms", "item_id")
     steps = (

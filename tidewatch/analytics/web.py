@@ -1,6 +1,7 @@
 """Web traffic: the busiest URLs and clients. A *request* has ``ip``, ``url`` and ``ts_ms``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewatch.functions.time import Duration
 from tidewatch.operators.frequent import heavy_hitters
@@ -35,6 +36,12 @@ def busiest_as_seen_live(
     return top_keys(count_while_open(arrivals, [key], windows, delay), key, top)
 
 
+def documents(requests: DataFrame) -> DataFrame:
+    """One search document per request: its ``id`` and its fields as a JSON ``body``."""
+    body = F.to_json(F.struct("ip", "user_id", "ts_ms", "method", "url"))
+    return requests.select("id", body.alias("body"))
+
+
 def heavy_urls(requests: DataFrame, windows: Windows = HOURS, share: float = 0.01) -> DataFrame:
     """The URLs that take at least ``share`` of a window's ``requests``, with estimated counts."""
     heavy = heavy_hitters(requests, "url", windows, share)

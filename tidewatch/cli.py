@@ -12,6 +12,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch import plans
+from tidewatch.analytics.logins import pattern_of_types
 from tidewatch.functions.time import Duration, millis
 from tidewatch.jobs import (
     ads,
@@ -25,10 +26,12 @@ from tidewatch.jobs import (
     shop,
     web,
 )
+from tidewatch.operators.patterns import Pattern
 from tidewatch.operators.windows import Windows
 from tidewatch.session import get_session
 from tidewatch.sources.feeds import LINE_FEEDS, LineFeed
 from tidewatch.sources.files import Files, LineFiles
+from tidewatch.sources.keyed_table import follow_output, read_output
 from tidewatch.sources.search import SearchIndex, open_index
 from tidewatch.sources.topics import Topic, open_topic
 from tidewatch.streaming.run import Run, Until
@@ -58,15 +61,21 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str = "") ->
         result.show(truncate=False)
 
 
+def show(spark: SparkSession, table: str, *, rows: int = 20) -> None:
+    """Print up to ``rows`` of the current rows of a job's output table."""
+    read_output(spark, table).show(rows, truncate=False)
+
+
 def watch(spark: SparkSession, table: str, run: Run, *, rows: int = 20) -> None:
-    """Print up to ``rows`` of each batch of rows that a live job appends to an output table."""
-    appended = spark.readStream.schema(spark.read.parquet(table).schema).parquet(table)
-    console = appended.writeStream.format("console").options(numRows=rows, truncate=False)
+    """Print up to ``rows`` of each batch of changes that a live job makes to an output table."""
+    console = follow_output(spark, table).writeStream.format("console")
+    console = console.options(numRows=rows, truncate=False)
     run.execute(spark, console=console)
 
 
 COMMANDS: Sequence[Callable[..., None]] = (
     query,
+    show,
     watch,
     ingest.load_lines,
     ingest.load_lines_live,
@@ -77,19 +86,25 @@ COMMANDS: Sequence[Callable[..., None]] = (
     shop.count_visitors_live,
     shop.track_bitmap_visitors,
     shop.track_item_totals,
+    shop.count_visitors_per_view,
+    shop.cut_sessions,
     shop.summarize_traffic,
     shop.sketch_visitors,
     shop.predict_purchases,
     shop.recommend_items,
     web.report_top_urls,
     web.rank_urls_live,
+    web.index_requests,
     marketing.total_marketing_activity,
     marketing.count_channels,
     ads.cap_clicks,
+    ads.attribute_purchases,
     ads.score_click_fraud,
     logins.alert_on_login_failures,
+    logins.match_login_patterns,
     payments.settle,
     payments.reconcile,
+    payments.follow_orders,
     sensors.export_readings,
     sensors.summarize_temperatures,
     sensors.track_temperatures,
@@ -101,6 +116,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     keyed.keep_last_arrivals,
     keyed.correct_late_counts,
     messages.count_words,
+    messages.sum_volumes,
     messages.keep_transcripts,
     messages.select_by_size,
     messages.publish_file,
@@ -143,14 +159,21 @@ def line_feed(name: str) -> LineFeed:
     return feed
 
 
+def login_pattern(text: str) -> Pattern:
+    """A pattern written as ``name=type,type,...``, optionally followed by ``within`` a time."""
+    name, _, rest = text.partition("=")
+    types, *within = rest.split(" within ")
+    return pattern_of_types(name, types.split(",") if types else [], *map(millis, within))
+
+
 # How an option's text becomes an argument of each type, and what the help says about it.
 _CONVERSIONS = {
     Duration: (millis, "milliseconds, or such as '5 seconds'"),
-    Duration | None: (millis, "milliseconds, or such as '2 hours'"),
+    Pattern: (login_pattern, "such as 'guess=fail,success' or 'burst=fail,fail within 1 minute'"),
     Windows: (windows, "such as '15 seconds' or '1 hour every 5 minutes'"),
     LineFeed: (line_feed, " or ".join(feed.name for feed in LINE_FEEDS)),
-    Topic: (open_topic, "kafka://host:port/name, or a folder"),
-    SearchIndex: (open_index, "http(s)://host:port/name, or folder/name"),
+    Topic: (open_topic, "kafka://host:port[,...]/name[?client.setting=value&...], or a folder"),
+    SearchIndex: (open_index, "http(s)://host:port[,...]/name, or folder/name"),
 }
 
 
@@ -177,7 +200,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         if parameter.default is parameter.empty:
             settings["required"] = True
         else:
-            shown = " ".join(parameter.default) if "nargs" in settings else parameter.default
+            values = parameter.default if "nargs" in settings else [parameter.default]
+            shown = " ".join(map(str, values))
             settings["default"], hint = parameter.default, f"{hint} (default: {shown})"
         command.add_argument(flag, type=convert, help=hint, **settings)
 
@@ -195,11 +219,13 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
         "--interval", type=millis, default=Run.interval, help="default: %(default)s"
     )
     command.add_argument("--max-files", type=int, help="the most files per feed and micro-batch")
+    command.add_argument("--max-messages", type=int, help="the most Kafka messages per micro-batch")
 
 
 def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
     if parameter.annotation is Run:
-        return Run(options.checkpoint, options.until, options.interval, options.max_files)
+        limits = options.max_files, options.max_messages
+        return Run(options.checkpoint, options.until, options.interval, *limits)
     value = getattr(options, parameter.name)
     if parameter.annotation in (Files, LineFiles):
         return Files(value, getattr(options, f"{parameter.name}_format"))

@@ -1,20 +1,19 @@
 """Jobs on the ad click feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.analytics import ads
 from tidewatch.functions.time import DAY, Duration
 from tidewatch.models import click_fraud
-from tidewatch.operators.routing import require
 from tidewatch.operators.windows import Windows
-from tidewatch.sources.feeds import AD_CLICKS
+from tidewatch.sources.feeds import AD_CLICKS, MARKETING_EVENTS
 from tidewatch.sources.files import Files
+from tidewatch.sources.keyed_table import KeyedTable
 from tidewatch.sources.storage import store
-from tidewatch.streaming.batches import MicroBatch
-from tidewatch.streaming.ordering import Advance, in_event_order
+from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.revisions import add_counts
 from tidewatch.streaming.run import Run
-from tidewatch.streaming.windows import DEFAULT_DELAY, closed_counts
 
 
 def cap_clicks(
@@ -25,22 +24,43 @@ def cap_clicks(
     *,
     cap: int = ads.DAILY_CAP,
     windows: Windows = ads.PROVINCE_WINDOWS,
-    delay: Duration = DEFAULT_DELAY,
 ) -> None:
     """Cap daily clicks per user and ad; write ``warnings`` and the rest's ``counts`` by province.
 
-    The feed must be delivered in ``seq`` order. A day's tallies go once the watermark leaves it.
+    The feed must be delivered in ``seq`` order. However late a click is, it continues the tally of
+    its own day and is added to its own windows in the keyed table ``counts``.
     """
+    keys, day_start = list(ads.CAP_KEYS), f"unix_date(click_day) * {DAY}L"
+    tallies = KeyedTable(spark, f"{run.checkpoint}/tallies", keys, day_start)
+    per_window = ["window_end_ms", "window_end", "province"]
+    counts = KeyedTable(spark, f"{output}/counts", per_window, "window_end_ms")
 
-    def step(batch: MicroBatch, advance: Advance, clicks: DataFrame) -> None:
-        numbered = _number_across_batches(batch, advance, clicks, cap)
+    def count(batch: MicroBatch) -> None:
+        numbered = batch.cache(ads.numbered(batch.rows, cap))
+        if not batch.finds_empty(tallies):
+            continued = numbered.join(batch.matching(tallies, numbered), keys, "left")
+            number = F.col("click_no") + F.zeroifnull("tally")
+            numbered = batch.cache(continued.withColumn("click_no", number))
+        batch.upsert(tallies, numbered.groupBy(keys).agg(F.max("click_no").alias("tally")))
         batch.write(ads.warnings(numbered, cap), f"{output}/warnings")
-        counted = require(ads.passed(numbered, cap), "province")
-        counts = closed_counts(batch, advance, counted, ["province"], windows)
-        batch.write(ads.province_rows(counts), f"{output}/counts")
+        add_counts(batch, counts, ads.province_counts(ads.passed(numbered, cap), windows))
 
-    feed = source.stream(spark, AD_CLICKS, run.max_files)
-    run.execute(spark, counts=in_event_order(run, delay, f"{output}/late", step, clicks=feed))
+    clicks = source.stream(spark, AD_CLICKS, run.max_files)
+    run.execute(spark, counts=each_batch(clicks, run, count))
+
+
+def attribute_purchases(
+    spark: SparkSession,
+    events: Files,
+    clicks: Files,
+    output: str,
+    *,
+    cap: int = ads.DAILY_CAP,
+    lookback: Duration = ads.LOOKBACK,
+) -> None:
+    """Write all ``purchases``, each credited to the buyer's last ad click that the cap allowed."""
+    feeds = events.read(spark, MARKETING_EVENTS), clicks.read(spark, AD_CLICKS)
+    ads.credit_purchases(*feeds, cap, lookback).write.parquet(f"{output}/purchases")
 
 
 def score_click_fraud(spark: SparkSession, source: Files, output: str) -> None:
@@ -48,19 +68,3 @@ def score_click_fraud(spark: SparkSession, source: Files, output: str) -> None:
     signals = store(click_fraud.daily_signals(source.read(spark, AD_CLICKS)))
     model = store(click_fraud.learn_normal(signals), f"{output}/model")
     click_fraud.score_days(signals, model).write.parquet(f"{output}/scores")
-
-
-def _number_across_batches(
-    batch: MicroBatch, advance: Advance, clicks: DataFrame, cap: int
-) -> DataFrame:
-    """Number the batch's clicks on from each user's, ad's and day's last number."""
-    keys = list(ads.CAP_KEYS)
-    in_batch = ads.numbered(clicks, cap)
-    tally_schema = in_batch.select(*keys, F.col("click_no").alias("tally")).schema
-    earlier = batch.carried("tallies", tally_schema)
-    number = F.col("click_no") + F.zeroifnull("tally")
-    numbered = batch.cache(in_batch.join(earlier, keys, "left").withColumn("click_no", number))
-    day_is_open = (F.unix_date("click_day").cast("bigint") + 1) * DAY > advance.until
-    tallies = earlier.union(numbered.select(*keys, "click_no")).where(day_is_open)
-    batch.carry("tallies", tallies.groupBy(keys).agg(F.max("tally").alias("tally")))
-    return numbered

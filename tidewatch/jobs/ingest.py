@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewatch.sources.feeds import LINE_FEEDS, LineFeed
 from tidewatch.sources.files import LineFiles
+from tidewatch.streaming.batches import MicroBatch
 from tidewatch.streaming.run import Run, to_table
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -54,6 +55,15 @@ def quarantine(lines: DataFrame, feed: LineFeed, output: str) -> DataStreamWrite
     return to_table(_rejects(lines, feed), f"{output}/quarantine")
 
 
+def sort_out(batch: MicroBatch, lines: DataFrame, feed: LineFeed, output: str) -> DataFrame:
+    """Parse a batch's lines once: quarantine the malformed ones and return the others' events."""
+    is_valid, others = F.isnull("reason"), lines.drop("line").columns
+    parsed = feed.layout.parse(lines).withColumn("line", F.when(~is_valid, F.col("line")))
+    rejects = batch.cache(parsed).where(~is_valid).drop("event")
+    batch.write(rejects.select(F.lit(feed.name).alias("feed"), "*"), f"{output}/quarantine")
+    return parsed.where(is_valid).select(*others, "event.*")
+
+
 def _rejects(lines: DataFrame, feed: LineFeed) -> DataFrame:
     return feed.layout.rejects(lines).select(F.lit(feed.name).alias("feed"), "*")
 

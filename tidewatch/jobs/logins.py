@@ -1,44 +1,71 @@
-"""Jobs on the login feed."""
+"""Jobs on the login feed. Logins without a user or a valid time go to ``quarantine``."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.analytics import logins
 from tidewatch.functions.time import Duration, millis
+from tidewatch.operators.patterns import Pattern
 from tidewatch.sources.feeds import LOGIN_EVENTS
 from tidewatch.sources.files import Files
-from tidewatch.streaming.batches import MicroBatch
-from tidewatch.streaming.ordering import Advance, in_event_order
+from tidewatch.sources.keyed_table import KeyedTable
+from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.revisions import nearby, rerun
 from tidewatch.streaming.run import Run, to_table
-from tidewatch.streaming.windows import DEFAULT_DELAY
 
 
 def alert_on_login_failures(
+    spark: SparkSession, source: Files, output: str, run: Run, *, within: Duration = logins.WITHIN
+) -> None:
+    """Keep the second of any two failed logins in a row in the keyed table ``alerts``.
+
+    An alert is written at once, and withdrawn if a late login comes between the two.
+    """
+
+    def alerts(attempts: DataFrame) -> DataFrame:
+        second = logins.repeated_failures(attempts, within).select("user_id", "second.*")
+        return second.select("seq", "user_id", "ip", "event_type", "ts_ms")
+
+    table = KeyedTable(spark, f"{output}/alerts", ["seq"], "ts_ms")
+    _keep_matches(spark, source, output, run, table, alerts, within)
+
+
+def match_login_patterns(
     spark: SparkSession,
     source: Files,
     output: str,
     run: Run,
     *,
-    within: Duration = logins.WITHIN,
-    delay: Duration = DEFAULT_DELAY,
+    patterns: Sequence[Pattern] = logins.PATTERNS,
 ) -> None:
-    """Write the second of two failed logins in a row to ``alerts``, once nothing can come between.
+    """Keep all matches of the patterns in the keyed table ``matches``.
 
-    Logins without a user or a valid time go to ``quarantine``.
+    A late login adds the matches that it completes and withdraws those that it breaks.
     """
+    table = KeyedTable(spark, f"{output}/matches", ["pattern", "last_seq"], "last_ms")
+    reach = max(millis(pattern.within) for pattern in patterns)
+    _keep_matches(spark, source, output, run, table, lambda a: logins.matches(a, patterns), reach)
+
+
+def _keep_matches(
+    spark: SparkSession,
+    source: Files,
+    output: str,
+    run: Run,
+    table: KeyedTable,
+    match: Callable[[DataFrame], DataFrame],
+    reach: Duration,
+) -> None:
+    log = KeyedTable(spark, f"{run.checkpoint}/attempts", place="ts_ms")
 
-    def step(batch: MicroBatch, advance: Advance, arrived: DataFrame) -> None:
-        time = F.col("ts_ms")
-        attempts = batch.with_carried("attempts", arrived)
-        matches = logins.repeated_failures(attempts.where(time < advance.until), within)
-        new = matches.where(F.col("second.ts_ms") >= advance.since)
-        alerts = new.select("second.seq", "user_id", "second.ip", "second.event_type")
-        batch.write(alerts, f"{output}/alerts")
-        batch.carry("attempts", attempts.where(time + millis(within) > advance.until))
+    def revise(batch: MicroBatch) -> None:
+        new = batch.upsert(log, batch.rows)
+        batch.upsert(table, rerun(batch, match, new, nearby(batch, log, new, "user_id", reach)))
 
     feed = source.stream(spark, LOGIN_EVENTS, run.max_files)
     run.execute(
         spark,
-        alerts=in_event_order(run, delay, f"{output}/late", step, attempts=logins.attempts(feed)),
+        matches=each_batch(logins.attempts(feed), run, revise),
         quarantine=to_table(logins.unusable(feed), f"{output}/quarantine"),
     )

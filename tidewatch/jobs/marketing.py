@@ -1,16 +1,15 @@
-"""Jobs on the marketing feed."""
+"""Jobs on the marketing feed. Their counts are keyed tables, to which late events are added."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.analytics import marketing
-from tidewatch.functions.time import Duration
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import MARKETING_EVENTS
 from tidewatch.sources.files import Files
-from tidewatch.streaming.batches import MicroBatch
-from tidewatch.streaming.ordering import Advance, in_event_order
-from tidewatch.streaming.run import Run, to_table
-from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows, closed_counts
+from tidewatch.sources.keyed_table import KeyedTable
+from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.revisions import add_counts
+from tidewatch.streaming.run import Run
 
 
 def total_marketing_activity(
@@ -20,16 +19,14 @@ def total_marketing_activity(
     run: Run,
     *,
     windows: Windows = marketing.TRAILING_HOURS,
-    delay: Duration = DEFAULT_DELAY,
 ) -> None:
-    """Write the ``totals`` of all events but uninstalls for each window as it closes."""
+    """Keep each window's ``totals`` of all events but uninstalls up to date."""
+    table = _dashboard_table(spark, f"{output}/totals")
 
-    def step(batch: MicroBatch, advance: Advance, events: DataFrame) -> None:
-        counts = closed_counts(batch, advance, events, [], windows)
-        batch.write(marketing.total_rows(counts, windows), f"{output}/totals")
+    def add(batch: MicroBatch) -> None:
+        add_counts(batch, table, marketing.totals(batch.rows, windows))
 
-    activity = marketing.activity(source.stream(spark, MARKETING_EVENTS, run.max_files))
-    run.execute(spark, totals=in_event_order(run, delay, f"{output}/late", step, events=activity))
+    run.execute(spark, totals=each_batch(_events(spark, source, run), run, add))
 
 
 def count_channels(
@@ -39,9 +36,20 @@ def count_channels(
     run: Run,
     *,
     windows: Windows = marketing.CHANNEL_WINDOWS,
-    delay: Duration = DEFAULT_DELAY,
 ) -> None:
-    """Write the ``counts`` per channel and behaviour for each window as it closes."""
-    events = source.stream(spark, MARKETING_EVENTS, run.max_files)
-    counts = marketing.channel_counts(events, LiveWindows.of(windows, run, delay))
-    run.execute(spark, counts=to_table(counts, f"{output}/counts"))
+    """Keep each window's ``counts`` per channel and behaviour up to date."""
+    table = _dashboard_table(spark, f"{output}/counts")
+
+    def add(batch: MicroBatch) -> None:
+        add_counts(batch, table, marketing.channel_counts(batch.rows, windows))
+
+    run.execute(spark, counts=each_batch(_events(spark, source, run), run, add))
+
+
+def _events(spark: SparkSession, source: Files, run: Run) -> DataFrame:
+    return source.stream(spark, MARKETING_EVENTS, run.max_files)
+
+
+def _dashboard_table(spark: SparkSession, path: str) -> KeyedTable:
+    keys = ["window_end_ms", "window_start", "window_end", "channel", "behavior"]
+    return KeyedTable(spark, path, keys, "window_end_ms")

@@ -13,6 +13,7 @@ from tidewatch.sources.keyed_table import KeyedTable
 from tidewatch.sources.search import SearchIndex
 from tidewatch.sources.topics import Start, Topic
 from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.revisions import accumulate
 from tidewatch.streaming.run import Run, to_table
 from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
 
@@ -31,6 +32,31 @@ def count_words(
     run.execute(spark, counts=to_table(counts, f"{output}/counts"))
 
 
+def sum_volumes(
+    spark: SparkSession,
+    source: Files,
+    output: str,
+    run: Run,
+    *,
+    windows: Windows = messages.VOLUME_WINDOWS,
+) -> None:
+    """Keep each connection's characters and first line per window in the keyed table ``volumes``.
+
+    A message counts however late it is.
+    """
+    table = KeyedTable(spark, f"{output}/volumes", ["conn_id", "window_end_ms"], "window_end_ms")
+
+    def add(batch: MicroBatch) -> None:
+        merged = (
+            F.sum("total_chars").alias("total_chars"),
+            F.min("first_seq").alias("first_seq"),
+            F.min_by("first_line", "first_seq").alias("first_line"),
+        )
+        accumulate(batch, table, messages.volume(batch.rows, windows), merged)
+
+    run.execute(spark, volumes=each_batch(_lines(spark, source, run), run, add))
+
+
 def keep_transcripts(spark: SparkSession, source: Files, output: str, run: Run) -> None:
     """After each message, write all words of its connection so far to ``transcripts``.
 
@@ -41,13 +67,13 @@ def keep_transcripts(spark: SparkSession, source: Files, output: str, run: Run)
 
     def extend(batch: MicroBatch) -> None:
         parts = batch.cache(batch.rows).withColumn("is_new", F.lit(True))
-        if not latest.is_empty():
-            earlier = latest.read(only=parts.select("conn_id").distinct())
+        if not batch.finds_empty(latest):
+            earlier = batch.cache(batch.matching(latest, parts.select("conn_id").distinct()))
             parts = parts.unionByName(earlier, allowMissingColumns=True)
         new = messages.transcripts(parts).where("is_new").drop("is_new")
         written = batch.write(new, f"{output}/transcripts")
         last = F.max("seq").alias("seq"), F.max_by("words", "seq").alias("words")
-        latest.upsert(written.groupBy("conn_id").agg(*last), batch.name)
+        batch.upsert(latest, written.groupBy("conn_id").agg(*last))
 
     words = messages.connection_words(_lines(spark, source, run))
     run.execute(spark, transcripts=each_batch(words, run, extend))
@@ -84,7 +110,7 @@ def consume_topic(
     spark: SparkSession, source: Topic, output: str, run: Run, *, start: Start = Start.LATEST
 ) -> None:
     """Append a topic's ``messages`` to a table. The checkpoint is the consumer group's position."""
-    received = source.subscribe(spark, run.checkpoint, start)
+    received = source.subscribe(spark, run, start).drop("msg_id")
     run.execute(spark, messages=to_table(received, f"{output}/messages"))
 
 
@@ -92,7 +118,7 @@ def index_lines(spark: SparkSession, source: LineFiles, index: SearchIndex, run:
     """Index each line as a one-field JSON document as it lands."""
 
     def send(batch: MicroBatch) -> None:
-        index.send(messages.documents(source.number(batch.rows)), batch.name)
+        index.send(messages.documents(source.identify(batch.rows)), batch.name)
 
     lines = _lines(spark, source, run).select("seq", "line")
     run.execute(spark, documents=each_batch(lines, run, send))

@@ -1,18 +1,24 @@
 """Jobs on the payment and receipt feeds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.analytics import payments as rules
-from tidewatch.functions.time import Duration, millis
+from tidewatch.functions.time import AFTER_ALL_TIMES, BEFORE_ALL_TIMES, Duration, millis
+from tidewatch.operators.routing import require
+from tidewatch.operators.skew import spread_join
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import PAYMENTS, RECEIPTS
 from tidewatch.sources.files import Files
+from tidewatch.sources.keyed_table import KeyedTable, Spans, hashed
 from tidewatch.sources.storage import store
-from tidewatch.streaming.batches import MicroBatch
-from tidewatch.streaming.ordering import Advance, in_event_order
+from tidewatch.streaming.batches import MicroBatch, each_batch, side_by_side
+from tidewatch.streaming.revisions import changes
 from tidewatch.streaming.run import Run
-from tidewatch.streaming.windows import DEFAULT_DELAY
+
+_LAST_EVENT_MS = "greatest(pay_ms, receipt_ms)"
 
 
 def settle(
@@ -38,28 +44,99 @@ def reconcile(
     run: Run,
     *,
     tolerance: Duration = rules.TOLERANCE,
-    delay: Duration = DEFAULT_DELAY,
 ) -> None:
     """Pair live payments and receipts one to one.
 
-    Pairs go to ``matched``. An event whose wait expires goes to ``unmatched_pay`` or
-    ``unmatched_receipt``.
+    Pairs are kept in the keyed table ``matched``. An event stands in ``unmatched_pay`` or
+    ``unmatched_receipt`` for as long as it has no partner. A late event takes the partner that it
+    would have had on time, and the entries that this displaces are corrected.
     """
+    keys = ["pay_seq", "receipt_seq"]
+    tables = {o: KeyedTable(spark, f"{output}/{o}", keys, _LAST_EVENT_MS) for o in rules.OUTCOMES}
 
-    def step(batch: MicroBatch, advance: Advance, *arrived: DataFrame) -> None:
-        is_due = F.col("ts_ms") < advance.until
-        sides = [batch.with_carried(name, rows) for name, rows in zip(feeds, arrived)]
-        entries = batch.cache(rules.ledger(*(side.where(is_due) for side in sides), tolerance))
-        has_expired = F.coalesce("pay_ms", "receipt_ms") + millis(tolerance) < advance.until
-        is_final = (F.col("outcome") == rules.MATCHED) | has_expired
-        for outcome in rules.OUTCOMES:
-            settled = entries.where(is_final & (F.col("outcome") == outcome))
-            batch.write(settled, f"{output}/{outcome}")
-        for name, side, waiting in zip(feeds, sides, rules.leftovers(entries.where(~is_final))):
-            batch.carry(name, side.where(~is_due).unionByName(waiting, allowMissingColumns=True))
+    def revise(batch: MicroBatch) -> None:
+        batch.cache(batch.rows)
+        sides = [batch.feed(name) for name in feeds]
+        if all(map(batch.finds_empty, tables.values())):
+            revised = rules.ledger(*sides, tolerance)
+        else:
+            new = reduce(DataFrame.union, (side.select("tx_id", "ts_ms") for side in sides))
+            reopened = batch.cache(_reopened(batch, [*tables.values()], new, millis(tolerance)))
+            both = zip(rules.events_of(reopened), sides)
+            sides = [old.unionByName(side.select(old.columns)) for old, side in both]
+            revised = changes(rules.ledger(*sides, tolerance), reopened)
+        batch.cache(revised)
+        for outcome, table in tables.items():
+            batch.upsert(table, revised.where(F.col("outcome") == outcome))
 
     feeds = {
         "payments": rules.transactions(payments.stream(spark, PAYMENTS, run.max_files)),
         "receipts": rules.transactions(receipts.stream(spark, RECEIPTS, run.max_files)),
     }
-    run.execute(spark, ledger=in_event_order(run, delay, f"{output}/late", step, **feeds))
+    run.execute(spark, ledger=each_batch(side_by_side(**feeds), run, revise))
+
+
+def follow_orders(
+    spark: SparkSession,
+    source: Files,
+    output: str,
+    run: Run,
+    *,
+    timeout: Duration = rules.ORDER_TIMEOUT,
+) -> None:
+    """Keep each order's outcome in the keyed table ``orders``, and overdue ones in ``alerts``.
+
+    An unpaid order is overdue once the feed has moved ``timeout`` past its creation, or has ended.
+    Times in the future do not move the feed. Late events correct both tables.
+    """
+    log = KeyedTable(spark, f"{run.checkpoint}/events", place=hashed("order_id"))
+    orders, alerts = (
+        KeyedTable(spark, f"{output}/{name}", ["order_id"], "created_ms")
+        for name in ("orders", "alerts")
+    )
+
+    def revise(batch: MicroBatch) -> None:
+        past_time = F.when(F.col("event.ts_ms") <= F.col("now_ms"), F.col("event.ts_ms"))
+        ended, newest = batch.cache(batch.rows).agg(F.count("end"), F.max(past_time)).first()
+        was_due = batch.recall().get("due", BEFORE_ALL_TIMES)
+        due = was_due if newest is None else max(was_due, newest - millis(timeout))
+        due = AFTER_ALL_TIMES if ended else due
+
+        new = batch.upsert(log, batch.feed("event"))
+        touched = new.select("order_id").distinct()
+        known = batch.cache(batch.matching(log, touched, ["order_id"]))
+        previous = batch.cache(rules.order_outcomes(known, timeout))
+        current = batch.cache(rules.order_outcomes(new.unionByName(known), timeout))
+        batch.upsert(orders, changes(current, previous))
+
+        waiting = batch.earlier(orders, Spans.joined([(was_due, due)]))
+        waiting = batch.cache(waiting.join(touched, "order_id", "left_anti"))
+        is_overdue = rules.overdue(current.unionByName(waiting), due)
+        was_overdue = rules.overdue(previous.unionByName(waiting), was_due)
+        batch.upsert(alerts, changes(is_overdue, was_overdue))
+        batch.remember(due=due)
+
+    events = rules.order_events(source.stream(spark, PAYMENTS, run.max_files))
+    rows = side_by_side(event=events, end=run.end_signal(spark))
+    timed = rows.withColumn("now_ms", F.unix_millis(F.current_timestamp()))
+    run.execute(spark, orders=each_batch(timed, run, revise))
+
+
+def _reopened(batch: MicroBatch, tables: list[KeyedTable], new: DataFrame, reach: int) -> DataFrame:
+    """The ledger's entries that new events can change.
+
+    These are a transaction's entries from its first new event on, and its events that were still
+    waiting then. No change carries over days without entries, so a stray time reopens very little.
+    """
+    times = Spans.of(new, F.col("ts_ms"))
+    busy_days = reduce(Spans.__or__, (table.extent() for table in tables), times)
+    eras = ((times.first_within(*era), era[1]) for era in busy_days.widened(reach, reach).ranges)
+    spans = Spans.joined((first - reach, last) for first, last in eras if first is not None)
+    era = spans.start_of(F.col("ts_ms")).alias("_era")
+    starts = new.groupBy("tx_id", era).agg(F.min("ts_ms").alias("_since"))
+
+    entries = reduce(DataFrame.union, (batch.earlier(table, spans) for table in tables))
+    placed = require(entries.withColumn("_era", spans.start_of(F.expr(_LAST_EVENT_MS))), "_era")
+    waits = F.when(F.col("outcome") == rules.MATCHED, 0).otherwise(reach)
+    is_open = F.expr(_LAST_EVENT_MS) >= F.col("_since") - waits
+    return spread_join(placed, starts, ["tx_id", "_era"]).where(is_open).select(entries.columns)

@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from tidewatch.analytics import sensors
 from tidewatch.analytics.sensors import FIELDS, Clock, Statistic
-from tidewatch.functions.time import Duration
-from tidewatch.operators import gates
+from tidewatch.functions.time import AFTER_ALL_TIMES, HOUR, Duration
+from tidewatch.operators import gates, trends
+from tidewatch.operators.routing import require
+from tidewatch.operators.skew import spread_join
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import SENSOR_READINGS, SENSOR_SWITCHES
 from tidewatch.sources.files import Files
-from tidewatch.sources.keyed_table import KeyedTable
-from tidewatch.streaming.batches import MicroBatch, upsert_changes
-from tidewatch.streaming.ordering import Advance, in_arrival_order, in_event_order
+from tidewatch.sources.keyed_table import KeyedTable, Spans
+from tidewatch.streaming.batches import MicroBatch, each_batch, side_by_side
+from tidewatch.streaming.ordering import Advance, in_arrival_order
+from tidewatch.streaming.revisions import accumulate, in_blocks, rerun
 from tidewatch.streaming.run import Run, to_table
-from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
+from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows, is_out_of_range
+
+# A sensor's rises are worked out again in whole blocks of this length.
+_RISE_BLOCKS = Windows("5 minutes")
+# Openings are filed by their start, except that the rare long ones all lie at the end of time.
+_OPENING_PLACE = f"if(close_ms - {HOUR} <= ts_ms, ts_ms, {AFTER_ALL_TIMES})"
+_LONG_OPENINGS = Spans([(AFTER_ALL_TIMES, AFTER_ALL_TIMES)])
 
 
 def export_readings(
@@ -41,10 +50,17 @@ def summarize_temperatures(
     clock: Clock = Clock.ARRIVAL,
     delay: Duration = DEFAULT_DELAY,
 ) -> None:
-    """Write each sensor's temperature statistics to ``windows``, once per window as it closes."""
-    live = LiveWindows.of(windows, run, delay)
-    summaries = sensors.window_statistics(_readings(spark, source, run), live, statistics, clock)
-    run.execute(spark, windows=to_table(summaries, f"{output}/windows"))
+    """Write each sensor's temperature statistics to ``windows``, once per window as it closes.
+
+    Readings with a time that no timestamp can hold go to ``quarantine``.
+    """
+    readings, live = _readings(spark, source, run), LiveWindows.of(windows, run, delay)
+    summaries = sensors.window_statistics(readings, live, statistics, clock)
+    run.execute(
+        spark,
+        windows=to_table(summaries, f"{output}/windows"),
+        quarantine=to_table(readings.where(is_out_of_range(clock.time_ms)), f"{output}/quarantine"),
+    )
 
 
 def track_temperatures(
@@ -56,16 +72,21 @@ def track_temperatures(
     windows: Windows = sensors.WINDOWS,
     statistics: Sequence[Statistic] = (Statistic.MIN,),
     clock: Clock = Clock.SENSOR,
-    retention: Duration | None = None,
 ) -> None:
-    """Keep each sensor's temperature statistics up to date in the keyed table ``windows``.
+    """Keep each sensor's statistics and its number of ``readings`` in the keyed table ``windows``.
 
-    A reading counts however late it is, unless its window ended more than ``retention`` ago. No
-    window waits to close, so the figures are complete even if the feed falls silent.
+    A reading counts however late it is. No window waits to close, so the figures are complete even
+    if the feed falls silent.
     """
-    live = LiveWindows.of(windows, run, retention)
-    summaries = sensors.window_statistics(_readings(spark, source, run), live, statistics, clock)
-    run.execute(spark, windows=upsert_changes(summaries, run, temperature_table(spark, output)))
+    kept = [*dict.fromkeys([*statistics, Statistic.COUNT])]
+    table = KeyedTable(spark, f"{output}/windows", ["sensor_id", "window_end_ms"], "window_end_ms")
+
+    def merge(batch: MicroBatch) -> None:
+        partial = windows.aggregate(batch.rows, ["sensor_id"], *(each.column for each in kept))
+        accumulate(batch, table, partial, [each.merged for each in kept])
+
+    usable = sensors.usable(_readings(spark, source, run), clock)
+    run.execute(spark, windows=each_batch(usable, run, merge))
 
 
 def alarm_on_freezing(
@@ -86,64 +107,64 @@ def alarm_on_freezing(
 
 
 def alert_on_rises(
-    spark: SparkSession,
-    source: Files,
-    output: str,
-    run: Run,
-    *,
-    hold: Duration = sensors.RISE_HOLD,
-    delay: Duration = DEFAULT_DELAY,
+    spark: SparkSession, source: Files, output: str, run: Run, *, hold: Duration = sensors.RISE_HOLD
 ) -> None:
-    """Write to ``alerts`` when a temperature rises and then does not fall for ``hold``.
+    """Keep in the keyed table ``alerts`` each rise of a temperature that no fall follows in time.
 
-    Of the readings behind the watermark, a sensor keeps at most two: its latest, to compare the
-    next one with, and the rise that it is still waiting on.
+    An alert is written with its rise and is due at ``alert_ms``, ``hold`` later. A fall before that
+    time withdraws it, however late the reading arrives.
     """
-
-    def step(batch: MicroBatch, advance: Advance, arrived: DataFrame) -> None:
-        is_due, has_fired = F.col("ts_ms") < advance.until, F.col("alert_ms") <= advance.until
-        readings = batch.with_carried("readings", _marked(arrived, None))
-        rises = batch.cache(sensors.rises(readings.where(is_due), hold))
-        batch.write(sensors.rising_messages(rises.where(has_fired), hold), f"{output}/alerts")
-        waiting = _marked(rises.where(~has_fired), True)
-        latest = _marked(sensors.latest(readings.where(is_due)), False)
-        batch.carry("readings", readings.where(~is_due).union(waiting).union(latest))
+    key = "sensor_id"
+    log = KeyedTable(spark, f"{run.checkpoint}/readings", place="ts_ms")
+    outlines = KeyedTable(spark, f"{run.checkpoint}/outlines", [key, "ts_ms"], "ts_ms")
+    table = KeyedTable(spark, f"{output}/alerts", [key, "alert_ms"], "alert_ms")
+
+    def alerts(readings: DataFrame) -> DataFrame:
+        return sensors.rising_messages(sensors.rises(readings, hold), hold)
+
+    def revise(batch: MicroBatch) -> None:
+        new = batch.upsert(log, batch.rows)
+        added = trends.block_outlines(new, key, "temperature", _RISE_BLOCKS)
+        changed = accumulate(batch, outlines, added, trends.merged_outline())
+        known = batch.earlier(outlines).join(changed, key, "left_semi")
+        blocks = batch.cache(trends.blocks_in_reach(known, changed, key, hold))
+        context = in_blocks(batch, log, blocks, _RISE_BLOCKS.size_ms)
+        batch.upsert(table, rerun(batch, alerts, new, context))
 
     usable = sensors.usable(_readings(spark, source, run))
-    run.execute(spark, alerts=in_event_order(run, delay, f"{output}/late", step, readings=usable))
+    run.execute(spark, alerts=each_batch(usable, run, revise))
 
 
 def gate_readings(
-    spark: SparkSession,
-    source: Files,
-    switches: Files,
-    output: str,
-    run: Run,
-    *,
-    delay: Duration = DEFAULT_DELAY,
+    spark: SparkSession, source: Files, switches: Files, output: str, run: Run
 ) -> None:
-    """Write the readings for which a switch holds the gate open to ``forwarded``.
+    """Append the readings for which a switch holds the gate open to ``forwarded``.
 
-    A reading goes out as soon as a switch covers it. Otherwise it waits until both feeds have moved
-    past it, so it does not matter which of them runs ahead.
+    A reading goes out, once, as soon as both it and a switch that covers it have arrived. It does
+    not matter which of them comes first, or by how long.
     """
-
-    def step(batch: MicroBatch, advance: Advance, arrived: DataFrame, opened: DataFrame) -> None:
-        readings = batch.with_carried("readings", arrived)
-        openings = batch.with_carried("openings", opened)
-        passed = gates.pass_gate(readings, openings, "sensor_id").select(*FIELDS)
-        passed = batch.write(passed, f"{output}/forwarded")
-        is_recent = F.col("ts_ms") >= advance.until
-        waiting = readings.where(is_recent).join(passed.where(is_recent), "seq", "left_anti")
-        batch.carry("readings", waiting)
-        batch.carry("openings", openings.where(F.col("close_ms") > advance.until))
-
-    control = switches.stream(spark, SENSOR_SWITCHES, run.max_files)
-    feeds = {
-        "readings": _readings(spark, source, run).select(*FIELDS),
-        "openings": gates.openings(control, "sensor_id"),
-    }
-    run.execute(spark, forwarded=in_event_order(run, delay, f"{output}/late", step, **feeds))
+    key = "sensor_id"
+    readings = KeyedTable(spark, f"{run.checkpoint}/readings", place="ts_ms")
+    openings = KeyedTable(spark, f"{run.checkpoint}/openings", place=_OPENING_PLACE)
+
+    def forward(batch: MicroBatch) -> None:
+        batch.cache(batch.rows)
+        arrived = batch.upsert(readings, batch.feed("readings"))
+        opened = batch.upsert(openings, batch.feed("openings"))
+        time, close = F.col("ts_ms"), F.col("close_ms")
+        reach = opened.groupBy(key).agg(F.min(time).alias("_from"), F.max(close).alias("_to"))
+        covered = batch.earlier(readings, Spans.of(opened, time, close))
+        covered = spread_join(covered, reach, [key]).where("ts_ms BETWEEN _from AND _to")
+        candidates = batch.cache(arrived.unionByName(covered, allowMissingColumns=True))
+        known = batch.earlier(openings, Spans.of(candidates, time).widened(HOUR) | _LONG_OPENINGS)
+        passed = gates.newly_passed(candidates, F.isnull("_from"), known, opened, key)
+        batch.write(passed.select(*FIELDS), f"{output}/forwarded")
+
+    feeds = side_by_side(
+        readings=require(_readings(spark, source, run), key, "ts_ms").select(*FIELDS),
+        openings=gates.openings(switches.stream(spark, SENSOR_SWITCHES, run.max_files), key),
+    )
+    run.execute(spark, forwarded=each_batch(feeds, run, forward))
 
 
 def route_late_readings(
@@ -165,14 +186,5 @@ def route_late_readings(
     run.execute(spark, routes=in_arrival_order(run, delay, step, readings))
 
 
-def temperature_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``track_temperatures`` maintains."""
-    return KeyedTable(spark, f"{output}/windows", ["sensor_id", "window_end_ms"])
-
-
 def _readings(spark: SparkSession, source: Files, run: Run) -> DataFrame:
     return source.stream(spark, SENSOR_READINGS, run.max_files)
-
-
-def _marked(readings: DataFrame, known_rise: bool | None) -> DataFrame:
-    return readings.select(*FIELDS, F.lit(known_rise).cast("boolean").alias("known_rise"))

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.analytics import shop
-from tidewatch.functions.time import BEFORE_ALL_TIMES, Duration
+from tidewatch.functions.time import BEFORE_ALL_TIMES, SECOND, Duration
 from tidewatch.jobs import ingest
 from tidewatch.models import propensity, recommender
-from tidewatch.operators.distinct import merge_sketches, sketch_panes
+from tidewatch.operators.distinct import merge_sketches, running_firsts, sketch_panes
+from tidewatch.operators.skew import BusyKeys, spread_join
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import BEHAVIOR_LINES, USER_BEHAVIOR
 from tidewatch.sources.files import Files, LineFiles, write_reports
-from tidewatch.sources.keyed_table import KeyedTable
-from tidewatch.sources.storage import store
+from tidewatch.sources.keyed_table import KeyedTable, Spans
+from tidewatch.sources.storage import Folder, store
 from tidewatch.sources.topics import Start, Topic
-from tidewatch.streaming.batches import MicroBatch, each_batch, upsert_changes
-from tidewatch.streaming.ranking import ranking_table, update_rankings
+from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.bitmaps import WindowBitmaps
+from tidewatch.streaming.ranking import LiveRanking
+from tidewatch.streaming.revisions import accumulate
 from tidewatch.streaming.run import Run, Until, to_table
-from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
+from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows, is_out_of_range
 
 _LOG = logging.getLogger(__name__)
 
@@ -49,16 +52,16 @@ def publish_hot_items(
     *,
     windows: Windows = shop.SLIDING_HOURS,
     top: int = shop.TOP_ITEMS,
-    retention: Duration | None = None,
     start: Start = Start.LATEST,
     console: bool = False,
 ) -> None:
     """Consume behaviour lines from a topic and publish each window's report once it is over.
 
-    A late line that changes a ranking makes its report go out again, unless the window ended more
-    than ``retention`` ago. Also writes the keyed table ``rankings`` and a ``quarantine``.
+    A late line that changes a ranking makes its report go out again, however old the window is.
+    Also writes the keyed table ``rankings`` and a ``quarantine``.
     """
-    table, end = ranking_table(spark, output), F.col("window_end_ms")
+    ranking = LiveRanking(spark, output, run.checkpoint, "item_id", windows, top)
+    table, end = ranking.table, F.col("window_end_ms")
 
     def publish(rankings: DataFrame, delivery: str) -> None:
         texts = shop.ITEM_REPORT.render(rankings, "item_id")
@@ -68,22 +71,17 @@ def publish_hot_items(
                 print(row.report)
 
     def rank(batch: MicroBatch) -> None:
-        changed = update_rankings(table, batch, "item_id", top)
+        actions = ingest.sort_out(batch, batch.rows, BEHAVIOR_LINES, output)
+        changed = ranking.update(batch, shop.page_views(actions, "item_id"))
         [newest_end] = changed.agg(F.max(end)).first()
         was_over = batch.recall().get("over", BEFORE_ALL_TIMES)
         is_over = was_over if newest_end is None else max(was_over, newest_end - windows.size_ms)
-        just_over = table.read().where((end > was_over) & (end <= is_over))
+        just_over = table.read(Spans.joined([(was_over + 1, is_over)]))
         publish(just_over.unionByName(changed.where(end <= was_over)), batch.name)
         batch.remember(over=is_over)
 
-    lines = source.subscribe(spark, run.checkpoint, start).select(F.col("msg_value").alias("line"))
-    actions = BEHAVIOR_LINES.layout.events(lines)
-    counts = shop.item_view_counts(actions, LiveWindows.of(windows, run, retention))
-    run.execute(
-        spark,
-        reports=each_batch(counts, run, rank).outputMode("update"),
-        quarantine=ingest.quarantine(lines, BEHAVIOR_LINES, output),
-    )
+    lines = source.subscribe(spark, run, start).select(F.col("msg_value").alias("line"))
+    run.execute(spark, reports=each_batch(lines, run, rank))
     if run.until is Until.END and not table.is_empty():
         rankings = table.read()
         unfinished = end > rankings.agg(F.max(end)).scalar() - windows.size_ms
@@ -107,10 +105,18 @@ def count_visitors_live(
     windows: Windows = shop.HOURS,
     delay: Duration = DEFAULT_DELAY,
 ) -> None:
-    """Write each window's page views and exact ``visitors`` when it closes, then forget them."""
+    """Write each window's page views and exact ``visitors`` when it closes, then forget them.
+
+    The feed should arrive in time order. Times that no timestamp can hold go to ``quarantine``.
+    """
     actions = shop.archived_actions(source.stream(spark, USER_BEHAVIOR, run.max_files))
     counts = shop.visitors(actions, LiveWindows.of(windows, run, delay))
-    run.execute(spark, visitors=to_table(counts, f"{output}/visitors"))
+    strays = actions.where(is_out_of_range(F.col("ts_s").cast("double") * SECOND)).drop("ts_ms")
+    run.execute(
+        spark,
+        visitors=to_table(counts, f"{output}/visitors"),
+        quarantine=to_table(strays, f"{output}/quarantine"),
+    )
 
 
 def track_bitmap_visitors(
@@ -120,43 +126,77 @@ def track_bitmap_visitors(
     run: Run,
     *,
     windows: Windows = shop.BITMAP_WINDOWS,
-    retention: Duration | None = None,
 ) -> None:
     """Keep each window's bitmap visitor count up to date in the keyed table ``visitors``.
 
-    A line counts however late it is, unless ``retention`` lets the bits of old windows go.
+    A line counts however late it is. Malformed lines go to ``quarantine``.
     """
+    bitmaps, counts = WindowBitmaps(spark, f"{run.checkpoint}/bitmaps"), _visitors(spark, output)
+
+    def count(batch: MicroBatch) -> None:
+        actions = ingest.sort_out(batch, batch.rows, BEHAVIOR_LINES, output)
+        bits = windows.assign(shop.visitor_bits(actions)).select("window_end_ms", "bit")
+        _add_visitors(batch, counts, bitmaps.set(batch, bits.distinct()))
+
     lines = source.stream(spark, BEHAVIOR_LINES, run.max_files)
-    bits = shop.visitor_bits(BEHAVIOR_LINES.layout.events(lines))
-    counts = LiveWindows.of(windows, run, retention).distinct_so_far(bits, "bit")
-    visitors = counts.withColumnRenamed("distinct_cnt", "visitors")
-    run.execute(
-        spark,
-        visitors=upsert_changes(visitors, run, bitmap_visitors_table(spark, output)),
-        quarantine=ingest.quarantine(lines, BEHAVIOR_LINES, output),
-    )
+    run.execute(spark, visitors=each_batch(lines, run, count))
+
+
+def count_visitors_per_view(
+    spark: SparkSession,
+    source: LineFiles,
+    output: str,
+    run: Run,
+    *,
+    windows: Windows = shop.BITMAP_WINDOWS,
+) -> None:
+    """After each page view, append to ``running`` the bitmap visitors that its window has reached.
+
+    The feed must be delivered in ``seq`` order. A view continues its window's count however late it
+    is. Also writes the keyed table ``visitors`` and a ``quarantine``.
+    """
+    bitmaps, counts = WindowBitmaps(spark, f"{run.checkpoint}/bitmaps"), _visitors(spark, output)
+    window = ["window_end_ms"]
+
+    def count(batch: MicroBatch) -> None:
+        actions = ingest.sort_out(batch, source.number(batch.rows), BEHAVIOR_LINES, output)
+        views = windows.assign(shop.visitor_bits(actions))
+        new = bitmaps.set(batch, views.groupBy(*window, "bit").agg(F.min("seq").alias("seq")))
+        _add_visitors(batch, counts, new)
+        before = batch.matching(counts, views.select(window).distinct())
+        in_batch, busy = running_firsts(views, new, window), BusyKeys.of(views, window)
+        running = spread_join(in_batch, before, window, "left", busy=busy)
+        visitors = (F.zeroifnull("visitors") + F.col("distinct_cnt")).alias("visitors")
+        batch.write(running.select("seq", *window, visitors), f"{output}/running")
+
+    lines = source.stream(spark, BEHAVIOR_LINES, run.max_files)
+    run.execute(spark, visitors=each_batch(lines, run, count))
 
 
 def track_item_totals(
     spark: SparkSession, history: Files, source: LineFiles, output: str, run: Run
 ) -> None:
     """Keep every item's views in the keyed table ``totals``: the archive's, then live ones."""
-    table = item_totals_table(spark, output)
-    if not table.has("history"):
-        table.upsert(shop.item_totals(_archive(spark, history)), "history")
+    table = KeyedTable(spark, f"{output}/totals", ["item_id"])
+    progress = Folder(spark, run.checkpoint)
+    if not progress.has("history_loaded"):
+        table.write(shop.item_totals(_archive(spark, history)), run.job_id(spark), batch=0)
+        progress.add_text("history_loaded", "")
 
     def add(batch: MicroBatch) -> None:
-        if not table.has(batch.name):
-            added = batch.cache(shop.item_totals(batch.rows))
-            known = table.read(only=added.select("item_id"))
-            table.upsert(shop.merge_totals(added, known), batch.name)
+        added = shop.item_totals(ingest.sort_out(batch, batch.rows, BEHAVIOR_LINES, output))
+        merged = F.sum("views").alias("views"), F.max("last_view_s").alias("last_view_s")
+        accumulate(batch, table, added, merged)
 
     lines = source.stream(spark, BEHAVIOR_LINES, run.max_files)
-    run.execute(
-        spark,
-        totals=each_batch(BEHAVIOR_LINES.layout.events(lines), run, add),
-        quarantine=ingest.quarantine(lines, BEHAVIOR_LINES, output),
-    )
+    run.execute(spark, totals=each_batch(lines, run, add))
+
+
+def cut_sessions(
+    spark: SparkSession, source: Files, output: str, *, max_gap: Duration = shop.SESSION_GAP
+) -> None:
+    """Cut the archive into visits at pauses of over ``max_gap``, and write them as ``sessions``."""
+    shop.sessions(source.read(spark, USER_BEHAVIOR), max_gap).write.parquet(f"{output}/sessions")
 
 
 def summarize_traffic(
@@ -206,14 +246,13 @@ def recommend_items(
     _report_quality(model.hit_counts(personal, model.common_offers(offers)), output)
 
 
-def bitmap_visitors_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``track_bitmap_visitors`` maintains."""
-    return KeyedTable(spark, f"{output}/visitors", ["window_end_ms"])
+def _visitors(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/visitors", ["window_end_ms"], "window_end_ms")
 
 
-def item_totals_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``track_item_totals`` maintains."""
-    return KeyedTable(spark, f"{output}/totals", ["item_id"])
+def _add_visitors(batch: MicroBatch, counts: KeyedTable, new_bits: DataFrame) -> DataFrame:
+    added = new_bits.groupBy("window_end_ms").agg(F.count("*").alias("visitors"))
+    return accumulate(batch, counts, added, [F.sum("visitors").alias("visitors")])
 
 
 def _report_quality(quality: DataFrame, output: str) -> None:

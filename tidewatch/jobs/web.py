@@ -8,10 +8,11 @@ from tidewatch.jobs import ingest
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import ACCESS_LOG
 from tidewatch.sources.files import LineFiles, write_reports
+from tidewatch.sources.search import SearchIndex
+from tidewatch.sources.topics import Start, Topic
 from tidewatch.streaming.batches import MicroBatch, each_batch
-from tidewatch.streaming.ranking import ranking_table, update_rankings
+from tidewatch.streaming.ranking import LiveRanking
 from tidewatch.streaming.run import Run
-from tidewatch.streaming.windows import LiveWindows
 
 
 def report_top_urls(
@@ -40,21 +41,37 @@ def rank_urls_live(
     *,
     windows: Windows = web.SLIDING_MINUTES,
     top: int = web.TOP_ENTRIES,
-    retention: Duration | None = None,
 ) -> None:
     """As log files land, keep each window's busiest URLs in the keyed table ``rankings``.
 
-    A request counts however late it is, unless its window ended more than ``retention`` ago.
+    A request counts however late it is. Malformed lines go to ``quarantine``.
     """
-    lines, table = source.stream(spark, ACCESS_LOG, run.max_files), ranking_table(spark, output)
-    requests = ACCESS_LOG.layout.events(lines)
-    counts = LiveWindows.of(windows, run, retention).count(requests, ["url"])
+    ranking = LiveRanking(spark, output, run.checkpoint, "url", windows, top)
 
     def rank(batch: MicroBatch) -> None:
-        update_rankings(table, batch, "url", top)
+        ranking.update(batch, ingest.sort_out(batch, batch.rows, ACCESS_LOG, output))
 
-    run.execute(
-        spark,
-        rankings=each_batch(counts, run, rank).outputMode("update"),
-        quarantine=ingest.quarantine(lines, ACCESS_LOG, output),
-    )
+    lines = source.stream(spark, ACCESS_LOG, run.max_files)
+    run.execute(spark, rankings=each_batch(lines, run, rank))
+
+
+def index_requests(
+    spark: SparkSession,
+    source: Topic,
+    index: SearchIndex,
+    output: str,
+    run: Run,
+    *,
+    start: Start = Start.EARLIEST,
+) -> None:
+    """Make each request in a topic of log lines searchable; malformed lines go to ``quarantine``.
+
+    A document is named after its message's position, so sending it again replaces it.
+    """
+
+    def send(batch: MicroBatch) -> None:
+        requests = ingest.sort_out(batch, batch.rows, ACCESS_LOG, output)
+        index.send(web.documents(requests), batch.name)
+
+    lines = source.subscribe(spark, run, start).selectExpr("msg_id AS id", "msg_value AS line")
+    run.execute(spark, documents=each_batch(lines, run, send))

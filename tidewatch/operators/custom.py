@@ -104,12 +104,18 @@ def aggregate_windows(
     Every task accumulates its own rows first. Only accumulators are shuffled and merged, so a busy
     key costs no more than a quiet one.
     """
+    partial = accumulate(events, key, value, windows, aggregate)
+    return merge_accumulators(partial, key, aggregate).drop("accumulator")
+
+
+def merge_accumulators(partial: DataFrame, key: str, aggregate: Aggregate) -> DataFrame:
+    """The result and the merged ``accumulator`` per key and window of what ``accumulate`` gave."""
 
     def merge(_key: Any, _end_ms: int, parts: Rows) -> Rows:
-        yield aggregate.result(aggregate.merge_pickled(part for (part,) in parts))
+        merged = aggregate.merge_pickled(part for (part,) in parts)
+        yield *aggregate.result(merged), pickle.dumps(merged)
 
-    partial = accumulate(events, key, value, windows, aggregate)
-    return _map_groups(partial, key, [], merge, aggregate.schema)
+    return _map_groups(partial, key, [], merge, f"{aggregate.schema}, accumulator binary")
 
 
 def accumulate(
@@ -134,7 +140,7 @@ def accumulate(
         yield from drain()
 
     values = windows.assign(events).select(key, "window_end_ms", value)
-    return _map_rows(values, run, per_window_schema(values, key, "accumulator binary"))
+    return _map_rows(values, run, _per_window_schema(values, key, "accumulator binary"))
 
 
 def apply_to_windows(
@@ -151,16 +157,28 @@ def apply_to_windows(
     Spark's spillable sort, so memory holds only what the function keeps. One call still has to see
     every row of its window; use ``aggregate_windows`` if partial results can be merged.
     """
+    return apply_to_assigned(windows.assign(events), key, columns, windows, function, schema)
+
+
+def apply_to_assigned(
+    assigned: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    windows: Windows,
+    function: Callable[[Any, int, int, Rows], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """``apply_to_windows`` for events that already have their ``window_end_ms``."""
     size_ms, order = windows.size_ms, ["ts_ms", "seq"]
 
     def call(key_value: Any, end_ms: int, rows: Rows) -> Iterable[tuple]:
         return function(key_value, end_ms - size_ms, end_ms, rows)
 
-    rows = windows.assign(events).select(key, "window_end_ms", *order, *columns)
+    rows = assigned.select(key, "window_end_ms", *order, *columns)
     return _map_groups(rows, key, order, call, schema)
 
 
-def per_window_schema(rows: DataFrame, key: str, columns: str) -> StructType:
+def _per_window_schema(rows: DataFrame, key: str, columns: str) -> StructType:
     """The schema of ``key`` as in ``rows``, then ``window_end_ms``, then the DDL ``columns``."""
     return StructType([rows.schema[key], *DataType.fromDDL(f"window_end_ms bigint, {columns}")])
 
@@ -181,7 +199,7 @@ def _map_groups(
 
     window = [key, "window_end_ms"]
     ordered = rows.repartition(*window).sortWithinPartitions(*window, *order)
-    return _map_rows(ordered, run, per_window_schema(rows, key, schema))
+    return _map_rows(ordered, run, _per_window_schema(rows, key, schema))
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: StructType) -> DataFrame:

@@ -18,8 +18,12 @@ def running_distinct(rows: DataFrame, keys: Sequence[str], column: str) -> DataF
     The first arrival of every value is found by aggregation and put on the timeline just ahead of
     its own row, so a value that repeats endlessly is never joined or sorted in one place.
     """
+    return running_firsts(rows, rows.groupBy(*keys, column).agg(F.min("seq").alias("seq")), keys)
+
+
+def running_firsts(rows: DataFrame, firsts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each ``seq``, as ``distinct_cnt`` how many of its key's ``firsts`` it has reached."""
     arrivals = rows.select(*keys, "seq", F.lit(True).alias("_is_row"))
-    firsts = rows.groupBy(*keys, column).agg(F.min("seq").alias("seq"))
     both = arrivals.unionByName(firsts.select(*keys, "seq", F.lit(False).alias("_is_row")))
     return (
         Timeline.of(both, keys, ["seq", "_is_row"], like=arrivals)

@@ -28,6 +28,21 @@ def pass_gate(events: DataFrame, opened: DataFrame, key: str) -> DataFrame:
     return rows.where(passes).select(*events.columns, "open_until_ms")
 
 
+def newly_passed(
+    events: DataFrame, is_new: Column, known: DataFrame, opened: DataFrame, key: str
+) -> DataFrame:
+    """The events that pass once ``opened`` joins the ``known`` openings, and have not passed yet.
+
+    An event that is not new has passed if a known opening covers it.
+    """
+    both = opened.unionByName(known.withColumn("known_ms", F.col("close_ms")), True)
+    reaches = {"_until": F.col("close_ms"), "_known_until": F.col("known_ms")}
+    rows = _timeline(events, both, key).running_max(**reaches).rows
+    has_passed = ~is_new & (F.col("ts_ms") < F.col("_known_until")).eqNullSafe(True)
+    passes = F.col("_is_event") & (F.col("ts_ms") < F.col("_until"))
+    return rows.where(passes & ~has_passed).select(*events.columns)
+
+
 def open_periods(events: DataFrame, opened: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Merge openings that overlap or touch, and aggregate the events of each merged period.
 
@@ -53,6 +68,7 @@ def _timeline(events: DataFrame, opened: DataFrame, key: str) -> Timeline:
         placed = control.withColumns({"_is_event": F.lit(False), "seq": F.lit(0)})
         return events.unionByName(placed, allowMissingColumns=True)
 
-    longest = opened.groupBy(key, "ts_ms").agg(F.max("close_ms").alias("close_ms"))
+    closing = (F.max(name).alias(name) for name in opened.drop(key, "ts_ms").columns)
+    longest = opened.groupBy(key, "ts_ms").agg(*closing)
     order = ["ts_ms", "_is_event", "seq"]
     return Timeline.of(with_events(longest), [key], order, like=with_events(opened))

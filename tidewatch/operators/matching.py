@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.time import Duration, floor_to, millis
 from tidewatch.operators.skew import spread_join
 from tidewatch.operators.timeline import Reach, Timeline
+from tidewatch.sources.storage import store
 
 # What happens within one millisecond, in order.
 _LEFT_EXPIRES, _RIGHT_EXPIRES, _LEFT_ARRIVES, _RIGHT_ARRIVES = range(4)
@@ -64,16 +65,53 @@ def pair_off(left: DataFrame, right: DataFrame, key: str, tolerance: Duration) -
     Events of a key are taken by ``ts_ms``, left before right, then by ``seq``. Each pairs with the
     longest-waiting event of the other side that is at most ``tolerance`` older, or else waits.
 
-    That reads like a queue, but needs none. Number each side's events in order: left ``i`` can
-    only pair with right ``i + offset``, where the offset is the number of rights that expired
-    unpaired minus the number of lefts that did. Running counts confine the offset to a range at
-    every event, and it moves only when it has to. So it is a running clamp, which a timeline
-    computes in parallel even for a placeholder key that never pauses.
+    Most keys have at most one event per side, and one aggregation settles them. Only the events of
+    the others are queued.
     """
-    is_left = F.col("left").isNotNull()
     events = left.select(key, "ts_ms", "seq", F.struct("*").alias("left")).unionByName(
         right.select(key, "ts_ms", "seq", F.struct("*").alias("right")), allowMissingColumns=True
     )
+    is_crowded = (F.count("left") > 1) | (F.count("right") > 1)
+    per_key = store(events.groupBy(key).agg(*_both_sides(), is_crowded.alias("_crowded")))
+    is_pair = F.abs(F.try_subtract("left.ts_ms", "right.ts_ms")) <= millis(tolerance)
+    entries = F.stack(
+        F.lit(2),
+        *("left", F.when(is_pair, F.col("right"))),
+        *(F.lit(None), F.when(~is_pair.eqNullSafe(True), F.col("right"))),
+    )
+    settled = per_key.where(~F.col("_crowded")).select(key, entries.alias("left", "right"))
+    crowded = store(events.join(per_key.where("_crowded").select(key), key, "left_semi"))
+    queued = _pair_off_in_order(crowded, key, tolerance)
+    return settled.where(F.isnotnull("left") | F.isnotnull("right")).union(queued)
+
+
+def latest_before(left: DataFrame, right: DataFrame, key: str, tolerance: Duration) -> DataFrame:
+    """Each left event with the latest right one at most ``tolerance`` before it, or with null.
+
+    Of right events at one time, the highest ``seq`` is the latest. Left events must differ in key
+    or time. Both sides share one timeline, so no pairs are formed.
+    """
+    lefts = left.select(key, "ts_ms", F.lit(0).alias("seq"), F.struct("*").alias("left"))
+    rights = right.select(key, "ts_ms", "seq", F.struct("*").alias("right"))
+    events = lefts.unionByName(rights, allowMissingColumns=True)
+    events = store(events.withColumn("_is_left", F.isnotnull("left")))
+    offered = F.when(~F.col("_is_left"), F.struct("ts_ms", "seq", "right"))
+    timeline = Timeline.of(events, [key], ["ts_ms", "_is_left", "seq"]).running_max(_latest=offered)
+    is_recent = F.try_subtract("ts_ms", "_latest.ts_ms") <= millis(tolerance)
+    partner = F.when(is_recent, F.col("_latest.right")).alias("right")
+    return timeline.rows.where("_is_left").select(key, "left", partner)
+
+
+def _pair_off_in_order(events: DataFrame, key: str, tolerance: Duration) -> DataFrame:
+    """First in, first out, without a queue.
+
+    Number each side's events in order: left ``i`` can only pair with right ``i + offset``, where
+    the offset is the number of rights that expired unpaired minus the number of lefts that did.
+    Running counts confine the offset to a range at every event, and it moves only when it has to.
+    So it is a running clamp, which a timeline computes in parallel even for a placeholder key that
+    never pauses.
+    """
+    is_left = F.col("left").isNotNull()
     moments = _arrivals_and_expiries(events, key, is_left, millis(tolerance))
 
     def tally(kind: int) -> Column:
@@ -100,8 +138,11 @@ def pair_off(left: DataFrame, right: DataFrame, key: str, tolerance: Duration) -
         .when(lefts_waiting > 0, rights - offset + 1)
         .otherwise(-(rights + 1))
     )
-    sides = (F.any_value(side, True).alias(side) for side in ("left", "right"))
-    return counted.groupBy(key, pair.alias("_pair")).agg(*sides).drop("_pair")
+    return counted.groupBy(key, pair.alias("_pair")).agg(*_both_sides()).drop("_pair")
+
+
+def _both_sides() -> list[Column]:
+    return [F.any_value(side, True).alias(side) for side in ("left", "right")]
 
 
 def _arrivals_and_expiries(events: DataFrame, key: str, is_left: Column, reach: int) -> DataFrame:

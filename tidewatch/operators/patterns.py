@@ -1,6 +1,7 @@
 """Patterns of directly consecutive events."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,45 @@ from tidewatch.operators.routing import require
 from tidewatch.operators.timeline import Timeline
 
 
+@dataclass(frozen=True)
+class Pattern:
+    """Adjacent events that meet ``steps``, as columns or SQL, in less than ``within``."""
+
+    name: str
+    steps: Sequence[Column | str]
+    within: Duration
+
+    def __post_init__(self) -> None:
+        if not self.steps:
+            raise ValueError("a pattern needs at least one step")
+
+    def __str__(self) -> str:
+        return self.name
+
+
+def match_patterns(events: DataFrame, key: str, patterns: Sequence[Pattern]) -> DataFrame:
+    """Find several patterns in one pass, each as ``match_pattern`` would.
+
+    The result has the ``pattern``'s name, the key, and the matched ``events`` in order.
+    """
+    conditions = [[_condition(step) for step in pattern.steps] for pattern in patterns]
+    meets = F.array(*(F.array(*steps) for steps in conditions)).alias("meets")
+    event = F.struct(F.struct(*events.drop(key).columns).alias("event"), meets)
+    current, *earlier = (f"_back_{back}" for back in range(max(map(len, conditions))))
+    timeline = Timeline.of(require(events, key, "ts_ms"), [key]).lag(event, *earlier)
+
+    def match(number: int, pattern: Pattern) -> Column:
+        steps = [F.col(f"_back_{back}") for back in reversed(range(len(pattern.steps)))]
+        is_match = steps[-1]["event"]["ts_ms"] - steps[0]["event"]["ts_ms"] < millis(pattern.within)
+        for place, step in enumerate(steps):
+            is_match &= step["meets"][number][place]
+        matched = F.array(*(step["event"] for step in steps)).alias("events")
+        return F.when(is_match, F.struct(F.lit(pattern.name).alias("pattern"), key, matched))
+
+    matches = F.array_compact(F.array(*(match(*numbered) for numbered in enumerate(patterns))))
+    return timeline.rows.withColumn(current, event).select(F.inline(matches))
+
+
 def match_pattern(
     events: DataFrame, keys: Sequence[str], steps: Mapping[str, Column], within: Duration
 ) -> DataFrame:
@@ -35,3 +75,7 @@ def match_pattern(
         is_match &= F.col(name)["_meets"][name]
     matched = (F.col(name).dropFields("_meets").alias(name) for name in steps)
     return candidates.where(is_match).select(*keys, *matched)
+
+
+def _condition(step: Column | str) -> Column:
+    return F.expr(step) if isinstance(step, str) else step

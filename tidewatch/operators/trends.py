@@ -6,8 +6,9 @@ The key, ``ts_ms`` and the measured value must not be null.
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import Duration, millis
@@ -20,14 +21,11 @@ def held_rises(series: DataFrame, key: str, value: str, hold: Duration) -> DataF
 
     A rise starts the wait unless one is running, and a fall cancels it. A wait that ends at the
     time of a row ends before that row, and silence counts as not falling. So a long climb alerts
-    once per ``hold``. A row whose optional ``known_rise`` is set is judged by that flag instead of
-    by its predecessor, which lets a caller resume in the middle of a series.
+    once per ``hold``.
     """
     hold_ms = millis(hold)
     time, next_fall = F.col("ts_ms"), F.col("_next_fall")
-    known = F.col("known_rise") if "known_rise" in series.columns else F.lit(None).cast("boolean")
-    rises = F.coalesce(known, F.col(value) > F.col("_previous"))
-    falls = known.isNull() & (F.col(value) < F.col("_previous"))
+    rises, falls = F.col(value) > F.col("_previous"), F.col(value) < F.col("_previous")
     uncancelled = (
         Timeline.of(series, [key])
         .lag(F.col(value), "_previous")
@@ -46,6 +44,50 @@ def held_rises(series: DataFrame, key: str, value: str, hold: Duration) -> DataF
     return starters.select(key, "seq", "ts_ms", value, (time + hold_ms).alias("alert_ms"))
 
 
+def block_outlines(series: DataFrame, key: str, value: str, blocks: Windows) -> DataFrame:
+    """Per key and block (``ts_ms``): the ``first`` and ``last`` row, the ``low`` and ``high``."""
+    row = F.struct("ts_ms", "seq", F.col(value).alias("value"))
+    outline = F.min("row"), F.max("row"), F.min(value), F.max(value)
+    outlines = blocks.panes(series.withColumn("row", row), [key], *outline)
+    return outlines.toDF(key, "ts_ms", "first", "last", "low", "high")
+
+
+def merged_outline() -> list[Column]:
+    """The aggregates that make one outline of several."""
+    folds = {"first": F.min, "last": F.max, "low": F.min, "high": F.max}
+    return [fold(name).alias(name) for name, fold in folds.items()]
+
+
+def blocks_in_reach(outlines: DataFrame, changed: DataFrame, key: str, hold: Duration) -> DataFrame:
+    """The key and ``ts_ms`` of the blocks that decide how ``changed`` blocks alter ``held_rises``.
+
+    No wait outlasts a fall, a level stretch of ``hold`` or a pause that long. The reach therefore
+    ends, in both directions, at the nearest unchanged block that shows one of these.
+    """
+    forwards, block = Window.partitionBy(key).orderBy("ts_ms"), F.col("ts_ms")
+    first, last, low, high = map(F.col, ("first", "last", "low", "high"))
+    is_changed, hold_ms = F.col("changed").isNotNull(), millis(hold)
+    falls = (first["value"] > low) | (high > last["value"])
+    is_level = (low == high) & (last["ts_ms"] - first["ts_ms"] >= hold_ms)
+    before = F.lag(F.when(~is_changed, last["ts_ms"])).over(forwards)
+    pauses = F.try_subtract(first["ts_ms"], before) >= hold_ms
+
+    def is_reached(window: WindowSpec) -> Column:
+        passed = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(is_changed, True).when(F.col("resets"), False), True).over(passed)
+
+    backwards = Window.partitionBy(key).orderBy(block.desc())
+    return (
+        outlines.join(changed.select(key, block, F.expr("1 AS changed")), [key, "ts_ms"], "full")
+        .withColumn("resets", falls | is_level | pauses)
+        .withColumn("reached", is_changed | is_reached(forwards) | is_reached(backwards))
+        # After a pause, the value before it still matters.
+        .withColumn("needed", F.col("reached") | F.lead("reached").over(forwards))
+        .where("needed")
+        .select(key, block)
+    )
+
+
 def spells(series: DataFrame, key: str, condition: Column, value: str) -> DataFrame:
     """One row per unbroken series of a key's rows that meet ``condition``.
 
@@ -89,13 +131,20 @@ def fit_lines(series: DataFrame, key: str, value: str, windows: Windows) -> Data
 
 
 def _spaced_out(gap_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep each group's first row, then each row that is ``gap_ms`` past the last one kept."""
-    free_at = 0
+    """Keep each group's first row, then each row that is ``gap_ms`` past the last one kept.
+
+    On a clock that puts a whole gap before every group, the kept rows are one chain of jumps. Its
+    known part doubles with every pass.
+    """
+    gap_ms, last_kept = max(gap_ms, 1), 0
     for batch in batches:
-        kept = []
-        places = zip(batch["_number"].to_numpy().tolist(), batch["ts_ms"].to_numpy().tolist())
-        for index, (number, time) in enumerate(places):
-            if number == 1 or time >= free_at:
-                kept.append(index)
-                free_at = time + gap_ms
-        yield batch.take(pa.array(kept, pa.int64()))
+        times, is_first = batch["ts_ms"].to_numpy(), batch["_number"].to_numpy() == 1
+        steps = np.where(is_first, gap_ms, np.diff(times, prepend=last_kept).clip(max=gap_ms))
+        clock = np.cumsum(steps)
+        jump = np.append(np.searchsorted(clock, clock + gap_ms), len(clock))
+        chain = np.searchsorted(clock, [gap_ms])
+        while chain[-1] < len(clock):
+            chain, jump = np.append(chain, jump[chain]), jump[jump]
+        kept = chain[chain < len(clock)]
+        last_kept = times[kept[-1]] if len(kept) else last_kept
+        yield batch.take(kept)

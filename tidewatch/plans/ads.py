@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.analytics import ads
 from tidewatch.jobs import ads as jobs
 from tidewatch.plans import sql
-from tidewatch.sources.feeds import AD_CLICKS
+from tidewatch.sources.feeds import AD_CLICKS, MARKETING_EVENTS
+from tidewatch.sources.files import Files
+from tidewatch.sources.storage import scratch_path
 from tidewatch.streaming.replay import Replay
 
 _NUMBERED_CLICKS = """(
@@ -22,7 +24,7 @@ def _by_province(clicks: str) -> str:
 
 def province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clicks per province over the last minute, every five seconds."""
-    return ads.province_counts(AD_CLICKS.table(spark, data_dir))
+    return ads.province_counts(AD_CLICKS.table(spark, data_dir)).drop("window_end_ms")
 
 
 PROVINCE_CLICKS_SQL = _by_province("ad_clicks")
@@ -48,15 +50,14 @@ BLACKLIST_WARNINGS_SQL = f"""
 
 def capped_province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks within the cap per province over the last minute, every five seconds."""
-    return ads.province_counts(click_cap(spark, data_dir))
+    return ads.province_counts(click_cap(spark, data_dir)).drop("window_end_ms")
 
 
 def stream_capped_province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts as the live job writes them while the clicks arrive."""
     replay = Replay(spark)
-    source = replay.files(AD_CLICKS.table(spark, data_dir), events=lambda clicks: clicks)
-    replay.run(jobs.cap_clicks, source, replay.output, delay=replay.delay_ms)
-    return replay.read("counts")
+    replay.run(jobs.cap_clicks, replay.files(AD_CLICKS.table(spark, data_dir)), replay.output)
+    return replay.read("counts").drop("window_end_ms")
 
 
 CAPPED_PROVINCE_CLICKS_SQL = _by_province(f"({CLICK_CAP_SQL})")
@@ -73,3 +74,22 @@ CLICK_CAP_IMPACT_SQL = f"""
            count(*) FILTER (click_no > 11) AS dropped_clicks,
            count(*) FILTER (click_no = 12) AS blacklisted_users
     FROM {_NUMBERED_CLICKS} GROUP BY ALL"""
+
+
+def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the buyer's last ad click of the past 24 hours that the cap allowed."""
+    output = scratch_path(spark)
+    sources = (Files(feed.path(data_dir)) for feed in (MARKETING_EVENTS, AD_CLICKS))
+    jobs.attribute_purchases(spark, *sources, output)
+    return spark.read.parquet(f"{output}/purchases")
+
+
+AD_PURCHASE_ATTRIBUTION_SQL = f"""
+    SELECT p.user_id, p.ts_ms AS purchase_ms, c.seq AS click_seq, c.ad_id, c.province,
+           p.ts_ms - c.ts_ms AS lag_ms
+    FROM (SELECT DISTINCT user_id, ts_ms FROM marketing_events
+          WHERE behavior = 'PURCHASE' AND user_id IS NOT NULL AND ts_ms IS NOT NULL) p
+    LEFT JOIN ({CLICK_CAP_SQL}) c
+      ON c.user_id = p.user_id AND p.ts_ms - c.ts_ms BETWEEN 0 AND 86400000
+    QUALIFY row_number() OVER (
+        PARTITION BY p.user_id, p.ts_ms ORDER BY c.ts_ms DESC, c.seq DESC) = 1"""

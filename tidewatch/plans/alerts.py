@@ -80,12 +80,9 @@ RISING_ALERTS_SQL = f"""
 
 
 def stream_rising_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the live job sends.
-
-    A sensor with a failed clock reports times in 1970, so the backfill goes by event time.
-    """
+    """The alerts that the live job keeps while the readings arrive."""
     replay = Replay(spark)
-    source = replay.files(SENSOR_READINGS.table(spark, data_dir), "ts_ms")
+    source = replay.files(SENSOR_READINGS.table(spark, data_dir))
     replay.run(jobs.alert_on_rises, source, replay.output)
     return replay.read("alerts")
 
@@ -108,9 +105,10 @@ SWITCH_GATE_SQL = f"""
 
 
 def stream_switch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the live job forwards. Each feed is cut by its own event times."""
+    """The readings that the live job forwards. The switches come in any order."""
     replay = Replay(spark)
-    sources = [replay.files(table, "ts_ms") for table in _readings_and_switches(spark, data_dir)]
+    readings, switches = _readings_and_switches(spark, data_dir)
+    sources = replay.files(readings), replay.shuffled_files(switches)
     replay.run(jobs.gate_readings, *sources, replay.output)
     return replay.read("forwarded")
 

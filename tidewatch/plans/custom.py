@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,10 +14,9 @@ from tidewatch.operators.windows import Windows
 from tidewatch.plans import sql
 from tidewatch.sources.feeds import SENSOR_READINGS, TEXT_LINES
 from tidewatch.sources.files import Files
-from tidewatch.streaming.custom import aggregate_live
+from tidewatch.streaming.custom import aggregate_live, apply_live
 from tidewatch.streaming.replay import Replay
-from tidewatch.streaming.run import Run, to_table
-from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows
+from tidewatch.streaming.run import Run
 
 
 def udf_map_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +122,14 @@ def udaf_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_udaf_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same aggregate inside a caller's own live job, on Spark's keyed state and timers."""
+    """The same aggregate inside a caller's own live job, which merges late readings in."""
 
     def job(session: SparkSession, source: Files, output: str, run: Run) -> None:
         readings = sensors.usable(source.stream(session, SENSOR_READINGS, run.max_files))
-        windows = LiveWindows.of(sensors.WINDOWS, run, DEFAULT_DELAY)
-        results = aggregate_live(readings, "sensor_id", "temperature", windows, COUNT_MEAN_SPREAD)
-        run.execute(session, windows=to_table(results, f"{output}/windows"))
+        what = "sensor_id", "temperature", sensors.WINDOWS, COUNT_MEAN_SPREAD
+        run.execute(session, windows=aggregate_live(readings, *what, f"{output}/windows", run))
 
-    replay = Replay(spark)
-    replay.run(job, replay.files(SENSOR_READINGS.table(spark, data_dir), "ts_ms"), replay.output)
-    return replay.read("windows")
+    return _replayed(spark, data_dir, job).drop("accumulator")
 
 
 UDAF_WINDOW_SQL = f"""
@@ -142,27 +138,38 @@ UDAF_WINDOW_SQL = f"""
     FROM {sql.windowed(sql.USABLE_READINGS, 15)} GROUP BY ALL"""
 
 
+def _median_and_jump(_sensor: str, start_ms: int, _end_ms: int, rows: custom.Rows) -> custom.Rows:
+    temperatures = np.fromiter((temperature for _, _, temperature in rows), float)
+    count = len(temperatures)
+    jump = np.abs(temperatures[1:] - temperatures[:-1]).max() if count > 1 else None
+    temperatures.sort()
+    yield start_ms, (temperatures[(count - 1) // 2] + temperatures[count // 2]) / 2, jump
+
+
+_DESCRIBING = (
+    "sensor_id",
+    ["temperature"],
+    Windows("5 seconds"),
+    _median_and_jump,
+    "window_start_ms bigint, median_temperature double, max_jump double",
+)
+_DESCRIPTION = ["sensor_id", "window_start_ms", "window_end_ms", "median_temperature", "max_jump"]
+
+
 def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's function over whole windows: the median and the largest jump per five seconds."""
+    readings = sensors.usable(SENSOR_READINGS.table(spark, data_dir))
+    return custom.apply_to_windows(readings, *_DESCRIBING).select(_DESCRIPTION)
 
-    def describe(_sensor: str, start_ms: int, _end_ms: int, rows: custom.Rows) -> custom.Rows:
-        temperatures = np.fromiter((temperature for _, _, temperature in rows), float)
-        count = len(temperatures)
-        jump = np.abs(temperatures[1:] - temperatures[:-1]).max() if count > 1 else None
-        temperatures.sort()
-        yield start_ms, (temperatures[(count - 1) // 2] + temperatures[count // 2]) / 2, jump
 
-    described = custom.apply_to_windows(
-        sensors.usable(SENSOR_READINGS.table(spark, data_dir)),
-        "sensor_id",
-        ["temperature"],
-        Windows("5 seconds"),
-        describe,
-        "window_start_ms bigint, median_temperature double, max_jump double",
-    )
-    return described.select(
-        "sensor_id", "window_start_ms", "window_end_ms", "median_temperature", "max_jump"
-    )
+def stream_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same function inside a caller's own live job, called again when a late reading comes."""
+
+    def job(session: SparkSession, source: Files, output: str, run: Run) -> None:
+        readings = sensors.usable(source.stream(session, SENSOR_READINGS, run.max_files))
+        run.execute(session, windows=apply_live(readings, *_DESCRIBING, f"{output}/windows", run))
+
+    return _replayed(spark, data_dir, job).select(_DESCRIPTION)
 
 
 WINDOW_APPLY_SQL = f"""
@@ -172,3 +179,9 @@ WINDOW_APPLY_SQL = f"""
                     OVER (PARTITION BY sensor_id, window_end_ms ORDER BY ts_ms, seq) AS previous
           FROM {sql.windowed(sql.USABLE_READINGS, 5)})
     GROUP BY sensor_id, window_end_ms"""
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., None]) -> DataFrame:
+    replay = Replay(spark)
+    replay.run(job, replay.files(SENSOR_READINGS.table(spark, data_dir)), replay.output)
+    return replay.read("windows")

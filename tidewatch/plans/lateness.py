@@ -123,7 +123,8 @@ def window_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same times as the live job writes them."""
     replay = Replay(spark)
-    replay.run(keep_last_arrivals, replay.files(KEYED_LINES.table(spark, data_dir)), replay.output)
+    source = replay.text_files(KEYED_LINES.table(spark, data_dir))
+    replay.run(keep_last_arrivals, source, replay.output)
     return replay.read("last")
 
 
@@ -140,7 +141,8 @@ def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same firings as the live job appends them."""
     replay = Replay(spark)
-    replay.run(correct_late_counts, replay.files(KEYED_LINES.table(spark, data_dir)), replay.output)
+    source = replay.text_files(KEYED_LINES.table(spark, data_dir))
+    replay.run(correct_late_counts, source, replay.output)
     return replay.read("firings")
 
 

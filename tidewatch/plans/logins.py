@@ -38,9 +38,9 @@ LOGIN_FAILURES_SQL = f"""{_ATTEMPTS}
 def stream_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the live job raises while the logins arrive."""
     replay = Replay(spark)
-    source = replay.files(LOGIN_EVENTS.table(spark, data_dir), events=logins.attempts)
-    replay.run(jobs.alert_on_login_failures, source, replay.output, delay=replay.delay_ms)
-    return replay.read("alerts")
+    source = replay.files(LOGIN_EVENTS.table(spark, data_dir))
+    replay.run(jobs.alert_on_login_failures, source, replay.output)
+    return replay.read("alerts").drop("ts_ms")
 
 
 STREAM_LOGIN_FAILURES_SQL = f"""
@@ -63,6 +63,25 @@ LOGIN_TAKEOVER_PATTERN_SQL = f"""{_ATTEMPTS}
       AND span_s < 10"""
 
 
+def stream_login_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The takeovers and the bursts of five failures that the live job finds as logins arrive."""
+    replay = Replay(spark)
+    source = replay.files(LOGIN_EVENTS.table(spark, data_dir))
+    replay.run(jobs.match_login_patterns, source, replay.output, patterns=logins.PATTERNS)
+    return replay.read("matches")
+
+
+STREAM_LOGIN_PATTERNS_SQL = f"""{_ATTEMPTS},
+    patterns(pattern, types) AS (
+        VALUES ('takeover', ['fail', 'fail', 'success']), ('burst', repeat(['fail'], 5)))
+    SELECT pattern, z.user_id, z.seq AS last_seq, z.ip AS last_ip, z.ts_s * 1000 AS last_ms,
+           list(a.seq ORDER BY a.n) AS seqs
+    FROM (SELECT *, unnest(range(len(types))) AS back FROM patterns, attempts) z
+    JOIN attempts a ON a.user_id = z.user_id AND a.n = z.n - back
+    WHERE a.event_type = types[len(types) - back] AND z.ts_s - a.ts_s < 10
+    GROUP BY ALL HAVING count(*) = max(len(types))"""
+
+
 def account_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and day, its login alerts and its click-cap warnings."""
     return logins.daily_risk(_failures(spark, data_dir), AD_CLICKS.table(spark, data_dir))

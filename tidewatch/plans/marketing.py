@@ -1,4 +1,4 @@
-"""Queries on the marketing feed. It has no arrival order, so its backfills go by event time."""
+"""Queries on the marketing feed. It has no arrival order, so its backfills come in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,15 @@ from tidewatch.streaming.replay import Replay
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events other than uninstalls per channel and behaviour, over ten seconds, every five."""
-    return marketing.channel_counts(MARKETING_EVENTS.table(spark, data_dir))
+    return marketing.channel_counts(MARKETING_EVENTS.table(spark, data_dir)).drop("window_end_ms")
 
 
 def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts as the live job writes them."""
     replay = Replay(spark)
-    source = replay.files(MARKETING_EVENTS.table(spark, data_dir), "ts_ms")
+    source = replay.shuffled_files(MARKETING_EVENTS.table(spark, data_dir))
     replay.run(jobs.count_channels, source, replay.output)
-    return replay.read("counts")
+    return replay.read("counts").drop("window_end_ms")
 
 
 CHANNEL_COUNTS_SQL = f"""
@@ -31,15 +31,15 @@ CHANNEL_COUNTS_SQL = f"""
 
 def marketing_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events but uninstalls over the trailing hour, for every second."""
-    return marketing.totals(MARKETING_EVENTS.table(spark, data_dir))
+    return marketing.totals(MARKETING_EVENTS.table(spark, data_dir)).drop("window_end_ms")
 
 
 def stream_marketing_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same totals as the live job writes them."""
     replay = Replay(spark)
-    source = replay.files(MARKETING_EVENTS.table(spark, data_dir), "ts_ms")
+    source = replay.shuffled_files(MARKETING_EVENTS.table(spark, data_dir))
     replay.run(jobs.total_marketing_activity, source, replay.output)
-    return replay.read("totals")
+    return replay.read("totals").drop("window_end_ms")
 
 
 MARKETING_TOTAL_SQL = f"""

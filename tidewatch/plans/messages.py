@@ -66,6 +66,13 @@ def window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.volume(TEXT_LINES.table(spark, data_dir))
 
 
+def stream_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same volumes as the live job keeps them while the messages arrive."""
+    replay = Replay(spark)
+    replay.run(jobs.sum_volumes, replay.files(TEXT_LINES.table(spark, data_dir)), replay.output)
+    return replay.read("volumes")
+
+
 WINDOW_SUM_SQL = f"""
     SELECT conn_id, window_end_ms, CAST(sum(length(line)) AS BIGINT) AS total_chars,
            min(seq) AS first_seq, arg_min(line, seq) AS first_line

@@ -52,11 +52,8 @@ def tx_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tx_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ledger from the three outputs that the live job writes while both feeds arrive."""
     replay = Replay(spark)
-    sources = [
-        replay.files(feed.table(spark, data_dir), events=payments.transactions)
-        for feed in (PAYMENTS, RECEIPTS)
-    ]
-    replay.run(jobs.reconcile, *sources, replay.output, delay=replay.delay_ms)
+    sources = [replay.files(feed.table(spark, data_dir)) for feed in (PAYMENTS, RECEIPTS)]
+    replay.run(jobs.reconcile, *sources, replay.output)
     return replay.read(*payments.OUTCOMES)
 
 
@@ -84,6 +81,24 @@ TX_RECONCILIATION_SQL = """
     FROM p LEFT JOIN pairs ON pay = p.seq FULL JOIN r ON receipt = r.seq"""
 
 
+def stream_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each order was paid within five minutes, as the live job finally has it."""
+    replay = Replay(spark)
+    replay.run(jobs.follow_orders, replay.files(PAYMENTS.table(spark, data_dir)), replay.output)
+    return replay.read("orders")
+
+
+STREAM_ORDER_TIMEOUTS_SQL = """
+    SELECT o.order_id, created_ms, min(p.ts_ms) AS paid_ms,
+           CASE WHEN paid_ms IS NULL THEN 'unpaid'
+                WHEN paid_ms - created_ms <= 300000 THEN 'paid' ELSE 'paid_late' END AS outcome
+    FROM (SELECT order_id, min(ts_ms) AS created_ms FROM payments
+          WHERE order_id <> '' AND event_type = 'create' AND ts_ms IS NOT NULL GROUP BY 1) o
+    LEFT JOIN payments p
+      ON p.order_id = o.order_id AND p.event_type = 'pay' AND p.ts_ms >= created_ms
+    GROUP BY o.order_id, created_ms"""
+
+
 def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly totals of the stored ledger."""
     output = scratch_path(spark)

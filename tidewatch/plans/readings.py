@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.analytics import sensors
 from tidewatch.analytics.sensors import Clock, Statistic
-from tidewatch.functions.time import Duration
 from tidewatch.jobs import sensors as jobs
 from tidewatch.operators.windows import Windows
 from tidewatch.plans import sql
@@ -99,7 +98,7 @@ def window_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same minima as the live job keeps them while the readings arrive."""
-    return _tracked_live(spark, data_dir, _MINIMA)
+    return _tracked_live(spark, data_dir, _MINIMA).drop("readings")
 
 
 WINDOW_MIN_SQL = f"""
@@ -109,7 +108,7 @@ WINDOW_MIN_SQL = f"""
 
 def stream_wall_clock_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's statistics per 15 seconds of the job's own clock; every run differs."""
-    return _tracked_live(spark, data_dir, _BY_WALL_CLOCK, retention="1 minute")
+    return _tracked_live(spark, data_dir, _BY_WALL_CLOCK)
 
 
 def sensor_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +131,8 @@ def _summarized_live(spark: SparkSession, data_dir: str, summary: _Summary) -> D
     return replay.read("windows")
 
 
-def _tracked_live(
-    spark: SparkSession, data_dir: str, summary: _Summary, retention: Duration | None = None
-) -> DataFrame:
-    replay, parameters = Replay(spark), {**summary._asdict(), "retention": retention}
+def _tracked_live(spark: SparkSession, data_dir: str, summary: _Summary) -> DataFrame:
+    replay = Replay(spark)
     source = replay.files(SENSOR_READINGS.table(spark, data_dir))
-    replay.run(jobs.track_temperatures, source, replay.output, **parameters)
-    return jobs.temperature_table(spark, replay.output).read()
+    replay.run(jobs.track_temperatures, source, replay.output, **summary._asdict())
+    return replay.read("windows")

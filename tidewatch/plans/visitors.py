@@ -52,7 +52,7 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     source = replay.files(BEHAVIOR_LINES.table(spark, data_dir))
     replay.run(jobs.track_bitmap_visitors, source, replay.output)
-    return jobs.bitmap_visitors_table(spark, replay.output).read()
+    return replay.read("visitors")
 
 
 _VISITOR_BITS = f"""(
@@ -69,12 +69,42 @@ def running_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.running_visitors(BEHAVIOR_LINES.events(spark, data_dir))
 
 
+def stream_running_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts as the live job appends them, one after each page view."""
+    replay = Replay(spark)
+    source = replay.files(BEHAVIOR_LINES.table(spark, data_dir))
+    replay.run(jobs.count_visitors_per_view, source, replay.output)
+    return replay.read("running")
+
+
 RUNNING_UNIQUE_VISITORS_SQL = f"""
     SELECT seq, window_end_ms,
            count(DISTINCT user_bit) OVER (PARTITION BY window_end_ms ORDER BY seq) AS visitors
     FROM {_VISITOR_BITS}"""
 
 
+def shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened in each visit. Over 30 minutes of silence end one."""
+    output = scratch_path(spark)
+    jobs.cut_sessions(spark, Files(USER_BEHAVIOR.path(data_dir)), output)
+    return spark.read.parquet(f"{output}/sessions")
+
+
+SHOPPER_SESSIONS_SQL = """
+    WITH gaps AS (
+        SELECT *, if(behavior = 'pv', item_id, NULL) AS viewed,
+               ts_s - lag(ts_s) OVER (PARTITION BY user_id ORDER BY ts_s) AS gap
+        FROM user_behavior WHERE user_id IS NOT NULL AND ts_s IS NOT NULL),
+    visits AS (
+        SELECT *, sum(if(gap > 1800, 1, 0)) OVER (PARTITION BY user_id ORDER BY ts_s) AS visit
+        FROM gaps)
+    SELECT user_id, min(ts_s) AS start_s, max(ts_s) AS last_s, count(*) AS actions,
+           count(*) FILTER (behavior = 'pv') AS page_views,
+           count(*) FILTER (behavior = 'buy') AS purchases, count(DISTINCT viewed) AS items_viewed,
+           first(viewed ORDER BY ts_s, viewed) FILTER (viewed IS NOT NULL) AS entry_item_id
+    FROM visits GROUP BY user_id, visit"""
+
+
 def hourly_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visitors, first-time visitors and the top item per hour, over archive and raw feed."""
     output = scratch_path(spark)

@@ -1,13 +1,14 @@
 """Queries on the access log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.analytics import web
 from tidewatch.jobs import web as jobs
 from tidewatch.plans import sql
 from tidewatch.sources.feeds import ACCESS_LOG
+from tidewatch.sources.search import FolderIndex
 from tidewatch.sources.storage import scratch_path
-from tidewatch.streaming.ranking import ranking_table
 from tidewatch.streaming.replay import Replay, as_text_files
 
 _SLIDING_REQUESTS = sql.windowed(sql.REQUESTS, 60, 5)
@@ -38,9 +39,9 @@ def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking as the live job keeps it while the log's files land."""
     replay = Replay(spark)
-    source = replay.files(ACCESS_LOG.table(spark, data_dir), format="text")
+    source = replay.text_files(ACCESS_LOG.table(spark, data_dir))
     replay.run(jobs.rank_urls_live, source, replay.output)
-    return ranking_table(spark, replay.output).read()
+    return replay.read("rankings")
 
 
 TOP_URLS_SQL = sql.ranked(_SLIDING_REQUESTS, "url", 5)
@@ -66,6 +67,17 @@ TOP_URLS_REPORT_SQL = f"""
     FROM ({sql.ranked(_WHILE_OPEN, "url", 5)}) GROUP BY window_end_ms"""
 
 
+def stream_log_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a search index holds after the job has worked off a topic of the log's lines."""
+    replay = Replay(spark, max_files=64)
+    index = FolderIndex(replay.output, "requests")
+    source = replay.topic(ACCESS_LOG.table(spark, data_dir))
+    replay.run(jobs.index_requests, source, index, replay.output)
+    fields = "ip string, user_id string, ts_ms bigint, method string, url string"
+    documents = index.read(spark).withColumn("body", F.from_json("body", fields))
+    return documents.select(F.col("id").alias("doc_id"), "body.*")
+
+
 def heavy_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that take at least one percent of an hour's requests."""
     return web.heavy_urls(ACCESS_LOG.events(spark, data_dir))

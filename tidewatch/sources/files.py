@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tidewatch.operators.skew import explode_range
 from tidewatch.sources.feeds import Feed
 from tidewatch.sources.storage import store
 
@@ -16,7 +17,8 @@ class Files:
 
     Parquet, JSON, ORC and CSV files hold the feed's declared columns. Plain ``text`` files hold
     only lines. Their ``arrived_at`` is the time at which the file landed, and their ``seq`` is the
-    line's position: a struct that sorts by file path, then by the order within the file.
+    line's position: a struct that sorts by file path, then by the order within the file. On a
+    stream the time of landing comes first, since that is the order in which files are picked up.
     """
 
     folder: str
@@ -38,13 +40,28 @@ class Files:
         position = F.col("seq").withField("row", F.monotonically_increasing_id())
         return rows.withColumn("seq", position)
 
+    def identify(self, lines: DataFrame) -> DataFrame:
+        """Each ``line`` with an ``id`` that stays the same however the files are split into tasks.
+
+        For plain text it comes from the file, the line, and which repeat of it in the file this is.
+        """
+        if self.format != "text":
+            return lines.select(F.col("seq").cast("string").alias("id"), "line")
+        counted = lines.groupBy("seq.file", "line").count()
+        repeats = explode_range(counted, "repeat", F.lit(1), F.col("count"))
+        identity = F.sha1(F.concat_ws("\n", "file", "repeat", "line"))
+        return repeats.select(identity.alias("id"), "line")
+
     def _load(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         reader = reader.format(self.format).option("recursiveFileLookup", True)
         if self.format != "text":
             return reader.schema(feed.schema).load(self.folder)
         source = F.col("_metadata")
+        position = [source.file_path.alias("file"), source.file_block_start.alias("block")]
+        if isinstance(reader, DataStreamReader):
+            position.insert(0, source.file_modification_time.alias("landed_at"))
         columns = {
-            "seq": F.struct(source.file_path.alias("file"), source.file_block_start.alias("block")),
+            "seq": F.struct(*position),
             "line": F.col("value"),
             "arrived_at": source.file_modification_time,
         }

@@ -1,67 +1,234 @@
-"""A Parquet table whose rows can be replaced by key."""
+"""Parquet tables that a live job revises by key, or only appends to.
 
-from collections.abc import Sequence
+Every row has a *place*, usually a time. The table has a folder per range of places, and a batch
+adds its changes to just the folders that they fall into. So a row can be corrected however old it
+is, at a cost that depends on the places touched and not on the size of the table.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidewatch.functions.time import AFTER_ALL_TIMES, BEFORE_ALL_TIMES, DAY, HOUR
+from tidewatch.sources.storage import Folder
+
+WITHDRAWN = "withdrawn"
+"""An optional column of the rows written: true removes the row's key."""
+
+_PLACE, _BATCH, _ABOUT = "_place", "_batch", "_about"
+_HASHED_FOLDERS = 4
+_RANGES_PER_FILTER = 32
+_DELIVERIES_PER_MERGE = 8
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Sorted, separate ranges of places, each with both of its ends."""
+
+    ranges: Sequence[tuple[int, int]]
+
+    @classmethod
+    def joined(cls, ranges: Iterable[tuple[int, int]]) -> Self:
+        """The places in any of the ranges."""
+        result: list[tuple[int, int]] = []
+        for first, last in sorted(ranges):
+            first, last = max(first, BEFORE_ALL_TIMES), min(last, AFTER_ALL_TIMES)
+            if result and first <= result[-1][1] + 1:
+                result[-1] = result[-1][0], max(result[-1][1], last)
+            elif first <= last:
+                result.append((first, last))
+        return cls(result)
+
+    @classmethod
+    def of(cls, rows: DataFrame, first: Column, last: Column | None = None) -> Self:
+        """Ranges that hold each row's places. One is collected per hour in which any starts."""
+        ends = F.min(first), F.max(first if last is None else last)
+        hours = rows.groupBy(F.floor(first / HOUR)).agg(*ends).dropna().collect()
+        return cls.joined((earliest, latest) for _, earliest, latest in hours)
+
+    def __or__(self, other: Self) -> Self:
+        return self.joined([*self.ranges, *other.ranges])
 
-from tidewatch.sources.storage import Deliveries
+    def widened(self, before: int = 0, after: int = 0) -> Self:
+        """Each range, extended at its ends."""
+        return self.joined((first - before, last + after) for first, last in self.ranges)
 
-_SNAPSHOT = "_snapshot"
+    def first_within(self, first: int, last: int) -> int | None:
+        """The lowest of these places that lies in the given range."""
+        at = bisect_left(self.ranges, first, key=lambda ends: ends[1])
+        if at < len(self.ranges) and self.ranges[at][0] <= last:
+            return max(self.ranges[at][0], first)
+        return None
+
+    def start_of(self, place: Column) -> Column:
+        """The first place of the range that holds the place, or null."""
+        listed = F.from_json(F.lit(json.dumps(self.ranges)), "array<array<bigint>>")
+        return F.get(F.filter(listed, lambda ends: place.between(ends[0], ends[1])), 0)[0]
+
+    def may_hold(self, place: Column) -> Column:
+        """A filter that Parquet can use. To stay short, it bridges the smallest gaps."""
+        gaps = sorted(pairwise(self.ranges), key=lambda pair: pair[0][1] - pair[1][0])
+        holds = place.between(self.ranges[0][0], self.ranges[-1][1])
+        for (_, last), (first, _) in gaps[:_RANGES_PER_FILTER]:
+            holds &= (place <= last) | (place >= first)
+        return holds
 
 
 class KeyedTable:
-    """One row per key, written by one job at a time.
+    """One row per value of ``keys`` and place; without keys, every row that was written.
 
-    An upsert adds a partition with only the changed rows, and reading takes each key's latest.
-    After ``snapshot_every`` upserts the whole table is written out, which bounds what a read has
-    to merge. Partitions before the newest snapshot are left to the storage's retention rules.
+    ``place`` is a SQL expression for a time in milliseconds. Without one, rows are placed by a hash
+    of their keys. A table is written by one job, in batches with rising numbers. A batch appears
+    folder by folder, and repeating it adds only what is missing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), place: str | None = None
     ) -> None:
+        self.keys = list(keys)
+        self.place = F.expr(place or hashed(*keys))
         self._spark = spark
-        self._deliveries = Deliveries(spark, path)
-        self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-
-    def is_empty(self) -> bool:
-        """Whether no upsert was applied yet."""
-        return self._deliveries.last_number() == 0
-
-    def has(self, delivery: str) -> bool:
-        """Whether an upsert of that name was applied."""
-        return any(self._deliveries.latest_first(delivery))
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, a table of key columns, just those that match it."""
-        root, paths = self._deliveries.folder.path, self._since_snapshot()
-        if not paths:
-            raise FileNotFoundError(f"nothing was written to {root}")
-        rows = self._spark.read.option("basePath", root).parquet(*paths)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        values = [name for name in rows.columns if name not in (*self._keys, "delivery")]
-        if len(paths) == 1:
-            return rows.select(*self._keys, *values)
-        latest = (F.max_by(name, Deliveries.number()).alias(name) for name in values)
-        return rows.groupBy(self._keys).agg(*latest)
-
-    def upsert(self, rows: DataFrame, delivery: str) -> DataFrame:
-        """Insert or replace ``rows``, one per key. Repeating a ``delivery`` changes nothing.
-
-        Returns the rows as the delivery's first attempt stored them.
+        self._folder = Folder(spark, path)
+
+    def is_empty(self, before: int | None = None) -> bool:
+        """Whether no rows were written, or none in the batches before the one given."""
+        return not any(self._deliveries(folder, before) for folder in self._folders())
+
+    def extent(self) -> Spans:
+        """The ranges of places for which there are folders."""
+        return Spans.joined(self._folders().values())
+
+    def read(self, spans: Spans | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a batch; with ``spans``, at least all in them."""
+        if not self._folder.has(_ABOUT):
+            raise FileNotFoundError(f"nothing was written to {self._folder.path}")
+        listed = [self._deliveries(folder, before) for folder in self._folders(spans)]
+        rows = self._scan([name for names in listed for name in names])
+        if spans and spans.ranges:
+            rows = rows.where(spans.may_hold(F.col(_PLACE)))
+        return self._current(rows, any(len(names) > 1 for names in listed))
+
+    def write(self, rows: DataFrame, writer: str, batch: int) -> list[str]:
+        """Add the rows of a batch, and return the folders that it touched.
+
+        Within a batch, a key may be both withdrawn and written; it is then replaced.
+        """
+        flag = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
+        extra = {WITHDRAWN: flag, _PLACE: self.place.cast("bigint"), _BATCH: F.expr(f"{batch}L")}
+        rows = rows.withColumns(extra)
+        about = json.dumps({"writer": writer, "keys": self.keys, "schema": rows.schema.jsonValue()})
+        if json.loads(self._folder.settle(_ABOUT, about))["writer"] != writer:
+            raise ValueError(f"{self._folder.path} belongs to a job with another checkpoint")
+        filed = rows.withColumn("range", F.expr(f"{_PLACE} div {DAY} - int({_PLACE} % {DAY} < 0)"))
+        save = filed.sortWithinPartitions("range", _PLACE).write.partitionBy("range").parquet
+        return self._folder.add_to_each(f"batches={batch}", save)
+
+    def written(self, folders: Sequence[str], batch: int) -> DataFrame:
+        """The rows that a batch has just added to these folders."""
+        return self._current(self._scan([f"{folder}/batches={batch}" for folder in folders]), False)
+
+    def compact(self, folder: str, before: int) -> None:
+        """Merge a folder's latest deliveries once they outweigh the oldest among them.
+
+        Each row is thus rewritten, and each folder holds deliveries, only logarithmically often.
+        What was merged is removed if this object wrote it, and otherwise left for ``superseded``.
         """
-        path = self._deliveries.add(rows, delivery)
-        if len(self._since_snapshot()) > self._snapshot_every:
-            self._deliveries.add(self.read(), f"{delivery}{_SNAPSHOT}")
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def _since_snapshot(self) -> list[str]:
-        paths = []
-        for path in self._deliveries.latest_first():
-            paths.append(path)
-            if path.endswith(_SNAPSHOT):
-                break
-        return paths
+        names = self._deliveries(folder, before)
+        if len(names) < _DELIVERIES_PER_MERGE:
+            return
+        sizes = [self._folder.size(name) for name in names]
+        for start in range(len(names) - _DELIVERIES_PER_MERGE + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                rows = self._latest(self._scan(names[start:]))
+                rows = rows if start else rows.where(~F.col(WITHDRAWN))
+                merged = f"{folder}/batches={_batches(names[start])[0]}-{_batches(names[-1])[1]}"
+                self._folder.add(merged, rows.sortWithinPartitions(_PLACE).write.parquet)
+                for name in names[start:]:
+                    self._folder.discard(name)
+                return
+
+    def superseded(self) -> list[str]:
+        """The paths of deliveries that earlier runs wrote and that are no longer read."""
+        stored = {name for folder in self._folders() for name in self._stored(folder)}
+        needed = {name for folder in self._folders() for name in self._deliveries(folder)}
+        return sorted(f"{self._folder.path}/{name}" for name in stored - needed)
+
+    def _folders(self, spans: Spans | None = None) -> dict[str, tuple[int, int]]:
+        numbers = {name: int(name.partition("=")[2]) for name in self._folder.names("range=*")}
+        ranges = {name: (number * DAY, (number + 1) * DAY - 1) for name, number in numbers.items()}
+        if spans is None:
+            return ranges
+        return {n: ends for n, ends in ranges.items() if spans.first_within(*ends) is not None}
+
+    def _stored(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/batches=*")]
+
+    def _deliveries(self, folder: str, before: int | None = None) -> list[str]:
+        """From the oldest on, those that are not part of a merged one."""
+        needed, covered = [], BEFORE_ALL_TIMES
+        for name in sorted(self._stored(folder), key=lambda n: (_batches(n)[0], -_batches(n)[1])):
+            last = _batches(name)[1]
+            if last > covered and (before is None or last < before):
+                needed.append(name)
+                covered = last
+        return needed
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        paths = (f"{self._folder.path}/{name}" for name in names)
+        reader = self._spark.read.schema(_stored_schema(self._folder))
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        return rows if names else rows.limit(0)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        version = F.struct(_BATCH, ~F.col(WITHDRAWN))
+        latest = rows.groupBy(*self.keys, _PLACE).agg(F.max_by(F.struct("*"), version).alias("row"))
+        return latest.select("row.*")
+
+    def _current(self, rows: DataFrame, has_versions: bool) -> DataFrame:
+        rows = self._latest(rows) if has_versions else rows
+        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, _PLACE, _BATCH)
+
+
+def open_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table that some job has written, to be read."""
+    keys = json.loads(Folder(spark, path).read_text(_ABOUT))["keys"]
+    return KeyedTable(spark, path, keys, _PLACE)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job writes, whether it revises them or only appends."""
+    if Folder(spark, path).has(_ABOUT):
+        return open_table(spark, path).read()
+    return spark.read.parquet(path).drop("batch")
+
+
+def follow_output(spark: SparkSession, path: str) -> DataFrame:
+    """The stream of rows that a job writes to a table. In a keyed one, some are ``withdrawn``."""
+    if not Folder(spark, path).has(_ABOUT):
+        return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    reader = spark.readStream.schema(_stored_schema(Folder(spark, path)))
+    is_merged = F.col("_metadata.file_path").rlike("/batches=[0-9]+-")
+    return reader.parquet(path, recursiveFileLookup=True).where(~is_merged).drop(_PLACE, _BATCH)
+
+
+def hashed(*columns: str) -> str:
+    """A place for rows that are looked up by these columns and not by time."""
+    return f"pmod(xxhash64({', '.join(columns)}), {_HASHED_FOLDERS * DAY})"
+
+
+def _stored_schema(folder: Folder) -> StructType:
+    return StructType.fromJson(json.loads(folder.read_text(_ABOUT))["schema"])
+
+
+def _batches(delivery: str) -> tuple[int, int]:
+    first, _, last = delivery.rpartition("=")[2].partition("-")
+    return int(first), int(last or first)

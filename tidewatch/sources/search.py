@@ -4,6 +4,7 @@ Every document has an id, so sending it again after a lost task or batch replace
 """
 
 import json
+import random
 import time
 import urllib.error
 import urllib.request
@@ -12,6 +13,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from http import HTTPStatus
+from http.client import HTTPException
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,12 @@ from tidewatch.sources.storage import Deliveries
 _REQUESTS = "actions array<string>"
 _BACKOFF_SECONDS = (0, 1, 2, 4, 8, 16)
 _TIMEOUT_SECONDS = 60
+_PASSING_FAILURES = (
+    HTTPStatus.TOO_MANY_REQUESTS,
+    HTTPStatus.BAD_GATEWAY,
+    HTTPStatus.SERVICE_UNAVAILABLE,
+    HTTPStatus.GATEWAY_TIMEOUT,
+)
 
 
 @dataclass(frozen=True)
@@ -45,31 +54,48 @@ class SearchIndex(ABC):
 
 
 class HttpIndex(SearchIndex):
-    """An index behind the ``_bulk`` endpoint of Elasticsearch or OpenSearch."""
+    """An index behind the ``_bulk`` endpoint of Elasticsearch or OpenSearch.
+
+    The location may name several hosts, as in ``https://one:9200,two:9200``.
+    """
+
+    @property
+    def hosts(self) -> list[str]:
+        """The address of each host."""
+        parts = urlsplit(self.location)
+        return [parts._replace(netloc=host).geturl() for host in parts.netloc.split(",")]
 
     def post(self, actions: Sequence[str]) -> None:
-        """Send one request. Resend what the server is too busy for, and fail on other refusals."""
+        """Send one request, starting at a random host.
+
+        What fails for a passing reason goes to the next host, with a growing pause after all have
+        been tried. Any other refusal is an error.
+        """
+        hosts = random.sample(self.hosts, len(self.hosts))
         for pause in _BACKOFF_SECONDS:
             time.sleep(pause)
-            actions = self._try_post(actions)
-            if not actions:
-                return
-        raise OSError(f"{self.location} stayed too busy for {len(actions)} documents")
+            for host in hosts:
+                actions = self._try_post(host, actions)
+                if not actions:
+                    return
+        raise OSError(f"no host of {self.location} took the last {len(actions)} documents")
 
-    def _try_post(self, actions: Sequence[str]) -> Sequence[str]:
+    def _try_post(self, host: str, actions: Sequence[str]) -> Sequence[str]:
         body = "".join(f"{action}\n" for action in actions).encode()
         headers = {"Content-Type": "application/x-ndjson"}
-        request = urllib.request.Request(f"{self.location}/_bulk", body, headers)
+        request = urllib.request.Request(f"{host}/_bulk", body, headers)
         try:
             with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
                 results = [item["index"] for item in json.load(response)["items"]]
         except urllib.error.HTTPError as error:
-            if error.code == HTTPStatus.TOO_MANY_REQUESTS:
+            if error.code in _PASSING_FAILURES:
                 return actions
             raise
+        except (OSError, HTTPException):
+            return actions
         postponed = []
         for action, result in zip(actions, results, strict=True):
-            if result["status"] == HTTPStatus.TOO_MANY_REQUESTS:
+            if result["status"] in _PASSING_FAILURES:
                 postponed.append(action)
             elif "error" in result:
                 raise OSError(f"{self.location} refused a document: {result['error']}")
@@ -83,12 +109,15 @@ class FolderIndex(SearchIndex):
     """An index on shared storage: a table with one row per bulk request."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The ``index_name``, ``id`` and ``body`` of the documents delivered."""
-        requests = spark.read.schema(_REQUESTS).parquet(f"{self.location}/{self.name}")
+        """The ``index_name``, ``id`` and ``body`` of each document, as last delivered."""
+        reader = spark.read.schema(f"{_REQUESTS}, delivery string")
+        requests = reader.parquet(f"{self.location}/{self.name}")
         lines = F.split("action", "\n")
         target = F.from_json(lines[0], "index struct<_index: string, _id: string>")["index"]
-        return requests.select(F.explode("actions").alias("action")).select(
-            target["_index"].alias("index_name"), target["_id"].alias("id"), lines[1].alias("body")
+        return (
+            requests.withColumn("action", F.explode("actions"))
+            .groupBy(target["_index"].alias("index_name"), target["_id"].alias("id"))
+            .agg(F.max_by(lines[1], Deliveries.number()).alias("body"))
         )
 
     def _deliver(self, requests: DataFrame, delivery: str) -> None:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,15 +52,30 @@ class Folder:
         needs atomic renames, as Spark's streaming checkpoints do. ``write`` runs even on a repeat,
         because a stream saves its state only while its rows are read.
         """
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        try:
-            write(draft)
-            if not self.has(name):
-                if not self._files.rename(self._to_path(draft), self._to_path(self.path, name)):
-                    raise OSError(f"could not rename {draft} to {name}")
-                self._added.add(name)
-        finally:
-            self._files.delete(self._to_path(draft), True)
+        with self._draft() as draft:
+            write(f"{self.path}/{draft}")
+            self._publish(draft, name)
+
+    def add_to_each(self, name: str, write: Callable[[str], None]) -> list[str]:
+        """Like ``add`` for a partitioned table: each partition becomes ``<partition>/<name>``.
+
+        Returns the names of the partitions.
+        """
+        with self._draft() as draft:
+            write(f"{self.path}/{draft}")
+            partitions = list(self.names(f"{draft}/*=*"))
+            for partition in partitions:
+                self._files.mkdirs(self._to_path(self.path, partition))
+                self._publish(f"{draft}/{partition}", f"{partition}/{name}")
+        return partitions
+
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._files.getContentSummary(self._to_path(self.path, name)).getLength()
+
+    def stamp(self, name: str, time_ms: int) -> None:
+        """Set the time at which an entry was last modified."""
+        self._files.setTimes(self._to_path(self.path, name), time_ms, -1)
 
     def discard(self, name: str) -> None:
         """Remove an entry if, and only if, this object added it."""
@@ -93,6 +109,20 @@ class Folder:
         self.add_text(name, text)
         return self.read_text(name)
 
+    @contextmanager
+    def _draft(self) -> Iterator[str]:
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._to_path(self.path, name), True)
+
+    def _publish(self, draft: str, name: str) -> None:
+        if not self.has(name):
+            if not self._files.rename(*(self._to_path(self.path, each) for each in (draft, name))):
+                raise OSError(f"could not rename {draft} to {name} in {self.path}")
+            self._added.add(name)
+
 
 class Deliveries:
     """A Parquet table that grows by one partition, ``delivery=<number>_<name>``, at a time."""

@@ -2,14 +2,16 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import StrEnum
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.sources.storage import Deliveries, Folder
+from tidewatch.streaming.run import Run
 
 
 class Start(StrEnum):
@@ -36,13 +38,13 @@ class Topic(ABC):
         """All messages that the topic holds."""
         return _decoded(self._read(spark))
 
-    def subscribe(self, spark: SparkSession, group: str, start: Start = Start.LATEST) -> DataFrame:
-        """The stream of a consumer group's messages.
+    def subscribe(self, spark: SparkSession, run: Run, start: Start = Start.LATEST) -> DataFrame:
+        """The stream of a job's messages, each with a ``msg_id`` made from its position.
 
-        A group is the checkpoint folder of the job that reads: its position is stored there, and
-        ``start`` matters only until there is one.
+        The job's own position is stored in its checkpoint, and ``start`` matters only until there
+        is one. The run's limits bound each micro-batch, so a backlog is worked off in parts.
         """
-        return _decoded(self._subscribe(spark, group, start))
+        return _decoded(self._subscribe(spark, run, start), "msg_id")
 
     @abstractmethod
     def _write(self, messages: DataFrame, delivery: str) -> None: ...
@@ -51,7 +53,7 @@ class Topic(ABC):
     def _read(self, spark: SparkSession) -> DataFrame: ...
 
     @abstractmethod
-    def _subscribe(self, spark: SparkSession, group: str, start: Start) -> DataFrame: ...
+    def _subscribe(self, spark: SparkSession, run: Run, start: Start) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,12 @@ class KafkaTopic(Topic):
 
     servers: str
     name: str
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
+    """Any settings of Kafka's client, such as ``group.id`` or ``security.protocol``."""
 
     def _options(self, **options: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **options}
+        client = {**self.client, "bootstrap.servers": self.servers}
+        return {f"kafka.{key}": value for key, value in client.items()} | options
 
     def _write(self, messages: DataFrame, delivery: str) -> None:
         messages.write.save(format="kafka", **self._options(topic=self.name))
@@ -70,9 +75,11 @@ class KafkaTopic(Topic):
     def _read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(format="kafka", **self._options(subscribe=self.name))
 
-    def _subscribe(self, spark: SparkSession, group: str, start: Start) -> DataFrame:
+    def _subscribe(self, spark: SparkSession, run: Run, start: Start) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets=start.value)
-        return spark.readStream.load(format="kafka", **options)
+        limit = {"maxOffsetsPerTrigger": run.max_messages} if run.max_messages else {}
+        messages = spark.readStream.load(format="kafka", **options, **limit)
+        return messages.withColumn("msg_id", F.concat_ws("-", "topic", "partition", "offset"))
 
 
 @dataclass(frozen=True)
@@ -94,20 +101,23 @@ class FolderTopic(Topic):
     def _read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._SCHEMA).parquet(self.path)
 
-    def _subscribe(self, spark: SparkSession, group: str, start: Start) -> DataFrame:
+    def _subscribe(self, spark: SparkSession, run: Run, start: Start) -> DataFrame:
         Folder(spark, self.path).create()
-        messages = spark.readStream.schema(self._SCHEMA).parquet(self.path)
-        return messages.where(Deliveries.number() > self.register(spark, group, start))
+        limit = {"maxFilesPerTrigger": run.max_files} if run.max_files else {}
+        messages = spark.readStream.schema(self._SCHEMA).options(**limit).parquet(self.path)
+        position = F.concat_ws("-", "_metadata.file_name", "_metadata.row_index")
+        is_wanted = Deliveries.number() > self.register(spark, run.checkpoint, start)
+        return messages.withColumn("msg_id", position).where(is_wanted)
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port[,...]/name[?setting=value&...]``, or else in a folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"))
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
     return FolderTopic(address)
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
+def _decoded(messages: DataFrame, *others: str) -> DataFrame:
     key, value = (F.col(part).cast("string") for part in ("key", "value"))
-    return messages.select(key.alias("msg_key"), value.alias("msg_value"))
+    return messages.select(key.alias("msg_key"), value.alias("msg_value"), *others)

@@ -1,15 +1,17 @@
 """Micro-batches whose outputs are safe to repeat, and which hand rows on to the next one."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tidewatch.sources.keyed_table import KeyedTable
+from tidewatch.sources.keyed_table import KeyedTable, Spans
 from tidewatch.sources.storage import Folder
 from tidewatch.streaming.run import Run
 
@@ -18,16 +20,44 @@ from tidewatch.streaming.run import Run
 class MicroBatch:
     """The new rows of a stream.
 
-    After a failure Spark presents the same batch again. It then finds the same carried rows, and
-    whatever it already wrote stays as it is.
+    After a failure Spark presents the same batch again. It then finds the same carried rows and
+    the same tables, and whatever it already wrote stays as it is.
     """
 
     rows: DataFrame
-    name: str
-    """The same for every attempt at this batch, and different for any other batch or job."""
+    _job_id: str
     _number: int
     _carried: Folder
     _cached: list[DataFrame] = field(default_factory=list)
+    _touched: list[tuple[KeyedTable, str]] = field(default_factory=list)
+
+    @property
+    def name(self) -> str:
+        """The same for every attempt at this batch, and different for any other batch or job."""
+        return f"{self._job_id}-{self._number:09d}"
+
+    def feed(self, name: str) -> DataFrame:
+        """The rows of one of the streams that were put ``side_by_side``."""
+        return self.rows.where(F.isnotnull(name)).select(f"{name}.*")
+
+    def upsert(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Write this batch's changes to a table, all in one call, and return them as stored."""
+        folders = table.write(rows, self._job_id, self._version)
+        self._touched += [(table, folder) for folder in folders]
+        return table.written(folders, self._version)
+
+    def finds_empty(self, table: KeyedTable) -> bool:
+        """Whether nothing was written to the table before this batch."""
+        return table.is_empty(before=self._version)
+
+    def earlier(self, table: KeyedTable, spans: Spans | None = None) -> DataFrame:
+        """The table as it was before this batch; with ``spans``, at least its rows in them."""
+        return table.read(spans, before=self._version)
+
+    def matching(self, table: KeyedTable, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The earlier rows of a table that share their place and keys with one of ``rows``."""
+        keys = list(keys) or table.keys
+        return self.earlier(table, Spans.of(rows, table.place)).join(rows, keys, "left_semi")
 
     def write(self, rows: DataFrame, table: str) -> DataFrame:
         """Add ``rows`` to a Parquet table as this batch's partition, and return them as stored."""
@@ -65,11 +95,21 @@ class MicroBatch:
             return {}
         return json.loads(self._carried.read_text(f"values-{self._number - 1}"))
 
+    def compact(self) -> None:
+        """Merge earlier batches where this one wrote. Nothing may be read afterwards."""
+        for table, folder in self._touched:
+            table.compact(folder, before=self._version)
+
     def close(self) -> None:
         """Release what the batch cached."""
         while self._cached:
             self._cached.pop().unpersist()
 
+    @property
+    def _version(self) -> int:
+        # A job may load a table as version 0 before its first batch.
+        return self._number + 1
+
 
 def each_batch(
     stream: DataFrame, run: Run, handle: Callable[[MicroBatch], None]
@@ -79,16 +119,17 @@ def each_batch(
     job_id, carried = run.job_id(spark), Folder(spark, f"{run.checkpoint}/carried")
 
     def call(rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows, f"{job_id}-{number:09d}", number, carried)
+        batch = MicroBatch(rows, job_id, number, carried)
         try:
             handle(batch)
+            batch.compact()
         finally:
             batch.close()
 
     return stream.writeStream.foreachBatch(call)
 
 
-def upsert_changes(aggregates: DataFrame, run: Run, table: KeyedTable) -> DataStreamWriter:
-    """A query that keeps a keyed table equal to the current rows of a streaming aggregation."""
-    writer = each_batch(aggregates, run, lambda batch: table.upsert(batch.rows, batch.name))
-    return writer.outputMode("update")
+def side_by_side(**feeds: DataFrame) -> DataFrame:
+    """One stream of several, with each row as a struct under the name of its feed."""
+    wrapped = (feed.select(F.struct("*").alias(name)) for name, feed in feeds.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)

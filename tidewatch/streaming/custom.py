@@ -1,46 +1,82 @@
-"""A caller's own incremental aggregate over the windows of a stream."""
+"""A caller's own functions over the windows of a stream. A late event corrects its window."""
 
-import pickle
-from collections.abc import Iterator
-from dataclasses import replace
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from tidewatch.functions.time import millis
-from tidewatch.operators.custom import Aggregate, accumulate, per_window_schema
-from tidewatch.streaming.windows import LiveWindows
+from tidewatch.operators import custom
+from tidewatch.operators.windows import Windows
+from tidewatch.sources.keyed_table import KeyedTable, Spans
+from tidewatch.streaming.batches import MicroBatch, each_batch
+from tidewatch.streaming.revisions import changes
+from tidewatch.streaming.run import Run
+
+_END = "window_end_ms"
 
 
 def aggregate_live(
-    events: DataFrame, key: str, value: str, windows: LiveWindows, aggregate: Aggregate
-) -> DataFrame:
-    """The key, ``window_end_ms`` and the result of ``aggregate``, once each window has closed.
+    events: DataFrame,
+    key: str,
+    value: str,
+    windows: Windows,
+    aggregate: custom.Aggregate,
+    output: str,
+    run: Run,
+) -> DataStreamWriter:
+    """A query that keeps each key's and window's result in the keyed table ``output``.
+
+    The ``accumulator`` is stored beside the result. Every task accumulates its own rows first, so
+    a busy key has only one accumulator per task and batch to merge into that.
+    """
+    table = KeyedTable(events.sparkSession, output, [key, _END], _END)
+
+    def merge(batch: MicroBatch) -> None:
+        parts = custom.accumulate(batch.rows, key, value, windows, aggregate)
+        if not batch.finds_empty(table):
+            parts = batch.cache(parts)
+            parts = parts.union(batch.matching(table, parts).select(parts.columns))
+        batch.upsert(table, custom.merge_accumulators(parts, key, aggregate))
+
+    return each_batch(events, run, merge)
 
-    Every task accumulates its own rows first, so a busy key's state receives one accumulator per
-    task and batch. Time is only known per window, so closing may take one slide longer than usual.
+
+def apply_live(
+    events: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    windows: Windows,
+    function: Callable[[Any, int, int, custom.Rows], Iterable[tuple]],
+    schema: str,
+    output: str,
+    run: Run,
+) -> DataStreamWriter:
+    """A query that keeps the result of ``apply_to_windows`` in the keyed table ``output``.
+
+    The function is called again, with all of its rows, for each window that gets a new one. What
+    it yields is numbered by ``result_no`` and replaces all that it yielded before.
     """
-    schema, shift_ms = per_window_schema(events, key, aggregate.schema), windows.shift_ms
-
-    def merge(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        parts = chain(state.get if state.exists else (), *(chunk.accumulator for chunk in chunks))
-        accumulator, closes_at = aggregate.merge_pickled(parts), int(group[1]) + shift_ms
-        if state.getCurrentWatermarkMs() >= closes_at:
-            state.remove()
-            yield pd.DataFrame([(*group, *aggregate.result(accumulator))], columns=schema.names)
-        else:
-            state.update((pickle.dumps(accumulator),))
-            state.setTimeoutTimestamp(closes_at - 1)
-
-    partial = accumulate(events, key, value, windows, aggregate)
-    by_window_end = replace(windows, delay=millis(windows.delay) + windows.size_ms)
-    return (
-        by_window_end.watermarked(partial.withColumn("ts_ms", F.col("window_end_ms")))
-        .groupBy(key, "window_end_ms")
-        .applyInPandasWithState(
-            merge, schema, "accumulator binary", "append", GroupStateTimeout.EventTimeTimeout
+    spark = events.sparkSession
+    log = KeyedTable(spark, f"{run.checkpoint}/events", place="ts_ms")
+    table = KeyedTable(spark, output, [key, _END, "result_no"], _END)
+
+    def numbered(*window: Any) -> custom.Rows:
+        return ((number, *result) for number, result in enumerate(function(*window)))
+
+    def apply(batch: MicroBatch) -> None:
+        new = batch.upsert(log, batch.rows.select(key, "ts_ms", "seq", *columns))
+        rows = windows.assign(new)
+        touched = rows.select(key, _END).distinct()
+        if not batch.finds_empty(log):
+            spans = Spans.of(new, log.place).widened(windows.size_ms, windows.size_ms)
+            earlier = windows.assign(batch.earlier(log, spans))
+            rows = rows.unionByName(earlier.join(touched, [key, _END], "left_semi"))
+        results = custom.apply_to_assigned(
+            rows, key, columns, windows, numbered, f"result_no int, {schema}"
         )
-    )
+        if not batch.finds_empty(table):
+            results = changes(results, batch.matching(table, touched, [key, _END]))
+        batch.upsert(table, results)
+
+    return each_batch(events, run, apply)

@@ -1,4 +1,4 @@
-"""Streams whose results depend on the order of rows.
+"""Streams whose results depend on the order in which rows arrive.
 
 Spark's keyed state hands all rows of a key to one task, which a single busy account or sensor would
 overwhelm. These queries instead run the table operators, which split busy keys, on each
@@ -26,39 +26,6 @@ class Advance:
     until: int
 
 
-def in_event_order(
-    run: Run, delay: Duration, late_output: str, step: Callable[..., None], **feeds: DataFrame
-) -> DataStreamWriter:
-    """A query that calls ``step(batch, advance, *new rows of each feed)`` as event time advances.
-
-    The watermark trails the slowest feed's newest ``ts_ms`` by ``delay``. All events before
-    ``advance.until`` have been seen, so results that depend only on those are final. An event that
-    still arrives behind the watermark goes to the table ``<late_output>/<feed>`` instead.
-    """
-    tagged = run.end_signal(next(iter(feeds.values())).sparkSession)
-    for name, feed in feeds.items():
-        wrapped = feed.select(F.struct("*").alias(name))
-        tagged = tagged.unionByName(wrapped, allowMissingColumns=True)
-
-    def handle(batch: MicroBatch) -> None:
-        rows, before = batch.cache(batch.rows), batch.recall()
-        spans = (F.array(F.min(f"{name}.ts_ms"), F.max(f"{name}.ts_ms")) for name in feeds)
-        ended, *spans = rows.agg(F.bool_or("_ended"), *spans).first()
-        since, newest = before.get("watermark", BEFORE_ALL_TIMES), before.get("newest", {})
-        on_time = []
-        for name, (earliest, latest) in zip(feeds, spans):
-            events = rows.select(f"{name}.*")
-            if earliest is not None and earliest < since:
-                batch.write(events.where(F.col("ts_ms") < since), f"{late_output}/{name}")
-            on_time.append(events.where(F.col("ts_ms") >= since))
-            newest[name] = _highest(newest.get(name), latest)
-        until = max(since, min(_watermark(time, delay, ended) for time in newest.values()))
-        step(batch, Advance(since, until), *on_time)
-        batch.remember(watermark=until, newest=newest)
-
-    return each_batch(tagged, run, handle)
-
-
 def in_arrival_order(
     run: Run,
     delay: Duration,

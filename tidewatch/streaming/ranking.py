@@ -4,40 +4,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.ranking import top_keys
-from tidewatch.sources.keyed_table import KeyedTable
+from tidewatch.operators.windows import Windows
+from tidewatch.sources.keyed_table import KeyedTable, Spans
 from tidewatch.streaming.batches import MicroBatch
 
 
-def ranking_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The keyed table in which a live job keeps each window's current ranking."""
-    return KeyedTable(spark, f"{output}/rankings", ["window_end_ms", "rnk"])
+class LiveRanking:
+    """Keeps the ``top`` values of ``key`` per window in the keyed table ``<output>/rankings``.
 
-
-def update_rankings(table: KeyedTable, batch: MicroBatch, key: str, top: int) -> DataFrame:
-    """Apply a batch of raised counts. Returns the whole ranking of every window that changed.
-
-    Counts never fall, so a key can only be in the new ranking if it is in the stored one or leads
-    among the raised counts. Nothing else is read.
+    Behind it lie the counts per key and pane that each batch has added, in ``<state>/panes``.
     """
-    leaders = batch.cache(top_keys(batch.rows, key, top))
-    # The stream's state is saved only if all of the batch is read, which a join need not do.
-    leaders.count()
-    changed = leaders if table.is_empty() else _merged(table, leaders, key, top)
-    return table.upsert(changed, batch.name)
-
-
-def _merged(table: KeyedTable, leaders: DataFrame, key: str, top: int) -> DataFrame:
-    stored = table.read(only=leaders.select("window_end_ms")).withColumn("stored_cnt", F.col("cnt"))
-    contenders = (
-        leaders.unionByName(stored, allowMissingColumns=True)
-        .repartition("window_end_ms")
-        .groupBy("window_end_ms", key)
-        .agg(F.max("cnt").alias("cnt"), F.max("stored_cnt").alias("stored_cnt"))
-    )
-    is_news = ~F.col("cnt").eqNullSafe(F.col("stored_cnt"))
-    return (
-        top_keys(contenders, key, top)
-        .withColumn("changed", F.bool_or(is_news).over(Window.partitionBy("window_end_ms")))
-        .where("changed")
-        .select(*leaders.columns)
-    )
+
+    def __init__(
+        self, spark: SparkSession, output: str, state: str, key: str, windows: Windows, top: int
+    ) -> None:
+        end = "window_end_ms"
+        self.table = KeyedTable(spark, f"{output}/rankings", [end, "rnk"], end)
+        self._panes = KeyedTable(spark, f"{state}/panes", place="ts_ms")
+        self._key, self._windows, self._top = key, windows, top
+
+    def update(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
+        """Count a batch's events. Returns the whole ranking of every window that changed.
+
+        Counts never fall, so a key can only be in a new ranking if it is in the stored one or has
+        new events. No other key's panes are added up.
+        """
+        key, windows = self._key, self._windows
+        new = batch.upsert(self._panes, windows.panes(events, [key], F.count("*").alias("cnt")))
+        if batch.finds_empty(self._panes):
+            return batch.upsert(self.table, top_keys(windows.add_up(new, [key]), key, self._top))
+        ends = Spans.of(new, F.col("ts_ms")).widened(-1, windows.size_ms)
+        earlier = batch.earlier(self._panes, ends.widened(windows.size_ms, -1))
+        counts = windows.add_up(new.unionByName(earlier.join(new, key, "left_semi")), [key])
+        is_touched = ends.start_of(F.col("window_end_ms")).isNotNull()
+        leaders = top_keys(counts, key, self._top).where(is_touched)
+        return batch.upsert(self.table, self._merged(leaders, batch.earlier(self.table, ends)))
+
+    def _merged(self, leaders: DataFrame, stored: DataFrame) -> DataFrame:
+        contenders = (
+            leaders.unionByName(stored.withColumn("stored_cnt", F.col("cnt")), True)
+            .repartition("window_end_ms")
+            .groupBy("window_end_ms", self._key)
+            .agg(F.max("cnt").alias("cnt"), F.max("stored_cnt").alias("stored_cnt"))
+        )
+        is_news = ~F.col("cnt").eqNullSafe(F.col("stored_cnt"))
+        return (
+            top_keys(contenders, self._key, self._top)
+            .withColumn("changed", F.bool_or(is_news).over(Window.partitionBy("window_end_ms")))
+            .where("changed")
+            .select(*leaders.columns)
+        )

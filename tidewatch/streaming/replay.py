@@ -1,57 +1,67 @@
 """Backfills: feeding stored tables through the same jobs that run live."""
 
+import time
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.sources.files import Files
-from tidewatch.sources.storage import scratch_path
+from tidewatch.sources.keyed_table import read_output
+from tidewatch.sources.storage import Folder, scratch_path
 from tidewatch.sources.topics import FolderTopic, Topic
 from tidewatch.streaming.run import Run, Until
 
+DELIVERIES = "spark.tidewatch.replayDeliveries"
+
 
 class Replay:
     """Delivers tables in consecutive parts, unchanged, and runs a job after each delivery.
 
     The job stops and resumes between deliveries, and the last run ends the feed. Everything lives
-    in a scratch folder on shared storage.
+    in a scratch folder on shared storage. ``spark.tidewatch.replayDeliveries`` overrides the number
+    of deliveries.
     """
 
-    def __init__(self, spark: SparkSession, deliveries: int = 2) -> None:
+    def __init__(
+        self, spark: SparkSession, deliveries: int = 2, max_files: int | None = None
+    ) -> None:
         self._spark = spark
         self._root = scratch_path(spark)
-        self._deliveries = deliveries
+        self._deliveries = int(spark.conf.get(DELIVERIES, str(deliveries)))
+        self._max_files = max_files
         self._feeds: list[tuple[Sequence[DataFrame], Callable[[DataFrame, int], None]]] = []
         self.output = f"{self._root}/output"
-        self.delay_ms = 0
-        """A watermark delay under which no delivered event is late."""
-
-    def files(
-        self,
-        table: DataFrame,
-        order: Column | str = "seq",
-        *,
-        format: str = "parquet",
-        events: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Files:
-        """The landing folder to which ``table`` will be delivered by a numeric ``order``.
-
-        If that is not the order of event time, pass ``events`` to derive ``ts_ms`` from the rows.
-        The disorder between the deliveries is then measured and raises ``delay_ms``.
-        """
+
+    def files(self, table: DataFrame, order: Column | str = "seq") -> Files:
+        """The landing folder to which ``table`` will be delivered by a numeric ``order``."""
         folder = f"{self._root}/feed-{len(self._feeds)}"
 
         def land(part: DataFrame, number: int) -> None:
-            rows = part.select("line").dropna() if format == "text" else part
-            rows.write.save(f"{folder}/{number:06d}", format)
+            part.write.parquet(f"{folder}/{number:06d}")
+
+        self._feeds.append((self._split(table, order), land))
+        return Files(folder)
 
-        parts = self._split(table, order)
-        if events is not None:
-            self.delay_ms = max(self.delay_ms, _disorder([events(part) for part in parts]))
-        self._feeds.append((parts, land))
-        return Files(folder, format)
+    def shuffled_files(self, table: DataFrame) -> Files:
+        """Like ``files`` for a table that has no arrival order: any row may come in any part."""
+        return self.files(table, F.xxhash64(*table.columns))
+
+    def text_files(self, table: DataFrame) -> Files:
+        """The folder in which the non-null lines of ``table`` will land as text, by ``seq``."""
+        folder = Folder(self._spark, f"{self._root}/feed-{len(self._feeds)}")
+        landing_times = count(time.time_ns() // 10**6)
+
+        def land(part: DataFrame, number: int) -> None:
+            part.orderBy("seq").select("line").dropna().write.text(f"{folder.path}/{number:06d}")
+            # Tasks finish in any order, but files count in the order of their landing.
+            for name in sorted(folder.names(f"{number:06d}/part-*")):
+                folder.stamp(f"{number:06d}/{name}", next(landing_times))
+
+        self._feeds.append((self._split(table, "seq"), land))
+        return Files(folder.path, "text")
 
     def topic(self, table: DataFrame, order: Column | str = "seq") -> Topic:
         """The topic to which each ``line`` of ``table`` will be published by ``order``."""
@@ -65,12 +75,13 @@ class Replay:
             for parts, deliver in self._feeds:
                 deliver(parts[number], number)
             until = Until.END if number == self._deliveries - 1 else Until.CAUGHT_UP
-            job(self._spark, *locations, Run(f"{self._root}/checkpoint", until), **parameters)
+            run = Run(f"{self._root}/checkpoint", until, max_files=self._max_files)
+            job(self._spark, *locations, run, **parameters)
 
     def read(self, *names: str) -> DataFrame:
-        """The rows of the named tables that the job wrote below ``output``."""
-        tables = (self._spark.read.parquet(f"{self.output}/{name}") for name in names)
-        return reduce(DataFrame.unionByName, tables).drop("batch")
+        """The current rows of the named tables that the job wrote below ``output``."""
+        tables = (read_output(self._spark, f"{self.output}/{name}") for name in names)
+        return reduce(DataFrame.unionByName, tables)
 
     def _split(self, table: DataFrame, order: Column | str) -> list[DataFrame]:
         """Consecutive parts of about equal size. Rows without an order come first."""
@@ -88,16 +99,3 @@ def as_text_files(lines: DataFrame, *, keep_order: bool = False) -> Files:
     folder = f"{scratch_path(lines.sparkSession)}/lines"
     (lines.orderBy("seq") if keep_order else lines).select("line").dropna().write.text(folder)
     return Files(folder, "text")
-
-
-def _disorder(parts: Sequence[DataFrame]) -> int:
-    """How far any event lies behind the newest of the parts before its own."""
-    times = (part.select(F.lit(number).alias("part"), "ts_ms") for number, part in enumerate(parts))
-    per_part = reduce(DataFrame.union, times).dropna().groupBy("part")
-    spans = per_part.agg(F.min("ts_ms"), F.max("ts_ms"))
-    disorder, newest = 0, None
-    for _, earliest, latest in sorted(spans.collect()):
-        if newest is not None:
-            disorder = max(disorder, newest - earliest)
-        newest = latest if newest is None else max(newest, latest)
-    return disorder

@@ -38,6 +38,8 @@ class Run:
     """How often a job that runs until stopped takes a micro-batch and saves its progress."""
     max_files: int | None = None
     """The most files of one feed that a micro-batch takes, oldest first."""
+    max_messages: int | None = None
+    """The most messages of a Kafka topic that a micro-batch takes."""
 
     def job_id(self, spark: SparkSession) -> str:
         """A name that all runs with this checkpoint share, and no others."""
@@ -53,7 +55,7 @@ class Run:
         """Run the named queries side by side. Returns when they are done or one has failed."""
         signals = self._signals(spark)
         if self.until is Until.END:
-            if self.max_files:
+            if self.max_files or self.max_messages:
                 # The signal must not overtake files that the limit holds back.
                 self._execute(spark, writers)
             signals.add_text("end", "end")

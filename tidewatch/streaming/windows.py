@@ -1,31 +1,28 @@
-"""Windows over streams.
+"""Windows over streams that are written once, when Spark's watermark closes them.
 
-A job either waits for a window to close and emits it once, or emits it whenever it changes and so
-never has to turn a late event away.
+They suit feeds that arrive in the order of their time. For all others see ``revisions``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import DAY, Duration, floor_to, millis
-from tidewatch.operators.routing import require
-from tidewatch.operators.windows import MAX_COLUMNS_PER_BLOCK, Windows
-from tidewatch.streaming.batches import MicroBatch
-from tidewatch.streaming.ordering import Advance
+from tidewatch.functions.time import Duration, millis
+from tidewatch.operators.windows import Windows
 from tidewatch.streaming.run import Run
 
 DEFAULT_DELAY = "30 seconds"
 
-# Spark's watermark starts at 1970 and would call any earlier event late. Spark is therefore shown
-# all times a century ahead, which is also how they appear in its progress reports.
-_HEAD_START_MS = 36_525 * DAY
 # The time of the end signal, near the end of what a timestamp can hold.
 _END_OF_TIME_MS = 9 * 10**15
+# Spark's watermark starts at 1970 and would call any earlier event late. Spark is therefore shown
+# all times this far ahead, which is also how they appear in its progress reports.
+_HEAD_START_MS = _END_OF_TIME_MS // 2
+# About 126,000 years on either side of 1970.
+_TIME_RANGE_MS = 4 * 10**15
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,14 +31,14 @@ class LiveWindows(Windows):
 
     A window closes, and its state goes, when the newest event is ``delay`` past its end or the feed
     ends. Spark drops events for closed windows and counts them as ``numRowsDroppedByWatermark``.
-    Without a delay no window ever closes, so the query must run in update mode.
+    Events whose time ``is_out_of_range`` lie in no window, and the job should set them aside.
     """
 
     run: Run
-    delay: Duration | None
+    delay: Duration
 
     @classmethod
-    def of(cls, windows: Windows, run: Run, delay: Duration | None) -> Self:
+    def of(cls, windows: Windows, run: Run, delay: Duration) -> Self:
         """The same windows over a stream."""
         return cls(windows.size, windows.slide, run=run, delay=delay)
 
@@ -49,9 +46,6 @@ class LiveWindows(Windows):
         return self._with_end(self._windowed(events).groupBy(*keys, "window").agg(*aggregates))
 
     def count(self, events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        if self.delay is None and self.overlap <= MAX_COLUMNS_PER_BLOCK:
-            # Nothing has to close, so one state row can hold a whole block of windows.
-            return super().count(events, keys)
         return self.aggregate(events, keys, F.count("*").alias("cnt"))
 
     def count_distinct(self, events: DataFrame, column: str) -> DataFrame:
@@ -59,18 +53,6 @@ class LiveWindows(Windows):
         totals = F.sum("count").alias("cnt"), F.count(column).alias("distinct_cnt")
         return self._with_end(per_value.groupBy("window").agg(*totals))
 
-    def distinct_so_far(self, events: DataFrame, column: str) -> DataFrame:
-        """Per ``window_end_ms``, the ``distinct_cnt`` reached so far. For update mode.
-
-        Spark drops duplicates only after the shuffle, so each task first drops its own. Otherwise
-        all repeats of one busy value would go to the same task.
-        """
-        pane = floor_to(F.col("ts_ms"), self.pane_ms).alias("ts_ms")
-        values = events.select(pane, column)
-        thinned = require(values.mapInArrow(_without_repeats, values.schema), column)
-        firsts = self._windowed(thinned).dropDuplicates([column, "window"])
-        return self._with_end(firsts.groupBy("window").agg(F.count("*").alias("distinct_cnt")))
-
     @property
     def shift_ms(self) -> int:
         """How far Spark's view of event time, and so its watermark, runs ahead of ``ts_ms``."""
@@ -79,10 +61,8 @@ class LiveWindows(Windows):
     def watermarked(self, events: DataFrame) -> DataFrame:
         """The events with Spark's view of their time, ``_time``, which drives the watermark."""
         time = F.col("ts_ms")
-        timed = events.where(time.between(-_END_OF_TIME_MS, _END_OF_TIME_MS - self.shift_ms - 1))
+        timed = events.where(~is_out_of_range(time))
         timed = timed.withColumn("_time", F.timestamp_millis(time + self.shift_ms))
-        if self.delay is None:
-            return timed
         end = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
         signal = self.run.end_signal(events.sparkSession).select(end.alias("_time"))
         # A filter on the event time stays behind the watermark, so the signal still moves it.
@@ -105,26 +85,10 @@ class LiveWindows(Windows):
         return rows.withColumn("window", end).withColumnRenamed("window", "window_end_ms")
 
 
-def closed_counts(
-    batch: MicroBatch, advance: Advance, events: DataFrame, keys: Sequence[str], windows: Windows
-) -> DataFrame:
-    """The counts of the windows that this batch closes, for a job that runs in event order.
-
-    Only one count per key and pane is carried, however many windows overlap it.
-    """
-    weighted = batch.with_carried("panes", events.select(*keys, "ts_ms", F.expr("1L AS cnt")))
-    panes = batch.cache(windows.panes(weighted, keys, F.sum("cnt").alias("cnt")))
-    time, end = F.col("ts_ms"), F.col("window_end_ms")
-    batch.carry("panes", panes.where(windows.last_end(time) > advance.until))
-    totals = windows.add_up(panes.where(time < advance.until), keys)
-    return totals.where((end > advance.since) & (end <= advance.until))
+def is_out_of_range(time_ms: Column) -> Column:
+    """Whether the time is too far from 1970 for Spark's timestamps and watermarks."""
+    return ~time_ms.between(-_TIME_RANGE_MS, _TIME_RANGE_MS)
 
 
 def _interval(length_ms: int) -> str:
     return f"{length_ms} milliseconds"
-
-
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
