@@ -77,7 +77,7 @@ def test_watching_a_table_follows_what_is_appended(spark, tmp_path):
 
 
 def test_lines_are_selected_by_size(spark, site):
-    source = site.land_lines("a b c", "a  b", "").folder
+    source = site.land_lines("a b c", "", "a  b").folder
     options = ["--label", "small", "--small-up-to", "2"]
     cli.main(["select-by-size", "--source", source, "--output", site.output, *options])
     assert_rows(site.table("selected").select("line"), [("a  b",), ("",)])

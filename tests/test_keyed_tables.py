@@ -74,4 +74,5 @@ def test_reading_and_leftovers_stay_flat_over_forty_batches_and_restarts(spark,
     per_batch = [read[name] for name in sorted(read)]
     assert max(per_batch[-8:]) <= 1.1 * max(per_batch[:8])
     assert not [*site.root.glob("checkpoint/queries/*/state"), *site.root.glob("**/_draft*")]
+    assert len([*site.root.glob("output/quarantine/batch=*")]) == 1
     assert max(len([*day.glob("batches=*")]) for day in site.root.glob("**/range=*")) <= 5

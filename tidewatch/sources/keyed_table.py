@@ -128,7 +128,7 @@ class KeyedTable:
             raise ValueError(f"{self._folder.path} belongs to a job with another checkpoint")
         filed = rows.withColumn("range", F.expr(f"{_PLACE} div {DAY} - int({_PLACE} % {DAY} < 0)"))
         save = filed.sortWithinPartitions("range", _PLACE).write.partitionBy("range").parquet
-        return self._folder.add_to_each(f"batches={batch}", save)
+        return self._folder.add_partitions(save, inside=f"batches={batch}")
 
     def written(self, folders: Sequence[str], batch: int) -> DataFrame:
         """The rows that a batch has just added to these folders."""

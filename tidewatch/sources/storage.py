@@ -32,6 +32,11 @@ class Folder:
         folder._files.deleteOnExit(folder._to_path(folder.path))
         return folder
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, as programs other than Spark need it."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._to_path(self.path))
@@ -56,17 +61,18 @@ class Folder:
             write(f"{self.path}/{draft}")
             self._publish(draft, name)
 
-    def add_to_each(self, name: str, write: Callable[[str], None]) -> list[str]:
-        """Like ``add`` for a partitioned table: each partition becomes ``<partition>/<name>``.
+    def add_partitions(self, write: Callable[[str], None], inside: str = "") -> list[str]:
+        """Like ``add`` for each partition of a table, and return their names; none if it is empty.
 
-        Returns the names of the partitions.
+        With ``inside``, a partition becomes the entry ``<partition>/<inside>``.
         """
         with self._draft() as draft:
             write(f"{self.path}/{draft}")
             partitions = list(self.names(f"{draft}/*=*"))
             for partition in partitions:
-                self._files.mkdirs(self._to_path(self.path, partition))
-                self._publish(f"{draft}/{partition}", f"{partition}/{name}")
+                if inside:
+                    self._files.mkdirs(self._to_path(self.path, partition))
+                self._publish(f"{draft}/{partition}", f"{partition}/{inside}".rstrip("/"))
         return partitions
 
     def size(self, name: str) -> int:

@@ -60,10 +60,19 @@ class MicroBatch:
         return self.earlier(table, Spans.of(rows, table.place)).join(rows, keys, "left_semi")
 
     def write(self, rows: DataFrame, table: str) -> DataFrame:
-        """Add ``rows`` to a Parquet table as this batch's partition, and return them as stored."""
+        """Add ``rows`` to a Parquet table as this batch's partition, and return them as stored.
+
+        Only the first batch leaves an empty partition, from which readers learn the columns.
+        """
         spark, partition = rows.sparkSession, f"batch={self.name}"
-        Folder(spark, table).add(partition, rows.write.parquet)
-        return spark.read.schema(rows.schema).parquet(f"{table}/{partition}")
+        folder = Folder(spark, table)
+        if self._number == 0:
+            folder.add(partition, rows.write.parquet)
+        else:
+            named = rows.withColumn("batch", F.lit(self.name))
+            folder.add_partitions(named.write.partitionBy("batch").parquet)
+        paths = [f"{table}/{partition}"] if folder.has(partition) else []
+        return spark.read.schema(rows.schema).parquet(*paths)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` at hand until the batch is done."""
