@@ -1,5 +1,7 @@
 """Operators that prepare text for training language models.
 
 A table of *documents* has an integer ``doc_id`` and a ``text``. Either may be null or repeated, and
-any other columns may stand beside them. Nothing else in the library depends on this package.
+other columns of any name may stand beside them. Every operator reads whole texts however long they
+are, gives an empty result for an empty table, and states in its docstring what it does with nulls,
+ties and repeats. Nothing else in the library depends on this package.
 """

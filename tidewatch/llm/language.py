@@ -25,7 +25,8 @@ MAX_LANGUAGES = 256
 _HASH_BITS = 18
 _LONGEST_NGRAM = 4
 _BYTES_PER_CHUNK = 2**20
-_TEXTS_PER_SHARD = 1000
+# Per language, so that every shard sees enough of each however many there are.
+_TEXTS_PER_SHARD = 500
 _EPOCHS = 2
 _LEARNING_RATE = 0.5
 # Excerpts of these lengths, in characters, teach the classifiers to judge short texts too.
@@ -54,7 +55,7 @@ class LanguageModel:
         labelled = examples.select(F.col("lang").alias("label"), "text").dropna()
         counts = count_labels(labelled, MAX_LANGUAGES)
         languages, code = list(counts), codewords(len(counts))
-        sampled = sum(min(count, texts_per_language) for count in counts.values())
+        sampled = min(max(counts.values(), default=0), texts_per_language)
         shards = max(1, sampled // _TEXTS_PER_SHARD)
         order = F.xxhash64("text", "label")
         schema = "bit int, weights binary, accuracy binary"

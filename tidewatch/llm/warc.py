@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tidewatch.llm.rows import lookup_table
 from tidewatch.llm.warc_files import Record, read_file, write_files
 from tidewatch.session import shuffle_partitions
-from tidewatch.sources.storage import store
+from tidewatch.sources.storage import Folder, store
 
 _MANIFEST = pa.schema({"archive": pa.string(), "records": pa.int64()})
 _HEADERS = pa.schema(
@@ -62,6 +62,7 @@ def write_pages(
     records, other columns are ignored, and no rows give no files. ``level`` is that of gzip. The
     archives are also listed in the Parquet table ``<folder>/manifest``, which must not exist yet.
     """
+    folder = Folder(pages.sparkSession, folder).uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,8 @@ def read_records(archives: DataFrame, *, payloads: bool = False) -> DataFrame:
             described = ((row["archive"], place, *_describe(record)) for place, record in records)
             yield from _batches(described, schema)
 
-    return _spread(archives.select("archive").dropna()).mapInArrow(read, from_arrow_schema(schema))
+    paths = _spread(archives.select("archive").dropna()).distinct()
+    return paths.mapInArrow(read, from_arrow_schema(schema))
 
 
 def deduplicate(
@@ -108,8 +110,9 @@ def deduplicate(
     Of responses with equal payloads of at least ``min_bytes``, the one with the largest page id
     stays; null ids lose, and ties go to the later record. The others keep their HTTP headers and
     refer to it. Every record keeps its id, so older revisits still resolve, and gets fresh digests
-    and lengths. The old files are not touched.
+    and lengths. The old files are not touched, and no archives give none.
     """
+    folder = Folder(archives.sparkSession, folder).uri
     is_large = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
     responses = store(read_records(archives).where(is_large))
     identity = F.struct("page_id", "date", "archive", "position", "record_id", "url")
