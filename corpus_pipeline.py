@@ -1,9 +1,15 @@
-"""From raw documents to a training set: filter, deduplicate, decontaminate, redact and mix."""
+"""From raw documents to a training set: filter, deduplicate, decontaminate, redact and mix.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``, or hand it to ``spark-submit``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.llm import stages
 from tidewatch.llm.corpus import table
+from tidewatch.session import get_session
 from tidewatch.sources.storage import store
 
 STAGES = [
@@ -25,3 +31,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training set of the corpus that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the Parquet table to create")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
