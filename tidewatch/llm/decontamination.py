@@ -22,6 +22,7 @@ MIN_PERCENT = 5
 # fingerprint can hold its position.
 _BLOCK_WORDS = 1024
 _POSITION_BITS = 11
+_SIEVE_BITS = 20
 
 
 def contamination(
@@ -90,7 +91,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
 
     first = F.col("place") - F.col("offset")
     extended = (
-        _fingerprints(docs, spans, window_words)
+        _sieved(_fingerprints(docs, spans, window_words), windows)
         .join(lookup_table(seeds), "hash")
         .select("*", F.inline("reach"))
         .where(first >= 0)
@@ -158,6 +159,20 @@ def _fingerprints(docs: DataFrame, spans: Sequence[int], window_words: int) -> D
     )
 
 
+def _sieved(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
+    """All fingerprints whose ``hash`` a window has, and few others.
+
+    The sieve is a Bloom filter of at most 2^20 rows of 64 bits, so it can be broadcast even if the
+    benchmark cannot. With ten million hashes in it, it still stops nine in ten of the others.
+    """
+    slot = F.pmod("hash", F.lit(2**_SIEVE_BITS)).alias("slot")
+    bits = (f"shiftleft(1L, int(shiftright(hash, {_SIEVE_BITS + 6 * n}) & 63))" for n in range(3))
+    mask = F.expr(" | ".join(bits))
+    sieve = windows.groupBy(slot).agg(F.bit_or(mask).alias("bits"))
+    probed = fingerprints.select("*", slot).join(F.broadcast(sieve), "slot")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask).drop("slot", "bits")
+
+
 def _blocks(texts: DataFrame, window_words: int) -> DataFrame:
     """In place of ``text``: its ``n_words``, and each ``block`` of words with its ``number``."""
 
