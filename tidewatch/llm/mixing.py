@@ -89,10 +89,9 @@ class Mixture:
         start = F.when(F.col("tokens") > 0, float(self.fraction)).otherwise(0.0)
         cells = store(self._with_targets(cells, budget).withColumn("probability", start))
         for _ in range(math.ceil(self.max_sweeps / _SWEEPS_PER_JOB) if budget else 0):
-            # Cells that fit into one task are raked there without any shuffle.
-            cells, progress = cells.coalesce(math.ceil(count / _CELLS_PER_TASK)), Observation()
+            progress = Observation()
             for _ in range(_SWEEPS_PER_JOB):
-                cells = self._sweep(cells.withColumn("before", F.col("probability")))
+                cells = self._sweep(cells.withColumn("before", F.col("probability")), count)
             moved = F.sum(F.abs(F.col("probability") - F.col("before")) * F.col("tokens"))
             cells = store(cells.observe(progress, moved.alias("moved")))
             if progress.get["moved"] <= self.tolerance * budget:
@@ -117,13 +116,12 @@ class Mixture:
             targeted = targeted.join(targets, value.eqNullSafe(F.col("value"))).drop("value")
         return targeted
 
-    def _sweep(self, cells: DataFrame) -> DataFrame:
-        probability = F.col("probability")
+    def _sweep(self, cells: DataFrame, count: int) -> DataFrame:
         for number in reversed(range(len(self.marginals))):
-            same_value = Window.partitionBy(f"cell.value_{number}")
-            expected = F.sum(probability * F.col("tokens")).over(same_value)
-            factor = F.zeroifnull(F.try_divide(F.col(f"target_{number}"), expected))
-            cells = cells.withColumn("probability", F.least(probability * factor, F.lit(1.0)))
+            factor = F.zeroifnull(F.try_divide(f"target_{number}", "expected"))
+            raked = F.least(F.col("probability") * factor, F.lit(1.0))
+            totalled = _with_expected(cells, F.col(f"cell.value_{number}"), count)
+            cells = totalled.withColumn("probability", raked).drop("expected")
         return cells
 
 
@@ -135,3 +133,17 @@ def term_topic(text: Column | str, topics: int) -> Column:
     """
     terms = F.regexp_extract_all(text, F.lit(r"\p{Lu}\p{Ll}{3,}+"), 0)
     return F.pmod(F.array_min(F.transform(terms, lambda term: F.xxhash64(term))), F.lit(topics))
+
+
+def _with_expected(cells: DataFrame, value: Column, count: int) -> DataFrame:
+    """Add the tokens that the sample is ``expected`` to draw from all cells with the same value.
+
+    Cells that fit into one task go through many steps there without a shuffle. More than that are
+    aggregated and joined, so that a value with a third of all cells is never gathered.
+    """
+    expected = F.sum(F.col("probability") * F.col("tokens"))
+    if count <= _CELLS_PER_TASK:
+        return cells.coalesce(1).withColumn("expected", expected.over(Window.partitionBy(value)))
+    stored = store(cells.withColumn("group", F.struct(value)))
+    totals = stored.groupBy("group").agg(expected.alias("expected"))
+    return stored.join(lookup_table(totals), "group").drop("group")
