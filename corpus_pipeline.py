@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.llm import stages
 from tidewatch.llm.corpus import table
 from tidewatch.session import get_session
-from tidewatch.sources.storage import store
+from tidewatch.sources.storage import Folder
 
 STAGES = [
     ("quality", stages.filter_quality),
@@ -25,11 +25,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each result is written as Parquet to shared storage and read back as the next stage's input, so
-    the loss of an executor never repeats an earlier stage.
+    the loss of an executor never repeats an earlier stage. It is removed once the next is written.
     """
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, results, previous = table(spark, sf_dir, "documents"), Folder.scratch(spark), ""
+    for name, stage in STAGES:
+        results.add(name, stage(spark, docs, sf_dir).write.parquet)
+        results.discard(previous)
+        docs, previous = spark.read.parquet(f"{results.path}/{name}"), name
     return docs
 
 
