@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewatch.functions.time import Duration, millis
 from tidewatch.operators.skew import explode_range
@@ -29,7 +30,12 @@ def with_newest(
     that came before ``events``. ``like`` is a cheaper table with about the same ``seq`` values.
     """
     time = F.col("ts_ms") if markers is None else F.when(markers, F.col("ts_ms"))
-    arrivals = Timeline.of(events, [], ["seq"], like=like).running_max(Reach.BEFORE, newest_ms=time)
+    if isinstance(events.schema["seq"].dataType, StructType):
+        # The position of a line of text starts with its file and block.
+        timeline = Timeline.already_cut(events, ["seq.row"], F.col("seq").dropFields("row"))
+    else:
+        timeline = Timeline.of(events, [], ["seq"], like=like)
+    arrivals = timeline.running_max(Reach.BEFORE, newest_ms=time)
     return arrivals.rows.withColumn("newest_ms", F.greatest("newest_ms", F.lit(initial_ms)))
 
 

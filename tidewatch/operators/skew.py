@@ -41,8 +41,7 @@ class BusyKeys:
         fair_share = math.ceil(total / (2 * shuffle_partitions(spark)))
         segment_rows = min(limit, max(fair_share, _SAMPLES_PER_SEGMENT))
         stride = min(segment_rows, _SAMPLES_PER_SEGMENT)
-        # Without keys the sample is one group. Naming it spares each run Spark's warning.
-        in_order = Window.partitionBy(keys or F.isnull(order[0])).orderBy(*keys, *order)
+        in_order = Window.partitionBy(keys or one_group(order[0])).orderBy(*keys, *order)
         cuts = (
             rows.select(*keys, *order)
             .sample(stride / segment_rows, seed=0)
@@ -107,6 +106,11 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     return spread.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
+def one_group(column: str) -> Column:
+    """Partitions a window over a few rows into one group, which spares each run Spark's warning."""
+    return F.xxhash64(column) % 1
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 

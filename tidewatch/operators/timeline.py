@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidewatch.functions.evaluation import once
-from tidewatch.operators.skew import BusyKeys
+from tidewatch.operators.skew import BusyKeys, one_group
 from tidewatch.sources.storage import store
 
 _SEGMENT = "_segment"
@@ -50,6 +50,8 @@ class _Segments:
     keys: Sequence[str]
     order: Sequence[str]
     busy: BusyKeys
+    given: Column | None = None
+    """Each row's segment, if the rows are already cut."""
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Number a busy key's rows by the cuts at or before them; all other rows get 0.
@@ -57,6 +59,8 @@ class _Segments:
         Each step of the binary search is a column of its own. That keeps the search in generated
         code, and keeps the optimiser from substituting the steps into each other.
         """
+        if self.given is not None:
+            return rows.withColumn(_SEGMENT, self.given)
         columns, busy = [*self.keys, *self.order], self.busy
         # As a literal, thousands of cuts would be printed and compared at every change of the plan.
         listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [f"[{','.join(busy.cuts)}]"]}))
@@ -142,8 +146,7 @@ class _Segments:
         return Window.partitionBy(*self._segment_keys()).orderBy(*map(direction, self.order))
 
     def _across_segments(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
-        # Without keys the few summaries are one group. Naming it spares each run Spark's warning.
-        groups = self.keys or [F.col(_SEGMENT) >= 0]
+        groups = self.keys or [one_group(_SEGMENT)]
         return Window.partitionBy(*groups).orderBy(direction(_SEGMENT))
 
     def _last_rows(self, rows: DataFrame, count: int) -> DataFrame:
@@ -182,6 +185,11 @@ class Timeline:
         busy = BusyKeys.of(rows if like is None else like, list(keys), order)
         return cls(rows, _Segments(keys, order, busy))
 
+    @classmethod
+    def already_cut(cls, rows: DataFrame, order: Sequence[str], segment: Column) -> Self:
+        """One sequence that needs no sample, as ``segment`` rises with it in steps of fair size."""
+        return cls(rows, _Segments([], order, BusyKeys({0: 0}), segment))
+
     @cached_property
     def rows(self) -> DataFrame:
         """The rows with the columns of all steps. The source is scanned at most twice for them.

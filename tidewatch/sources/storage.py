@@ -1,5 +1,7 @@
 """Files on the cluster's shared storage, reached through the same file systems that Spark uses."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -168,7 +170,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tidewatch-")
+        root = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -191,3 +193,9 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or f"{scratch_path(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="tidewatch-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -44,20 +44,22 @@ def rerun(
     batch: MicroBatch,
     operator: Callable[[DataFrame], DataFrame],
     new: DataFrame,
-    context: DataFrame,
+    context: DataFrame | None,
 ) -> DataFrame:
     """The ``changes`` that new events make to an operator's result.
 
     ``context`` has the earlier events that can interact with them. The operator runs over it with
     and without the new ones, so whatever it gets wrong at the edges of the context cancels out.
     """
+    if context is None:
+        return operator(new)
     context = batch.cache(context)
     return changes(operator(new.unionByName(context)), operator(context))
 
 
 def nearby(
     batch: MicroBatch, log: KeyedTable, new: DataFrame, key: str, reach: Duration
-) -> DataFrame:
+) -> DataFrame | None:
     """At least the earlier events of a log that have a new event of their key within ``reach``."""
     length = max(millis(reach), 1)
     cell = floor_to(F.col("ts_ms"), length)
@@ -65,10 +67,15 @@ def nearby(
     return in_blocks(batch, log, new.select(key, cells.alias("ts_ms")), length)
 
 
-def in_blocks(batch: MicroBatch, log: KeyedTable, blocks: DataFrame, length_ms: int) -> DataFrame:
-    """The earlier events of a log in the ``blocks``: a key, and as ``ts_ms`` an aligned start."""
+def in_blocks(
+    batch: MicroBatch, log: KeyedTable, blocks: DataFrame, length_ms: int
+) -> DataFrame | None:
+    """The earlier events of a log in the ``blocks``, or None if the log has none at all.
+
+    A block is a key and, as ``ts_ms``, a multiple of the length.
+    """
     if batch.finds_empty(log):
-        return batch.earlier(log)
+        return None
     spans = Spans.of(blocks, F.col("ts_ms")).widened(after=length_ms - 1)
     events = batch.earlier(log, spans).withColumn("_block", floor_to(F.col("ts_ms"), length_ms))
     wanted = blocks.withColumnRenamed("ts_ms", "_block").distinct()
