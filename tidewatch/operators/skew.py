@@ -1,8 +1,9 @@
 """Finding keys that are too busy for one task, and joining on them.
 
-A key is busy when it holds more rows than one *segment*: half a shuffle task's fair share, or
-``spark.tidewatch.rowsPerSegment`` if that is less. Busy keys are found in a sample, of which one
-row per segment is collected. It only decides how work is divided; results never depend on it.
+A key is busy when it holds more rows than a shuffle task's fair share, or than
+``spark.tidewatch.rowsPerSegment``. It is cut into *segments* of at most half that share and at most
+that many rows. Busy keys are found in a sample, of which at most one row per segment is collected.
+The sample only decides how work is divided; results never depend on it.
 """
 
 import math
@@ -29,7 +30,7 @@ class BusyKeys:
     hashes: Mapping[int, int] = field(default_factory=dict)
     """The hash of each busy key, with the number of its cuts."""
     cuts: Sequence[str] = ()
-    """JSON objects of the key and order columns."""
+    """JSON objects of the key and order columns, if there is an order."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Self:
@@ -38,26 +39,32 @@ class BusyKeys:
         if total == 0:
             return cls()
         limit = int(spark.conf.get(ROWS_PER_SEGMENT, str(DEFAULT_ROWS_PER_SEGMENT)))
-        fair_share = math.ceil(total / (2 * shuffle_partitions(spark)))
-        segment_rows = min(limit, max(fair_share, _SAMPLES_PER_SEGMENT))
+        half_share = math.ceil(total / (2 * shuffle_partitions(spark)))
+        segment_rows = min(limit, max(half_share, _SAMPLES_PER_SEGMENT))
         stride = min(segment_rows, _SAMPLES_PER_SEGMENT)
+        fewest_cuts = 2 if 2 * segment_rows <= limit else 1
+        sample = rows.select(*keys, *order).sample(stride / segment_rows, seed=0)
+        if not order:
+            cut_count = F.expr(f"(count(*) - 1) div {stride} AS cuts")
+            per_key = sample.groupBy(F.expr(_key_hash(keys))).agg(cut_count)
+            return cls(dict(per_key.where(F.col("cuts") >= fewest_cuts).collect()))
         in_order = Window.partitionBy(keys or one_group(order[0])).orderBy(*keys, *order)
         cuts = (
-            rows.select(*keys, *order)
-            .sample(stride / segment_rows, seed=0)
-            .withColumn("_before", F.row_number().over(in_order) - 1)
+            sample.withColumn("_before", F.row_number().over(in_order) - 1)
             .where(f"_before > 0 AND _before % {stride} = 0")
             .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order)))
             .collect()
         )
-        return cls(Counter(key for key, _ in cuts), [place for _, place in cuts])
+        counts = Counter(key for key, _ in cuts)
+        hashes = {key: count for key, count in counts.items() if count >= fewest_cuts}
+        return cls(hashes, [place for key, place in cuts if key in hashes])
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether the columns ``keys`` hold a busy key."""
-        return _is_among(keys, self.hashes)
+        return _is_among(keys, self.hashes) if self else F.lit(False)
 
     def salt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_salt``, which scatters a busy key's rows over its segments and is else 0."""
@@ -73,7 +80,8 @@ class BusyKeys:
         by_count = defaultdict(list)
         for key, count in self.hashes.items():
             by_count[count].append(key)
-        return F.coalesce(*(F.when(_is_among(keys, by_count[count]), count) for count in by_count))
+        counts = (F.when(_is_among(keys, hashes), count) for count, hashes in by_count.items())
+        return F.coalesce(*counts, F.lit(0))
 
 
 def spread_join(
