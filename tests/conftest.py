@@ -27,6 +27,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "2",
+            "spark.default.parallelism": "3",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -22,7 +22,7 @@ from tidewatch.session import settings
 from tidewatch.sources import search
 from tidewatch.sources.feeds import BEHAVIOR_LINES
 from tidewatch.sources.search import FolderIndex, HttpIndex, open_index
-from tidewatch.sources.storage import Folder, shared_root
+from tidewatch.sources.storage import Folder, scratch_scope, shared_root
 from tidewatch.sources.topics import FolderTopic, KafkaTopic, Start, open_topic
 from tidewatch.streaming.replay import Replay
 from tidewatch.streaming.run import Run, Until
@@ -187,6 +187,14 @@ def test_a_folder_discards_only_what_it_added_itself(spark, tmp_path):
     assert [*folder.names("*")] == ["theirs"]
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = Folder.scratch(spark)
+    with scratch_scope():
+        within = Folder.scratch(spark)
+        assert within.has(".")
+    assert before.has(".") and Folder.scratch(spark).has(".") and not within.has(".")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"

@@ -5,7 +5,8 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tidewatch.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
@@ -28,10 +31,14 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """A new folder on shared storage that goes away when the application ends."""
+        """A new folder on shared storage that lasts as long as its scope or the application."""
         folder = cls(spark, f"{shared_root(spark)}/tidewatch-{uuid.uuid4().hex}")
         folder.create()
-        folder._files.deleteOnExit(folder._to_path(folder.path))
+        files, made = folder._files, folder._to_path(folder.path)
+        files.deleteOnExit(made)
+        if scope := _SCOPE.get():
+            scope.callback(files.cancelDeleteOnExit, made)
+            scope.callback(files.delete, made, True)
         return folder
 
     @property
@@ -176,6 +183,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def scratch_path(spark: SparkSession) -> str:
     """The path of a new scratch folder."""
     return Folder.scratch(spark).path

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidewatch.sources.keyed_table import KeyedTable, Spans
-from tidewatch.sources.storage import Folder
+from tidewatch.sources.storage import Folder, scratch_scope
 from tidewatch.streaming.run import Run
 
 
@@ -130,7 +130,8 @@ def each_batch(
     def call(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, job_id, number, carried)
         try:
-            handle(batch)
+            with scratch_scope():
+                handle(batch)
             batch.compact()
         finally:
             batch.close()
