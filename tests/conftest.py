@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_feeds
-from tests.site import Site
+from tests.job_site import Site
 from tidewatch.operators.skew import ROWS_PER_SEGMENT, BusyKeys
 from tidewatch.session import get_session, settings
 

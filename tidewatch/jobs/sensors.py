@@ -24,7 +24,7 @@ from tidewatch.streaming.windows import DEFAULT_DELAY, LiveWindows, is_out_of_ra
 # A sensor's rises are worked out again in whole blocks of this length.
 _RISE_BLOCKS = Windows("5 minutes")
 # Openings are filed by their start, except that the rare long ones all lie at the end of time.
-_OPENING_PLACE = f"if(close_ms - {HOUR} <= ts_ms, ts_ms, {AFTER_ALL_TIMES})"
+_OPENING_PLACE = f"if(try_subtract(close_ms, ts_ms) <= {HOUR}, ts_ms, {AFTER_ALL_TIMES})"
 _LONG_OPENINGS = Spans([(AFTER_ALL_TIMES, AFTER_ALL_TIMES)])
 
 

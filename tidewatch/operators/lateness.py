@@ -57,8 +57,8 @@ def is_closed(windows: Windows, delay: Duration) -> Column:
 def audit(events: DataFrame, delay: Duration) -> DataFrame:
     """Each event with its ``watermark_ms``, its ``lag_ms`` behind the feed and ``is_late``."""
     lag = F.col("newest_ms") - F.col("ts_ms")
-    verdict = {"watermark_ms": watermark(delay), "lag_ms": lag, "is_late": is_late(delay)}
-    return events.withColumns(verdict).drop("newest_ms")
+    judged = {"watermark_ms": watermark(delay), "lag_ms": lag, "is_late": is_late(delay)}
+    return events.withColumns(judged).drop("newest_ms")
 
 
 def count_while_open(
