@@ -189,7 +189,7 @@ def test_a_folder_discards_only_what_it_added_itself(spark, tmp_path):
 
 def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     before = Folder.scratch(spark)
-    with scratch_scope():
+    with scratch_scope(spark):
         within = Folder.scratch(spark)
         assert within.has(".")
     assert before.has(".") and Folder.scratch(spark).has(".") and not within.has(".")

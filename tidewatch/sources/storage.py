@@ -3,10 +3,10 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,8 @@ from tidewatch.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+# Per thread, the scratch folders made in its scope. Plain values, since tasks may be sent this.
+_SCOPES: dict[int, list[str]] = {}
 
 
 class Folder:
@@ -34,11 +35,8 @@ class Folder:
         """A new folder on shared storage that lasts as long as its scope or the application."""
         folder = cls(spark, f"{shared_root(spark)}/tidewatch-{uuid.uuid4().hex}")
         folder.create()
-        files, made = folder._files, folder._to_path(folder.path)
-        files.deleteOnExit(made)
-        if scope := _SCOPE.get():
-            scope.callback(files.cancelDeleteOnExit, made)
-            scope.callback(files.delete, made, True)
+        folder._files.deleteOnExit(folder._to_path(folder.path))
+        _SCOPES.get(threading.get_ident(), []).append(folder.path)
         return folder
 
     @property
@@ -184,11 +182,18 @@ def shared_root(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the scratch folders that this thread made within it."""
-    with ExitStack() as scope:
-        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+    thread = threading.get_ident()
+    outer, _SCOPES[thread] = _SCOPES.get(thread), []
+    try:
         yield
+    finally:
+        for made in [Folder(spark, path) for path in _SCOPES.pop(thread)]:
+            made._files.delete(made._to_path(made.path), True)
+            made._files.cancelDeleteOnExit(made._to_path(made.path))
+        if outer is not None:
+            _SCOPES[thread] = outer
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -130,7 +130,7 @@ def each_batch(
     def call(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, job_id, number, carried)
         try:
-            with scratch_scope():
+            with scratch_scope(spark):
                 handle(batch)
             batch.compact()
         finally:

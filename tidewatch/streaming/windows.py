@@ -54,15 +54,15 @@ class LiveWindows(Windows):
         return self._with_end(per_value.groupBy("window").agg(*totals))
 
     @property
-    def shift_ms(self) -> int:
+    def _shift_ms(self) -> int:
         """How far Spark's view of event time, and so its watermark, runs ahead of ``ts_ms``."""
         return _HEAD_START_MS // self.slide_ms * self.slide_ms
 
-    def watermarked(self, events: DataFrame) -> DataFrame:
+    def _watermarked(self, events: DataFrame) -> DataFrame:
         """The events with Spark's view of their time, ``_time``, which drives the watermark."""
         time = F.col("ts_ms")
         timed = events.where(~is_out_of_range(time))
-        timed = timed.withColumn("_time", F.timestamp_millis(time + self.shift_ms))
+        timed = timed.withColumn("_time", F.timestamp_millis(time + self._shift_ms))
         end = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
         signal = self.run.end_signal(events.sparkSession).select(end.alias("_time"))
         # A filter on the event time stays behind the watermark, so the signal still moves it.
@@ -78,10 +78,10 @@ class LiveWindows(Windows):
         is_event = F.isnotnull("ts_ms")
         nullable = (F.when(is_event, F.col(name)).alias(name) for name in events.columns)
         window = F.window("_time", _interval(self.size_ms), _interval(self.slide_ms))
-        return self.watermarked(events).select(*nullable, window)
+        return self._watermarked(events).select(*nullable, window)
 
     def _with_end(self, rows: DataFrame) -> DataFrame:
-        end = F.unix_millis("window.end") - self.shift_ms
+        end = F.unix_millis("window.end") - self._shift_ms
         return rows.withColumn("window", end).withColumnRenamed("window", "window_end_ms")
 
 
