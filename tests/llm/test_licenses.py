@@ -33,15 +33,16 @@ def test_every_wording_is_found_as_itself_in_a_comment_amid_other_text(spark):
 
 def test_wording_differences_decide_whether_a_winner_is_confirmed(spark):
     numbered = re.sub("(?=Redistributions|Neither)", "\n1. ", BSD)
-    renamed, negated, other_version = scanned(
+    renamed, negated, other_version, denied = scanned(
         spark,
         numbered.replace("the copyright holder", "Example Corp"),
         MIT.replace("is hereby granted", "is hereby not granted"),
         "Licensed under the GNU General Public License, version 7.",
+        "This file is not released under the MIT License.",
     )
     assert renamed.licenses == ["BSD-3-Clause"]
     assert renamed.findings[0].differences == [("the copyright holder", "example corp")]
-    assert negated.licenses == other_version.licenses == []
+    assert negated.licenses == other_version.licenses == denied.licenses == []
     assert (negated.findings[0].license, negated.findings[0].differences) == ("MIT", [("", "not")])
     assert other_version.findings[0].differences[0].found == "7"
 

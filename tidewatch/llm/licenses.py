@@ -115,7 +115,8 @@ class LicenseScan:
     """Reports passages that reach ``min_similarity`` to a wording.
 
     One is confirmed if it reaches ``confirm_similarity`` and differs in no decisive word or
-    number. Case, punctuation, line breaks and comment marks are ignored.
+    number; a "not" just before it counts as one. Case, punctuation, line breaks and comment marks
+    are ignored.
     """
 
     wordings: Sequence[Wording] = WORDINGS
@@ -188,6 +189,8 @@ class LicenseScan:
             words[run.a : run.a + run.size] = [""] * run.size
             if changed <= allowed:
                 similarity = 1 - changed / len(wanted)
+                if "not" in block.words[: low + first][-2:]:
+                    changes.insert(0, ([], ["not"]))
                 is_decisive = any(_is_decisive(word) for old, new in changes for word in old + new)
                 finding = Finding(
                     block.spans[low + first][0],
