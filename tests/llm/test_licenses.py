@@ -47,6 +47,12 @@ def test_wording_differences_decide_whether_a_winner_is_confirmed(spark):
     assert other_version.findings[0].differences[0].found == "7"
 
 
+def test_short_notices_are_found_in_texts_of_every_small_length(spark):
+    dice, notices = random.Random(1), ["Released under the MIT License.", "All rights reserved."]
+    rows = scanned(spark, *(f"{prose(dice, 60)[:n]}\n{notices[n % 2]}" for n in range(400)))
+    assert all(len(row.licenses) == 1 for row in rows)
+
+
 def test_all_notices_of_a_long_text_are_found_once(spark):
     notices = "All rights reserved. Released under the MIT License. " * 200
     [row] = scanned(spark, f"{notices}{'x ' * 500_000}Licensed under CC BY-NC-SA 4.0")

@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import Match, SequenceMatcher
+from hashlib import shake_128
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ from tidewatch.llm.text import valid_text
 # A version number is one word. The number of a list item is matched outside the group, and skipped.
 _WORD = re.compile(r"(?m)^[^\w\n]{0,12}[0-9]{1,2}[.)](?= )|([0-9]+(?:\.[0-9]+)+|[^\W_]+)")
 _LEVEL = 9
+# Zstandard seeks no match at the very end, and stores a few letters without entropy coding, which
+# could cost more than a short notice saves. Arbitrary letters after each block prevent both.
+_PADDING = bytes(ord("a") + value % 26 for value in shake_128().digest(320)) + bytes(16)
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -67,8 +71,8 @@ class _Block:
         self.plain_size = self.size_with(zstandard.ZstdCompressor(_LEVEL))
 
     def size_with(self, compressor: zstandard.ZstdCompressor) -> int:
-        """The compressed size. Padding lets matches reach the end, where none is sought."""
-        return len(compressor.compress(b" %b %b" % (self.content, bytes(16))))
+        """The compressed size, with the padding."""
+        return len(compressor.compress(b" %b %b" % (self.content, _PADDING)))
 
 
 class _Template:
