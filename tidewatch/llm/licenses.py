@@ -11,10 +11,10 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import Match, SequenceMatcher
-from hashlib import shake_128
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,6 @@ from tidewatch.llm.text import valid_text
 # A version number is one word. The number of a list item is matched outside the group, and skipped.
 _WORD = re.compile(r"(?m)^[^\w\n]{0,12}[0-9]{1,2}[.)](?= )|([0-9]+(?:\.[0-9]+)+|[^\W_]+)")
 _LEVEL = 9
-# Zstandard seeks no match at the very end, and stores a few letters without entropy coding, which
-# could cost more than a short notice saves. Arbitrary letters after each block prevent both.
-_PADDING = bytes(ord("a") + value % 26 for value in shake_128().digest(320)) + bytes(16)
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -59,7 +56,11 @@ class Finding(NamedTuple):
 
 
 class _Block:
-    """The words of a part of a text, and the size to which they compress without help."""
+    """The words of a part of a text, and the size to which they compress without help.
+
+    Each word is written as eight bytes of its hash. With plain letters, chance in their entropy
+    coding can outweigh the few bytes that a short notice saves.
+    """
 
     def __init__(self, text: str, start: int, end: int) -> None:
         matches = [match for match in _WORD.finditer(text, start, end) if match[1]]
@@ -67,12 +68,12 @@ class _Block:
         matches = matches[start > 0 : len(matches) - (end < len(text))]
         self.words = [match[1].lower() for match in matches]
         self.spans = [match.span() for match in matches]
-        self.content = " ".join(self.words).encode()
+        self.content = b"".join(xxhash.xxh3_64_digest(word.encode()) for word in self.words)
         self.plain_size = self.size_with(zstandard.ZstdCompressor(_LEVEL))
 
     def size_with(self, compressor: zstandard.ZstdCompressor) -> int:
-        """The compressed size, with the padding."""
-        return len(compressor.compress(b" %b %b" % (self.content, _PADDING)))
+        """The compressed size. Zeros let matches reach the end and make any block worth packing."""
+        return len(compressor.compress(self.content + bytes(64 + len(self.content) // 16)))
 
 
 class _Template:
@@ -80,7 +81,7 @@ class _Template:
 
     def __init__(self, wording: Wording) -> None:
         own = _Block(wording.text, 0, len(wording.text))
-        raw = zstandard.ZstdCompressionDict(b" %b " % own.content, zstandard.DICT_TYPE_RAWCONTENT)
+        raw = zstandard.ZstdCompressionDict(own.content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(_LEVEL, raw)
         self._matcher = SequenceMatcher(b=own.words, autojunk=False)
         self.license, self.words, self.own_saving = wording.license, own.words, self.saving(own)
