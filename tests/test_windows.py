@@ -10,7 +10,8 @@ from tests.support import assert_rows
 from tidewatch.analytics import shop, web
 from tidewatch.functions.time import millis, utc_day, window_label
 from tidewatch.operators.ranking import streaks, top_keys
-from tidewatch.operators.windows import Windows
+from tidewatch.operators.windows import COUNTS_PER_TASK, Windows
+from tidewatch.session import settings
 
 RANKING = "window_end_ms bigint, rnk bigint, key string, cnt bigint"
 
@@ -31,6 +32,39 @@ def test_counts_equal_counting_every_window_by_itself(spark, size, slide):
     assert_rows(Windows(size, slide).aggregate(frame, ["key"], F.count("*")), expected)
 
 
+@pytest.mark.parametrize(("size", "slide"), [(10, 5), (60, 1), (10, 4), (7, 3)])
+def test_totals_stay_exact_when_shared_among_many_tasks(spark, size, slide):
+    dice = random.Random(size)
+    events = [
+        (dice.choice([*"aab", None]), dice.randint(-70, 70), dice.choice([None, 0]), cnt)
+        for cnt in (1, 2, 3) * 20
+    ] * 2
+    frame = spark.createDataFrame(events, "key string, ts_ms bigint, closed bigint, cnt bigint")
+    expected = Counter(
+        (key, start + size)
+        for key, time, closed, cnt in events
+        for start in [*range(time - size + 1, time + 1)] * cnt
+        if start % slide == 0 and (closed is None or start + size > closed)
+    )
+    with settings(spark, {COUNTS_PER_TASK: 50}):
+        totals = Windows(size, slide).add_up(frame, ["key"], after="closed")
+        assert totals.rdd.getNumPartitions() > 2
+        assert_rows(totals, [(*window, count) for window, count in expected.items()])
+
+
+@pytest.mark.parametrize("items", [500, 2_000])
+def test_a_crowded_hour_gives_each_task_few_counts_of_few_categories(spark, items):
+    views = spark.range(items).selectExpr(
+        "id AS item_id", "id % 8 AS category_id", "'pv' AS behavior", "id * 1000 AS ts_ms"
+    )
+    with settings(spark, {COUNTS_PER_TASK: 2_000}):
+        counts = shop.item_view_counts(views, within=["category_id"])
+        placed = counts.select(F.spark_partition_id(), "window_end_ms", "category_id").collect()
+    assert len(placed) == 12 * items
+    assert max(Counter(task for task, *_ in placed).values()) <= 2_000
+    assert max(Counter(row[1:] for row in set(placed)).values()) <= 3
+
+
 @pytest.mark.parametrize(
     ("size", "slide"), [(0, None), (5, 10), (5, 0), ("soon", None), (-1, None)]
 )

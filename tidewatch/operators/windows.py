@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import Duration, floor_to, millis
+from tidewatch.session import shuffle_partitions
 
 # Beyond this, an aggregation with one column per window outgrows Spark's generated code.
 MAX_COLUMNS_PER_BLOCK = 32
 
+COUNTS_PER_TASK = "spark.tidewatch.countsPerTask"
+DEFAULT_COUNTS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -94,21 +98,39 @@ class Windows:
         Copying each event to all its windows would multiply the work by the overlap: 3,600 for an
         hour sliding by a second. Instead, as many consecutive windows as overlap form a *block*.
         An event reaches at most two blocks, and a block's size does not depend on the traffic.
+
+        Spark sizes tasks by the bytes that they read, and cannot see that each block unfolds into a
+        count per window, which a ranking then sorts. So one pass estimates the counts first, and
+        enough tasks are used that each gives at most about ``spark.tidewatch.countsPerTask``.
         """
         time = F.col("ts_ms")
         first, last = self.first_end(F.greatest(time, after)), self.last_end(time)
-        spans = events.where(time.isNotNull()).select(
-            *keys, "cnt", first.alias("_first"), last.alias("_last")
-        )
-        if self.overlap <= MAX_COLUMNS_PER_BLOCK:
-            total = _sum_by_columns
-        else:
-            total = _sum_by_changes
+        timed = events.where(time.isNotNull())
+        spans = timed.select(*keys, "cnt", first.alias("_first"), last.alias("_last"))
+        total = _sum_by_columns if self.overlap <= MAX_COLUMNS_PER_BLOCK else _sum_by_changes
+        tasks = self._tasks_for(timed, keys) if keys else None
+        if tasks or total is _sum_by_changes:
             spans = spans.groupBy(*keys, "_first", "_last").agg(F.sum("cnt").alias("cnt"))
-        totals = total(self._in_blocks(spans), [*keys, "_block"], self.overlap)
+        blocks = self._in_blocks(spans)
+        if tasks:
+            # Ranges keep a window's keys in few tasks, so a ranking drops most before its shuffle.
+            blocks = blocks.repartitionByRange(tasks, "_block", *keys)
+        totals = total(blocks, [*keys, "_block"], self.overlap)
         end = F.col("_block") + F.col("_slot").cast("bigint") * self.slide_ms
         return totals.select(*keys, end.alias("window_end_ms"), "cnt")
 
+    def _tasks_for(self, events: DataFrame, keys: Sequence[str]) -> int | None:
+        """How many tasks should share the events' counts, or None if one per core is enough."""
+        spark = events.sparkSession
+        stretch = floor_to(F.col("ts_ms"), self.overlap * self.slide_ms)
+        [(active,)] = events.agg(F.approx_count_distinct(F.xxhash64(*keys, stretch))).collect()
+        # A key's events within one block's length of time reach the windows of two blocks.
+        counts = active * 2 * self.overlap
+        limit = int(spark.conf.get(COUNTS_PER_TASK, str(DEFAULT_COUNTS_PER_TASK)))
+        tasks = math.ceil(counts / limit)
+        usual = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        return tasks if tasks > usual else None
+
     def _in_blocks(self, spans: DataFrame) -> DataFrame:
         """Each span of window ends once per block that it reaches, with the slots it covers there.
 
