@@ -65,6 +65,17 @@ def test_a_crowded_hour_gives_each_task_few_counts_of_few_categories(spark, item
     assert max(Counter(row[1:] for row in set(placed)).values()) <= 3
 
 
+def test_busy_items_do_not_push_a_quiet_category_into_one_task(spark):
+    busy = [(1, item, pane * 300_000) for item in range(300) for pane in range(12)]
+    quiet = [(2, item, 0) for item in range(600)]
+    views = spark.createDataFrame(busy + quiet, ["category_id", "item_id", "ts_ms"])
+    with settings(spark, {COUNTS_PER_TASK: 2_000}):
+        counts = shop.SLIDING_HOURS.count(views, ["category_id", "item_id"])
+        placed = counts.select(F.spark_partition_id(), "cnt").collect()
+    assert sum(cnt for _, cnt in placed) == 12 * len(busy + quiet)
+    assert max(Counter(task for task, _ in placed).values()) <= 2_000
+
+
 @pytest.mark.parametrize(
     ("size", "slide"), [(0, None), (5, 10), (5, 0), ("soon", None), (-1, None)]
 )

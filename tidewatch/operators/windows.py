@@ -120,12 +120,18 @@ class Windows:
         return totals.select(*keys, end.alias("window_end_ms"), "cnt")
 
     def _tasks_for(self, events: DataFrame, keys: Sequence[str]) -> int | None:
-        """How many tasks should share the events' counts, or None if one per core is enough."""
+        """How many tasks should share the events' counts, or None if one per core is enough.
+
+        Each task gets equally many spans. Those of a busy key share their counts, but a task may
+        get only quiet keys, so every span is taken to have counts of its own. In a long block,
+        neighbouring spans are taken as one, or busy keys would ask for a great many tiny tasks.
+        """
         spark = events.sparkSession
-        stretch = floor_to(F.col("ts_ms"), self.overlap * self.slide_ms)
-        [(active,)] = events.agg(F.approx_count_distinct(F.xxhash64(*keys, stretch))).collect()
-        # A key's events within one block's length of time reach the windows of two blocks.
-        counts = active * 2 * self.overlap
+        slides = math.ceil(self.overlap / MAX_COLUMNS_PER_BLOCK)
+        stretch = floor_to(F.col("ts_ms"), slides * self.slide_ms)
+        [(spans,)] = events.agg(F.approx_count_distinct(F.xxhash64(*keys, stretch))).collect()
+        # A span reaches at most two blocks.
+        counts = spans * 2 * self.overlap
         limit = int(spark.conf.get(COUNTS_PER_TASK, str(DEFAULT_COUNTS_PER_TASK)))
         tasks = math.ceil(counts / limit)
         usual = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
