@@ -108,6 +108,17 @@ def test_a_missing_window_ends_a_streak(spark):
     assert_rows(streaks(ranking, "key", 5), [("a", 5, 10, 2, 1, 4), ("a", 20, 20, 1, 3, 1)])
 
 
+def test_streaks_stay_whole_when_their_windows_are_shared_among_small_tasks(spark):
+    busy = [(item, "pv", pane * 300_000) for item in range(300) for pane in range(12)]
+    quiet = [(item, "pv", 23 * 300_000) for item in range(600)]
+    views = spark.createDataFrame(busy + quiet, ["item_id", "behavior", "ts_ms"])
+    with settings(spark, {COUNTS_PER_TASK: 2_000}):
+        tasks = shop.item_view_counts(views).select(F.spark_partition_id()).collect()
+        found = streaks(shop.hot_items(views), "item_id", 300_000)
+        assert_rows(found, [(item, 300_000, 35 * 300_000, 35, item + 1, 12) for item in range(3)])
+    assert max(Counter(tasks).values()) <= 2_000
+
+
 def test_report_layouts(spark):
     ranking = spark.createDataFrame([(300_000, 2, "/100%s", 4), (300_000, 1, "7", 1234)], RANKING)
     [(_, items)] = shop.ITEM_REPORT.render(ranking, "key").collect()
