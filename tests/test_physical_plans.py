@@ -7,6 +7,7 @@ import pytest
 
 from tidewatch.cli import stored_queries
 from tidewatch.operators.skew import ROWS_PER_SEGMENT
+from tidewatch.operators.windows import COUNTS_PER_TASK
 from tidewatch.session import settings
 
 
@@ -28,6 +29,13 @@ def test_hot_items_prunes_filters_and_cuts_before_each_shuffle(plan_of):
     assert "partial_sum" in plan and re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_hot_items_sorts_many_counts_in_as_many_tasks_as_they_need(plan_of):
+    sorted_in = re.compile(r"WindowGroupLimit [^\n]* Partial.*?Exchange (\w+)\(.*?, (\d+)\)", re.S)
+    few, many = (sorted_in.search(plan_of("hot_items", {COUNTS_PER_TASK: n})) for n in (24, 6))
+    assert few[1] == many[1] == "rangepartitioning"
+    assert int(many[2]) == 4 * int(few[2])
+
+
 def test_the_click_cap_cuts_a_flood_before_its_only_shuffle(plan_of):
     plan = plan_of("click_cap")
     assert plan.count("Exchange") == 1 and re.search("WindowGroupLimit .* 11, Partial", plan)

@@ -76,6 +76,20 @@ def test_busy_items_do_not_push_a_quiet_category_into_one_task(spark):
     assert max(Counter(task for task, _ in placed).values()) <= 2_000
 
 
+def test_a_stream_is_counted_in_sliding_windows(spark, tmp_path):
+    events = spark.createDataFrame([("a", 1), ("a", 6)], "key string, ts_ms bigint")
+    events.write.parquet(f"{tmp_path}/events")
+    stream = spark.readStream.schema(events.schema).parquet(f"{tmp_path}/events")
+    writer = Windows(10, 5).count(stream, ["key"]).writeStream.trigger(availableNow=True)
+    writer.start(
+        format="memory",
+        outputMode="complete",
+        queryName="sliding_counts",
+        checkpointLocation=f"{tmp_path}/state",
+    ).awaitTermination()
+    assert_rows(spark.table("sliding_counts"), [("a", 5, 1), ("a", 10, 2), ("a", 15, 1)])
+
+
 @pytest.mark.parametrize(
     ("size", "slide"), [(0, None), (5, 10), (5, 0), ("soon", None), (-1, None)]
 )

@@ -102,13 +102,14 @@ class Windows:
         Spark sizes tasks by the bytes that they read, and cannot see that each block unfolds into a
         count per window, which a ranking then sorts. So one pass estimates the counts first, and
         enough tasks are used that each gives at most about ``spark.tidewatch.countsPerTask``.
+        A stream cannot be read ahead, and keeps the session's number of tasks.
         """
         time = F.col("ts_ms")
         first, last = self.first_end(F.greatest(time, after)), self.last_end(time)
         timed = events.where(time.isNotNull())
         spans = timed.select(*keys, "cnt", first.alias("_first"), last.alias("_last"))
         total = _sum_by_columns if self.overlap <= MAX_COLUMNS_PER_BLOCK else _sum_by_changes
-        tasks = self._tasks_for(timed, keys) if keys else None
+        tasks = self._tasks_for(timed, keys) if keys and not events.isStreaming else None
         if tasks or total is _sum_by_changes:
             spans = spans.groupBy(*keys, "_first", "_last").agg(F.sum("cnt").alias("cnt"))
         blocks = self._in_blocks(spans)
