@@ -36,6 +36,13 @@ def test_hot_items_sorts_many_counts_in_as_many_tasks_as_they_need(plan_of):
     assert int(many[2]) == 4 * int(few[2])
 
 
+def test_hot_item_streaks_merges_repeated_views_and_then_spreads_them(plan_of):
+    plan = plan_of("hot_item_streaks", {COUNTS_PER_TASK: 24})
+    *_, ranges, spread, merge = plan.split("Exchange ")
+    assert ranges.startswith("rangepartitioning") and "Aggregate" not in ranges
+    assert "REPARTITION_BY_NUM" in spread and "partial_sum" in merge
+
+
 def test_the_click_cap_cuts_a_flood_before_its_only_shuffle(plan_of):
     plan = plan_of("click_cap")
     assert plan.count("Exchange") == 1 and re.search("WindowGroupLimit .* 11, Partial", plan)

@@ -133,6 +133,23 @@ def test_streaks_stay_whole_when_their_windows_are_shared_among_small_tasks(spar
     assert max(Counter(tasks).values()) <= 2_000
 
 
+@pytest.mark.parametrize("items", [3_000, 9_000])
+def test_more_items_do_not_make_a_task_send_more_rows_to_the_ranges(spark, monkeypatch, items):
+    views = spark.range(items).selectExpr("id AS item_id", "'pv' AS behavior", "300000L AS ts_ms")
+    by_range, sent = type(views).repartitionByRange, Counter()
+
+    def counting_by_range(rows, *ranges):
+        sent.update(rows.select(F.spark_partition_id()).collect())
+        return by_range(rows, *ranges)
+
+    monkeypatch.setattr(type(views), "repartitionByRange", counting_by_range)
+    with settings(spark, {COUNTS_PER_TASK: 2_500}):
+        found = streaks(shop.hot_items(views), "item_id", 300_000)
+        assert_rows(found, [(item, 600_000, 13 * 300_000, 12, item + 1, 1) for item in range(3)])
+    assert sent.total() == 2 * items
+    assert max(sent.values()) <= 2_500
+
+
 def test_report_layouts(spark):
     ranking = spark.createDataFrame([(300_000, 2, "/100%s", 4), (300_000, 1, "7", 1234)], RANKING)
     [(_, items)] = shop.ITEM_REPORT.render(ranking, "key").collect()

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import Duration, floor_to, millis
@@ -112,10 +112,7 @@ class Windows:
         tasks = self._tasks_for(timed, keys) if keys and not events.isStreaming else None
         if tasks or total is _sum_by_changes:
             spans = spans.groupBy(*keys, "_first", "_last").agg(F.sum("cnt").alias("cnt"))
-        blocks = self._in_blocks(spans)
-        if tasks:
-            # Ranges keep a window's keys in few tasks, so a ranking drops most before its shuffle.
-            blocks = blocks.repartitionByRange(tasks, "_block", *keys)
+        blocks = self._in_ranges(spans, keys, tasks) if tasks else self._in_blocks(spans)
         totals = total(blocks, [*keys, "_block"], self.overlap)
         end = F.col("_block") + F.col("_slot").cast("bigint") * self.slide_ms
         return totals.select(*keys, end.alias("window_end_ms"), "cnt")
@@ -135,8 +132,21 @@ class Windows:
         counts = spans * 2 * self.overlap
         limit = int(spark.conf.get(COUNTS_PER_TASK, str(DEFAULT_COUNTS_PER_TASK)))
         tasks = math.ceil(counts / limit)
-        usual = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        return tasks if tasks > usual else None
+        return tasks if tasks > _usual_tasks(spark) else None
+
+    def _in_ranges(self, spans: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+        """Like ``_in_blocks``, but shared among ``tasks`` by ranges of blocks and keys.
+
+        A task that sends rows to many ranges holds them all in memory. Spark would leave that to
+        the few tasks that have merged the spans and still hold those too. So the merged spans are
+        spread first, and each sender gets about as many rows as a range may give counts.
+        """
+        needed = math.ceil(tasks / min(self.overlap, MAX_COLUMNS_PER_BLOCK))
+        senders = max(needed, _usual_tasks(spans.sparkSession))
+        # Spark may drop a shuffle by the very columns that the spans were merged by.
+        blocks = self._in_blocks(spans.repartition(senders, *keys, "_last"))
+        # Ranges keep a window's keys in few tasks, so a ranking drops most before its shuffle.
+        return blocks.repartitionByRange(tasks, "_block", *keys)
 
     def _in_blocks(self, spans: DataFrame) -> DataFrame:
         """Each span of window ends once per block that it reaches, with the slots it covers there.
@@ -157,6 +167,11 @@ class Windows:
         )
 
 
+def _usual_tasks(spark: SparkSession) -> int:
+    """One task per core, unless the session's shuffles have fewer."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def _sum_by_columns(spans: DataFrame, keys: Sequence[str], slots: int) -> DataFrame:
     """Total each ``_slot`` of a block in a column of its own, so that one aggregation does all."""
     sums = (f"sum(if(_enters <= {slot} AND {slot} < _leaves, cnt, 0))" for slot in range(slots))
