@@ -52,6 +52,12 @@ def test_the_tolerance_is_inclusive_and_the_longest_waiting_event_goes_first(spa
     assert_rows(paired(spark, lefts, rights), expected)
 
 
+@pytest.mark.parametrize("keys", ["", "ab", "aa"], ids=["no keys", "none crowded", "all crowded"])
+def test_pair_off_needs_neither_simple_nor_crowded_keys(spark, keys):
+    lefts = [(seq, key, seq) for seq, key in enumerate(keys)]
+    assert_rows(paired(spark, lefts, lefts[:1]), queue_model(lefts, lefts[:1]))
+
+
 @pytest.mark.parametrize("tolerance", [0, TOLERANCE])
 def test_pairs_and_leftovers_equal_trying_every_pair(spark, any_split, tolerance):
     lefts, rights = feed(1, 120), feed(2, 25)

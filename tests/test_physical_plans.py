@@ -43,6 +43,10 @@ def test_hot_item_streaks_merges_repeated_views_and_then_spreads_them(plan_of):
     assert "REPARTITION_BY_NUM" in spread and "partial_sum" in merge
 
 
+def test_settling_simple_transactions_does_not_read_the_crowded_ones(plan_of):
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT _crowded", plan_of("tx_reconciliation"))
+
+
 def test_the_click_cap_cuts_a_flood_before_its_only_shuffle(plan_of):
     plan = plan_of("click_cap")
     assert plan.count("Exchange") == 1 and re.search("WindowGroupLimit .* 11, Partial", plan)

Read stored rows once in stream_tx_reconciliation

Symptom: Reconciling 552,247 live events read 3,702,623 rows in 63 stages.
Evidence: The event log shows a batch scanning the stored ledger three times and the per-transaction table twice, one semi join per part of a union, and both feeds racing to fill the same cache.
Fix: Read each of these once: keep the ledger entries in reach for the batch, store simple and crowded transactions apart, join the union as a whole, and fill the batch's cache in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 646 s, shuffle 0.84 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.51 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1314 -> 1177 s, shuffle 5.06 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 32.01 -> 21.40 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 512 -> 470 MB; with hot keys, at 1 GB of input CPU 831 -> 691 s, shuffle 0.84 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.51 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -58,9 +58,14 @@ def reconcile(
         batch.cache(batch.rows)
         sides = [batch.feed(name) for name in feeds]
         if all(map(batch.finds_empty, tables.values())):
+            # Fill the cache now, or the scans of both sides race to fill it and read files twice.
+            batch.rows.count()
             revised = rules.ledger(*sides, tolerance)
         else:
-            new = reduce(DataFrame.union, (side.select("tx_id", "ts_ms") for side in sides))
+            new = batch.rows.select(
+                F.coalesce("payments.tx_id", "receipts.tx_id").alias("tx_id"),
+                F.coalesce("payments.ts_ms", "receipts.ts_ms").alias("ts_ms"),
+            )
             reopened = batch.cache(_reopened(batch, [*tables.values()], new, millis(tolerance)))
             both = zip(rules.events_of(reopened), sides)
             sides = [old.unionByName(side.select(old.columns)) for old, side in both]
@@ -137,6 +142,8 @@ def _reopened(batch: MicroBatch, tables: list[KeyedTable], new: DataFrame, reach
 
     entries = reduce(DataFrame.union, (batch.earlier(table, spans) for table in tables))
     placed = require(entries.withColumn("_era", spans.start_of(F.expr(_LAST_EVENT_MS))), "_era")
+    # The join counts and samples these entries before it reads them.
+    batch.cache(placed)
     waits = F.when(F.col("outcome") == rules.MATCHED, 0).otherwise(reach)
     is_open = F.expr(_LAST_EVENT_MS) >= F.col("_since") - waits
     return spread_join(placed, starts, ["tx_id", "_era"]).where(is_open).select(entries.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.time import Duration, floor_to, millis
 from tidewatch.operators.skew import spread_join
 from tidewatch.operators.timeline import Reach, Timeline
-from tidewatch.sources.storage import store
+from tidewatch.sources.storage import store, store_apart
 
 # What happens within one millisecond, in order.
 _LEFT_EXPIRES, _RIGHT_EXPIRES, _LEFT_ARRIVES, _RIGHT_ARRIVES = range(4)
@@ -72,15 +72,17 @@ def pair_off(left: DataFrame, right: DataFrame, key: str, tolerance: Duration) -
         right.select(key, "ts_ms", "seq", F.struct("*").alias("right")), allowMissingColumns=True
     )
     is_crowded = (F.count("left") > 1) | (F.count("right") > 1)
-    per_key = store(events.groupBy(key).agg(*_both_sides(), is_crowded.alias("_crowded")))
+    per_key = events.groupBy(key).agg(*_both_sides(), is_crowded.alias("_crowded"))
+    crowded_keys, simple_keys = store_apart(per_key, "_crowded")
     is_pair = F.abs(F.try_subtract("left.ts_ms", "right.ts_ms")) <= millis(tolerance)
     entries = F.stack(
         F.lit(2),
         *("left", F.when(is_pair, F.col("right"))),
         *(F.lit(None), F.when(~is_pair.eqNullSafe(True), F.col("right"))),
     )
-    settled = per_key.where(~F.col("_crowded")).select(key, entries.alias("left", "right"))
-    crowded = store(events.join(per_key.where("_crowded").select(key), key, "left_semi"))
+    settled = simple_keys.select(key, entries.alias("left", "right"))
+    # The keys are unique. Spark would repeat a semi join for each part of the union.
+    crowded = store(events.join(crowded_keys.select(key), key))
     queued = _pair_off_in_order(crowded, key, tolerance)
     return settled.where(F.isnotnull("left") | F.isnotnull("right")).union(queued)
 

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.session import is_local
+from tidewatch.session import is_local, settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -215,6 +215,17 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_apart(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """Store the rows whose ``flag`` is true and those where it is false, to be read separately."""
+    spark = rows.sparkSession
+    path = f"{scratch_path(spark)}/rows"
+    # Spark sorts the rows by their folder unless a task may open more files than there are folders.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        rows.write.partitionBy(flag).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col(flag)).drop(flag), stored.where(~F.col(flag)).drop(flag)
+
+
 def _temporary_folder() -> str:
     made = tempfile.mkdtemp(prefix="tidewatch-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)
