@@ -8,7 +8,7 @@ import pytest
 from tidewatch.cli import stored_queries
 from tidewatch.operators.skew import ROWS_PER_SEGMENT
 from tidewatch.operators.windows import COUNTS_PER_TASK
-from tidewatch.session import settings
+from tidewatch.session import SHUFFLE_PARTITIONS, settings
 
 
 @pytest.fixture
@@ -43,6 +43,16 @@ def test_hot_item_streaks_merges_repeated_views_and_then_spreads_them(plan_of):
     assert "REPARTITION_BY_NUM" in spread and "partial_sum" in merge
 
 
+@pytest.mark.parametrize(("counts_per_task", "is_buffered"), [(100, False), (2, True)])
+def test_hot_items_spreads_its_views_only_for_a_shuffle_that_spark_buffers(
+    plan_of, counts_per_task, is_buffered
+):
+    plan = plan_of("hot_items", {COUNTS_PER_TASK: counts_per_task, SHUFFLE_PARTITIONS: 1_000})
+    ranges = int(re.search(r"Exchange rangepartitioning\(.*?, (\d+)\)", plan)[1])
+    assert (ranges > 200) == is_buffered
+    assert plan.count("Exchange") == (4 if is_buffered else 3)
+
+
 def test_settling_simple_transactions_does_not_read_the_crowded_ones(plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*NOT _crowded", plan_of("tx_reconciliation"))
 

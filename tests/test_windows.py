@@ -150,6 +150,38 @@ def test_more_items_do_not_make_a_task_send_more_rows_to_the_ranges(spark, monke
     assert max(sent.values()) <= 2_500
 
 
+def test_few_views_of_a_long_history_are_sent_to_two_ranges(spark, monkeypatch):
+    views = spark.range(3_000).selectExpr("id AS item_id", "id * 300000 AS ts_ms")
+    by_range, sent = type(views).repartitionByRange, []
+
+    def counting_by_range(rows, *ranges):
+        sent.append(rows.count())
+        return by_range(rows, *ranges)
+
+    monkeypatch.setattr(type(views), "repartitionByRange", counting_by_range)
+    with settings(spark, {COUNTS_PER_TASK: 10_000}):
+        assert shop.SLIDING_HOURS.count(views, ["item_id"]).count() == 12 * 3_000
+    assert 3_000 <= sum(sent) < 3_300
+
+
+@pytest.mark.parametrize(("size", "slide"), [(12, 1), (7, 3), (300, 1)])
+def test_counts_with_nulls_and_repeats_stay_exact_across_long_blocks(spark, size, slide):
+    dice = random.Random(size)
+    events = [(dice.choice([*"aab", "", None]), dice.randint(-900, 900)) for _ in range(400)] * 2
+    frame = spark.createDataFrame([*events, ("a", None)], "key string, ts_ms bigint")
+    expected = Counter(
+        (key, start + size)
+        for key, time in events
+        for start in range(time - size + 1, time + 1)
+        if start % slide == 0
+    )
+    with settings(spark, {COUNTS_PER_TASK: 50 * size}):
+        counts = Windows(size, slide).count(frame, ["key"])
+        assert counts.rdd.getNumPartitions() > 2
+        assert_rows(counts, [(*window, count) for window, count in expected.items()])
+        assert_rows(Windows(size, slide).count(frame.limit(0), ["key"]), [])
+
+
 def test_report_layouts(spark):
     ranking = spark.createDataFrame([(300_000, 2, "/100%s", 4), (300_000, 1, "7", 1234)], RANKING)
     [(_, items)] = shop.ITEM_REPORT.render(ranking, "key").collect()

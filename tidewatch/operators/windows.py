Shuffle fewer copies of the counts behind hot_items

Symptom: hot_items wrote 53 MB of shuffle and read 68 MB for 0.02 GB of input.
Evidence: 1.44 million merged counts were shuffled once only to spread them (15 MB), then as 2.78 million rows to their ranges (25 MB), because nearly each one reached two blocks of windows.
Fix: Large sliding counts use blocks of 256 windows, totalled by the existing running sum, so few counts reach two. They are spread first only if Spark would buffer the shuffle or has too few tasks for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 326 s, shuffle 0.71 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 174 -> 168 MB; at 6 GB of input CPU 1992 -> 1042 s, shuffle 4.40 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 400 -> 278 s, shuffle 0.61 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 174 -> 168 MB.

@@ -12,6 +12,10 @@ from tidewatch.session import shuffle_partitions
 
 # Beyond this, an aggregation with one column per window outgrows Spark's generated code.
 MAX_COLUMNS_PER_BLOCK = 32
+# Many times the usual overlap, yet so few that a task's share of a ranking stays small.
+_WINDOWS_PER_LONG_BLOCK = 256
+# Spark writes a shuffle with up to this many partitions straight to files, and buffers larger ones.
+_BYPASS_THRESHOLD = "spark.shuffle.sort.bypassMergeThreshold"
 
 COUNTS_PER_TASK = "spark.tidewatch.countsPerTask"
 DEFAULT_COUNTS_PER_TASK = 2_000_000
@@ -103,17 +107,24 @@ class Windows:
         count per window, which a ranking then sorts. So one pass estimates the counts first, and
         enough tasks are used that each gives at most about ``spark.tidewatch.countsPerTask``.
         A stream cannot be read ahead, and keeps the session's number of tasks.
+
+        Events travel to those tasks once per block that they reach. There the blocks are made
+        longer than the overlap, so that few events reach two.
         """
         time = F.col("ts_ms")
         first, last = self.first_end(F.greatest(time, after)), self.last_end(time)
         timed = events.where(time.isNotNull())
         spans = timed.select(*keys, "cnt", first.alias("_first"), last.alias("_last"))
-        total = _sum_by_columns if self.overlap <= MAX_COLUMNS_PER_BLOCK else _sum_by_changes
         tasks = self._tasks_for(timed, keys) if keys and not events.isStreaming else None
+        slots = max(self.overlap, _WINDOWS_PER_LONG_BLOCK) if tasks else self.overlap
+        total = _sum_by_columns if slots <= MAX_COLUMNS_PER_BLOCK else _sum_by_changes
         if tasks or total is _sum_by_changes:
             spans = spans.groupBy(*keys, "_first", "_last").agg(F.sum("cnt").alias("cnt"))
-        blocks = self._in_ranges(spans, keys, tasks) if tasks else self._in_blocks(spans)
-        totals = total(blocks, [*keys, "_block"], self.overlap)
+        if tasks:
+            blocks = self._in_ranges(spans, slots, keys, tasks)
+        else:
+            blocks = self._in_blocks(spans, slots)
+        totals = total(blocks, [*keys, "_block"], slots)
         end = F.col("_block") + F.col("_slot").cast("bigint") * self.slide_ms
         return totals.select(*keys, end.alias("window_end_ms"), "cnt")
 
@@ -121,8 +132,8 @@ class Windows:
         """How many tasks should share the events' counts, or None if one per core is enough.
 
         Each task gets equally many spans. Those of a busy key share their counts, but a task may
-        get only quiet keys, so every span is taken to have counts of its own. In a long block,
-        neighbouring spans are taken as one, or busy keys would ask for a great many tiny tasks.
+        get only quiet keys, so every span is taken to have counts of its own. If many windows
+        overlap, neighbouring spans are taken as one, or busy keys would ask for many tiny tasks.
         """
         spark = events.sparkSession
         slides = math.ceil(self.overlap / MAX_COLUMNS_PER_BLOCK)
@@ -134,32 +145,37 @@ class Windows:
         tasks = math.ceil(counts / limit)
         return tasks if tasks > _usual_tasks(spark) else None
 
-    def _in_ranges(self, spans: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    def _in_ranges(
+        self, spans: DataFrame, slots: int, keys: Sequence[str], tasks: int
+    ) -> DataFrame:
         """Like ``_in_blocks``, but shared among ``tasks`` by ranges of blocks and keys.
 
         A task that sends rows to many ranges holds them all in memory. Spark would leave that to
-        the few tasks that have merged the spans and still hold those too. So the merged spans are
-        spread first, and each sender gets about as many rows as a range may give counts.
+        the few tasks that have merged the spans and still hold those too. So if the ranges are that
+        many, or the session's shuffles have too few tasks, the merged spans are spread first, and
+        each sender gets at most about as many rows as a range may give counts.
         """
+        spark = spans.sparkSession
         needed = math.ceil(tasks / min(self.overlap, MAX_COLUMNS_PER_BLOCK))
-        senders = max(needed, _usual_tasks(spans.sparkSession))
-        # Spark may drop a shuffle by the very columns that the spans were merged by.
-        blocks = self._in_blocks(spans.repartition(senders, *keys, "_last"))
+        is_buffered = tasks > int(spark.conf.get(_BYPASS_THRESHOLD, "200"))
+        if is_buffered or needed > shuffle_partitions(spark):
+            # Spark may drop a shuffle by the very columns that the spans were merged by.
+            spans = spans.repartition(max(needed, _usual_tasks(spark)), *keys, "_last")
         # Ranges keep a window's keys in few tasks, so a ranking drops most before its shuffle.
-        return blocks.repartitionByRange(tasks, "_block", *keys)
+        return self._in_blocks(spans, slots).repartitionByRange(tasks, "_block", *keys)
 
-    def _in_blocks(self, spans: DataFrame) -> DataFrame:
+    def _in_blocks(self, spans: DataFrame, slots: int) -> DataFrame:
         """Each span of window ends once per block that it reaches, with the slots it covers there.
 
         ``_block`` is the end of the block's first window, and its windows are slots from 0.
         """
 
         def block_of(end: str) -> Column:
-            return floor_to(F.col(end) - self.size_ms, self.overlap * self.slide_ms) + self.size_ms
+            return floor_to(F.col(end) - self.size_ms, slots * self.slide_ms) + self.size_ms
 
         blocks = F.posexplode(F.array(block_of("_first"), block_of("_last")))
         enters = F.expr(f"greatest((_first - _block) div {self.slide_ms}, 0)")
-        leaves = F.expr(f"least((_last - _block) div {self.slide_ms} + 1, {self.overlap})")
+        leaves = F.expr(f"least((_last - _block) div {self.slide_ms} + 1, {slots})")
         return (
             spans.select("*", blocks.alias("_copy", "_block"))
             .where("_first <= _last AND (_copy = 0 OR _block > _first)")
