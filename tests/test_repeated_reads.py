@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tidewatch.jobs import payments
+from tidewatch.jobs import ingest, payments, shop
 from tidewatch.sources import feeds
 from tidewatch.streaming.batches import MicroBatch
 
@@ -43,3 +43,33 @@ def test_reconciling_reads_each_earlier_entry_once(spark, site, count_reads):
     for outcome, expected in entries.items():
         assert_rows(site.table(outcome).select("pay_seq", "receipt_seq"), expected)
     assert reads.value == 3
+
+
+def test_counting_visitors_per_view_takes_few_passes_over_a_batch(spark, site, count_reads):
+    reads = count_reads(ingest, "sort_out")
+
+    def passes(seq):
+        reads.value = 0
+        source = site.land(feeds.BEHAVIOR_LINES, (seq, f"{seq},1,1,pv,0"))
+        shop.count_visitors_per_view(spark, source, site.output, site.catch_up)
+        return reads.value
+
+    assert [passes(1), passes(2)] == [4, 5]
+    assert_rows(site.table("running"), [(1, 5_000, 1), (2, 5_000, 2)])
+
+
+def test_a_busy_window_continues_its_count_among_repeats_and_odd_lines(spark, site, any_split):
+    def run(*lines):
+        source = site.land(feeds.BEHAVIOR_LINES, *lines)
+        shop.count_visitors_per_view(spark, source, site.output, site.catch_up)
+
+    def crowd(numbers):
+        return [(seq, f"{seq // 4},1,1,pv,0") for seq in numbers]
+
+    run((-4, None), (-3, ""), (-2, ",1,1,pv,0"))
+    run((-1, "7,1,1,pv,5"), *crowd(range(30)))
+    run(*crowd(range(30, 60)), (60, "7,1,1,pv,10"), (61, None))
+    quiet = [(-1, 10_000, 1), (60, 15_000, 1)]
+    assert_rows(site.table("running"), [*((seq, 5_000, seq // 4 + 1) for seq in range(60)), *quiet])
+    assert_rows(site.table("visitors"), [(5_000, 15), (10_000, 1), (15_000, 1)])
+    assert_rows(site.table("quarantine").select("seq"), [(-4,), (-3,), (-2,), (61,)])

Scan each batch less often in stream_running_unique_visitors

Symptom: Counting visitors over 1.01 million live lines took 58 stages and 51 cache scans.
Evidence: The event log shows each batch counted and sampled twice for the same busy windows, and scanned again to look up earlier counts even when none were stored.
Fix: The running count now continues from the stored counts itself and reuses its own sample for that join. Stored counts are read by time span, and only if there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 717 -> 649 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.14 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2018 -> 1843 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 44.17 -> 30.30 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 734 -> 594 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 5.14 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,7 +10,6 @@ from tidewatch.functions.time import BEFORE_ALL_TIMES, SECOND, Duration
 from tidewatch.jobs import ingest
 from tidewatch.models import propensity, recommender
 from tidewatch.operators.distinct import merge_sketches, running_firsts, sketch_panes
-from tidewatch.operators.skew import BusyKeys, spread_join
 from tidewatch.operators.windows import Windows
 from tidewatch.sources.feeds import BEHAVIOR_LINES, USER_BEHAVIOR
 from tidewatch.sources.files import Files, LineFiles, write_reports
@@ -163,11 +162,12 @@ def count_visitors_per_view(
         views = windows.assign(shop.visitor_bits(actions))
         new = bitmaps.set(batch, views.groupBy(*window, "bit").agg(F.min("seq").alias("seq")))
         _add_visitors(batch, counts, new)
-        before = batch.matching(counts, views.select(window).distinct())
-        in_batch, busy = running_firsts(views, new, window), BusyKeys.of(views, window)
-        running = spread_join(in_batch, before, window, "left", busy=busy)
-        visitors = (F.zeroifnull("visitors") + F.col("distinct_cnt")).alias("visitors")
-        batch.write(running.select("seq", *window, visitors), f"{output}/running")
+        before = None
+        if not batch.finds_empty(counts):
+            stored = batch.earlier(counts, Spans.of(views, counts.place))
+            before = stored.withColumnRenamed("visitors", "distinct_cnt")
+        running = running_firsts(views, new, window, before)
+        batch.write(running.withColumnRenamed("distinct_cnt", "visitors"), f"{output}/running")
 
     lines = source.stream(spark, BEHAVIOR_LINES, run.max_files)
     run.execute(spark, visitors=each_batch(lines, run, count))

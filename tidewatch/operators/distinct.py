@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.skew import spread_join
 from tidewatch.operators.timeline import Timeline
 from tidewatch.operators.windows import Windows
 
@@ -21,16 +22,26 @@ def running_distinct(rows: DataFrame, keys: Sequence[str], column: str) -> DataF
     return running_firsts(rows, rows.groupBy(*keys, column).agg(F.min("seq").alias("seq")), keys)
 
 
-def running_firsts(rows: DataFrame, firsts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each ``seq``, as ``distinct_cnt`` how many of its key's ``firsts`` it has reached."""
+def running_firsts(
+    rows: DataFrame, firsts: DataFrame, keys: Sequence[str], before: DataFrame | None = None
+) -> DataFrame:
+    """For each ``seq``, as ``distinct_cnt`` how many of its key's ``firsts`` it has reached.
+
+    A key that has a row in ``before`` continues from that row's ``distinct_cnt``.
+    """
     arrivals = rows.select(*keys, "seq", F.lit(True).alias("_is_row"))
     both = arrivals.unionByName(firsts.select(*keys, "seq", F.lit(False).alias("_is_row")))
-    return (
-        Timeline.of(both, keys, ["seq", "_is_row"], like=arrivals)
-        .running_sum(distinct_cnt=(~F.col("_is_row")).cast("int"))
+    timeline = Timeline.of(both, keys, ["seq", "_is_row"], like=arrivals)
+    counts = (
+        timeline.running_sum(distinct_cnt=(~F.col("_is_row")).cast("int"))
         .rows.where("_is_row")
         .select("seq", *keys, "distinct_cnt")
     )
+    if before is None:
+        return counts
+    starts = before.select(*keys, F.col("distinct_cnt").alias("_start"))
+    total = (F.zeroifnull("_start") + F.col("distinct_cnt")).alias("distinct_cnt")
+    return spread_join(counts, starts, keys, "left", busy=timeline.busy).select("seq", *keys, total)
 
 
 def sketch_panes(

@@ -190,6 +190,11 @@ class Timeline:
         """One sequence that needs no sample, as ``segment`` rises with it in steps of fair size."""
         return cls(rows, _Segments([], order, BusyKeys({0: 0}), segment))
 
+    @property
+    def busy(self) -> BusyKeys:
+        """The keys that are cut into segments. A join on the same keys can reuse this sample."""
+        return self._segments.busy
+
     @cached_property
     def rows(self) -> DataFrame:
         """The rows with the columns of all steps. The source is scanned at most twice for them.
